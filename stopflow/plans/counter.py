@@ -1,0 +1,40 @@
+"""The counter job: how many records have landed, without loading them."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from stopflow.functions.strict_json import parse_strictly
+from stopflow.operators.landed import is_record_file
+from stopflow.schemas import FILE_KEY, TEXT
+from stopflow.sources.landing import LandingFolder
+from stopflow.state import JobState
+from stopflow.workspace import materialize
+
+
+@dataclass(frozen=True)
+class RecordCount:
+    per_day: DataFrame
+    undecodable_files: DataFrame
+
+
+def count_landing(landing: LandingFolder, state: JobState, days: Iterable[date] | None = None) -> RecordCount:
+    """Count the records in `days` of a landing folder, or in all of them."""
+    return count_records(landing.read(days), state)
+
+
+def count_records(files: DataFrame, state: JobState) -> RecordCount:
+    """Total the array elements of each day's record files, and name the files that aren't one JSON array."""
+    length = F.array_size(parse_strictly(F.when(is_record_file(), F.col("file_text")), ArrayType(TEXT)))
+    sizes = materialize(files.select(*FILE_KEY.names, length.alias("records")))
+    undecodable = is_record_file() & F.isnull("records")
+    per_day = sizes.groupBy("service_date").agg(
+        F.count_if(is_record_file()).alias("files"),
+        F.count_if(undecodable).alias("bad_files"),
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+    )
+    return RecordCount(per_day, state.report("undecodable_files", sizes.where(undecodable).drop("records")))
