@@ -3,6 +3,7 @@
 import math
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +42,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     profiles = materialize(profiles)
     if profiles.isEmpty():
         return profiles.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-    kmeans = KMeans(featuresCol="profile", k=clusters, seed=_SEED, tol=0.0, maxIter=_MAX_PASSES)
-    centres = [centre.tolist() for centre in kmeans.fit(profiles).clusterCenters()]
+    kmeans = KMeans(k=clusters, seed=_SEED, tol=0.0, maxIter=_MAX_PASSES)
+    model = kmeans.fit(profiles.select(array_to_vector("profile").alias("features")))
+    centres = [centre.tolist() for centre in model.clusterCenters()]
     for _ in range(_MAX_PASSES):
         centres, settled = _improve(profiles, centres, clusters)
         if settled:

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stopflow.functions.numbers import to_number
+from stopflow.functions.once import built_once
 from stopflow.functions.text import strip
 
 # Codes in the feed, with the labels that the trip table stores for them.
@@ -12,6 +13,7 @@ DAY_TYPES = {"W": "Weekday", "S": "Saturday", "U": "Sunday"}
 DEFAULT_DAY_TYPE = "Weekday"
 
 
+@built_once
 def to_direction(text: Column) -> Column:
     """The label of a number equal to 0 or 1; null for anything else."""
     return _label(to_number(text), {float(code): label for code, label in DIRECTIONS.items()})
@@ -22,6 +24,7 @@ def service_code(text: Column) -> Column:
     return F.coalesce(F.upper(strip(text)), F.lit(""))
 
 
+@built_once
 def to_day_type(text: Column) -> Column:
     """The label of a raw service key. Unknown and missing keys count as weekdays, so this is never null."""
     return F.coalesce(_label(service_code(text), DAY_TYPES), F.lit(DEFAULT_DAY_TYPE))

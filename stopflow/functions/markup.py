@@ -12,7 +12,7 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stopflow.functions.once import using
+from stopflow.functions.once import built_once, using
 from stopflow.functions.text import strip
 
 # A page is mostly `<td>` and `</td>`, so both patterns are laid out to give up on those at once.
@@ -50,6 +50,7 @@ def heading_texts(markup: Column) -> Column:
     return _texts(_contents(markup, "h2", ends="h2|table"))
 
 
+@built_once
 def header_texts(table: Column) -> Column:
     """The text of every `th`, in whichever row it stands."""
     return _texts(_contents(table, "th", ends=_CELL_ENDS))
@@ -69,6 +70,7 @@ def second_row(table: Column) -> Column:
     return F.split(F.get(F.split(table, "(?i)<tr>", 4), 2), f"(?i)</?+(?:{_ROW_ENDS})>", 2)[0]
 
 
+@built_once
 def cell_texts(row: Column) -> Column:
     """The text of each `td`, empty ones included."""
     return _texts(_contents(row, "td", ends=_CELL_ENDS))

@@ -7,7 +7,7 @@ and rounds ids above 2^53 when it goes through a double.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stopflow.functions.once import using
+from stopflow.functions.once import built_once, using
 
 _NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _INTEGER = r"\A[+-]?+\d++\z"
@@ -18,11 +18,13 @@ _PLAIN_ID = r"\A[0-9]{1,18}\z"
 _PLAIN_NUMBER = r"\A[0-9]{1,18}+\.?+[0-9]{0,18}\z"
 
 
+@built_once
 def to_number(text: Column) -> Column:
     """A finite double written in decimal or exponent notation, with optional padding."""
     return F.when(text.rlike(_PLAIN_NUMBER), text.cast("double")).otherwise(using(text, _finite_number))
 
 
+@built_once
 def to_id(text: Column) -> Column:
     """A number that is exactly whole and fits in 64 bits, so `007`, `7.0` and `7e0` all give 7."""
     return F.when(text.rlike(_PLAIN_ID), text.cast("bigint")).otherwise(using(text, _whole_number))

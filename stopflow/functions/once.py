@@ -1,6 +1,7 @@
-"""Keeping Catalyst from evaluating a costly expression more than once per row."""
+"""Keeping a costly expression from being evaluated, or built, more often than needed."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,3 +20,21 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once; Spark shares no subexpressions inside lambdas."""
     return F.transform(F.array(value), body)[0]
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse the expression that `build` gave for an equal column and equal further arguments.
+
+    Every node of an expression takes several calls to the JVM. For a large one that adds up to most of a
+    second, which a stream would pay again at each read.
+    """
+
+    @lru_cache(maxsize=64)
+    def build_for(jvm_column, *arguments) -> Column:
+        return build(Column(jvm_column), *arguments)
+
+    @wraps(build)
+    def cached(column: Column, *arguments) -> Column:
+        return build_for(column._jc, *arguments)
+
+    return cached

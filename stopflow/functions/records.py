@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stopflow.functions.once import built_once
+
 
 def record_of(names: Column, values: Column) -> Column:
     """Pair two arrays of equal length into a record. The last value of a repeated name wins."""
@@ -15,6 +17,7 @@ def record_of(names: Column, values: Column) -> Column:
     )
 
 
+@built_once
 def without_repeated_names(record: Column) -> Column:
     """Settle a map parsed from JSON, where Spark keeps every occurrence of a repeated name."""
     names = F.map_keys(record)

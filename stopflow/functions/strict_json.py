@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
-from stopflow.functions.once import using
+from stopflow.functions.once import built_once, using
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -15,6 +15,7 @@ _WIDE_NUMBER = (
 _UP_TO_WIDE_NUMBER = rf'(?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+{_WIDE_NUMBER}))*+:\s*+'
 
 
+@built_once
 def parse_strictly(text: Column, shape: DataType) -> Column:
     """The one JSON value in `text`, or null if there is none, there is more, or it isn't of `shape`.
 

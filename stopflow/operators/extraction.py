@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stopflow.functions import markup
 from stopflow.functions.numbers import to_integer
-from stopflow.functions.once import using, with_computed
+from stopflow.functions.once import built_once, using, with_computed
 from stopflow.functions.records import record_of
 from stopflow.functions.text import last_word
 
@@ -34,11 +34,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     `table_no` and `record` for every in-service trip, taken from the trip's first stop. A page with a fault
     has no records at all, as its headings and tables may be out of step.
     """
-    first_stops = F.transform(_in_service(F.col("sections")), _first_stop)
-    records = F.filter(first_stops, lambda trip: trip["record"].isNotNull())
-    return with_computed(
-        _with_sections(pages), records=F.when(F.col("fault").isNull(), records).otherwise(F.array())
-    ).drop("sections")
+    records = F.when(F.isnull("fault"), _first_stops(F.col("sections"))).otherwise(F.array())
+    return with_computed(_with_sections(pages), records=records).drop("sections")
 
 
 def page_records(parsed: DataFrame, *page_columns: str) -> DataFrame:
@@ -77,6 +74,7 @@ def _with_sections(pages: DataFrame) -> DataFrame:
     return with_computed(sections, fault=_first_fault(F.col("sections")))
 
 
+@built_once
 def _sections(page: Column) -> Column:
     """Pair the nth table with the nth heading. Surplus headings pair with nothing."""
 
@@ -97,6 +95,7 @@ def _sections(page: Column) -> Column:
     )
 
 
+@built_once
 def _first_fault(sections: Column) -> Column:
     def fault(section: Column) -> Column:
         trip_id = to_integer(section["heading_token"])
@@ -115,6 +114,11 @@ def _in_service(sections: Column) -> Column:
     return F.filter(sections, lambda section: to_integer(section["heading_token"]) > 0)
 
 
+@built_once
+def _first_stops(sections: Column) -> Column:
+    return F.filter(F.transform(_in_service(sections), _first_stop), lambda trip: trip["record"].isNotNull())
+
+
 def _first_stop(section: Column) -> Column:
     def record(cells: Column) -> Column:
         headers = markup.header_texts(section["content"])

@@ -1,9 +1,9 @@
 """Between raw records and the byte payloads of the topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopflow.functions.once import using, with_computed
+from stopflow.functions.once import built_once, using, with_computed
 from stopflow.functions.records import without_repeated_names
 from stopflow.functions.strict_json import is_json, parse_strictly
 from stopflow.functions.times import interval_start
@@ -45,7 +45,7 @@ def encode(parsed_pages: DataFrame) -> DataFrame:
 def decode(messages: DataFrame) -> DataFrame:
     """Give each message either its `record` or the `reason` why it has none. Never raises."""
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    decoded = with_computed(messages, record=using(parse_strictly(text, RECORD), without_repeated_names))
+    decoded = with_computed(messages, record=_record_in(text))
     reason = (
         F.when(F.coalesce(F.length("payload"), F.lit(0)) == 0, "empty")
         .when(text.isNull(), "bad_utf8")
@@ -88,3 +88,8 @@ def batch_accounts(decoded: DataFrame, gate: Gate) -> DataFrame:
     )
     judged = gate.accounts().withColumn("archived", F.col("trips_stored") + F.col("typed_repeats"))
     return received.join(judged, "batch_start", "left").select(*BATCH_ACCOUNT.names).fillna(0).fillna("empty")
+
+
+@built_once
+def _record_in(text: Column) -> Column:
+    return using(parse_strictly(text, RECORD), without_repeated_names)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -64,23 +64,16 @@ TRIP_FIELDS = {
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Spread `record` into one text column per checked field, null if absent, and a map of `extras`."""
-    record = F.col("record")
-    return records.select(
-        "*",
-        *[record[field].alias(field) for field in CHECKED_FIELDS],
-        F.map_filter(record, lambda name, _: ~name.isin(CHECKED_FIELDS)).alias("extras"),
-    )
+    return records.withColumns(_record_fields())
+
 
+def validate(rows: DataFrame, **also: Column) -> DataFrame:
+    """Convert the checked fields, and add the list of those that `failed` and whether the row is `valid`.
 
-def validate(rows: DataFrame) -> DataFrame:
-    """Convert the checked fields, and add the list of those that `failed` and whether the row is `valid`."""
+    The columns in `also` are computed from the raw values in the same pass.
+    """
     require_columns(rows, CHECKED_FIELDS)
-    typed = with_computed(rows, **{field: rule.convert(F.col(field)) for field, rule in RULES.items()})
-    return typed.select(
-        "*",
-        names_where(**{field: F.isnull(field) for field in CHECKED_FIELDS}).alias("failed"),
-        reduce(and_, map(F.isnotnull, CHECKED_FIELDS)).alias("valid"),
-    )
+    return with_computed(rows, **_conversions(), **also).withColumns(_verdict())
 
 
 def with_trip_names(validated: DataFrame) -> DataFrame:
@@ -91,3 +84,23 @@ def with_trip_names(validated: DataFrame) -> DataFrame:
 def valid_trips(validated: DataFrame) -> DataFrame:
     """The valid rows of buses in service, under the trip table's names."""
     return with_trip_names(validated.where(F.col("valid") & (F.col("trip_id") > 0)))
+
+
+@cache
+def _record_fields() -> dict[str, Column]:
+    record = F.col("record")
+    extras = F.map_filter(record, lambda name, _: ~name.isin(CHECKED_FIELDS))
+    return {field: record[field] for field in CHECKED_FIELDS} | {"extras": extras}
+
+
+@cache
+def _conversions() -> dict[str, Column]:
+    return {field: rule.convert(F.col(field)) for field, rule in RULES.items()}
+
+
+@cache
+def _verdict() -> dict[str, Column]:
+    return {
+        "failed": names_where(**{field: F.isnull(field) for field in CHECKED_FIELDS}),
+        "valid": reduce(and_, map(F.isnotnull, CHECKED_FIELDS)),
+    }

@@ -44,7 +44,7 @@ def land_pages(
     files = latest_reports(collected).select(
         "service_date",
         file_name_of(F.col("source_vehicle")).alias("file_name"),
-        F.to_json("records").alias("file_text"),
+        F.to_json("records.record").alias("file_text"),
     )
     outcomes = vehicle_outcomes(roster, collected, fetch_days(pages, time_zone))
     results = run_together(
