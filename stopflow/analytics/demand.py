@@ -40,11 +40,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     each is the mean of the routes nearest to it, and none is unused while some route lies off its own.
     """
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    centres = _first_centres(profiles, clusters)
+    if not centres:
         return profiles.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-    kmeans = KMeans(k=clusters, seed=_SEED, tol=0.0, maxIter=_MAX_PASSES)
-    model = kmeans.fit(profiles.select(array_to_vector("profile").alias("features")))
-    centres = [centre.tolist() for centre in model.clusterCenters()]
     for _ in range(_MAX_PASSES):
         centres, settled = _improve(profiles, centres, clusters)
         if settled:
@@ -52,6 +50,16 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     return _assign(profiles, centres)
 
 
+def _first_centres(profiles: DataFrame, clusters: int) -> list[Centre]:
+    distinct = materialize(profiles.groupBy("profile").agg(F.count("*").alias("routes")))
+    # MLlib needs more distinct points than clusters; with no more than that, each is its own centre.
+    if len(few := distinct.take(clusters + 1)) <= clusters:
+        return [row.profile for row in few]
+    kmeans = KMeans(k=clusters, weightCol="routes", seed=_SEED, initSteps=5, tol=0.0, maxIter=_MAX_PASSES)
+    model = kmeans.fit(distinct.withColumn("features", array_to_vector("profile")))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _assign(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
     def distance(centre: Column) -> Column:
         squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))

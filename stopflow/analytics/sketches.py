@@ -72,11 +72,12 @@ def frequent_values(stop_rows: DataFrame, share: float = 0.005) -> DataFrame:
         F.count("*").alias("rows"),
         *[F.expr(f"approx_top_k_accumulate({field}, {tracked})").alias(field) for field in CHECKED_FIELDS],
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty table, on which the merge would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("rows"),
         *[F.expr(f"approx_top_k_combine({field}, {tracked})").alias(field) for field in CHECKED_FIELDS],
     )
-    summaries = merged.where(F.col("rows") > 0).unpivot("rows", CHECKED_FIELDS, "field", "summary")
+    summaries = merged.unpivot("rows", CHECKED_FIELDS, "field", "summary")
     counts = summaries.select("field", "rows", F.inline(F.expr(f"approx_top_k_estimate(summary, {reported})")))
     frequent = counts.where(F.isnotnull("item") & (F.col("count") >= 0.75 * share * F.col("rows")))
     return frequent.select("field", F.col("item").alias("raw_value"), F.col("count").alias("estimated_rows"))

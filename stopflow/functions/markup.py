@@ -30,9 +30,14 @@ _NAMED_REFERENCES = json.dumps({f"&{name}": text for name, text in html.entities
 _WINDOWS_CODES = range(0x80, 0xA0)
 
 
+def visible_markup(page: Column) -> Column:
+    """`page` without comments, scripts and styles."""
+    return F.regexp_replace(page, _COMMENT_OR_SCRIPT, "")
+
+
 def bare_markup(page: Column) -> Column:
-    """`page` without comments, scripts, styles and tag attributes."""
-    return F.regexp_replace(F.regexp_replace(page, _COMMENT_OR_SCRIPT, ""), _TAG_WITH_ATTRIBUTES, "<$1>")
+    """The visible markup of `page`, without tag attributes."""
+    return F.regexp_replace(visible_markup(page), _TAG_WITH_ATTRIBUTES, "<$1>")
 
 
 def has_table(markup: Column) -> Column:

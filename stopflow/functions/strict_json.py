@@ -19,7 +19,8 @@ _UP_TO_WIDE_NUMBER = rf'(?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+{_WIDE_NUMBER}))
 def parse_strictly(text: Column, shape: DataType) -> Column:
     """The one JSON value in `text`, or null if there is none, there is more, or it isn't of `shape`.
 
-    `shape` nests arrays and maps around strings; a string takes any JSON value as its text.
+    `shape` nests arrays and maps around strings; a string takes any JSON value as its text. Bytes that
+    aren't UTF-8 hold no value.
 
     `from_json` stops after the first value and wraps a lone object into an array. So the text is parsed as
     the first of two array elements, the second being a hash of the text. Only a text that holds exactly one
@@ -29,7 +30,7 @@ def parse_strictly(text: Column, shape: DataType) -> Column:
     opening, closing = _brackets(shape)
     sealed = F.concat(F.lit("["), _quote_wide_numbers(text), F.lit("," + opening), seal, F.lit(closing + "]"))
     return using(
-        F.from_json(sealed, ArrayType(shape), _STRICT),
+        F.from_json(F.when(F.is_valid_utf8(text), sealed), ArrayType(shape), _STRICT),
         lambda both: F.when((F.size(both) == 2) & F.get(both, 1).cast("string").contains(seal), both[0]),
     )
 

@@ -44,11 +44,11 @@ def encode(parsed_pages: DataFrame) -> DataFrame:
 
 def decode(messages: DataFrame) -> DataFrame:
     """Give each message either its `record` or the `reason` why it has none. Never raises."""
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
+    text = F.col("payload").cast("string")
     decoded = with_computed(messages, record=_record_in(text))
     reason = (
         F.when(F.coalesce(F.length("payload"), F.lit(0)) == 0, "empty")
-        .when(text.isNull(), "bad_utf8")
+        .when(~F.is_valid_utf8(text), "bad_utf8")
         .when(is_json(text), "not_an_object")
         .otherwise("bad_json")
     )

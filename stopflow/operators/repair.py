@@ -17,20 +17,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopflow.functions import markup
-from stopflow.functions.once import with_computed
+from stopflow.functions.once import using, with_computed
 
 # Lets executors run `flatten` without this package being installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Patterns for the bare markup, each of them following a `<`.
 _SIGNS_OF_DAMAGE = {
-    "a table or heading inside a table": r"<table>(?:[^<]++|<(?!/?table>|h2>))*+<(?:table|h2)>",
-    "a heading that isn't closed": r"<h2>(?:[^<]++|<(?!/?(?:h[1-6]|table|p|div)>))*+<(?!/h2>)",
-    "a cell outside any row": r"<(?:table|thead|tbody|tfoot|/tr)>\s*+<t[dh]>",
-    "a tag that isn't finished": r"</?(?:table|t[rdh]|h2)[\s<\"']",
+    "a table or heading inside a table": r"table>(?:[^<]++|<(?!/?table>|h2>))*+<(?:table|h2)>",
+    "a heading that isn't closed": r"h2>(?:[^<]++|<(?!/?(?:h[1-6]|table|p|div)>))*+<(?!/h2>)",
+    "a cell outside any row": r"(?:table|thead|tbody|tfoot|/tr)>\s*+<t[dh]>",
 }
 
-_OPEN_QUOTE = re.compile(r"""(<[A-Za-z]\w*)\s[^<>]*?=\s*(["'])(?:(?!\2)[^<>])*>(?=(?:(?!\2)[^<])*(?:<|\Z))""")
-_UNFINISHED_TAG = re.compile(r"""(</?(?:table|t[rdh]|h2))(?:["'][^<>]*>|(?:\s[^<>"']*)?(?=<))""", re.IGNORECASE)
+# Tags that would swallow what follows them, each with its name as a group: one that opens a quote and
+# doesn't close it before the next tag, one with a stray quote, and one that lacks its `>`.
+_BROKEN_TAG = (
+    r"""(?i)<(?!/?td>)(/?(?:table|t[rdh]|h2))(?:"""
+    r"""\s[^<>]*?=\s*+(?:"[^"<>]*+>(?![^"<]*+"[^<>]*+>)|'[^'<>]*+>(?![^'<]*+'[^<>]*+>))"""
+    r"""|["'][^<>]*+>"""
+    r"""|(?:\s[^<>"']*+)?(?=<))"""
+)
 
 _HEADING_ENDS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "div", "table", "tr", "td", "th"}
 _ROW_ENDS = {"tr", "thead", "tbody", "tfoot"}
@@ -44,19 +50,20 @@ def repair_pages(pages: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.array([page and flatten(page) for page in batch.to_pylist()], pa.string())
 
-    marked = with_computed(pages, repaired=looks_damaged(F.col("html")))
-    return marked.withColumn("html", F.coalesce(flattened(F.when(F.col("repaired"), F.col("html"))), "html"))
+    visible = markup.visible_markup(F.col("html"))
+    marked = with_computed(pages, repaired=F.coalesce(using(visible, _looks_damaged), F.lit(False)))
+    return marked.withColumn("html", F.coalesce(flattened(F.when(F.col("repaired"), visible)), "html"))
 
 
-def looks_damaged(page: Column) -> Column:
-    signs = "|".join(sign.removeprefix("<") for sign in _SIGNS_OF_DAMAGE.values())
-    return F.coalesce(markup.bare_markup(page).rlike(f"<(?!td>)(?!/td>)(?i:{signs})"), F.lit(False))
+def _looks_damaged(visible: Column) -> Column:
+    signs = "|".join(_SIGNS_OF_DAMAGE.values())
+    return visible.rlike(_BROKEN_TAG) | markup.bare_markup(visible).rlike(f"<(?!td>)(?!/td>)(?i:{signs})")
 
 
 def flatten(page: str) -> str:
     """The headings and data tables of `page`, closed properly and one after the other."""
     reader = _Reader()
-    reader.feed(_UNFINISHED_TAG.sub(r"\1>", _OPEN_QUOTE.sub(r"\1>", page)))
+    reader.feed(re.sub(_BROKEN_TAG, r"<\1>", page))
     reader.close()
     headings = ["<h2>" + "".join(text) + "</h2>" for text in reader.headings]
     tables = ["<table>" + "".join(table.pieces) + "</table>" for table in reader.tables if table.holds_data()]

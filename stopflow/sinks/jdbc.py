@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +59,14 @@ class DatabaseTripTable:
             return 0
         if replaces is not None and not self.track_origin:
             raise CannotReplaceError(f"{self.table} needs an origin column before its rows can be replaced")
-        with self._staging_table() as staging:
-            staged = _staged_rows(rows, replaces, load.writer).coalesce(self.max_connections)
-            staged.write.jdbc(self.url, staging, "append", dict(self.properties))
-            return self._commit(staging, load, replacing=replaces is not None)
+        origin = F.sha2(F.to_json(F.struct(F.lit(load.writer), *TRIP_ORIGIN.names)), 256).alias("origin")
+        numbered = materialize(rows).select(F.monotonically_increasing_id().alias("row_no"), *TRIP.names, origin)
+        with ExitStack() as staging:
+            new = staging.enter_context(self._staged(numbered, f"row_no BIGINT, {_TRIP_DDL}, {_ORIGIN_DDL}"))
+            if replaces is None:
+                return self._commit(load, new)
+            origins = conform(replaces, TRIP_ORIGIN, TRIP_ORIGIN.names).select(origin)
+            return self._commit(load, new, staging.enter_context(self._staged(origins, _ORIGIN_DDL)))
 
     def read(self) -> DataFrame:
         """The five trip columns, fetched over several connections."""
@@ -71,24 +75,26 @@ class DatabaseTripTable:
         rows = self.spark.read.jdbc(self.url, self.table, predicates=shares, properties=dict(self.properties))
         return rows.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in TRIP])
 
-    def _commit(self, staging: str, load: Load, replacing: bool) -> int:
+    def _commit(self, load: Load, new_trips: str, replaced_origins: str | None = None) -> int:
         columns = f"{_TRIP_COLUMNS}, origin" if self.track_origin else _TRIP_COLUMNS
         # A retried task stages its rows twice; their numbers tell such doubles from true repeats.
-        once_each = f"SELECT DISTINCT row_no, {columns} FROM {staging} WHERE row_no IS NOT NULL"
+        once_each = f"SELECT DISTINCT row_no, {columns} FROM {new_trips}"
         with self._transaction() as connection:
             _update(connection, f"INSERT INTO {self.table}_loads (writer, load_no) VALUES (?, ?)", load)
-            if replacing:
-                replaced = f"SELECT origin FROM {staging} WHERE row_no IS NULL"
-                _update(connection, f"DELETE FROM {self.table} WHERE origin IN ({replaced})")
+            if replaced_origins:
+                origins = f"SELECT origin FROM {replaced_origins}"
+                _update(connection, f"DELETE FROM {self.table} WHERE origin IN ({origins})")
             move = f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM ({once_each}) staged"
             return _update(connection, move)
 
     @contextmanager
-    def _staging_table(self) -> Iterator[str]:
+    def _staged(self, rows: DataFrame, ddl: str) -> Iterator[str]:
+        """The name of a new table that holds `rows` until the block ends."""
         name = f"{self.table}_stage_{uuid.uuid4().hex[:16]}"
         with self._transaction() as connection:
-            _update(connection, f"CREATE TABLE {name} (row_no BIGINT, {_TRIP_DDL}, {_ORIGIN_DDL})")
+            _update(connection, f"CREATE TABLE {name} ({ddl})")
         try:
+            rows.coalesce(self.max_connections).write.jdbc(self.url, name, "append", dict(self.properties))
             yield name
         finally:
             with self._transaction() as connection:
@@ -100,8 +106,6 @@ class DatabaseTripTable:
         settings = jvm.java.util.Properties()
         for name, value in self.properties.items():
             settings.setProperty(name, value)
-        if jdbc_class := self.properties.get("driver"):
-            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(jdbc_class)
         with closing(jvm.java.sql.DriverManager.getConnection(self.url, settings)) as connection:
             connection.setAutoCommit(False)
             try:
@@ -112,16 +116,6 @@ class DatabaseTripTable:
                 raise
 
 
-def _staged_rows(rows: DataFrame, replaces: DataFrame | None, writer: str) -> DataFrame:
-    """Numbered trips, followed by one row without a number for each origin to replace."""
-    origin = F.sha2(F.to_json(F.struct(F.lit(writer), *TRIP_ORIGIN.names)), 256).alias("origin")
-    staged = materialize(rows).select(F.monotonically_increasing_id().alias("row_no"), *TRIP.names, origin)
-    if replaces is None:
-        return staged
-    replaced = conform(replaces, TRIP_ORIGIN, TRIP_ORIGIN.names).select(origin)
-    return staged.unionByName(replaced, allowMissingColumns=True)
-
-
 @contextmanager
 def _statement(connection, sql: str, load: Load | None) -> Iterator:
     with closing(connection.prepareStatement(sql)) as statement:

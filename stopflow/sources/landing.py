@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopflow.functions.once import built_once
 from stopflow.paths import SharedPath
 from stopflow.schemas import FILE_KEY, LANDED_FILES
 from stopflow.workspace import no_rows
@@ -23,11 +24,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-# File names come from the data. These characters would leave the day's folder or upset a file system,
-# and these first characters would hide a file from Spark, so they are stored percent-encoded.
-_UNSAFE = "/\\:\0"
+# Spark passes over files whose names begin with one of these.
 _HIDING = "._"
 
+# File names come from the data. Whatever would leave the day's folder, upset a file system or hide the file
+# is stored percent-encoded: these are the patterns to encode, each with the text that it matches.
+_ESCAPED = {
+    "%": "%",
+    "/": "/",
+    r"\\": "\\",
+    ":": ":",
+    r"\x00": "\0",
+    r"\A_": "_",
+    r"\A\.|\.(?=_COPYING_\z)": ".",
+}
+_NO_NAME = "%"
+
 
 @dataclass(frozen=True)
 class LandingFolder:
@@ -91,9 +103,8 @@ class LandingFolder:
 
 
 def _landed_files(binary_files: DataFrame) -> DataFrame:
-    # A file that isn't UTF-8 gets a null text, and so counts as bad.
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    return binary_files.select(*_file_key(), text.alias("file_text"))
+    # The cast keeps the bytes as they are, so even a file that isn't UTF-8 can be copied faithfully.
+    return binary_files.select(*_file_key(), F.col("content").cast("string").alias("file_text"))
 
 
 def _file_key() -> list[Column]:
@@ -104,21 +115,22 @@ def _file_key() -> list[Column]:
     ]
 
 
-def _code(character: str) -> Column:
-    return F.lit(f"%{ord(character):02X}")
+def _code(character: str) -> str:
+    return f"%{ord(character):02X}"
 
 
+@built_once
 def _escape(name: Column) -> Column:
-    for character in "%" + _UNSAFE:
-        name = F.replace(name, F.lit(character), _code(character))
-    for character in _HIDING:
-        name = F.regexp_replace(name, F.lit(rf"\A[{character}]"), _code(character))
-    return name
+    for pattern, character in _ESCAPED.items():
+        name = F.regexp_replace(name, pattern, _code(character))
+    return F.regexp_replace(name, r"\A\z", _NO_NAME)
 
 
+@built_once
 def _unescape(name: Column) -> Column:
-    for character in _UNSAFE + _HIDING + "%":
-        name = F.replace(name, _code(character), F.lit(character))
+    name = F.regexp_replace(name, rf"\A{_NO_NAME}\z", "")
+    for character in reversed(_ESCAPED.values()):
+        name = F.replace(name, F.lit(_code(character)), F.lit(character))
     return name
 
 

@@ -1,6 +1,8 @@
 """What the streaming jobs share: how they are started, and how they work off a backlog."""
 
+import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stopflow.state import JobState
 
+log = logging.getLogger(__name__)
+
+_POLL_SECONDS = 0.2
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint lies in the job's state folder."""
@@ -18,12 +24,27 @@ class StreamJob(ABC):
     def start(self, every_seconds: float | None = None) -> StreamingQuery:
         """Read at a steady pace or, without one, read what is there now and then stop."""
         pace = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-        return self._writer().option("checkpointLocation", str(self.state.path / "stream")).trigger(**pace).start()
+        return self._writer().trigger(**pace).start(checkpointLocation=str(self.state.path / "stream"))
 
     def catch_up(self) -> None:
         """Work off everything that has arrived since the last run."""
         self.start().awaitTermination()
 
+    def follow(self, every_seconds: float, should_stop: Callable[[StreamingQuery], bool]) -> None:
+        """Read at a steady pace until `should_stop` says so or the user interrupts. Raises if a read fails."""
+        query = self.start(every_seconds)
+        try:
+            while not query.awaitTermination(_POLL_SECONDS) and not should_stop(query):
+                if query.lastProgress and not query.status["isDataAvailable"]:
+                    self._while_idle()
+        except KeyboardInterrupt:
+            log.info("interrupted")
+        finally:
+            query.stop()
+
+    def _while_idle(self) -> None:
+        """Called again and again while the job follows a stream that has nothing new."""
+
     @abstractmethod
     def _writer(self) -> DataStreamWriter: ...
 
