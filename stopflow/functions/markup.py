@@ -1,13 +1,18 @@
 """Reading flat, machine-made HTML with regular expressions.
 
-`bare_markup` reduces a page to tags without attributes; the other functions work on its result. An element
-ends at its end tag, at its next sibling or with its parent, so omitted end tags and cut-off pages read as a
-browser shows them. The patterns are possessive: they never backtrack, however long a page is.
+`plain_markup` removes whatever could hide a tag; the other functions work on its result. An element ends at
+its end tag, at its next sibling or with its parent, so omitted end tags and cut-off pages read as a browser
+shows them.
+
+The patterns are possessive, so they never backtrack. Still, a pattern scans text ten times slower than
+`contains` does, and is run only on text that holds a piece of what it looks for.
 """
 
 import html
 import html.entities
 import json
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,40 +24,68 @@ from stopflow.functions.text import strip
 _COMMENT_OR_SCRIPT = r"<[!sS](?is:(?<=!)--.*?(?:-->|\z)|(?<=s)(cript|tyle)[\s/>].*?(?:</s\1\s*+>|\z))"
 _TAG_WITH_ATTRIBUTES = r"""<(?!td>)(?!/td>)(/?+[A-Za-z]\w*+)[\s/](?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+>"""
 _INNER_TAG = r"<[A-Za-z/!?][^<>]*+(?:>|\z)"
+_REST_OF_TAG = r"(?:>|[\s/][^<>]*+>)"
 
+_THROUGH_ROW_START = f"(?>.*?<tr{_REST_OF_TAG})"
 _ROW_ENDS = "tr|thead|tbody|tfoot"
 _CELL_ENDS = f"td|th|{_ROW_ENDS}"
 
-_REFERENCE_OR_TEXT = r"&(?:#\d++|#[xX]\p{XDigit}++|\p{Alnum}++);?+|[^&]++|&"
-_NAMED_REFERENCES = json.dumps({f"&{name}": text for name, text in html.entities.html5.items()})
+_ENTITY_OR_TEXT = r"&(?:#\d++|#[xX]\p{XDigit}++|\p{Alnum}++);?+|[^&]++|&"
+_NAMED_ENTITIES = json.dumps({f"&{name}": text for name, text in html.entities.html5.items()})
 
-# HTML reads references to these control codes as Windows-1252 characters.
+# HTML reads entities with these control codes as Windows-1252 characters.
 _WINDOWS_CODES = range(0x80, 0xA0)
 
 
 def visible_markup(page: Column) -> Column:
     """`page` without comments, scripts and styles."""
-    return F.regexp_replace(page, _COMMENT_OR_SCRIPT, "")
+    hidden = _contains_any(page, "!--", "<s", "<S")
+    return F.when(hidden, F.regexp_replace(page, _COMMENT_OR_SCRIPT, "")).otherwise(page)
+
+
+def plain_markup(page: Column) -> Column:
+    """The visible markup of `page`, without attribute values."""
 
+    def without_values(visible: Column) -> Column:
+        bare = F.regexp_replace(visible, _TAG_WITH_ATTRIBUTES, "<$1>")
+        return F.when(visible.contains("="), bare).otherwise(visible)
 
-def bare_markup(page: Column) -> Column:
-    """The visible markup of `page`, without tag attributes."""
-    return F.regexp_replace(visible_markup(page), _TAG_WITH_ATTRIBUTES, "<$1>")
+    return using(visible_markup(page), without_values)
 
 
 def has_table(markup: Column) -> Column:
-    return markup.rlike("(?i)<table>")
+    return markup.rlike(f"(?i)<table{_REST_OF_TAG}")
+
+
+def stretches(markup: Column) -> Column:
+    """The page cut at its tables: first the text before any, then each table's content with what follows it."""
 
+    def cut_at_end_tag(stretch: Column) -> Column:
+        any_spelling = F.split(stretch, f"(?i)</table{_REST_OF_TAG}", 2)
+        usual_spelling = F.split(stretch, "</table>", 2)
+        return using(usual_spelling, lambda cut: F.when(F.size(cut) > 1, cut).otherwise(any_spelling))
 
-def tables(markup: Column) -> Column:
+    return F.transform(F.split(markup, f"(?i)<table{_REST_OF_TAG}"), cut_at_end_tag)
+
+
+def tables(page_stretches: Column) -> Column:
     """The content of each table, in document order."""
-    after_start_tags = F.filter(F.split(markup, "(?i)<table>"), lambda _, at: at > 0)
-    return F.transform(after_start_tags, lambda rest: F.split(rest, "(?i)</table>", 2)[0])
+    return F.transform(F.slice(page_stretches, 2, F.size(page_stretches)), lambda stretch: stretch[0])
 
 
-def heading_texts(markup: Column) -> Column:
+def heading_texts(page_stretches: Column) -> Column:
     """The text of each `h2`, in document order."""
-    return _texts(_contents(markup, "h2", ends="h2|table"))
+    with_headings = F.filter(F.flatten(page_stretches), lambda text: _contains_any(text, "h2", "H2"))
+    return _texts(_contents(F.array_join(with_headings, "</h2>"), "h2", ends="h2"))
+
+
+def table_top(table: Column) -> Column:
+    """As much of a table as holds its first two rows and all of its headers."""
+
+    def enough(top: Column) -> Column:
+        return F.when((top == "") | _contains_any(_after(top, table), "h", "H"), table).otherwise(top)
+
+    return using(F.regexp_extract(table, rf"(?is)\A{_THROUGH_ROW_START * 3}", 0), enough)
 
 
 @built_once
@@ -67,12 +100,13 @@ def rows(table: Column) -> Column:
 
 
 def row_count(table: Column) -> Column:
-    return F.regexp_count(table, F.lit("(?i)<tr>")).cast("bigint")
+    return F.regexp_count(table, F.lit(f"(?i)<tr{_REST_OF_TAG}")).cast("bigint")
 
 
 def second_row(table: Column) -> Column:
-    """The content of the second `tr`, or null. The rows after it are not scanned."""
-    return F.split(F.get(F.split(table, "(?i)<tr>", 4), 2), f"(?i)</?+(?:{_ROW_ENDS})>", 2)[0]
+    """The content of the second `tr`, or null."""
+    pattern = rf"(?is)\A{_THROUGH_ROW_START * 2}({_up_to(_ROW_ENDS)})"
+    return F.get(F.regexp_extract_all(table, F.lit(pattern), 1), 0)
 
 
 @built_once
@@ -81,11 +115,11 @@ def cell_texts(row: Column) -> Column:
     return _texts(_contents(row, "td", ends=_CELL_ENDS))
 
 
-def decode_references(text: Column) -> Column:
-    """Replace named and numeric character references, in one pass: `&amp;lt;` gives `&lt;`."""
-    named = F.from_json(F.lit(_NAMED_REFERENCES), "map<string,string>")
+def decode_entities(text: Column) -> Column:
+    """Replace named and numeric entities, in one pass: `&amp;lt;` gives `&lt;`."""
+    named = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")
     pieces = F.transform(
-        F.regexp_extract_all(text, F.lit(_REFERENCE_OR_TEXT), 0),
+        F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT), 0),
         lambda piece: F.when(~piece.startswith("&"), piece)
         .when(piece.startswith("&#"), using(_code_point(piece), _character))
         .otherwise(F.coalesce(F.try_element_at(named, piece), piece)),
@@ -93,15 +127,29 @@ def decode_references(text: Column) -> Column:
     return F.array_join(pieces, "")
 
 
+def _contains_any(text: Column, *pieces: str) -> Column:
+    return reduce(or_, map(text.contains, pieces))
+
+
+def _after(start: Column, text: Column) -> Column:
+    """The rest of a text that begins with `start`. Counting in bytes saves walking through the characters."""
+    return F.substr(text.cast("binary"), F.octet_length(start) + 1).cast("string")
+
+
+def _up_to(tags: str) -> str:
+    """A pattern for all text before the next start or end tag of these names."""
+    return rf"[^<]*+(?:<(?!/?+(?:{tags})[\s/>])[^<]*+)*+"
+
+
 def _contents(markup: Column, tag: str, ends: str) -> Column:
-    return F.regexp_extract_all(markup, F.lit(rf"(?i)<{tag}>((?:[^<]++|<(?!/?+(?:{ends})>))*+)"), 1)
+    return F.regexp_extract_all(markup, F.lit(f"(?i)<{tag}{_REST_OF_TAG}({_up_to(ends)})"), 1)
 
 
 def _texts(contents: Column) -> Column:
     """Element contents as text. Most rows are plain already, which one test on the whole row shows."""
 
     def text(content: Column) -> Column:
-        return strip(decode_references(F.regexp_replace(content, _INNER_TAG, "")))
+        return strip(decode_entities(F.regexp_replace(content, _INNER_TAG, "")))
 
     return using(
         contents,
@@ -111,16 +159,16 @@ def _texts(contents: Column) -> Column:
     )
 
 
-def _code_point(reference: Column) -> Column:
-    """The number in a numeric reference; null if it is too long to be a character."""
-    hexadecimal = F.conv(F.regexp_extract(reference, r"[xX]0*(\p{XDigit}{1,6});?\z", 1), 16, 10)
-    return F.coalesce(hexadecimal, F.regexp_extract(reference, r"#(\d++)", 1)).try_cast("int")
+def _code_point(entity: Column) -> Column:
+    """The number in a numeric entity; null if it is too long to be a character."""
+    hexadecimal = F.conv(F.regexp_extract(entity, r"[xX]0*(\p{XDigit}{1,6});?\z", 1), 16, 10)
+    return F.coalesce(hexadecimal, F.regexp_extract(entity, r"#(\d++)", 1)).try_cast("int")
 
 
 def _character(code: Column) -> Column:
     is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
     code_bytes = F.unhex(F.lpad(F.hex(F.when(is_character, code).otherwise(0xFFFD)), 8, "0"))
-    # The leading byte order mark fixes the order, and keeps a reference to U+FEFF from being taken for one.
+    # The leading byte order mark fixes the order, and keeps U+FEFF itself from being taken for one.
     character = F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), code_bytes), "UTF-32")
     return F.translate(
         character,

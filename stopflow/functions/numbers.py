@@ -4,6 +4,8 @@ A bare cast would not do: it accepts `1d`, `0x1p3` and `NaN` as doubles, refuses
 and rounds ids above 2^53 when it goes through a double.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,22 +14,17 @@ from stopflow.functions.once import built_once, using
 _NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _INTEGER = r"\A[+-]?+\d++\z"
 
-# Nearly all values look like these and need only a cast. The full rule sits in a lambda, which Spark leaves
-# out of the generated code: with it inlined for ten fields, the method is too large for the JIT compiler.
-_PLAIN_ID = r"\A[0-9]{1,18}\z"
-_PLAIN_NUMBER = r"\A[0-9]{1,18}+\.?+[0-9]{0,18}\z"
-
 
 @built_once
 def to_number(text: Column) -> Column:
     """A finite double written in decimal or exponent notation, with optional padding."""
-    return F.when(text.rlike(_PLAIN_NUMBER), text.cast("double")).otherwise(using(text, _finite_number))
+    return _unless_plain_integer(text, _finite_number, "double")
 
 
 @built_once
 def to_id(text: Column) -> Column:
     """A number that is exactly whole and fits in 64 bits, so `007`, `7.0` and `7e0` all give 7."""
-    return F.when(text.rlike(_PLAIN_ID), text.cast("bigint")).otherwise(using(text, _whole_number))
+    return _unless_plain_integer(text, _whole_number, "bigint")
 
 
 def to_integer(text: Column) -> Column:
@@ -40,6 +37,16 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, F.try_divide(part, whole))
 
 
+def _unless_plain_integer(text: Column, rule: Callable[[Column], Column], kind: str) -> Column:
+    """Nearly all values are integers written just as Spark would write them, and need only a cast.
+
+    The full `rule` sits in a lambda, which Spark leaves out of the generated code. Inlined for ten fields, it
+    would make a method too large for the JIT compiler.
+    """
+    integer = F.when(~text.contains("."), text).try_cast("bigint")
+    return F.when(integer.cast("string") == text, integer.cast(kind)).otherwise(using(text, rule))
+
+
 def _finite_number(text: Column) -> Column:
     number = text.try_cast("double")
     return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)

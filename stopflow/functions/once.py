@@ -30,11 +30,11 @@ def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
     """
 
     @lru_cache(maxsize=64)
-    def build_for(jvm_column, *arguments) -> Column:
-        return build(Column(jvm_column), *arguments)
+    def build_for(jvm_column, *arguments, **options) -> Column:
+        return build(Column(jvm_column), *arguments, **options)
 
     @wraps(build)
-    def cached(column: Column, *arguments) -> Column:
-        return build_for(column._jc, *arguments)
+    def cached(column: Column, *arguments, **options) -> Column:
+        return build_for(column._jc, *arguments, **options)
 
     return cached

@@ -16,12 +16,12 @@ from stopflow.functions.text import last_word
 
 def page_tables(pages: DataFrame, *page_columns: str) -> DataFrame:
     """One row per table: its heading's last word, its headers, its row count and its first data row."""
-    sections = pages.select(*page_columns, F.inline(_sections(F.col("html"))))
+    sections = pages.select(*page_columns, F.inline(_sections(F.col("html"), all_rows=True)))
     return sections.select(
         *page_columns,
         "table_no",
         "heading_token",
-        markup.header_texts(F.col("content")).alias("headers"),
+        markup.header_texts(F.col("top")).alias("headers"),
         markup.row_count(F.col("content")).alias("row_count"),
         markup.cell_texts(F.col("first_stop")).alias("cells"),
     )
@@ -49,11 +49,19 @@ def failed_pages(pages: DataFrame) -> DataFrame:
     return _with_sections(pages).where(F.col("fault").isNotNull()).select(*pages.columns, "fault.*")
 
 
+def salvaged_records(failed: DataFrame) -> DataFrame:
+    """The records of the sound tables on failed pages.
+
+    Here each table takes the heading right before it, so a missing or stray heading costs one table at most.
+    """
+    return failed.select("page_id", F.inline(_first_stops(_adjacent_sections(F.col("html")))))
+
+
 def stop_records(pages: DataFrame, *page_columns: str) -> DataFrame:
     """One record per stop of every in-service trip on the pages that have no fault."""
-    sound = _with_sections(pages).where(F.col("fault").isNull())
+    sound = _with_sections(pages, all_rows=True).where(F.col("fault").isNull())
     trips = sound.select(*page_columns, F.inline(_in_service(F.col("sections"))))
-    rows = with_computed(trips, headers=markup.header_texts(F.col("content"))).select(
+    rows = with_computed(trips, headers=markup.header_texts(F.col("top"))).select(
         *page_columns,
         "table_no",
         "heading_token",
@@ -69,29 +77,53 @@ def stop_records(pages: DataFrame, *page_columns: str) -> DataFrame:
     )
 
 
-def _with_sections(pages: DataFrame) -> DataFrame:
-    sections = with_computed(pages, sections=_sections(F.col("html")))
+def _with_sections(pages: DataFrame, all_rows: bool = False) -> DataFrame:
+    sections = with_computed(pages, sections=_sections(F.col("html"), all_rows))
     return with_computed(sections, fault=_first_fault(F.col("sections")))
 
 
 @built_once
-def _sections(page: Column) -> Column:
+def _sections(page: Column, all_rows: bool) -> Column:
     """Pair the nth table with the nth heading. Surplus headings pair with nothing."""
 
-    def pair(bare: Column, headings: Column) -> Column:
-        return F.transform(
-            markup.tables(bare),
-            lambda content, at: F.struct(
-                at.cast("bigint").alias("table_no"),
-                last_word(F.get(headings, at)).alias("heading_token"),
-                content.alias("content"),
-                markup.second_row(content).alias("first_stop"),
+    def pair(stretches: Column) -> Column:
+        return using(
+            markup.heading_texts(stretches),
+            lambda headings: F.transform(
+                markup.tables(stretches), lambda content, at: _section(content, at, F.get(headings, at), all_rows)
             ),
         )
 
+    return using(_stretches(page), pair)
+
+
+def _adjacent_sections(page: Column) -> Column:
+    """Pair each table with the last heading between it and the table before."""
+
+    def pair(stretches: Column) -> Column:
+        def heading_before(at: Column) -> Column:
+            return F.try_element_at(markup.heading_texts(F.array(stretches[at])), F.lit(-1))
+
+        return F.transform(markup.tables(stretches), lambda content, at: _section(content, at, heading_before(at)))
+
+    return using(_stretches(page), pair)
+
+
+def _stretches(page: Column) -> Column:
+    return markup.stretches(markup.plain_markup(F.coalesce(page, F.lit(""))))
+
+
+def _section(content: Column, at: Column, heading: Column, all_rows: bool = False) -> Column:
+    """A heading's token, its table's `top` and the row of the `first_stop`; with `all_rows` the whole `content`."""
     return using(
-        markup.bare_markup(F.coalesce(page, F.lit(""))),
-        lambda bare: using(markup.heading_texts(bare), lambda headings: pair(bare, headings)),
+        markup.table_top(content),
+        lambda top: F.struct(
+            at.cast("bigint").alias("table_no"),
+            last_word(heading).alias("heading_token"),
+            top.alias("top"),
+            markup.second_row(top).alias("first_stop"),
+            *([content.alias("content")] if all_rows else []),
+        ),
     )
 
 
@@ -121,7 +153,7 @@ def _first_stops(sections: Column) -> Column:
 
 def _first_stop(section: Column) -> Column:
     def record(cells: Column) -> Column:
-        headers = markup.header_texts(section["content"])
+        headers = markup.header_texts(section["top"])
         return F.when(
             F.size(cells) > 0, using(headers, lambda names: _record(names, cells, section["heading_token"]))
         )

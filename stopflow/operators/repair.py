@@ -22,7 +22,7 @@ from stopflow.functions.once import using, with_computed
 # Lets executors run `flatten` without this package being installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Patterns for the bare markup, each of them following a `<`.
+# Patterns for the plain markup, each of them following a `<`.
 _SIGNS_OF_DAMAGE = {
     "a table or heading inside a table": r"table>(?:[^<]++|<(?!/?table>|h2>))*+<(?:table|h2)>",
     "a heading that isn't closed": r"h2>(?:[^<]++|<(?!/?(?:h[1-6]|table|p|div)>))*+<(?!/h2>)",
@@ -57,7 +57,7 @@ def repair_pages(pages: DataFrame) -> DataFrame:
 
 def _looks_damaged(visible: Column) -> Column:
     signs = "|".join(_SIGNS_OF_DAMAGE.values())
-    return visible.rlike(_BROKEN_TAG) | markup.bare_markup(visible).rlike(f"<(?!td>)(?!/td>)(?i:{signs})")
+    return visible.rlike(_BROKEN_TAG) | markup.plain_markup(visible).rlike(f"<(?!td>)(?!/td>)(?i:{signs})")
 
 
 def flatten(page: str) -> str:

@@ -49,7 +49,7 @@ def was_answered() -> Column:
 
 def stream_outcome() -> Column:
     """`fetch_failed`, `no_table`, or `ok` if the stream route would go on to extract the page."""
-    has_table = markup.has_table(markup.bare_markup(F.col("html")))
+    has_table = markup.has_table(markup.plain_markup(F.col("html")))
     return F.when(~was_answered(), "fetch_failed").when(has_table, "ok").otherwise("no_table")
 
 

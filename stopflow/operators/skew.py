@@ -1,6 +1,7 @@
 """Joins and running sums that stay parallel when one key holds a large share of all rows."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,17 +63,16 @@ def with_running_sums(
     added on. A sample decides only where the cuts fall; the result is exact wherever they do.
     """
     rows = materialize(rows)
-    cuts = _cut_points(rows, keys, order, slice_rows)
+    cuts = _Cuts.sampled(rows, keys, order, slice_rows)
     if cuts is None:
         return _window_sums(rows, keys, order, sums)
 
-    sliced = rows.withColumn("_slice", _cuts_up_to(F.struct(*keys, *order), cuts))
+    sliced = rows.withColumn("_slice", cuts.slice_number())
     slice_keys = [*keys, "_slice"]
     within = _window_sums(sliced, slice_keys, order, sums)
     # Only groups with a cut have offsets, so there are at most 2 * MAX_CUTS rows to broadcast.
-    placed = within.join(
-        F.broadcast(_slice_offsets(sliced, keys, sums, cuts)), F.struct(*slice_keys) == F.col("_of"), "left"
-    )
+    offsets = _slice_offsets(sliced.where(cuts.in_cut_group), keys, sums)
+    placed = within.join(F.broadcast(offsets), F.struct(*slice_keys) == F.col("_of"), "left")
     completed = {}
     for name in sums:
         completed[name] = F.coalesce(F.col(f"_before.{name}"), F.lit(0)) + F.col(name)
@@ -98,40 +98,46 @@ def _window_sums(
     )
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> Column | None:
-    """A constant, sorted array of the positions at which to cut groups; None if all groups are small."""
-    draw = F.xxhash64(*keys, *order)
-    sample = rows.select(*keys, *order).where(draw % slice_rows == 0).orderBy(draw).limit(MAX_CUTS)
-    drawn = sample.withColumn("_draws", F.count("*").over(Window.partitionBy(*keys)))
-    cuts = drawn.where(F.col("_draws") > 1).agg(F.to_json(F.collect_list(F.struct(*keys, *order)))).first()[0]
-    return None if cuts == "[]" else F.sort_array(F.from_json(F.lit(cuts), ArrayType(sample.schema)))
+@dataclass(frozen=True)
+class _Cuts:
+    """The places at which large groups are cut: a constant, sorted array of at most MAX_CUTS positions."""
 
+    position: Column
+    points: Column
+    count: int
+    in_cut_group: Column
 
-def _cuts_up_to(position: Column, cuts: Column) -> Column:
-    """How many cuts lie at or before `position`, by binary search."""
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(MAX_CUTS.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(cuts, found + step - 1) <= position, found + step).otherwise(found),
-    )
+    @classmethod
+    def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> "_Cuts | None":
+        """Draw one row in `slice_rows`, and cut the groups that are drawn more than once, if there are any."""
+        position, draw = F.struct(*keys, *order), F.xxhash64(*keys, *order)
+        group_hash = F.xxhash64(F.lit(0), *keys)
+        sample = rows.select(*keys, *order).where(draw % slice_rows == 0).orderBy(draw).limit(MAX_CUTS)
+        drawn = sample.withColumn("_draws", F.count("*").over(Window.partitionBy(*keys)))
+        summary = [F.to_json(F.collect_list(position)), F.count("*"), F.collect_set(group_hash)]
+        points, count, hashes = drawn.where(F.col("_draws") > 1).agg(*summary).first()
+        if not count:
+            return None
+        constant = F.sort_array(F.from_json(F.lit(points), ArrayType(sample.schema)))
+        return cls(position, constant, count, group_hash.isin(hashes))
 
+    def slice_number(self) -> Column:
+        """How many cuts lie at or before a row, by binary search; 0 in a group that isn't cut."""
 
-def _slice_offsets(
-    sliced: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], cuts: Column
-) -> DataFrame:
-    """For each slice of a group that was cut: the sums `_before` it and the group's `_overall` sums."""
+        def advance(found: Column, step: Column) -> Column:
+            return F.when(F.get(self.points, found + step - 1) <= self.position, found + step).otherwise(found)
+
+        steps = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
+        return F.when(self.in_cut_group, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
 
-    def cuts_own_group(cut: Column) -> Column:
-        return F.struct(*[cut[key].alias(key) for key in keys]) == F.struct(*keys)
 
-    at = F.col("_slice")
-    in_cut_group = cuts_own_group(F.get(cuts, at - 1)) | cuts_own_group(F.get(cuts, at))
-    slices = sliced.where(in_cut_group).groupBy(*keys, "_slice")
+def _slice_offsets(sliced: DataFrame, keys: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
+    """For each slice: the sums `_before` it, and its group's `_overall` sums."""
+    slices = sliced.groupBy(*keys, "_slice").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
     group = Window.partitionBy(*keys).orderBy("_slice")
     before = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return slices.agg(*[F.sum(value).alias(name) for name, value in sums.items()]).select(
+    return slices.select(
         F.struct(*keys, "_slice").alias("_of"),
         F.struct(*[F.sum(name).over(before).alias(name) for name in sums]).alias("_before"),
         F.struct(*[F.sum(name).over(whole).alias(name) for name in sums]).alias("_overall"),

@@ -1,8 +1,11 @@
 """Jobs that rewrite the trip table. If one fails, the earlier table stays readable and whole."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stopflow.operators import trips
+from stopflow.operators.skew import join_hot
+from stopflow.reports.trips import shortened_trip_ids
 from stopflow.sinks.table import FileTable
 
 
@@ -11,6 +14,19 @@ def upsert_trips(table: FileTable, file_trips: DataFrame) -> int:
     return table.rewrite(lambda stored: trips.merge(stored, file_trips), table.next_load("upsert"))
 
 
+def restore_trip_ids(table: FileTable, files: DataFrame) -> int:
+    """Give back their full id to the rows that an old parser cut short, wherever `files` leave no doubt."""
+
+    def restored(stored: DataFrame) -> DataFrame:
+        pair = ["trip_id", "vehicle_id"]
+        full_ids = shortened_trip_ids(stored, files).select(*pair, "full_trip_id")
+        action = F.when(F.isnull("full_trip_id"), "untouched").otherwise("restored")
+        looked_up = join_hot(stored, full_ids, pair, "left")
+        return looked_up.withColumns({"trip_id": F.coalesce("full_trip_id", "trip_id"), "action": action})
+
+    return table.rewrite(restored, table.next_load("restoration"))
+
+
 def compact_trips(table: FileTable, placeholders: FileTable) -> int:
     """Leave one row per trip, and move the rows with placeholder ids to the table `placeholders`."""
     load = table.next_load("compaction")

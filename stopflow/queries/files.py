@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopflow.operators.landed import JudgedFiles
+from stopflow.operators.recovery import recover_bad_files
 from stopflow.operators.skew import join_hot
 from stopflow.plans import counter, curate, drills, salvage
 from stopflow.plans.backfill import backfill
@@ -77,6 +78,11 @@ def rejected_file_salvage(spark: SparkSession, folder: str) -> DataFrame:
     return salvage.salvage_rejected_files(Feed(spark, folder).landed_files(), JobState.fresh(spark, "salvage"))
 
 
+def bad_file_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The complete trip records inside the landed files that don't parse."""
+    return recover_bad_files(Feed(spark, folder).landed_files())
+
+
 def backfill_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Run the backfill over all landed files into an empty trip table, and return that table."""
     trips, archive, state = _empty_outputs(spark)

@@ -59,6 +59,11 @@ def page_errors(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("page_id", "source_vehicle", "table_no", "reason")
 
 
+def failed_page_salvage(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that can still be read from the pages that fail, by pairing tables with adjacent headings."""
+    return extraction.salvaged_records(extraction.failed_pages(Feed(spark, folder).pages()))
+
+
 def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The pages' column names by day, to catch new, renamed and vanishing ones."""
     return reports.header_drift(Feed(spark, folder).pages())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopflow.operators import messages
+from stopflow.operators.recovery import recover_dead_letters
 from stopflow.operators.trips import with_stored_status
 from stopflow.operators.validation import valid_trips
 from stopflow.plans import drills
@@ -31,6 +32,12 @@ def message_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(messages.dead_letters(messages.decode(Feed(spark, folder).topic().stream())), "dead-letters")
 
 
+def dead_letter_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip records that a forgiving reading finds in the messages that don't decode."""
+    dead_letters = messages.dead_letters(messages.decode(Feed(spark, folder).topic().stream()))
+    return _stored(recover_dead_letters(dead_letters), "recovered")
+
+
 def stream_trip_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each arriving trip is new, known, or in conflict with the trip table."""
     feed = Feed(spark, folder)

@@ -61,6 +61,14 @@ def legacy_trip_id_repair(spark: SparkSession, folder: str) -> DataFrame:
     return reports.shortened_trip_ids(feed.stored_trips(), feed.landed_files())
 
 
+def legacy_trip_id_restore(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip table rewritten with the full id on every row whose shortened id has just one candidate."""
+    feed = Feed(spark, folder)
+    table = _working_copy(feed)
+    maintenance.restore_trip_ids(table, feed.landed_files())
+    return table.read().select(*TRIP.names, "action")
+
+
 def unloaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """The loadable landed files whose trips are still missing from the trip table."""
     feed = Feed(spark, folder)

@@ -27,6 +27,9 @@ from stopflow.workspace import counting, no_rows
 # The batch that a stored trip came from: a landed file or an interval of messages.
 TRIP_ORIGIN = schema(FILE_KEY, batch_start=UTC_TIME)
 
+COMPACT_EVERY = 100
+
+_LOADS = "writer=*/load=*"
 _REPLACED_KEYS = "_replaces"
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -95,17 +98,26 @@ class FileTable:
     def rewrite(self, change: Callable[[DataFrame], DataFrame], load: Load) -> int:
         """Replace the whole table by `change(table)`. Readers see the old rows until all new ones are there."""
         current, number = self._generation(), self._generation_number()
-        loads = current.count("writer=*/load=*")
+        loads = current.count(_LOADS)
         rows = conform(change(self.read()), self.schema, self.optional)
         with self.path.drafting(f"generation={number + 1}") as draft:
             stored = self._write(rows, draft / load.folder)
-            if current.count("writer=*/load=*") != loads:
+            if current.count(_LOADS) != loads:
                 raise ConcurrentLoadError(f"{self.path} took a load during the rewrite")
         return stored
 
+    def upsert(self, rows: DataFrame, load: Load, replaces: DataFrame) -> None:
+        """Append for a table with a single writer that corrects it at every load.
+
+        Each correction makes reading dearer, so every COMPACT_EVERY loads the table is rewritten without them.
+        """
+        self.append(rows, load, None if self.is_unused() else replaces)
+        if self._generation().count(_LOADS) >= COMPACT_EVERY:
+            self.rewrite(lambda current: current, load)
+
     def is_unused(self) -> bool:
         """Whether no load has been committed yet."""
-        return self._generation().count("writer=*/load=*") == 0
+        return self._generation().count(_LOADS) == 0
 
     def read(self) -> DataFrame:
         """The committed rows that no later load has replaced."""
@@ -113,7 +125,7 @@ class FileTable:
             return no_rows(self.path.spark, self.schema)
         generation = self._generation()
         rows = self._scan(generation, [generation])
-        key_files = f"writer=*/load=*/{_REPLACED_KEYS}/*.parquet"
+        key_files = f"{_LOADS}/{_REPLACED_KEYS}/*.parquet"
         if generation.count(key_files):
             marked = join_hot(rows, self._replacements(generation / key_files), ["writer", *self.key], "left")
             rows = marked.where(F.isnull("replaced_by") | (F.col("load") >= F.col("replaced_by")))

@@ -83,12 +83,11 @@ class VehicleLatest(StreamJob):
 
     ORDER = ("published_at", "message_id", "seq", "received_at")
 
-    def __init__(self, topic: Topic, table_folder: str, state: JobState, compact_every: int = 100):
+    def __init__(self, topic: Topic, table_folder: str, state: JobState):
         super().__init__(state)
         columns = schema(TRIP, _DELIVERY, published_at=UTC_TIME)
         self.vehicles = FileTable(SharedPath(state.spark, table_folder), columns, key=["vehicle_id"])
         self._topic = topic
-        self._compact_every = compact_every
 
     def _writer(self) -> DataStreamWriter:
         trips = valid_trips(validated_messages(self._topic.stream())).select(self.vehicles.schema.names)
@@ -96,7 +95,5 @@ class VehicleLatest(StreamJob):
         return latest.writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def _upsert(self, updates: DataFrame, read_no: int) -> None:
-        changed, load = materialize(updates), self.state.load(read_no)
-        self.vehicles.append(changed, load, replaces=None if self.vehicles.is_unused() else changed)
-        if (read_no + 1) % self._compact_every == 0:
-            self.vehicles.rewrite(lambda current: current, load)
+        changed = materialize(updates)
+        self.vehicles.upsert(changed, self.state.load(read_no), replaces=changed)

@@ -71,7 +71,7 @@ class RouteActivity(StreamJob):
             touched = materialize(moved.select(_WINDOW.names).distinct())
             nearby = within_range(change.applied(), "window_start", touched)
             totals = self._totals(join_hot(nearby, touched, _WINDOW.names, "left_semi"))
-            self.activity.append(totals, load, replaces=touched)
+            self.activity.upsert(totals, load, replaces=touched)
         change.commit(load)
 
     def _totals(self, messages: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ class PublishSessions(StreamJob):
         ends = spans.select(F.explode(F.array("since", "until")).alias("published_at"))
         nearby = join_hot(within_range(self._sightings.read(), "published_at", ends), spans, ["vehicle_id"])
         affected = nearby.where(time.between(F.col("since"), F.col("until")))
-        self.sessions.append(sessions_of(affected, self._gap_seconds), load, replaces=reopened)
+        self.sessions.upsert(sessions_of(affected, self._gap_seconds), load, replaces=reopened)
 
 
 def sessions_of(sightings: DataFrame, gap_seconds: int) -> DataFrame:

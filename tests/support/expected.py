@@ -18,6 +18,7 @@ from tests.support.plain import (
     interval_start,
     local_date,
     to_id,
+    to_integer,
 )
 
 
@@ -46,6 +47,15 @@ def page_errors(feed: PlainFeed):
     return [(p.page_id, p.source_vehicle, *p.report.fault) for p in feed.pages if p.report.fault]
 
 
+def failed_page_salvage(feed: PlainFeed):
+    for page in feed.pages:
+        for table in page.report.tables if page.report.fault else []:
+            token = ["", *"".join(table.adjacent_heading or []).split()][-1]
+            if (to_integer(token) or 0) > 0 and len(table.rows) > 1 and table.rows[1]:
+                record = dict(zip(table.headers, table.rows[1], strict=False))
+                yield page.page_id, table.no, record | {"trip_id": token}
+
+
 def extract_all_stops(feed: PlainFeed):
     for page in feed.clean_pages:
         for table_no, row_no, record in page.report.stops:
@@ -329,6 +339,13 @@ def legacy_trip_id_repair(feed: PlainFeed):
             yield trip, vehicle, rows, len(candidates), candidates[0][0] if len(candidates) == 1 else None
 
 
+def legacy_trip_id_restore(feed: PlainFeed):
+    full_ids = {(trip, vehicle): full_id for trip, vehicle, *_, full_id in legacy_trip_id_repair(feed)}
+    for trip_id, route, vehicle, *codes in feed.stored:
+        full_id = full_ids.get((trip_id, vehicle))
+        yield full_id or trip_id, route, vehicle, *codes, "restored" if full_id else "untouched"
+
+
 def unloaded_files(feed: PlainFeed):
     stored = {trip[0] for trip in feed.stored}
     for file in feed.files:

@@ -1,10 +1,12 @@
 """The feed's rules in plain Python, one row at a time, with none of the library's code."""
 
+import ast
 import json
 import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from functools import cached_property
@@ -126,13 +128,29 @@ def decode(payload: bytes | None) -> tuple[dict | None, str | None]:
     return (as_record(value), None) if isinstance(value, dict) else (None, "not_an_object")
 
 
+def loose_records(content: bytes) -> list[dict]:
+    """The trip records that JSON or Python can read from any `{` to the next `}`."""
+    utf_16 = ["utf-16"] if content[:2] in (b"\xff\xfe", b"\xfe\xff") else []
+    for encoding in ["utf-8", *utf_16, "latin-1"]:
+        with suppress(UnicodeDecodeError):
+            text = content.decode(encoding)
+            break
+    records = []
+    for piece in text.split("{")[1:]:
+        for parse in (json.loads, ast.literal_eval):
+            with suppress(ValueError, SyntaxError):
+                records.append(as_record(parse("{" + piece[: piece.index("}") + 1])))
+                break
+    return [record for record in records if "trip_id" in record]
+
+
 class Report(HTMLParser):
     """A page's tables, its first fault, and its records."""
 
     def __init__(self, html: str | None):
         super().__init__()
         self.tables, self._headings = [], []
-        self._table = self._row = self._text = None
+        self._table = self._row = self._text = self._heading = None
         self.feed(html or "")
         # The page's end closes a pending comment or tag; `close` would hand it over as text instead.
         if not self.rawdata.startswith("<"):
@@ -164,7 +182,8 @@ class Report(HTMLParser):
     def handle_starttag(self, tag, attrs):
         self.handle_endtag(tag)
         if tag == "table":
-            self._table = SimpleNamespace(no=len(self.tables), headers=[], rows=[])
+            self._table = SimpleNamespace(no=len(self.tables), headers=[], rows=[], adjacent_heading=self._heading)
+            self._heading = None
             self.tables.append(self._table)
         elif tag == "tr" and self._table:
             self._row = []
@@ -173,6 +192,8 @@ class Report(HTMLParser):
         if owner is not None:
             self._text = []
             owner.append(self._text)
+        if tag == "h2":
+            self._heading = self._text
 
     def handle_endtag(self, tag):
         if tag in ("h2", "td", "th", "tr", "thead", "tbody", "table"):

@@ -29,6 +29,11 @@ def odd_feed(tmp_path_factory) -> PlainFeed:
     return PlainFeed(str(folder))
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    monkeypatch.setattr("stopflow.sinks.table.COMPACT_EVERY", 2)
+
+
 @pytest.fixture
 def topic(spark, tmp_path) -> FolderTopic:
     return FolderTopic(spark, str(tmp_path / "topic"))
@@ -82,7 +87,7 @@ def test_unique_trips_in_any_order(odd_feed, topic, tmp_path, state):
 
 
 def test_vehicle_latest_in_any_order(odd_feed, topic, tmp_path, state):
-    job = in_random_reads(odd_feed, topic, lambda: VehicleLatest(topic, str(tmp_path / "out"), state, 2))
+    job = in_random_reads(odd_feed, topic, lambda: VehicleLatest(topic, str(tmp_path / "out"), state))
     latest = job.vehicles.read().select(*TRIP.names, "message_id", "published_at")
     assert_same_rows(latest, expected.stream_vehicle_latest(odd_feed))
 
