@@ -23,8 +23,9 @@ _CELL = ["route_id", "hour", *_SERVICE]
 # None has more rows than a route has cells: 25 hours, counting the unknown one, by 3 day types by 2 directions.
 _REFINEMENTS = [(["route_id"], 3), (["route_id", "hour"], 1), (_CELL, 15)]
 
-# Labels above this quantile are taken for counter glitches, and are learnt from as if they were at it.
-_LABEL_QUANTILE = 0.999
+# Labels further above the mean than this many standard deviations, on a log scale, are taken for counter
+# glitches, and are learnt from as if they lay just that far.
+_GLITCH_DEVIATIONS = 4
 _LARGEST_LABEL = 1e9
 
 
@@ -59,8 +60,9 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 def _fit(examples: DataFrame) -> DataFrame:
     """Both estimates for every cell that occurs. Examples without a label teach nothing."""
     label = F.col("label")
-    quantile, overall_mean = examples.agg(F.percentile_approx(label, _LABEL_QUANTILE), F.avg(label)).first()
-    ceiling = min(max(quantile or 0.0, 0.0), _LARGEST_LABEL)
+    size = F.log1p(F.abs(label))
+    plausible = F.least(F.expm1(F.avg(size) + _GLITCH_DEVIATIONS * F.stddev_pop(size)), F.lit(_LARGEST_LABEL))
+    ceiling, overall_mean = examples.agg(plausible, F.avg(label)).first()
     clipped = F.when(label < 0, 0.0).when(label > ceiling, ceiling).otherwise(label)
     cells = materialize(
         examples.groupBy(*_CELL).agg(

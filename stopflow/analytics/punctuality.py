@@ -71,6 +71,7 @@ def dwell_time_model(events: DataFrame, longest_dwell: int = 600, least_observat
         .groupBy("route_id")
         .agg(
             F.count("*").alias("observations"),
+            ((F.min("ons") < F.max("ons")) & (F.min("offs") < F.max("offs"))).alias("both_vary"),
             *[F.avg(term).alias(term) for term in terms],
             *[F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(terms, 2)],
         )
@@ -79,7 +80,7 @@ def dwell_time_model(events: DataFrame, longest_dwell: int = 600, least_observat
     ons_ons, ons_offs, offs_offs = F.col("ons_ons"), F.col("ons_offs"), F.col("offs_offs")
     ons_dwell, offs_dwell = F.col("ons_dwell"), F.col("offs_dwell")
     determinant = ons_ons * offs_offs - ons_offs * ons_offs
-    divisor = F.when(determinant > _SINGULAR * ons_ons * offs_offs, determinant)
+    divisor = F.when(F.col("both_vary") & (determinant > _SINGULAR * ons_ons * offs_offs), determinant)
     per_on = (offs_offs * ons_dwell - ons_offs * offs_dwell) / divisor
     per_off = (ons_ons * offs_dwell - ons_offs * ons_dwell) / divisor
     unexplained = F.col("dwell_dwell") - per_on * ons_dwell - per_off * offs_dwell

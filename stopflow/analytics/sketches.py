@@ -13,8 +13,9 @@ from stopflow.operators.skew import join_hot
 from stopflow.operators.validation import CHECKED_FIELDS
 from stopflow.paths import SharedPath
 
-# 2^14 registers give a standard error of 0.8%, in at most 16 KB.
-_HLL_PRECISION = 14
+# A theta sketch keeps the 2^13 smallest hashes: exact up to that many, then within 1.1%, in at most 64 KB.
+# Unlike Spark's HyperLogLog, its estimate doesn't depend on the order of the rows, so reruns agree.
+_SKETCH_BITS = 13
 
 # Ranks are off by at most 1 / accuracy.
 _QUANTILE_ACCURACY = 1000
@@ -25,7 +26,7 @@ _MERGE_GROUPS = 256
 
 
 def daily_route_sketches(stop_rows: DataFrame) -> DataFrame:
-    """Per route and day: the number of rows, and HyperLogLog sketches of its trips and of its buses."""
+    """Per route and day: the number of rows, and sketches of its trips and of its buses."""
     names = ["route_number", "vehicle_number", "trip_id"]
     ids = with_computed(stop_rows.select("service_date", *names), **{name: to_id(F.col(name)) for name in names})
     return (
@@ -34,22 +35,26 @@ def daily_route_sketches(stop_rows: DataFrame) -> DataFrame:
         .groupBy(F.col("route_number").alias("route_id"), "service_date")
         .agg(
             F.count("*").alias("row_count"),
-            F.hll_sketch_agg("trip_id", _HLL_PRECISION).alias("trip_sketch"),
-            F.hll_sketch_agg("vehicle_number", _HLL_PRECISION).alias("vehicle_sketch"),
+            F.theta_sketch_agg("trip_id", _SKETCH_BITS).alias("trip_sketch"),
+            F.theta_sketch_agg("vehicle_number", _SKETCH_BITS).alias("vehicle_sketch"),
         )
     )
 
 
 def distinct_to_date(sketches: DataFrame) -> DataFrame:
     """Each route's distinct trips per day, and its trips and buses up to that day, from the sketches alone."""
-    to_date = Window.partitionBy("route_id").orderBy("service_date")
+
+    def to_date(sketch: str) -> Column:
+        days_so_far = Window.partitionBy("route_id").orderBy("service_date")
+        return F.theta_sketch_estimate(F.theta_union_agg(sketch, _SKETCH_BITS).over(days_so_far))
+
     return sketches.select(
         "route_id",
         "service_date",
         "row_count",
-        F.hll_sketch_estimate("trip_sketch").alias("trips"),
-        F.hll_sketch_estimate(F.hll_union_agg("trip_sketch").over(to_date)).alias("trips_to_date"),
-        F.hll_sketch_estimate(F.hll_union_agg("vehicle_sketch").over(to_date)).alias("vehicles_to_date"),
+        F.theta_sketch_estimate("trip_sketch").alias("trips"),
+        to_date("trip_sketch").alias("trips_to_date"),
+        to_date("vehicle_sketch").alias("vehicles_to_date"),
     )
 
 

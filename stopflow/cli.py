@@ -37,19 +37,19 @@ _OPTIONS = {
     "kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
     "trips": {"required": True, "help": "folder of the trip table, or a jdbc: URL"},
     "table": {"default": "trip", "help": "name of the trip table in the database"},
-    "track-origin": {"action": "store_true", "help": "the database table has an origin column"},
     "trip-folder": {"required": True, "help": "folder of the trip table"},
     "archive": {"required": True, "help": "folder for the archive"},
     "state": {"required": True, "help": "the job's own folder, for progress and reports"},
     "out": {"required": True, "help": "folder for the output"},
     "days": {"nargs": "+", "type": date.fromisoformat, "metavar": "DAY", "help": "default: all days"},
+    "days-per-load": {"type": int, "default": backfill.DAYS_PER_LOAD, "help": "default: %(default)s"},
+    "grace-seconds": {"type": int, "default": 0, "help": "how long to wait for a batch's stragglers"},
     "time-zone": {"default": FLEET_TIME_ZONE, "help": "zone of the local days (default: %(default)s)"},
     "batch-seconds": {"type": int, "default": BATCH_SECONDS, "help": "default: %(default)s"},
     "follow": {"action": "store_true", "help": "keep running until interrupted"},
     "feed": {"required": True, "help": "folder of the feed's Parquet tables"},
     "name": {"required": True, "choices": list(QUERIES), "metavar": "QUERY", "help": "%(choices)s"},
 }
-_TRIPS = "trips table track-origin"
 
 # JDBC properties, and the environment variables that they are read from.
 _DATABASE_SETTINGS = {"user": "STOPFLOW_DB_USER", "password": "STOPFLOW_DB_PASSWORD"}
@@ -80,14 +80,15 @@ def _count(spark: SparkSession, args: Namespace) -> None:
         print(*day, sep="\t")
 
 
-@_job("backfill", f"landing {_TRIPS} archive state days")
+@_job("backfill", "landing trips table archive state days days-per-load")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the landed files that are new or have changed, and archive those accepted."""
     landing, archive = LandingFolder(spark, args.landing), LandingFolder(spark, args.archive)
-    backfill.backfill(landing, _trips(spark, args), archive, JobState(spark, args.state), args.days)
+    trips, state = _trips(spark, args), JobState(spark, args.state)
+    backfill.backfill(landing, trips, archive, state, args.days, args.days_per_load)
 
 
-@_job("watch", f"landing {_TRIPS} archive state batch-seconds follow")
+@_job("watch", "landing trips table archive state batch-seconds follow")
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Load each file as it appears in the landing folder."""
     files, archive = LandingFolder(spark, args.landing).stream(), LandingFolder(spark, args.archive)
@@ -104,24 +105,24 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publish.publish_pages(*_roster_and_pages(spark, args), _topic(spark, args), JobState(spark, args.state))
 
 
-@_job("subscribe", f"topic kafka {_TRIPS} archive state batch-seconds time-zone follow")
+@_job("subscribe", "topic kafka trips table archive state batch-seconds grace-seconds time-zone follow")
 def _subscribe(spark: SparkSession, args: Namespace) -> None:
     """Load the topic in batches, and archive the validated rows by day."""
     topic, trips, state = _topic(spark, args), _trips(spark, args), JobState(spark, args.state)
-    subscriber = Subscriber(topic, trips, args.archive, state, args.batch_seconds, args.time_zone)
+    subscriber = Subscriber(topic, trips, args.archive, state, args.batch_seconds, args.time_zone, args.grace_seconds)
     if args.follow:
         subscriber.serve(_until_interrupted())
     else:
         subscriber.drain()
 
 
-@_job("batch-route", f"roster pages {_TRIPS} out time-zone")
+@_job("batch-route", "roster pages trips table out time-zone")
 def _batch_route(spark: SparkSession, args: Namespace) -> None:
     """Land report pages and load them."""
     routes.batch_route(*_roster_and_pages(spark, args), _trips(spark, args), args.out, args.time_zone)
 
 
-@_job("stream-route", f"roster pages {_TRIPS} out batch-seconds time-zone")
+@_job("stream-route", "roster pages trips table out batch-seconds time-zone")
 def _stream_route(spark: SparkSession, args: Namespace) -> None:
     """Publish report pages and consume the topic."""
     roster, pages = _roster_and_pages(spark, args)
@@ -148,7 +149,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact_trips(trip_table(spark, args.trip_folder), trip_table(spark, args.out))
 
 
-@_job("export", f"{_TRIPS} out")
+@_job("export", "trips table out")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the trip table as tab-separated text."""
     tsv.export_trips(_trips(spark, args).read(), args.out)
@@ -188,7 +189,7 @@ def _trips(spark: SparkSession, args: Namespace) -> Sink:
     if not args.trips.startswith("jdbc:"):
         return trip_table(spark, args.trips)
     properties = {name: os.environ[source] for name, source in _DATABASE_SETTINGS.items() if source in os.environ}
-    table = DatabaseTripTable(spark, args.trips, args.table, properties, args.track_origin)
+    table = DatabaseTripTable(spark, args.trips, args.table, properties)
     table.create_missing_tables()
     return table
 

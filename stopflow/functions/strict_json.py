@@ -6,7 +6,13 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from stopflow.functions.once import built_once, using
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No extensions to the standard, and no limit on how long a value may be.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 
 # A fraction or exponent number with more digits or range than a double is sure to hold.
 _WIDE_NUMBER = (

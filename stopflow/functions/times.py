@@ -20,7 +20,7 @@ def interval_start(utc_time: Column, seconds: int) -> Column:
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
-    """Elapsed seconds with their fraction; negative if the times are the other way round."""
+    """Elapsed seconds with their fraction; negative if `later` is in fact earlier."""
     return (later - earlier).cast("decimal(20,6)").cast("double")
 
 

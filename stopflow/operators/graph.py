@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopflow.operators.skew import join_hot, with_running_sums
+from stopflow.operators.skew import join_hot
 from stopflow.workspace import materialize, stage
 
 
@@ -39,13 +39,14 @@ def connected_groups(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
 def neighbour_counts(memberships: DataFrame) -> DataFrame:
     """For each `node`: the exact number of other nodes with which it shares a link, as `neighbours`.
 
-    Nodes are numbered densely and each link's nodes become a bitmap, one block per 32,768 numbers. A node's
+    Nodes are numbered in long runs, and each link's nodes become a bitmap, one block per 32,768 numbers. A node's
     neighbours are then the union of its links' bitmaps.
     """
-    numbers = with_running_sums(memberships.select("node").distinct(), [], ["node"], {"number": F.lit(1)})
+    nodes = memberships.select("node").distinct()
+    numbers = materialize(nodes.withColumn("number", F.monotonically_increasing_id() + 1))
     shared = _shared(memberships)
     bitmaps = (
-        join_hot(shared, numbers.select("node", "number"), ["node"])
+        join_hot(shared, numbers, ["node"])
         .groupBy("link", F.bitmap_bucket_number("number").alias("block"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stopflow.operators.landed import FILE_ACCOUNT, JudgedFiles, is_record_file
 from stopflow.schemas import FILE_KEY, LONG, schema
 from stopflow.sinks.table import Load, Sink
-from stopflow.sources.landing import LandingFolder
+from stopflow.sources.landing import LandingFolder, distribute
 from stopflow.state import JobState
 from stopflow.workspace import run_together, unless_empty
 
@@ -52,7 +52,7 @@ class FileLoader:
     def rejected_files(self) -> DataFrame:
         """The quarantined files that have not been loaded in a corrected version since."""
         still_rejected = self._ledger.read().where(F.col("outcome") == "rejected")
-        return _versions_in(self.quarantine.read(), still_rejected)
+        return _versions_in(self.quarantine.read(), still_rejected).drop("outcome")
 
     def interrupted_days(self) -> list[date]:
         """The days whose files `resume` needs."""
@@ -93,11 +93,9 @@ class FileLoader:
         verdicts = self._verdicts.read_loads([load])
         outcome = F.col("outcome")
         totals = verdicts.groupBy(outcome).agg(F.count("*"), F.sum("records_read"), F.sum("trips_stored"))
-        *_, per_outcome = run_together(
-            self.state.spark,
-            lambda: self.archive.write(_versions_in(files, verdicts.where(outcome == "loaded"))),
-            lambda: self.quarantine.write(_versions_in(files, verdicts.where(outcome.isin("rejected", "bad")))),
-            totals.collect,
+        folders = {self.archive: outcome == "loaded", self.quarantine: outcome.isin("rejected", "bad")}
+        _, per_outcome = run_together(
+            self.state.spark, lambda: distribute(_versions_in(files, verdicts), folders), totals.collect
         )
         self._ledger.append(verdicts, load, self._entered_before(load))
         for counts in per_outcome:
@@ -141,5 +139,5 @@ def _with_checksum(files: DataFrame) -> DataFrame:
 
 
 def _versions_in(files: DataFrame, entries: DataFrame) -> DataFrame:
-    """The files that still have the content on which `entries` were judged."""
-    return _with_checksum(files).join(entries, _VERSION, "left_semi").drop("checksum")
+    """The files that still have the content on which `entries` were judged, with their `outcome`."""
+    return _with_checksum(files).join(entries.select(*_VERSION, "outcome"), _VERSION).drop("checksum")

@@ -15,7 +15,7 @@ from stopflow.workspace import materialize, run_together
 def salvage_rejected_files(files: DataFrame, state: JobState) -> DataFrame:
     """Judge each record of the rejected ones among `files` alone, and return the trips recovered.
 
-    They are kept as `recovered_trips` for review before anyone appends them to the trip table. The records
+    They are kept as `recovered_trips`, to be checked before they are appended to the trip table. The records
     that stay invalid are kept as `invalid_records`. A good repeat stands in for a bad first record.
     """
     gate = Gate.for_records(file_records(files), FILE_BATCHES)

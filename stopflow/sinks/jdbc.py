@@ -12,40 +12,33 @@ from stopflow.schemas import TRIP, schema
 from stopflow.sinks.table import TRIP_ORIGIN, Load, conform
 from stopflow.workspace import materialize
 
-_TRIP_COLUMNS = ", ".join(TRIP.names)
+_COLUMNS = ", ".join(TRIP.names)
 _TRIP_DDL = "trip_id BIGINT, route_id BIGINT, vehicle_id BIGINT, service_key VARCHAR(64), direction VARCHAR(64)"
 _ORIGIN_DDL = "origin VARCHAR(64)"
 _LOADS_DDL = "writer VARCHAR(200) NOT NULL, load_no BIGINT NOT NULL, PRIMARY KEY (writer, load_no)"
 
 
-class CannotReplaceError(RuntimeError):
-    """A load corrects earlier rows, but the table doesn't record which batch a row came from."""
-
-
 @dataclass(frozen=True)
 class DatabaseTripTable:
-    """A trip table reached over JDBC, with the same all-or-nothing, once-only loads as a file table.
+    """A five-column trip table reached over JDBC, with the same all-or-nothing, once-only loads as a file table.
 
     Spark's JDBC writer commits each partition separately. So executors fill a staging table, and one
-    transaction then moves its rows and records the load in `<table>_loads`.
-
-    By default the table has just the five trip columns. With `track_origin` it needs a sixth, `origin`,
-    by which a changed file or a batch with late messages replaces its earlier trips.
+    transaction then moves its rows. That transaction also records the load in `<table>_loads`, and which
+    batch each row came from in `<table>_origins`, so that a later load can replace it.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     table: str = "trip"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    track_origin: bool = False
     max_connections: int = 16
 
     def create_missing_tables(self) -> None:
-        trip_ddl = f"{_TRIP_DDL}, {_ORIGIN_DDL}" if self.track_origin else _TRIP_DDL
+        columns = {"": _TRIP_DDL, "_loads": _LOADS_DDL, "_origins": f"{_TRIP_DDL}, {_ORIGIN_DDL}"}
         with self._transaction() as connection:
-            for name, ddl in {self.table: trip_ddl, f"{self.table}_loads": _LOADS_DDL}.items():
-                if not _table_exists(connection, name):
-                    _update(connection, f"CREATE TABLE {name} ({ddl})")
+            for suffix, ddl in columns.items():
+                if not _table_exists(connection, self.table + suffix):
+                    _update(connection, f"CREATE TABLE {self.table}{suffix} ({ddl})")
 
     def has(self, load: Load) -> bool:
         query = f"SELECT 1 FROM {self.table}_loads WHERE writer = ? AND load_no = ?"
@@ -57,16 +50,21 @@ class DatabaseTripTable:
         rows = conform(rows, schema(TRIP, TRIP_ORIGIN), TRIP_ORIGIN.names)
         if self.has(load):
             return 0
-        if replaces is not None and not self.track_origin:
-            raise CannotReplaceError(f"{self.table} needs an origin column before its rows can be replaced")
         origin = F.sha2(F.to_json(F.struct(F.lit(load.writer), *TRIP_ORIGIN.names)), 256).alias("origin")
         numbered = materialize(rows).select(F.monotonically_increasing_id().alias("row_no"), *TRIP.names, origin)
-        with ExitStack() as staging:
-            new = staging.enter_context(self._staged(numbered, f"row_no BIGINT, {_TRIP_DDL}, {_ORIGIN_DDL}"))
-            if replaces is None:
-                return self._commit(load, new)
-            origins = conform(replaces, TRIP_ORIGIN, TRIP_ORIGIN.names).select(origin)
-            return self._commit(load, new, staging.enter_context(self._staged(origins, _ORIGIN_DDL)))
+        with ExitStack() as scratch:
+            staged = self._scratch_table(scratch, f"row_no BIGINT, {_TRIP_DDL}, {_ORIGIN_DDL}", numbered)
+            steps = []
+            if replaces is not None:
+                steps = self._withdrawal(scratch, conform(replaces, TRIP_ORIGIN, TRIP_ORIGIN.names).select(origin))
+            # A retried task stages its rows twice; their numbers tell such doubles from true repeats.
+            new = f"(SELECT DISTINCT row_no, {_COLUMNS}, origin FROM {staged}) staged"
+            steps.append(f"INSERT INTO {self.table}_origins SELECT {_COLUMNS}, origin FROM {new}")
+            with self._transaction() as connection:
+                _update(connection, f"INSERT INTO {self.table}_loads (writer, load_no) VALUES (?, ?)", load)
+                for step in steps:
+                    _update(connection, step)
+                return _update(connection, f"INSERT INTO {self.table} ({_COLUMNS}) SELECT {_COLUMNS} FROM {new}")
 
     def read(self) -> DataFrame:
         """The five trip columns, fetched over several connections."""
@@ -75,30 +73,40 @@ class DatabaseTripTable:
         rows = self.spark.read.jdbc(self.url, self.table, predicates=shares, properties=dict(self.properties))
         return rows.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in TRIP])
 
-    def _commit(self, load: Load, new_trips: str, replaced_origins: str | None = None) -> int:
-        columns = f"{_TRIP_COLUMNS}, origin" if self.track_origin else _TRIP_COLUMNS
-        # A retried task stages its rows twice; their numbers tell such doubles from true repeats.
-        once_each = f"SELECT DISTINCT row_no, {columns} FROM {new_trips}"
-        with self._transaction() as connection:
-            _update(connection, f"INSERT INTO {self.table}_loads (writer, load_no) VALUES (?, ?)", load)
-            if replaced_origins:
-                origins = f"SELECT origin FROM {replaced_origins}"
-                _update(connection, f"DELETE FROM {self.table} WHERE origin IN ({origins})")
-            move = f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM ({once_each}) staged"
-            return _update(connection, move)
-
-    @contextmanager
-    def _staged(self, rows: DataFrame, ddl: str) -> Iterator[str]:
-        """The name of a new table that holds `rows` until the block ends."""
+    def _withdrawal(self, scratch: ExitStack, origins: DataFrame) -> list[str]:
+        """Statements that take out the rows of `origins`.
+
+        SQL can't delete just some of several equal rows, and other batches may have stored the same trip. So
+        all equal rows are set aside and deleted, and as many as were not withdrawn are put back.
+        """
+        replaced = f"origin IN (SELECT origin FROM {self._scratch_table(scratch, _ORIGIN_DDL, origins)})"
+        aside = self._scratch_table(scratch, f"row_no BIGINT, {_TRIP_DDL}")
+
+        def withdrawn_like(row: str) -> str:
+            return f"FROM {self.table}_origins gone WHERE {replaced} AND {_same_trip('gone', row)}"
+
+        affected = f"FROM {self.table} WHERE EXISTS (SELECT 1 {withdrawn_like(self.table)})"
+        copy_no = f"SELECT COUNT(*) FROM {aside} twin WHERE twin.row_no <= kept.row_no AND {_same_trip('twin', 'kept')}"
+        surplus = f"FROM {aside} kept WHERE ({copy_no}) > (SELECT COUNT(*) {withdrawn_like('kept')})"
+        return [
+            f"INSERT INTO {aside} SELECT ROW_NUMBER() OVER (), {_COLUMNS} {affected}",
+            f"DELETE {affected}",
+            f"INSERT INTO {self.table} ({_COLUMNS}) SELECT {_COLUMNS} {surplus}",
+            f"DELETE FROM {self.table}_origins WHERE {replaced}",
+        ]
+
+    def _scratch_table(self, scratch: ExitStack, ddl: str, rows: DataFrame | None = None) -> str:
+        """The name of a new table, which holds `rows` until `scratch` is closed."""
         name = f"{self.table}_stage_{uuid.uuid4().hex[:16]}"
-        with self._transaction() as connection:
-            _update(connection, f"CREATE TABLE {name} ({ddl})")
-        try:
+        self._execute(f"CREATE TABLE {name} ({ddl})")
+        scratch.callback(self._execute, f"DROP TABLE {name}")
+        if rows is not None:
             rows.coalesce(self.max_connections).write.jdbc(self.url, name, "append", dict(self.properties))
-            yield name
-        finally:
-            with self._transaction() as connection:
-                _update(connection, f"DROP TABLE {name}")
+        return name
+
+    def _execute(self, sql: str) -> None:
+        with self._transaction() as connection:
+            _update(connection, sql)
 
     @contextmanager
     def _transaction(self) -> Iterator:
@@ -116,6 +124,10 @@ class DatabaseTripTable:
                 raise
 
 
+def _same_trip(one: str, other: str) -> str:
+    return " AND ".join(f"{one}.{name} = {other}.{name}" for name in TRIP.names)
+
+
 @contextmanager
 def _statement(connection, sql: str, load: Load | None) -> Iterator:
     with closing(connection.prepareStatement(sql)) as statement:

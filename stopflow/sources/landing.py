@@ -2,10 +2,10 @@
 
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 import pyarrow as pa
 import pyarrow.fs
@@ -49,7 +49,7 @@ class LandingFolder:
     folder: str
 
     def days(self) -> list[date]:
-        return [date.fromisoformat(name) for name in self._path.names(_DAY_FOLDERS)]
+        return [date.fromisoformat(name) for name in self.path.names(_DAY_FOLDERS)]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """Every file of `days`, or of all days."""
@@ -57,7 +57,7 @@ class LandingFolder:
         if not present:
             return no_rows(self.spark, LANDED_FILES)
         reader = self.spark.read.format("binaryFile").schema(_BINARY_FILES)
-        filled = reader.load([str(self._path / str(day)) for day in present]).select("path", "content")
+        filled = reader.load([str(self.path / str(day)) for day in present]).select("path", "content")
         # Spark's readers pass over zero-byte files, but they are failed downloads and must be reported.
         zero_byte = self._listing(present).where(F.col("length") == 0).select("path", F.lit(b""))
         return _landed_files(filled.union(zero_byte))
@@ -72,24 +72,14 @@ class LandingFolder:
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
         # By default Spark ignores files a week older than the newest, such as a restored old day.
         reader = reader.options(maxFilesPerTrigger=files_per_read, maxFileAge="36500d")
-        return _landed_files(reader.load(str(self._path / _DAY_FOLDERS)))
+        return _landed_files(reader.load(str(self.path / _DAY_FOLDERS)))
 
     def write(self, files: DataFrame) -> int:
-        """Create or replace each file in one step, leaving all others alone. Returns how many were written.
-
-        Spark's own writers can't name their files, so each task puts its files itself. A repeated task
-        writes the same content again.
-        """
-        placed = files.select(
-            F.col("service_date").cast("string"),
-            _escape(F.col("file_name")).alias("file_name"),
-            F.col("file_text").cast("binary"),
-        )
-        written = placed.mapInArrow(partial(_put_files, self._path.uri()), "files bigint")
-        return written.agg(F.sum("files")).first()[0] or 0
+        """Create or replace each file in one step, leaving all others alone. Returns how many were written."""
+        return distribute(files, {self: F.lit(True)})
 
     @property
-    def _path(self) -> SharedPath:
+    def path(self) -> SharedPath:
         return SharedPath(self.spark, self.folder)
 
     def _present(self, days: Iterable[date] | None) -> list[date]:
@@ -99,7 +89,23 @@ class LandingFolder:
         tasks = min(len(days), self.spark.sparkContext.defaultParallelism)
         names = F.split(F.lit(" ".join(map(str, days))), " ")
         folders = self.spark.range(len(days), numPartitions=tasks).select(names[F.col("id")].alias("day"))
-        return folders.mapInArrow(partial(_list_files, self._path.uri()), "path string, length bigint")
+        return folders.mapInArrow(partial(_list_files, self.path.uri()), "path string, length bigint")
+
+
+def distribute(files: DataFrame, folders: Mapping[LandingFolder, Column]) -> int:
+    """Write each file to the first folder whose condition it meets, if any, and return how many were written.
+
+    Spark's own writers can't name their files, so each task puts its files itself. A repeated task writes
+    the same content again.
+    """
+    root = F.coalesce(*[F.when(wanted, folder.path.uri()) for folder, wanted in folders.items()])
+    placed = files.where(root.isNotNull()).select(
+        root.alias("root"),
+        F.col("service_date").cast("string"),
+        _escape(F.col("file_name")).alias("file_name"),
+        F.col("file_text").cast("binary"),
+    )
+    return placed.mapInArrow(_put_files, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
 def _landed_files(binary_files: DataFrame) -> DataFrame:
@@ -148,14 +154,18 @@ def _list_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.record_batch({"path": paths, "length": pa.array([file.size for file in files], pa.int64())})
 
 
-def _put_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = _open(uri)
+def _put_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @cache
+    def day_folder(uri: str, day: str) -> tuple[pyarrow.fs.FileSystem, str]:
+        store, folder = _open(f"{uri}/{day}")
+        store.create_dir(folder)
+        return store, folder
+
     for batch in batches:
-        for day in batch["service_date"].unique().to_pylist():
-            store.create_dir(f"{root}/{day}")
-        for day, name, content in zip(*batch.columns, strict=True):
-            draft = f"{root}/{day.as_py()}/.{uuid.uuid4().hex}"
+        for uri, day, name, content in zip(*batch.columns, strict=True):
+            store, folder = day_folder(uri.as_py(), day.as_py())
+            draft = f"{folder}/.{uuid.uuid4().hex}"
             with store.open_output_stream(draft, compression=None) as stream:
                 stream.write(content.as_buffer())
-            store.move(draft, f"{root}/{day.as_py()}/{name.as_py()}")
+            store.move(draft, f"{folder}/{name.as_py()}")
         yield pa.record_batch({"files": [batch.num_rows]})

@@ -34,7 +34,7 @@ ODD_NUMBERS = [
 ]
 NOT_NUMBERS = [
     *[None, "", " ", "n/a", "NaN", "inf", "Infinity", "1,000", "1d", "1f", "0x1F", "0x1p3", "1e999", "１２"],
-    *["1_000", "--1", ".", "1e", "1 2", " 7", "7\x00", "Out"],
+    *["1_000", "--1", ".", "1e", "1 2", "\xa07", "7\x00", "Out"],
 ]
 
 BAD_PAYLOADS = [
@@ -43,7 +43,7 @@ BAD_PAYLOADS = [
     *[b"\xef\xbb\xbf{}", b'{"a": "\t"}', b"\x0c{}", b"5", b"null", b" null\n", b"true", b'""', b'"x"', b"[{}]", b"[]"],
 ]
 ODD_FILES = [
-    *["", " ", "[]", " [ ]\n", "{}", "5", "null", '[{"a": 1}', "[{}][{}]", "[{}],[{}]", "[{}]]", "[{},]", "﻿[]"],
+    *["", " ", "[]", " [ ]\n", "{}", "5", "null", '[{"a": 1}', "[{}][{}]", "[{}],[{}]", "[{}]]", "[{},]", "\ufeff[]"],
     *["[{}, null]", "[{}, 5]", '[{}, ""]', "[[{}]]", '["a", 1, null]', "[{'a': 1}]", '{"a": 1}\n{"a": 2}', "[{}]"],
 ]
 
@@ -102,7 +102,7 @@ def empty_tables() -> dict[str, list[tuple]]:
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """A small feed with few distinct ids, so that repeats and ties are common, and much dirt."""
     dice = random.Random(seed)
-    lines = ["5000", " 5001\t", " 5002 ", "5000", "", " \t", "05003", "# spare", "5009", "../up", "_x:y%2F"]
+    lines = ["5000", " 5001\t", "\xa05002\u2003", "5000", "", " \t", "05003", "# spare", "5009", "../up", "_x:y%2F"]
     tables = {
         "roster": [(3 * number, line) for number, line in enumerate(lines)],
         "stop_pages": _pages(dice),
@@ -141,13 +141,13 @@ def _some_record(dice: random.Random) -> dict:
 
 def _odd_pages() -> list[str | None]:
     good = section("Trip 230000122", record(), record(ons="9"))
-    references = "&amp;lt; &eacute;&#x1F68C;&#65&#150;&#0;&#xD800;&#99999999999;&apos;&check;&nope; a&b &nbsp;"
+    entities = "&amp;lt; &eacute;&#x1F68C;&#65&#150;&#0;&#xD800;&#99999999999;&apos;&check;&nope; a&b &nbsp;"
     return [
-        *[None, "", "  \n", "<p>No trips</p>", "<table></table>", "<tablet>x</tablet>", good + "<h2>The end</h2>"],
+        *[None, "", " \xa0\n", "<p>No trips</p>", "<table></table>", "<tablet>x</tablet>", good + "<h2>The end</h2>"],
         *[section(heading, record()) + good for heading in ["Trip 0", "Trip -1", "", "7.0", "Trip <b>+015</b>"]],
         *[good + section(heading, record()) for heading in [None, "Trip abc", "9223372036854775808", "a&nbsp;8"]],
         *[section("Trip -1") + good, good + section("Trip 5"), "<h2>1</h2><h2>2</h2>" + section(None, record()) * 2],
-        section("Trip 8", record(note=references, ramp=" <b>a</b>&amp;<!-- no -->b < c ")),
+        section("Trip 8", record(note=entities, ramp=" <b>a</b>&amp;<!-- no -->b < c ")),
         f"<!-- {good} --><script>let old = '{good}<!--';</script>{good}<!-- never closed {good}",
         good.upper(),
         good.replace("</td>", "").replace("</th>", "").replace("</tr>", ""),
@@ -234,7 +234,7 @@ def _stop_rows(dice: random.Random) -> list[tuple]:
                 vehicle_number=vehicle,
                 route_number=route,
                 direction=seq // 5 % 2,
-                service_key=dice.choice(["W"] * 8 + ["S", " u ", "Saturday", "", None]),
+                service_key=dice.choice(["W"] * 8 + ["S", " u\xa0", "Saturday", "", None]),
                 ons=ons,
                 offs=2 * ons + 1 if route == 3 else dice.randrange(6),
                 train=batch,

@@ -124,8 +124,8 @@ def test_the_watcher_loads_each_file_once_across_restarts_and_crashes(route):
 
 
 def test_any_file_name_survives_a_round_trip_and_stays_in_its_day(spark, route):
-    names = ["../up.json", "a/b", ".", "..", "", "_x", "50%.json", "%2F", "a:b", "x.json.gz", "[a]*{b}? é\n", "x._COPYING_"]
-    files = [(DAY, name, text) for name in names for name, text in ((name, f"\r\n{name}\0"), (f"{name}0", ""))]
+    names = ["../up.json", "a/b", ".", "..", "", "_x", "50%.json", "%2F", "a:b", "x.gz", "[a]*{b}? é\n", "x._COPYING_"]
+    files = [(DAY, name, f"\r\n{name}\0") for name in names] + [(DAY, f"{name}0", "") for name in names]
     assert route.landing.write(frame(spark, files, LANDED_FILES)) == len(files)
     assert_same_rows(route.landing.read(), files)
     assert {str(Path(path).parent) for path in route.contents()} == {f"landing/{DAY}"}

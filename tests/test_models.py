@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from stopflow.analytics import demand, equipment, forecast, sketches
+from stopflow.analytics import demand, equipment, forecast, punctuality, sketches
 from stopflow.paths import SharedPath
 from stopflow.schemas import DATE, DOUBLE, LONG, STOP_ROWS, TEXT, schema
 from tests.support.compare import assert_same_rows
@@ -45,7 +45,8 @@ def test_forecast_learns_each_routes_peak(runs):
 def test_forecast_never_looks_at_held_out_labels(runs):
     held_out = F.col("service_date") >= DAY + timedelta(7)
     tampered = runs.withColumn("ons", F.when(held_out, -1e12).otherwise(F.col("ons")))
-    assert_same_rows(*[forecast.forecast_boardings(rows).select("trip_id", "predicted_ons") for rows in (runs, tampered)])
+    honest, misled = (forecast.forecast_boardings(rows).drop("ons") for rows in (runs, tampered))
+    assert_same_rows(misled, honest)
     untrained = forecast.forecast_boardings(runs.where(held_out))
     assert_same_rows(untrained.select("predicted_ons").distinct(), [(0.0,)])
 
@@ -89,3 +90,29 @@ def test_frequent_values_stand_out_among_more_rare_ones_than_there_are_counters(
     fields = {name: F.lit(None).cast("string") for name in record()} | {"trip_id": trip_id}
     (found,) = sketches.frequent_values(spark.range(400_000, numPartitions=7).withColumns(fields)).collect()
     assert (found.raw_value, found.estimated_rows) == ("common", pytest.approx(2000, abs=1000))
+
+
+def test_distinct_estimates_ignore_repeats_and_row_order(spark):
+    number = F.col("id")
+    rows = spark.range(90_000, numPartitions=1).select(
+        F.date_add(F.lit(DAY), (number % 3).cast("int")).alias("service_date"),
+        F.lit("7").alias("route_number"),
+        (number % 50).cast("string").alias("vehicle_number"),
+        (number + 1).cast("string").alias("trip_id"),
+    )
+    once, twice = (
+        sorted(sketches.distinct_to_date(sketches.daily_route_sketches(table)).drop("row_count").collect())
+        for table in (rows, rows.union(rows).repartition(5))
+    )
+    assert once == twice
+    assert once[0].trips == once[0].trips_to_date
+    assert [day.trips_to_date for day in once] == pytest.approx([30_000, 60_000, 90_000], rel=0.05)
+
+
+def test_dwell_model_finds_an_exact_law_and_no_fit_for_constant_boardings(spark):
+    route, number = F.col("id") % 40, F.floor(F.col("id") / 40)
+    ons = F.when(route == 0, number % 5).otherwise(route / 10)
+    stops = spark.range(6000, numPartitions=7).withColumns({"route_id": route, "ons": ons, "offs": number % 7 * 1.0})
+    leave_time = (104 + 3 * F.col("ons") + 2 * F.col("offs")).cast("bigint")
+    fits = punctuality.dwell_time_model(stops.withColumns({"arrive_time": F.lit(100), "leave_time": leave_time}))
+    assert_same_rows(fits, [(0, 150, 4.0, 3.0, 2.0, 0.0), *[(other, 150, *[None] * 4) for other in range(1, 40)]])

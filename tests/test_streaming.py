@@ -111,7 +111,7 @@ def test_sessions_in_any_order(odd_feed, topic, tmp_path, state):
         (PublishSessions, "sessions", "deliveries", 3),
     ],
 )
-def test_a_read_repeated_after_its_commit_counts_once(topic, tmp_path, state, monkeypatch, job_type, table, column, total):
+def test_a_repeated_read_counts_once(topic, tmp_path, state, monkeypatch, job_type, table, column, total):
     def new_job():
         return job_type(topic, str(tmp_path / "out"), state)
 
