@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stopflow.functions.times import FLEET_TIME_ZONE
 from stopflow.operators.landed import JudgedFiles
 from stopflow.operators.messages import BATCH_SECONDS
-from stopflow.plans import backfill, collect, counter, maintenance, publish, routes, salvage
+from stopflow.plans import backfill, collect, inventory, maintenance, publish, routes, salvage
 from stopflow.queries.catalog import QUERIES
 from stopflow.session import get_session
 from stopflow.sinks import tsv
@@ -75,7 +75,7 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 @_job("count", "landing state days")
 def _count(spark: SparkSession, args: Namespace) -> None:
     """Print each day's landed files, undecodable files and records."""
-    count = counter.count_landing(LandingFolder(spark, args.landing), JobState(spark, args.state), args.days)
+    count = inventory.count_landing(LandingFolder(spark, args.landing), JobState(spark, args.state), args.days)
     for day in count.per_day.orderBy("service_date").collect():
         print(*day, sep="\t")
 

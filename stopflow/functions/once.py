@@ -2,10 +2,15 @@
 
 from collections.abc import Callable
 from functools import lru_cache, wraps
+from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, but later filters and lambdas read the values instead of recomputing them.
@@ -22,19 +27,21 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Reuse the expression that `build` gave for an equal column and equal further arguments.
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Reuse the expressions that `build` gave for equal arguments, for as long as the Spark context lives.
 
     Every node of an expression takes several calls to the JVM. For a large one that adds up to most of a
-    second, which a stream would pay again at each read.
+    second, which a stream would pay again at each read. Columns are compared by their JVM counterparts,
+    since `==` on a Python column builds yet another expression.
     """
 
     @lru_cache(maxsize=64)
-    def build_for(jvm_column, *arguments, **options) -> Column:
-        return build(Column(jvm_column), *arguments, **options)
+    def build_in(context: SparkContext, *arguments, **options) -> Built:
+        return build(*[Column(value) if isinstance(value, JavaObject) else value for value in arguments], **options)
 
     @wraps(build)
-    def cached(column: Column, *arguments, **options) -> Column:
-        return build_for(column._jc, *arguments, **options)
+    def cached(*arguments, **options) -> Built:
+        comparable = [value._jc if isinstance(value, Column) else value for value in arguments]
+        return build_in(SparkContext.getOrCreate(), *comparable, **options)
 
     return cached

@@ -24,9 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Patterns for the plain markup, each of them following a `<`.
 _SIGNS_OF_DAMAGE = {
-    "a table or heading inside a table": r"table>(?:[^<]++|<(?!/?table>|h2>))*+<(?:table|h2)>",
-    "a heading that isn't closed": r"h2>(?:[^<]++|<(?!/?(?:h[1-6]|table|p|div)>))*+<(?!/h2>)",
-    "a cell outside any row": r"(?:table|thead|tbody|tfoot|/tr)>\s*+<t[dh]>",
+    "a table or heading inside a table": r"table\b(?:[^<]++|<(?!/?table\b|h2\b))*+<(?:table|h2)",
+    "a heading that isn't closed": r"h2\b(?:[^<]++|<(?!/?(?:h[1-6]|table|p|div)\b))*+<(?!/h2)",
+    "a cell outside any row": r"(?:table|thead|tbody|tfoot|/tr)\b[^<>]*+>\s*+<t[dh]\b",
 }
 
 # Tags that would swallow what follows them, each with its name as a group: one that opens a quote and

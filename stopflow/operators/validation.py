@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stopflow.functions.codes import to_day_type, to_direction
 from stopflow.functions.numbers import to_id, to_number
-from stopflow.functions.once import with_computed
+from stopflow.functions.once import built_once, with_computed
 from stopflow.functions.records import names_where
 from stopflow.schemas import require_columns
 
@@ -86,19 +86,19 @@ def valid_trips(validated: DataFrame) -> DataFrame:
     return with_trip_names(validated.where(F.col("valid") & (F.col("trip_id") > 0)))
 
 
-@cache
+@built_once
 def _record_fields() -> dict[str, Column]:
     record = F.col("record")
     extras = F.map_filter(record, lambda name, _: ~name.isin(CHECKED_FIELDS))
     return {field: record[field] for field in CHECKED_FIELDS} | {"extras": extras}
 
 
-@cache
+@built_once
 def _conversions() -> dict[str, Column]:
     return {field: rule.convert(F.col(field)) for field, rule in RULES.items()}
 
 
-@cache
+@built_once
 def _verdict() -> dict[str, Column]:
     return {
         "failed": names_where(**{field: F.isnull(field) for field in CHECKED_FIELDS}),

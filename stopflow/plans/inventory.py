@@ -1,4 +1,4 @@
-"""The counter job: how many records have landed, without loading them."""
+"""Looking into the landing folder without loading it: counting its records, or reading them raw."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stopflow.functions.strict_json import parse_strictly
-from stopflow.operators.landed import is_record_file
+from stopflow.operators.landed import explode_records, is_record_file, parse_files
 from stopflow.schemas import FILE_KEY, TEXT
 from stopflow.sources.landing import LandingFolder
 from stopflow.state import JobState
@@ -38,3 +38,10 @@ def count_records(files: DataFrame, state: JobState) -> RecordCount:
         F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
     )
     return RecordCount(per_day, state.report("undecodable_files", sizes.where(undecodable).drop("records")))
+
+
+def scan_records(files: DataFrame, state: JobState) -> DataFrame:
+    """The raw records of landed files. Bad and empty files are named in the report `defective_files`."""
+    parsed = materialize(parse_files(files))
+    state.report("defective_files", parsed.where(F.isnotnull("defect")).drop("records"))
+    return explode_records(parsed).drop("defect")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stopflow.operators.landed import JudgedFiles
 from stopflow.operators.recovery import recover_bad_files
 from stopflow.operators.skew import join_hot
-from stopflow.plans import counter, curate, drills, salvage
+from stopflow.plans import curate, drills, inventory, salvage
 from stopflow.plans.backfill import backfill
 from stopflow.reports import files as reports
 from stopflow.schemas import FILE_KEY, LANDED_FILES, TRIP
@@ -23,17 +23,17 @@ _ARRIVALS = 2
 
 def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The raw records of every landed file that parses, in order."""
-    return curate.scan_files(Feed(spark, folder).landed_files(), JobState.fresh(spark, "scan"))
+    return inventory.scan_records(Feed(spark, folder).landed_files(), JobState.fresh(spark, "scan"))
 
 
 def landing_record_count(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's landed files, undecodable files and records."""
-    return counter.count_records(Feed(spark, folder).landed_files(), JobState.fresh(spark, "counter")).per_day
+    return inventory.count_records(Feed(spark, folder).landed_files(), JobState.fresh(spark, "counter")).per_day
 
 
 def records_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """The landed records as one table by day, with ten declared columns and a map of the rest."""
-    return curate.write_record_table(Feed(spark, folder).landed_files(), JobState.fresh(spark, "records"))
+    return curate.write_record_table(Feed(spark, folder).landed_files(), fresh_folder(spark, "records"))
 
 
 def missing_columns(spark: SparkSession, folder: str) -> DataFrame:

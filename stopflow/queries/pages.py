@@ -49,7 +49,7 @@ def extract_broken_markup(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_all_stops(spark: SparkSession, folder: str) -> DataFrame:
     """A table by day with the raw record of every stop of every trip."""
-    return curate.write_stop_records(Feed(spark, folder).pages(), JobState.fresh(spark, "stops"))
+    return curate.write_stop_records(Feed(spark, folder).pages(), fresh_folder(spark, "stops"))
 
 
 def page_errors(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,15 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The feed's text shrinks tenfold in a shuffle, so a megabyte of it is too much for the smallest task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A load runs more generated classes than the default 100, and a stream would compile them at every read.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Landed files hold a few kilobytes each; the default of 4 MB would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
     # Standing streams checkpoint intermediate rows at every read; Spark drops those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

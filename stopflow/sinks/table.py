@@ -92,7 +92,7 @@ class FileTable:
         with self._generation().drafting(load.folder) as draft:
             stored = self._write(rows, draft)
             if replaces is not None:
-                conform(replaces, self._key_schema(), self.optional).write.parquet(str(draft / _REPLACED_KEYS))
+                self._mark_replaced(replaces, draft)
         return stored
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], load: Load) -> int:
@@ -106,6 +106,14 @@ class FileTable:
                 raise ConcurrentLoadError(f"{self.path} took a load during the rewrite")
         return stored
 
+    def refresh(self, rows: DataFrame, load: Load) -> None:
+        """Commit `rows` in place of whatever this writer stored earlier under the keys that they have."""
+        is_first = self.is_unused()
+        with self._generation().drafting(load.folder) as draft:
+            self._write(rows, draft)
+            if not is_first:
+                self._mark_replaced(self._scan(draft, [draft]).select(*self.key).distinct(), draft)
+
     def upsert(self, rows: DataFrame, load: Load, replaces: DataFrame) -> None:
         """Append for a table with a single writer that corrects it at every load.
 
@@ -154,9 +162,12 @@ class FileTable:
         writer.partitionBy(*self.partition_by).save(str(folder))
         return row_count()
 
-    def _scan(self, generation: SharedPath, folders: list[SharedPath]) -> DataFrame:
+    def _mark_replaced(self, keys: DataFrame, folder: SharedPath) -> None:
+        conform(keys, self._key_schema(), self.optional).write.parquet(str(folder / _REPLACED_KEYS))
+
+    def _scan(self, base: SharedPath, folders: list[SharedPath]) -> DataFrame:
         reader = self.path.spark.read.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
-        reader = reader.schema(schema(self.schema, writer=TEXT, load=LONG)).option("basePath", str(generation))
+        reader = reader.schema(schema(self.schema, writer=TEXT, load=LONG)).option("basePath", str(base))
         return reader.load([str(folder) for folder in folders])
 
     def _replacements(self, key_files: SharedPath) -> DataFrame:

@@ -40,9 +40,9 @@ class JobState:
     def table(self, name: str, schema: StructType, **layout) -> FileTable:
         return FileTable(self.path / name, schema, **layout)
 
-    def report(self, name: str, rows: DataFrame, **layout) -> DataFrame:
+    def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep `rows` beside those of earlier runs in the table `name`, and return them as stored."""
-        table = self.table(name, rows.schema, **layout)
+        table = self.table(name, rows.schema)
         load = table.next_load("report")
         table.append(rows, load)
         return table.read_loads([load])

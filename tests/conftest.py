@@ -47,6 +47,14 @@ def feed(request, tmp_path_factory) -> PlainFeed:
     return PlainFeed(str(folder))
 
 
+@pytest.fixture(scope="session")
+def odd_feed(tmp_path_factory) -> PlainFeed:
+    """Another made-up feed, for tests that run on just one."""
+    folder = tmp_path_factory.mktemp("feed")
+    made_up.write_tables(folder, made_up.odd_tables(seed=11))
+    return PlainFeed(str(folder))
+
+
 @pytest.fixture
 def state(spark, tmp_path) -> JobState:
     return JobState(spark, str(tmp_path / "state"))

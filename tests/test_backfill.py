@@ -9,7 +9,7 @@ import pytest
 from stopflow.plans import drills
 from stopflow.plans.backfill import backfill
 from stopflow.plans.collect import land_pages
-from stopflow.plans.counter import count_landing
+from stopflow.plans.inventory import count_landing
 from stopflow.plans.salvage import salvage_rejected_files
 from stopflow.schemas import LANDED_FILES, PAGES, ROSTER_LINES
 from stopflow.sinks.table import trip_table
