@@ -36,7 +36,7 @@ def forecast_boardings(runs: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> D
     """
     hour = service_hour(F.col("start_time")) % 24
     runs = materialize(runs.withColumn("hour", hour).select(*RUN, *_CELL, "ons"))
-    last_day = F.lit(runs.agg(F.max("service_date")).first()[0]).cast("date")
+    last_day = F.lit(runs.agg(F.max("service_date").cast("string")).first()[0]).cast("date")
     held_out = F.datediff(last_day, "service_date") < held_out_days
     model = _fit(runs.select(*_CELL, F.when(~held_out, F.col("ons")).alias("label")))
     return join_hot(runs.where(held_out), model, _CELL).select(

@@ -76,7 +76,7 @@ class FileLoader:
         pending = _with_checksum(files)
         done = self._ledger.read()
         if days is not None:
-            done = done.where(F.col("service_date").isin(days))
+            done = done.where(F.col("service_date").isin([F.lit(str(day)).cast("date") for day in days]))
         judged = JudgedFiles(pending.join(done, _VERSION, "left_anti"))
         if judged.is_empty():
             return

@@ -82,7 +82,7 @@ def roster_coverage(roster: DataFrame, files: DataFrame) -> DataFrame:
 
 def silent_spells(roster: DataFrame, files: DataFrame) -> DataFrame:
     """Each listed bus's runs of consecutive days without landed records."""
-    period = files.agg(F.min("service_date"), F.max("service_date")).first()
+    period = files.agg(F.min("service_date").cast("string"), F.max("service_date").cast("string")).first()
     first_day, last_day = (F.lit(day).cast("date") for day in period)
     listed = roster_ids(roster)
     heard = (

@@ -15,7 +15,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--feeds",
         default="made-up,sf0.001",
-        help="feeds to run every query on: made-up, empty, or names of folders in TEST_DATA_DIR",
+        help="feeds to run every query on: made-up, made-up:<seed>, empty, or names of folders in TEST_DATA_DIR",
     )
 
 
@@ -40,10 +40,11 @@ def spark():
 
 @pytest.fixture(scope="session")
 def feed(request, tmp_path_factory) -> PlainFeed:
-    if request.param not in MADE_UP_FEEDS:
-        return PlainFeed(str(Path(os.environ["TEST_DATA_DIR"]) / request.param))
+    name, *seed = request.param.split(":")
+    if name not in MADE_UP_FEEDS:
+        return PlainFeed(str(Path(os.environ["TEST_DATA_DIR"]) / name))
     folder = tmp_path_factory.mktemp("feed")
-    made_up.write_tables(folder, MADE_UP_FEEDS[request.param]())
+    made_up.write_tables(folder, MADE_UP_FEEDS[name](*map(int, seed)))
     return PlainFeed(str(folder))
 
 
