@@ -64,8 +64,8 @@ def implausible_readings(events: DataFrame, fence: float = 3.0) -> DataFrame:
         )
         for field, reason in reasons.items()
     ]
-    judged = join_hot(with_stop_numbers(events), quartiles, ["route_id"])
-    return judged.select(*RUN, "stop_no", F.inline(F.array(*findings))).where(F.isnotnull("reason"))
+    checked = join_hot(with_stop_numbers(events), quartiles, ["route_id"])
+    return checked.select(*RUN, "stop_no", F.inline(F.array(*findings))).where(F.isnotnull("reason"))
 
 
 def bus_days(stop_rows: DataFrame) -> DataFrame:

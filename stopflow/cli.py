@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stopflow.functions.times import FLEET_TIME_ZONE
-from stopflow.operators.landed import JudgedFiles
+from stopflow.operators.landed import GatedFiles
 from stopflow.operators.messages import BATCH_SECONDS
 from stopflow.plans import backfill, collect, inventory, maintenance, publish, routes, salvage
 from stopflow.queries.catalog import QUERIES
@@ -24,11 +24,21 @@ from stopflow.sources import feed
 from stopflow.sources.landing import LandingFolder
 from stopflow.sources.topic import FolderTopic, KafkaTopic, Topic
 from stopflow.state import JobState
+from stopflow.streaming.job import StreamJob
+from stopflow.streaming.latest import UniqueTrips, VehicleLatest
+from stopflow.streaming.monitors import PublishSessions, RouteActivity
 from stopflow.streaming.subscriber import Subscriber
 from stopflow.streaming.watcher import LandingWatcher
 
 Job = Callable[[SparkSession, Namespace], None]
 
+_MONITORS = {
+    "unique-trips": UniqueTrips,
+    "vehicle-latest": VehicleLatest,
+    "route-activity": RouteActivity,
+    "publish-sessions": PublishSessions,
+}
+
 _OPTIONS = {
     "roster": {"required": True, "help": "text file with one vehicle id per line"},
     "pages": {"required": True, "help": "Parquet table of fetched pages"},
@@ -47,6 +57,7 @@ _OPTIONS = {
     "time-zone": {"default": FLEET_TIME_ZONE, "help": "zone of the local days (default: %(default)s)"},
     "batch-seconds": {"type": int, "default": BATCH_SECONDS, "help": "default: %(default)s"},
     "follow": {"action": "store_true", "help": "keep running until interrupted"},
+    "kind": {"required": True, "choices": list(_MONITORS)},
     "feed": {"required": True, "help": "folder of the feed's Parquet tables"},
     "name": {"required": True, "choices": list(QUERIES), "metavar": "QUERY", "help": "%(choices)s"},
 }
@@ -92,11 +103,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Load each file as it appears in the landing folder."""
     files, archive = LandingFolder(spark, args.landing).stream(), LandingFolder(spark, args.archive)
-    watcher = LandingWatcher(files, _trips(spark, args), archive, JobState(spark, args.state))
-    if args.follow:
-        watcher.follow(args.batch_seconds, _until_interrupted())
-    else:
-        watcher.catch_up()
+    _run_stream(LandingWatcher(files, _trips(spark, args), archive, JobState(spark, args.state)), args)
 
 
 @_job("publish", "roster pages topic kafka state")
@@ -116,6 +123,12 @@ def _subscribe(spark: SparkSession, args: Namespace) -> None:
         subscriber.drain()
 
 
+@_job("monitor", "kind topic kafka out state batch-seconds follow")
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live table from the topic in --out."""
+    _run_stream(_MONITORS[args.kind](_topic(spark, args), args.out, JobState(spark, args.state)), args)
+
+
 @_job("batch-route", "roster pages trips table out time-zone")
 def _batch_route(spark: SparkSession, args: Namespace) -> None:
     """Land report pages and load them."""
@@ -140,7 +153,7 @@ def _salvage(spark: SparkSession, args: Namespace) -> None:
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge the landed trips into the trip table by trip id."""
     files = LandingFolder(spark, args.landing).read(args.days)
-    maintenance.upsert_trips(trip_table(spark, args.trip_folder), JudgedFiles(files).trips())
+    maintenance.upsert_trips(trip_table(spark, args.trip_folder), GatedFiles(files).trips())
 
 
 @_job("compact", "trip-folder out")
@@ -194,6 +207,13 @@ def _trips(spark: SparkSession, args: Namespace) -> Sink:
     return table
 
 
+def _run_stream(job: StreamJob, args: Namespace) -> None:
+    if args.follow:
+        job.follow(args.batch_seconds, _until_interrupted())
+    else:
+        job.catch_up()
+
+
 def _until_interrupted() -> Callable[[object], bool]:
     """Turn Ctrl-C and a service manager's stop into a request, so that the job can end in good order."""
     interrupted = threading.Event()

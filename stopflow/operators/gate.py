@@ -38,28 +38,28 @@ def first_rows(rows: DataFrame, batching: Batching, *also: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class Gate:
-    """Judged batches. The input is read once, when the gate is made; every output derives from `kept`."""
+    """Checked batches. The input is read once, when the gate is made; every output derives from `kept`."""
 
     batching: Batching
     kept: DataFrame
 
     @classmethod
     def for_rows(cls, rows: DataFrame, batching: Batching) -> "Gate":
-        """Judge a table with one text column per checked field. A table that lacks one is refused."""
+        """Check a table with one text column per checked field. A table that lacks one is refused."""
         require_columns(rows, [*batching.keys, *batching.order, *CHECKED_FIELDS])
-        return cls._judge(rows, batching, F.lit(True), ())
+        return cls._check(rows, batching, F.lit(True), ())
 
     @classmethod
     def for_records(cls, records: DataFrame, batching: Batching, carry: Sequence[str] = ()) -> "Gate":
-        """Judge rows that hold a `record` map, keeping the columns in `carry` with each kept row.
+        """Check rows that hold a `record` map, keeping the columns in `carry` with each kept row.
 
         An absent field is null and so fails its rule. A null service key passes as a weekday, but a batch
         in which no record even names the field has lost a column, and is rejected.
         """
-        return cls._judge(with_fields(records), batching, F.map_contains_key("record", "service_key"), carry)
+        return cls._check(with_fields(records), batching, F.map_contains_key("record", "service_key"), carry)
 
     @classmethod
-    def _judge(cls, rows: DataFrame, batching: Batching, complete: Column, carry: Sequence[str]) -> "Gate":
+    def _check(cls, rows: DataFrame, batching: Batching, complete: Column, carry: Sequence[str]) -> "Gate":
         kept = first_rows(
             rows.select(*batching.keys, *batching.order, *CHECKED_FIELDS, *carry, complete.alias("complete")),
             batching,
@@ -103,8 +103,8 @@ class Gate:
         )
 
     def _rejected_batches(self) -> DataFrame:
-        verdicts = self.kept.groupBy(*self.batching.keys).agg(_accepted().alias("accepted"))
-        return verdicts.where(~F.col("accepted")).drop("accepted")
+        decisions = self.kept.groupBy(*self.batching.keys).agg(_accepted().alias("accepted"))
+        return decisions.where(~F.col("accepted")).drop("accepted")
 
 
 def _accepted() -> Column:

@@ -66,7 +66,7 @@ def record_ids(records: DataFrame, **fields: str) -> DataFrame:
     return with_computed(records, **{name: to_id(F.col("record")[field]) for name, field in fields.items()})
 
 
-class JudgedFiles:
+class GatedFiles:
     """Record files after the gate, one batch per file. Columns beside the text stay with the account."""
 
     def __init__(self, files: DataFrame):

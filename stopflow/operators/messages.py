@@ -66,7 +66,7 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 
 
 def validated_messages(messages: DataFrame) -> DataFrame:
-    """The messages that hold a record, each judged alone, with the raw record beside the converted fields."""
+    """The messages that hold a record, each checked alone, with the raw record beside the converted fields."""
     return validate(with_fields(message_records(decode(messages))))
 
 
@@ -86,8 +86,8 @@ def batch_accounts(decoded: DataFrame, gate: Gate) -> DataFrame:
     received = decoded.groupBy("batch_start").agg(
         F.count("*").alias("messages"), F.count("reason").alias("dead_letters")
     )
-    judged = gate.accounts().withColumn("archived", F.col("trips_stored") + F.col("typed_repeats"))
-    return received.join(judged, "batch_start", "left").select(*BATCH_ACCOUNT.names).fillna(0).fillna("empty")
+    checked = gate.accounts().withColumn("archived", F.col("trips_stored") + F.col("typed_repeats"))
+    return received.join(checked, "batch_start", "left").select(*BATCH_ACCOUNT.names).fillna(0).fillna("empty")
 
 
 @built_once

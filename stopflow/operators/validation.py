@@ -73,7 +73,7 @@ def validate(rows: DataFrame, **also: Column) -> DataFrame:
     The columns in `also` are computed from the raw values in the same pass.
     """
     require_columns(rows, CHECKED_FIELDS)
-    return with_computed(rows, **_conversions(), **also).withColumns(_verdict())
+    return with_computed(rows, **_conversions(), **also).withColumns(_findings())
 
 
 def with_trip_names(validated: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def _conversions() -> dict[str, Column]:
 
 
 @built_once
-def _verdict() -> dict[str, Column]:
+def _findings() -> dict[str, Column]:
     return {
         "failed": names_where(**{field: F.isnull(field) for field in CHECKED_FIELDS}),
         "valid": reduce(and_, map(F.isnotnull, CHECKED_FIELDS)),

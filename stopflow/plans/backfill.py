@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopflow.operators.landed import FILE_ACCOUNT, JudgedFiles, is_record_file
+from stopflow.operators.landed import FILE_ACCOUNT, GatedFiles, is_record_file
 from stopflow.schemas import FILE_KEY, LONG, schema
 from stopflow.sinks.table import Load, Sink
 from stopflow.sources.landing import LandingFolder, distribute
@@ -28,10 +28,10 @@ class FileLoader:
 
     A load takes four steps, each of which is atomic or can safely be repeated:
 
-    1. The verdict on each file is noted under `verdicts`.
+    1. The decision on each file is noted under `decisions`.
     2. The trips of the accepted files are committed.
     3. Accepted files are copied to the archive; rejected and bad ones to `quarantine`.
-    4. The verdicts are entered in the `ledger`, the lasting record of what is done.
+    4. The decisions are entered in the `ledger`, the lasting record of what is done.
 
     A load interrupted before step 2 has had no effect, and its files are simply new again. One interrupted
     after it is completed by `resume`.
@@ -42,7 +42,7 @@ class FileLoader:
         self.archive = archive
         self.state = state
         self.quarantine = LandingFolder(state.spark, str(state.path / "quarantine"))
-        self._verdicts = state.table("verdicts", _ENTRY)
+        self._decisions = state.table("decisions", _ENTRY)
         self._ledger = state.table("ledger", _ENTRY, key=FILE_KEY.names)
 
     def accounts(self) -> DataFrame:
@@ -58,7 +58,7 @@ class FileLoader:
         """The days whose files `resume` needs."""
         if (load := self._interrupted_load()) is None:
             return []
-        days = self._verdicts.read_loads([load]).select("service_date").distinct()
+        days = self._decisions.read_loads([load]).select("service_date").distinct()
         return [day for (day,) in days.collect()]
 
     def resume(self, files: DataFrame) -> None:
@@ -77,27 +77,27 @@ class FileLoader:
         done = self._ledger.read()
         if days is not None:
             done = done.where(F.col("service_date").isin([F.lit(str(day)).cast("date") for day in days]))
-        judged = JudgedFiles(pending.join(done, _VERSION, "left_anti"))
-        if judged.is_empty():
+        checked = GatedFiles(pending.join(done, _VERSION, "left_anti"))
+        if checked.is_empty():
             return
-        load = self._verdicts.next_load(self.state.writer)
-        self._verdicts.append(judged.accounts(), load)
-        self.trips.append(judged.trips(), load, self._entered_before(load, only_loaded=True))
+        load = self._decisions.next_load(self.state.writer)
+        self._decisions.append(checked.accounts(), load)
+        self.trips.append(checked.trips(), load, self._entered_before(load, only_loaded=True))
         self._finish(files, load)
 
     def _interrupted_load(self) -> Load | None:
-        last = self.state.load(self._verdicts.next_load(self.state.writer).number - 1)
+        last = self.state.load(self._decisions.next_load(self.state.writer).number - 1)
         return last if last.number >= 0 and not self._ledger.has(last) and self.trips.has(last) else None
 
     def _finish(self, files: DataFrame, load: Load) -> None:
-        verdicts = self._verdicts.read_loads([load])
+        decisions = self._decisions.read_loads([load])
         outcome = F.col("outcome")
-        totals = verdicts.groupBy(outcome).agg(F.count("*"), F.sum("records_read"), F.sum("trips_stored"))
+        totals = decisions.groupBy(outcome).agg(F.count("*"), F.sum("records_read"), F.sum("trips_stored"))
         folders = {self.archive: outcome == "loaded", self.quarantine: outcome.isin("rejected", "bad")}
         _, per_outcome = run_together(
-            self.state.spark, lambda: distribute(_versions_in(files, verdicts), folders), totals.collect
+            self.state.spark, lambda: distribute(_versions_in(files, decisions), folders), totals.collect
         )
-        self._ledger.append(verdicts, load, self._entered_before(load))
+        self._ledger.append(decisions, load, self._entered_before(load))
         for counts in per_outcome:
             log.info("%s: %d files, %d records read, %d trips stored", *counts)
 
@@ -108,7 +108,7 @@ class FileLoader:
         earlier = self._ledger.read()
         if only_loaded:
             earlier = earlier.where(F.col("outcome") == "loaded")
-        names = self._verdicts.read_loads([load]).select(*FILE_KEY.names)
+        names = self._decisions.read_loads([load]).select(*FILE_KEY.names)
         return unless_empty(names.join(earlier, FILE_KEY.names, "left_semi"))
 
 
@@ -139,5 +139,5 @@ def _with_checksum(files: DataFrame) -> DataFrame:
 
 
 def _versions_in(files: DataFrame, entries: DataFrame) -> DataFrame:
-    """The files that still have the content on which `entries` were judged, with their `outcome`."""
+    """The files that still have the content on which `entries` were checked, with their `outcome`."""
     return _with_checksum(files).join(entries.select(*_VERSION, "outcome"), _VERSION).drop("checksum")

@@ -13,16 +13,16 @@ from stopflow.workspace import materialize, run_together
 
 
 def salvage_rejected_files(files: DataFrame, state: JobState) -> DataFrame:
-    """Judge each record of the rejected ones among `files` alone, and return the trips recovered.
+    """Check each record of the rejected ones among `files` alone, and return the trips recovered.
 
     They are kept as `recovered_trips`, to be checked before they are appended to the trip table. The records
     that stay invalid are kept as `invalid_records`. A good repeat stands in for a bad first record.
     """
     gate = Gate.for_records(file_records(files), FILE_BATCHES)
-    judged = materialize(validate(with_fields(file_records(gate.rejected(files)))).drop("extras"))
-    valid = with_trip_names(judged.where("valid")).select(*FILE_KEY.names, "seq", *TRIP.names)
+    checked = materialize(validate(with_fields(file_records(gate.rejected(files)))).drop("extras"))
+    valid = with_trip_names(checked.where("valid")).select(*FILE_KEY.names, "seq", *TRIP.names)
     trips = best_per_key(valid, [*FILE_KEY.names, "trip_id"], ["seq"]).select(valid.columns)
-    invalid = judged.where(~F.col("valid")).select(*FILE_KEY.names, "seq", "record", "failed")
+    invalid = checked.where(~F.col("valid")).select(*FILE_KEY.names, "seq", "record", "failed")
     recovered, _ = run_together(
         state.spark,
         lambda: state.report("recovered_trips", trips),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopflow.operators.landed import JudgedFiles
+from stopflow.operators.landed import GatedFiles
 from stopflow.operators.recovery import recover_bad_files
 from stopflow.operators.skew import join_hot
 from stopflow.plans import curate, drills, inventory, salvage
@@ -48,7 +48,7 @@ def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed file's outcome in a backfill, and where each of its records goes."""
-    return JudgedFiles(Feed(spark, folder).landed_files()).accounts()
+    return GatedFiles(Feed(spark, folder).landed_files()).accounts()
 
 
 def vehicle_mismatches(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,7 @@ def linked_file_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_file_salvage(spark: SparkSession, folder: str) -> DataFrame:
-    """The good trips of rejected files, recovered by judging each record alone."""
+    """The good trips of rejected files, recovered by checking each record alone."""
     return salvage.salvage_rejected_files(Feed(spark, folder).landed_files(), JobState.fresh(spark, "salvage"))
 
 

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from stopflow.operators import messages
 from stopflow.operators.recovery import recover_dead_letters
-from stopflow.operators.trips import with_stored_status
-from stopflow.operators.validation import valid_trips
 from stopflow.plans import drills
 from stopflow.reports.delivery import delivery_report
 from stopflow.schemas import TRIP
@@ -16,7 +14,7 @@ from stopflow.sources.topic import FolderTopic
 from stopflow.state import JobState
 from stopflow.streaming.job import StreamTable
 from stopflow.streaming.latest import UniqueTrips, VehicleLatest
-from stopflow.streaming.monitors import PublishSessions, RouteActivity
+from stopflow.streaming.monitors import PublishSessions, RouteActivity, TripCheck
 from stopflow.streaming.subscriber import Subscriber
 from stopflow.workspace import fresh_folder
 
@@ -41,9 +39,9 @@ def dead_letter_recovery(spark: SparkSession, folder: str) -> DataFrame:
 def stream_trip_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each arriving trip is new, known, or in conflict with the trip table."""
     feed = Feed(spark, folder)
-    arriving = valid_trips(messages.validated_messages(feed.topic().stream()))
-    trips = arriving.select("message_id", "received_at", *TRIP.names)
-    return _stored(with_stored_status(trips, feed.stored_trips()), "checked-trips")
+    job = TripCheck(feed.topic(), feed.stored_trips(), fresh_folder(spark, "checks"), JobState.fresh(spark, "monitor"))
+    job.catch_up()
+    return job.checks.read()
 
 
 def message_delivery_report(spark: SparkSession, folder: str) -> DataFrame:

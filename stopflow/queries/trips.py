@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopflow.analytics.sketches import TripIdFilter
-from stopflow.operators.landed import JudgedFiles
+from stopflow.operators.landed import GatedFiles
 from stopflow.operators.messages import message_trips
 from stopflow.paths import SharedPath
 from stopflow.plans import drills, maintenance
@@ -90,7 +90,7 @@ def approx_loaded_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _file_trips(feed: Feed) -> DataFrame:
-    return JudgedFiles(feed.landed_files()).trips()
+    return GatedFiles(feed.landed_files()).trips()
 
 
 def _working_copy(feed: Feed) -> FileTable:

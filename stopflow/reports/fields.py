@@ -16,8 +16,8 @@ def rejection_causes(rows: DataFrame) -> DataFrame:
     """For each rejected batch and failing field: how often it failed, first on which value, and why."""
     raw = F.create_map(*[part for field in CHECKED_FIELDS for part in (F.lit(field), F.col(field))])
     kept = first_rows(rows.select("batch_id", "seq", *CHECKED_FIELDS), ROW_BATCHES)
-    judged = validate(kept.withColumn("raw", raw))
-    failures = judged.select("batch_id", "seq", "raw", F.explode("failed").alias("field")).select(
+    checked = validate(kept.withColumn("raw", raw))
+    failures = checked.select("batch_id", "seq", "raw", F.explode("failed").alias("field")).select(
         "batch_id", "field", F.col("seq").alias("first_seq"), F.col("raw")[F.col("field")].alias("bad_value")
     )
     causes = best_per_key(failures, ["batch_id", "field"], ["first_seq"], F.count("*").alias("bad_rows"))

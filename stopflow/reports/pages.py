@@ -62,9 +62,9 @@ def vehicle_outcomes(roster: DataFrame, collected: DataFrame, days: DataFrame) -
         fetches, VEHICLE_DAY, [F.col("records") > 0, *FETCH_ORDER], F.count("*").alias("fetches"), latest=True
     )
     calendar = days.agg(F.collect_list("service_date")).scalar()
-    expected = screening.roster_ids(roster).withColumn("days", calendar)
     return (
-        expected.select(F.explode("days").alias("service_date"), "source_vehicle")
+        screening.roster_ids(roster)
+        .withColumn("service_date", F.explode(calendar))
         .join(deciding, VEHICLE_DAY, "left")
         .select(*VEHICLE_DAY, "fetches", "records", "outcome")
         .fillna({"fetches": 0, "records": 0, "outcome": "not_fetched"})

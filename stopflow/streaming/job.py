@@ -2,13 +2,16 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stopflow.operators.skew import join_hot
 from stopflow.state import JobState
+from stopflow.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -35,15 +38,15 @@ class StreamJob(ABC):
         query = self.start(every_seconds)
         try:
             while not query.awaitTermination(_POLL_SECONDS) and not should_stop(query):
-                if query.lastProgress and not query.status["isDataAvailable"]:
-                    self._while_idle()
+                if (last_read := query.lastProgress) and not query.status["isTriggerActive"]:
+                    self._caught_up(datetime.fromisoformat(last_read["timestamp"]).replace(tzinfo=None))
         except KeyboardInterrupt:
             log.info("interrupted")
         finally:
             query.stop()
 
-    def _while_idle(self) -> None:
-        """Called again and again while the job follows a stream that has nothing new."""
+    def _caught_up(self, read_until: datetime) -> None:
+        """Called between reads, with the UTC time at which the last one began."""
 
     @abstractmethod
     def _writer(self) -> DataStreamWriter: ...
@@ -64,11 +67,20 @@ class StreamTable(StreamJob):
         return self._rows.writeStream.format("parquet").option("path", self._folder)
 
 
+def concerning(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose `keys` occur in one read's `new` rows.
+
+    The keys are staged, so that Spark knows their true size and needn't shuffle the table for a small read.
+    """
+    wanted, _ = stage(new.select(*keys).distinct())
+    return join_hot(within_range(stored, keys[0], wanted), wanted, keys, "left_semi")
+
+
 def within_range(stored: DataFrame, column: str, new: DataFrame) -> DataFrame:
     """The stored rows whose `column` lies between the least and the greatest value in `new`.
 
-    Ids and times rise with the stream. With the bounds as constants, the scan skips nearly all older files
-    by their statistics, and a read costs about the same however large the table has grown.
+    Ids and times rise with the stream. With the bounds as constants, the scan skips older files by their
+    statistics.
     """
     kind = new.schema[column].dataType
     bounds = new.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()

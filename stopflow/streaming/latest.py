@@ -14,7 +14,7 @@ from stopflow.schemas import LONG, NAMES, RECORD, TRIP, UTC_TIME, schema
 from stopflow.sinks.table import FileTable, Load
 from stopflow.sources.topic import Topic
 from stopflow.state import JobState
-from stopflow.streaming.job import StreamJob, within_range
+from stopflow.streaming.job import StreamJob, concerning
 from stopflow.workspace import materialize, run_together, unless_empty
 
 _DELIVERY = schema(message_id=LONG, seq=LONG, received_at=UTC_TIME)
@@ -38,7 +38,7 @@ class FirstDeliveries:
         firsts = materialize(best_per_key(deliveries.select(columns), key, DELIVERY_ORDER).select(columns))
         if table.is_unused():
             return cls(table, firsts, None)
-        stored = within_range(table.read(), key[0], firsts).select(*key, F.struct(*columns).alias("stored"))
+        stored = concerning(table.read(), firsts, key).select(*key, F.struct(*columns).alias("stored"))
         earlier = F.struct(*DELIVERY_ORDER) < F.struct(*[f"stored.{name}" for name in DELIVERY_ORDER])
         winners = materialize(join_hot(firsts, stored, key, "left").where(F.isnull("stored") | earlier))
         displaced = winners.where(F.isnotnull("stored")).select("stored.*")
@@ -65,16 +65,16 @@ class UniqueTrips(StreamJob):
         self._topic = topic
 
     def _writer(self) -> DataStreamWriter:
-        judged = validated_messages(self._topic.stream()).drop("extras")
+        checked = validated_messages(self._topic.stream()).drop("extras")
         invalid_record = F.when(~F.col("valid"), F.col("record"))
-        return judged.withColumn("record", invalid_record).writeStream.foreachBatch(self._take_read)
+        return checked.withColumn("record", invalid_record).writeStream.foreachBatch(self._take_read)
 
     def _take_read(self, read: DataFrame, read_no: int) -> None:
-        judged, load = materialize(read), self.state.load(read_no)
+        checked, load = materialize(read), self.state.load(read_no)
         run_together(
             self.state.spark,
-            lambda: FirstDeliveries.among(valid_trips(judged), self.trips).commit(load),
-            lambda: self.quarantine.append(judged.where(~F.col("valid")), load),
+            lambda: FirstDeliveries.among(valid_trips(checked), self.trips).commit(load),
+            lambda: self.quarantine.append(checked.where(~F.col("valid")), load),
         )
 
 

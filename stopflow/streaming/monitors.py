@@ -1,4 +1,4 @@
-"""Streams that watch the feed in windows and sessions of publish time.
+"""Streams that watch the feed: against the trip table, and in windows and sessions of publish time.
 
 Messages come up to days late, and must count in full, so no watermark closes a window. Instead each read
 recomputes just the windows or sessions that it touches, and replaces them in the result table.
@@ -13,15 +13,18 @@ from stopflow.functions.once import with_computed
 from stopflow.functions.times import interval_start, seconds_between
 from stopflow.operators.messages import decode, message_records, validated_messages
 from stopflow.operators.skew import join_hot
-from stopflow.operators.validation import with_trip_names
+from stopflow.operators.trips import with_stored_status
+from stopflow.operators.validation import valid_trips, with_trip_names
 from stopflow.paths import SharedPath
-from stopflow.schemas import DOUBLE, LONG, UTC_TIME, schema
+from stopflow.schemas import DOUBLE, LONG, TEXT, TRIP, UTC_TIME, schema
 from stopflow.sinks.table import FileTable
 from stopflow.sources.topic import Topic
 from stopflow.state import JobState
-from stopflow.streaming.job import StreamJob, within_range
+from stopflow.streaming.job import StreamJob, concerning, within_range
 from stopflow.streaming.latest import FirstDeliveries
-from stopflow.workspace import materialize
+from stopflow.workspace import materialize, stage
+
+_ARRIVAL = schema(schema(message_id=LONG, received_at=UTC_TIME), TRIP)
 
 _WINDOW = schema(window_start=UTC_TIME, route_id=LONG)
 _ACTIVITY = schema(_WINDOW, messages=LONG, late_messages=LONG, ons=DOUBLE)
@@ -32,6 +35,25 @@ _SESSION = schema(_SESSION_KEY, session_end=UTC_TIME, deliveries=LONG, messages=
 _SIGHTING = schema(vehicle_id=LONG, published_at=UTC_TIME, message_id=LONG, seq=LONG, trip_id=LONG)
 
 
+class TripCheck(StreamJob):
+    """Notes for every arriving trip whether it is new, known, or in conflict with the `stored` trips."""
+
+    def __init__(self, topic: Topic, stored: DataFrame, table_folder: str, state: JobState):
+        super().__init__(state)
+        self.checks = FileTable(SharedPath(state.spark, table_folder), schema(_ARRIVAL, status=TEXT))
+        self._topic = topic
+        self._stored = stored
+
+    def _writer(self) -> DataStreamWriter:
+        trips = valid_trips(validated_messages(self._topic.stream()))
+        return trips.select(_ARRIVAL.names).writeStream.foreachBatch(self._take_read)
+
+    def _take_read(self, read: DataFrame, read_no: int) -> None:
+        trips = materialize(read)
+        stored = materialize(concerning(self._stored.select(TRIP.names), trips, ["trip_id"]).distinct())
+        self.checks.append(with_stored_status(trips, stored), self.state.load(read_no))
+
+
 class RouteActivity(StreamJob):
     """Counts valid messages and their boardings per route and window, with late messages apart.
 
@@ -68,10 +90,8 @@ class RouteActivity(StreamJob):
             self.activity.append(self._totals(change.winners), load)
         else:
             moved = change.winners if change.displaced is None else change.winners.union(change.displaced)
-            touched = materialize(moved.select(_WINDOW.names).distinct())
-            nearby = within_range(change.applied(), "window_start", touched)
-            totals = self._totals(join_hot(nearby, touched, _WINDOW.names, "left_semi"))
-            self.activity.upsert(totals, load, replaces=touched)
+            totals = self._totals(concerning(change.applied(), moved, _WINDOW.names))
+            self.activity.upsert(totals, load, replaces=moved.select(_WINDOW.names).distinct())
         change.commit(load)
 
     def _totals(self, messages: DataFrame) -> DataFrame:
@@ -111,11 +131,11 @@ class PublishSessions(StreamJob):
             self.sessions.append(sessions_of(new, self._gap_seconds), load)
             return
         time, gap = F.col("published_at"), F.make_dt_interval(secs=F.lit(self._gap_seconds))
-        new_spans = _spans(new, time, time)
+        new_spans, _ = stage(_spans(new, time, time))
         near = (F.col("session_end") >= F.col("since") - gap) & (F.col("session_start") <= F.col("until") + gap)
         reopened = materialize(join_hot(self.sessions.read(), new_spans, ["vehicle_id"]).where(near))
         old_spans = _spans(reopened, F.col("session_start"), F.col("session_end"))
-        spans = materialize(_spans(new_spans.union(old_spans), F.col("since"), F.col("until")))
+        spans, _ = stage(_spans(new_spans.union(old_spans), F.col("since"), F.col("until")))
 
         ends = spans.select(F.explode(F.array("since", "until")).alias("published_at"))
         nearby = join_hot(within_range(self._sightings.read(), "published_at", ends), spans, ["vehicle_id"])

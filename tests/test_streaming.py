@@ -14,7 +14,7 @@ from stopflow.schemas import MESSAGES, TRIP
 from stopflow.sinks.table import FileTable, trip_table
 from stopflow.sources.topic import FolderTopic, from_kafka, to_kafka
 from stopflow.streaming.latest import UniqueTrips, VehicleLatest
-from stopflow.streaming.monitors import PublishSessions, RouteActivity
+from stopflow.streaming.monitors import PublishSessions, RouteActivity, TripCheck
 from stopflow.streaming.subscriber import Subscriber
 from tests.support import expected
 from tests.support.compare import assert_same_rows
@@ -90,6 +90,12 @@ def test_route_activity_in_any_order(odd_feed, topic, tmp_path, state):
     assert_same_rows(job.activity.read(), expected.stream_route_activity(odd_feed))
 
 
+def test_trip_check_in_any_order(spark, odd_feed, topic, tmp_path, state):
+    stored = frame(spark, odd_feed.stored, TRIP)
+    job = in_random_reads(odd_feed, topic, lambda: TripCheck(topic, stored, str(tmp_path / "out"), state))
+    assert_same_rows(job.checks.read(), expected.stream_trip_check(odd_feed))
+
+
 def test_sessions_in_any_order(odd_feed, topic, tmp_path, state):
     job = in_random_reads(odd_feed, topic, lambda: PublishSessions(topic, str(tmp_path / "out"), state))
     assert_same_rows(job.sessions.read(), expected.stream_publish_sessions(odd_feed))
@@ -133,6 +139,22 @@ def test_no_part_of_a_batch_is_stored_before_the_batch_is_complete(topic, subscr
     assert stored_ids(subscriber()) == [1, 4]
 
 
+@pytest.mark.parametrize(("reads", "loads"), [([[0, 20], [21, 40], [60, 80]], 3), ([[0, 80], [1, 60], [2, 40]], 1)])
+def test_a_backlog_of_several_reads_loads_each_batch_just_once(spark, tmp_path, state, reads, loads):
+    topic = FolderTopic(spark, str(tmp_path / "topic"), bytes_per_read=1)
+    for seconds in reads:
+        topic.publish(frame(spark, [message(at, at, record(str(at))) for at in seconds], MESSAGES).coalesce(1))
+    trips, archive = trip_table(spark, str(tmp_path / "trips")), str(tmp_path / "daily")
+
+    drills.until_crash(Subscriber(topic, drills.CrashAfterCommit(trips), archive, state).drain)
+    job = Subscriber(topic, trips, archive, state)
+    job.drain()
+
+    ever_written = spark.read.parquet(str(tmp_path / "trips"))
+    assert_same_rows(ever_written.select("trip_id"), [(at,) for seconds in reads for at in seconds])
+    assert (ever_written.select("load").distinct().count(), job.archive.read().count()) == (loads, 6)
+
+
 def test_a_crash_while_draining_is_made_good_before_new_messages(topic, subscriber):
     send(topic, message(1, 0, record("1")))
     drills.until_crash(subscriber(drills.CrashAfterCommit).drain)
