@@ -52,7 +52,7 @@ _OPTIONS = {
     "state": {"required": True, "help": "the job's own folder, for progress and reports"},
     "out": {"required": True, "help": "folder for the output"},
     "days": {"nargs": "+", "type": date.fromisoformat, "metavar": "DAY", "help": "default: all days"},
-    "days-per-load": {"type": int, "default": backfill.DAYS_PER_LOAD, "help": "default: %(default)s"},
+    "files-per-load": {"type": int, "default": backfill.FILES_PER_LOAD, "help": "default: %(default)s"},
     "grace-seconds": {"type": int, "default": 0, "help": "how long to wait for a batch's stragglers"},
     "time-zone": {"default": FLEET_TIME_ZONE, "help": "zone of the local days (default: %(default)s)"},
     "batch-seconds": {"type": int, "default": BATCH_SECONDS, "help": "default: %(default)s"},
@@ -91,12 +91,12 @@ def _count(spark: SparkSession, args: Namespace) -> None:
         print(*day, sep="\t")
 
 
-@_job("backfill", "landing trips table archive state days days-per-load")
+@_job("backfill", "landing trips table archive state days files-per-load")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the landed files that are new or have changed, and archive those accepted."""
     landing, archive = LandingFolder(spark, args.landing), LandingFolder(spark, args.archive)
     trips, state = _trips(spark, args), JobState(spark, args.state)
-    backfill.backfill(landing, trips, archive, state, args.days, args.days_per_load)
+    backfill.backfill(landing, trips, archive, state, args.days, args.files_per_load)
 
 
 @_job("watch", "landing trips table archive state batch-seconds follow")

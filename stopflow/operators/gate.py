@@ -38,20 +38,20 @@ def first_rows(rows: DataFrame, batching: Batching, *also: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class Gate:
-    """Checked batches. The input is read once, when the gate is made; every output derives from `kept`."""
+    """Accepted and rejected batches. The input is read once, into `kept`; every output derives from that."""
 
     batching: Batching
     kept: DataFrame
 
     @classmethod
     def for_rows(cls, rows: DataFrame, batching: Batching) -> "Gate":
-        """Check a table with one text column per checked field. A table that lacks one is refused."""
+        """Take a table with one text column per checked field. A table that lacks one is refused."""
         require_columns(rows, [*batching.keys, *batching.order, *CHECKED_FIELDS])
         return cls._check(rows, batching, F.lit(True), ())
 
     @classmethod
     def for_records(cls, records: DataFrame, batching: Batching, carry: Sequence[str] = ()) -> "Gate":
-        """Check rows that hold a `record` map, keeping the columns in `carry` with each kept row.
+        """Take rows that hold a `record` map, keeping the columns in `carry` with each kept row.
 
         An absent field is null and so fails its rule. A null service key passes as a weekday, but a batch
         in which no record even names the field has lost a column, and is rejected.

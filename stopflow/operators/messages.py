@@ -86,8 +86,8 @@ def batch_accounts(decoded: DataFrame, gate: Gate) -> DataFrame:
     received = decoded.groupBy("batch_start").agg(
         F.count("*").alias("messages"), F.count("reason").alias("dead_letters")
     )
-    checked = gate.accounts().withColumn("archived", F.col("trips_stored") + F.col("typed_repeats"))
-    return received.join(checked, "batch_start", "left").select(*BATCH_ACCOUNT.names).fillna(0).fillna("empty")
+    gated = gate.accounts().withColumn("archived", F.col("trips_stored") + F.col("typed_repeats"))
+    return received.join(gated, "batch_start", "left").select(*BATCH_ACCOUNT.names).fillna(0).fillna("empty")
 
 
 @built_once

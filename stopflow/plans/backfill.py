@@ -1,7 +1,7 @@
 """The backfill job: landed files become trips, each file accepted or rejected whole."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,8 +16,8 @@ from stopflow.workspace import run_together, unless_empty
 
 log = logging.getLogger(__name__)
 
-# A long backfill commits as it goes, so that a failure costs at most this many days of work.
-DAYS_PER_LOAD = 31
+# A long backfill commits as it goes. That bounds what a failure can cost, and the list of files that Spark keeps.
+FILES_PER_LOAD = 500_000
 
 _VERSION = [*FILE_KEY.names, "checksum"]
 _ENTRY = schema(FILE_ACCOUNT, checksum=LONG)
@@ -77,12 +77,12 @@ class FileLoader:
         done = self._ledger.read()
         if days is not None:
             done = done.where(F.col("service_date").isin([F.lit(str(day)).cast("date") for day in days]))
-        checked = GatedFiles(pending.join(done, _VERSION, "left_anti"))
-        if checked.is_empty():
+        gated = GatedFiles(pending.join(done, _VERSION, "left_anti"))
+        if gated.is_empty():
             return
         load = self._decisions.next_load(self.state.writer)
-        self._decisions.append(checked.accounts(), load)
-        self.trips.append(checked.trips(), load, self._entered_before(load, only_loaded=True))
+        self._decisions.append(gated.accounts(), load)
+        self.trips.append(gated.trips(), load, self._entered_before(load, only_loaded=True))
         self._finish(files, load)
 
     def _interrupted_load(self) -> Load | None:
@@ -118,7 +118,7 @@ def backfill(
     archive: LandingFolder,
     state: JobState,
     days: Iterable[date] | None = None,
-    days_per_load: int = DAYS_PER_LOAD,
+    files_per_load: int = FILES_PER_LOAD,
 ) -> FileLoader:
     """Load `days` of the landing folder, or all of them. The returned loader has the account of every file.
 
@@ -127,17 +127,30 @@ def backfill(
     loader = FileLoader(trips, archive, state)
     if interrupted := loader.interrupted_days():
         loader.resume(landing.read(interrupted))
-    wanted = landing.days() if days is None else sorted(set(days))
-    for first in range(0, len(wanted), days_per_load):
-        some_days = wanted[first : first + days_per_load]
+    found = landing.files_per_day(days)
+    log.info("found %d files on %d days in %s", sum(found.values()), len(found), landing.folder)
+    for some_days in _whole_days(found, files_per_load):
         loader.load(landing.read(some_days), some_days)
     return loader
 
 
+def _whole_days(files_per_day: dict[date, int], most_files: int) -> Iterator[list[date]]:
+    """Successive days in groups of at most `most_files` files. A day with more is a group by itself."""
+    days, files = [], 0
+    for day, count in files_per_day.items():
+        if days and files + count > most_files:
+            yield days
+            days, files = [], 0
+        days.append(day)
+        files += count
+    if days:
+        yield days
+
+
 def _with_checksum(files: DataFrame) -> DataFrame:
     return files.where(is_record_file()).withColumn("checksum", F.xxhash64("file_text"))
 
 
 def _versions_in(files: DataFrame, entries: DataFrame) -> DataFrame:
-    """The files that still have the content on which `entries` were checked, with their `outcome`."""
+    """The files that still have the content that `entries` were made for, with their `outcome`."""
     return _with_checksum(files).join(entries.select(*_VERSION, "outcome"), _VERSION).drop("checksum")

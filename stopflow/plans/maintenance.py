@@ -32,7 +32,7 @@ def compact_trips(table: FileTable, placeholders: FileTable) -> int:
     load = table.next_load("compaction")
 
     def compacted(stored: DataFrame) -> DataFrame:
-        set_aside = trips.placeholders(stored)
+        set_aside = trips.placeholders(stored).select(placeholders.schema.names)
         # An earlier try at this compaction may have set rows aside before it failed.
         tried = placeholders.next_load(f"compaction-{load.number}")
         if tried.number:

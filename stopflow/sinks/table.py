@@ -96,10 +96,13 @@ class FileTable:
         return stored
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], load: Load) -> int:
-        """Replace the whole table by `change(table)`. Readers see the old rows until all new ones are there."""
+        """Replace the whole table by `change(table)`. Readers see the old rows until all new ones are there.
+
+        The rows come with an `owner` column. Those that keep it can still be replaced by their first writer.
+        """
         current, number = self._generation(), self._generation_number()
         loads = current.count(_LOADS)
-        rows = conform(change(self.read()), self.schema, self.optional)
+        rows = conform(change(self._owned_rows()), schema(self.schema, owner=TEXT), [*self.optional, "owner"])
         with self.path.drafting(f"generation={number + 1}") as draft:
             stored = self._write(rows, draft / load.folder)
             if current.count(_LOADS) != loads:
@@ -129,21 +132,27 @@ class FileTable:
 
     def read(self) -> DataFrame:
         """The committed rows that no later load has replaced."""
-        if self.is_unused():
-            return no_rows(self.path.spark, self.schema)
-        generation = self._generation()
-        rows = self._scan(generation, [generation])
-        key_files = f"{_LOADS}/{_REPLACED_KEYS}/*.parquet"
-        if generation.count(key_files):
-            marked = join_hot(rows, self._replacements(generation / key_files), ["writer", *self.key], "left")
-            rows = marked.where(F.isnull("replaced_by") | (F.col("load") >= F.col("replaced_by")))
-        return rows.select(*self.schema.names)
+        return self._owned_rows().drop("owner")
 
     def read_loads(self, loads: Iterable[Load]) -> DataFrame:
         """The rows of some committed loads as they were written, without listing the rest of the table."""
         generation = self._generation()
         return self._scan(generation, [generation / load.folder for load in loads]).select(*self.schema.names)
 
+    def _owned_rows(self) -> DataFrame:
+        if self.is_unused():
+            return no_rows(self.path.spark, schema(self.schema, owner=TEXT))
+        generation = self._generation()
+        # A row that was carried over by a rewrite is older than any load that its owner has made since.
+        rows = self._scan(generation, [generation]).withColumns(
+            {"owner": F.coalesce("owner", "writer"), "load": F.when(F.isnull("owner"), F.col("load")).otherwise(-1)}
+        )
+        key_files = f"{_LOADS}/{_REPLACED_KEYS}/*.parquet"
+        if generation.count(key_files):
+            marked = join_hot(rows, self._replacements(generation / key_files), ["owner", *self.key], "left")
+            rows = marked.where(F.isnull("replaced_by") | (F.col("load") >= F.col("replaced_by")))
+        return rows.select(*self.schema.names, "owner")
+
     def _generation_number(self) -> int:
         return self.path.highest_number("generation=") or 0
 
@@ -167,16 +176,16 @@ class FileTable:
 
     def _scan(self, base: SharedPath, folders: list[SharedPath]) -> DataFrame:
         reader = self.path.spark.read.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
-        reader = reader.schema(schema(self.schema, writer=TEXT, load=LONG)).option("basePath", str(base))
-        return reader.load([str(folder) for folder in folders])
+        reader = reader.schema(schema(self.schema, owner=TEXT, writer=TEXT, load=LONG))
+        return reader.option("basePath", str(base)).load([str(folder) for folder in folders])
 
     def _replacements(self, key_files: SharedPath) -> DataFrame:
         """For each writer and replaced key, the number of the last load that replaced it."""
         keys = self.path.spark.read.schema(self._key_schema()).parquet(str(key_files))
         place = rf"/writer=([^/]+)/load=(\d+)/{_REPLACED_KEYS}/"
         writer, load = (F.regexp_extract("_metadata.file_path", place, group) for group in (1, 2))
-        placed = keys.select(*self.key, writer.alias("writer"), load.cast("bigint").alias("load"))
-        return placed.groupBy("writer", *self.key).agg(F.max("load").alias("replaced_by"))
+        placed = keys.select(*self.key, writer.alias("owner"), load.cast("bigint").alias("load"))
+        return placed.groupBy("owner", *self.key).agg(F.max("load").alias("replaced_by"))
 
 
 def conform(rows: DataFrame, target: StructType, optional: Sequence[str] = ()) -> DataFrame:

@@ -48,8 +48,9 @@ class LandingFolder:
     spark: SparkSession
     folder: str
 
-    def days(self) -> list[date]:
-        return [date.fromisoformat(name) for name in self.path.names(_DAY_FOLDERS)]
+    @property
+    def path(self) -> SharedPath:
+        return SharedPath(self.spark, self.folder)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """Every file of `days`, or of all days."""
@@ -67,6 +68,10 @@ class LandingFolder:
         present = self._present(days)
         return self._listing(present).select(_file_key()) if present else no_rows(self.spark, FILE_KEY)
 
+    def files_per_day(self, days: Iterable[date] | None = None) -> dict[date, int]:
+        """The days that have files, in order, with the number of their files."""
+        return dict(sorted(self.names(days).groupBy("service_date").count().collect()))
+
     def stream(self, files_per_read: int = 100_000) -> DataFrame:
         """Each file once, as soon as it appears in any day's folder."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
@@ -78,12 +83,9 @@ class LandingFolder:
         """Create or replace each file in one step, leaving all others alone. Returns how many were written."""
         return distribute(files, {self: F.lit(True)})
 
-    @property
-    def path(self) -> SharedPath:
-        return SharedPath(self.spark, self.folder)
-
     def _present(self, days: Iterable[date] | None) -> list[date]:
-        return self.days() if days is None else sorted(set(days).intersection(self.days()))
+        found = [date.fromisoformat(name) for name in self.path.names(_DAY_FOLDERS)]
+        return found if days is None else sorted(set(days).intersection(found))
 
     def _listing(self, days: list[date]) -> DataFrame:
         tasks = min(len(days), self.spark.sparkContext.defaultParallelism)

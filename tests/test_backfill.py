@@ -99,7 +99,7 @@ def test_a_backfill_survives_crashes_before_and_after_its_commit(route):
     route.land("a.json", [record("2")], NEXT_DAY)
     drills.until_crash(lambda: route.backfill(drills.CrashWhileWriting))
     assert route.stored_ids() == []
-    drills.until_crash(lambda: route.backfill(drills.CrashAfterCommit, days_per_load=1))
+    drills.until_crash(lambda: route.backfill(drills.CrashAfterCommit, files_per_load=1))
     assert (route.stored_ids(), route.contents("archive")) == ([1], {})
 
     route.backfill(days=[NEXT_DAY])
