@@ -12,6 +12,7 @@ from stopflow.operators.gate import Batching, Gate
 from stopflow.operators.validation import validate, with_fields
 from stopflow.schemas import BYTES, LONG, RECORD, TEXT, UTC_TIME, schema
 
+# How long the subscriber collects messages before it loads them as one batch.
 BATCH_SECONDS = 20
 
 DELIVERY_ORDER = ["received_at", "message_id", "seq"]

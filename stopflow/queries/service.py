@@ -36,7 +36,7 @@ def implausible_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicle_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Bus days ranked for equipment checks, by how unusual their counts, speeds and failures are."""
-    return equipment.anomaly_scores(Feed(spark, folder).stop_rows())
+    return equipment.anomaly_scores(_rows(spark, folder))
 
 
 def schedule_adherence(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def schedule_adherence(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_headways(spark: SparkSession, folder: str) -> DataFrame:
     """The gaps between successive buses at each stop, and how often they bunch."""
-    return punctuality.stop_headways(stop_readings(Feed(spark, folder).stop_rows()))
+    return punctuality.stop_headways(stop_readings(_rows(spark, folder)))
 
 
 def dwell_time_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def dwell_time_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def interlined_route_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of routes that shared work assignments tie together."""
-    return network.interlined_groups(stop_readings(Feed(spark, folder).stop_rows()))
+    return network.interlined_groups(stop_readings(_rows(spark, folder)))
 
 
 def route_transfer_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,5 +81,9 @@ def boardings_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return predictions.drop("baseline_ons")
 
 
+def _rows(spark: SparkSession, folder: str) -> DataFrame:
+    return Feed(spark, folder).stop_rows(spread=True)
+
+
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return stop_events(Feed(spark, folder).stop_rows())
+    return stop_events(_rows(spark, folder))

@@ -1,8 +1,8 @@
 """Captured tables of the feed, and the roster as a text file."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,10 +48,13 @@ class Feed:
         return _spread(files, "service_date", "file_name")
 
     def topic(self) -> FolderTopic:
-        return FolderTopic(self.spark, self._path("stop_messages"))
+        topic = FolderTopic(self.spark, self._path("stop_messages"))
+        return replace(topic, tasks_per_read=_tasks_wanted(topic.read()))
 
-    def stop_rows(self) -> DataFrame:
-        return read_stop_rows(self.spark, self._path("stop_rows"))
+    def stop_rows(self, spread: bool = False) -> DataFrame:
+        """`spread` pays for work that converts every row, but not for work that aggregates them first."""
+        rows = read_stop_rows(self.spark, self._path("stop_rows"))
+        return _spread(rows, "batch_id", F.shiftright("seq", 10)) if spread else rows
 
     def stored_trips(self) -> DataFrame:
         return _read(self.spark, self._path("stored_trips"), TRIP)
@@ -64,12 +67,16 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _spread(documents: DataFrame, *unique_key: str) -> DataFrame:
-    """Documents compress so well that a table with seconds of parsing in it may be a single split.
+def _tasks_wanted(table: DataFrame) -> int | None:
+    """The number of cores, if the table has too few splits to keep even half of them busy.
 
-    Only a table with fewer splits than half the cores is shuffled; a large one is read as it lies.
+    The feed's text compresses so well that a table with seconds of parsing in it may be a single split.
     """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if 2 * documents.rdd.getNumPartitions() > cores:
-        return documents
-    return documents.repartition(cores, *unique_key)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return cores if 2 * table.rdd.getNumPartitions() <= cores else None
+
+
+def _spread(table: DataFrame, *key: str | Column) -> DataFrame:
+    """Deal a small table out over all cores. A large one is read as it lies, without a shuffle."""
+    tasks = _tasks_wanted(table)
+    return table.repartition(tasks, *key) if tasks else table

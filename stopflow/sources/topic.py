@@ -27,12 +27,16 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic that needs no broker. The messages of one `publish` appear together, or not at all."""
+    """A topic that needs no broker. The messages of one `publish` appear together, or not at all.
+
+    `tasks_per_read` deals each read out anew, for a topic whose files are too few to keep the cluster busy.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType = field(default_factory=lambda: MESSAGES)
     bytes_per_read: int = BYTES_PER_READ
+    tasks_per_read: int | None = None
 
     def publish(self, messages: DataFrame) -> int:
         counted, message_count = counting(messages.select(*self.schema.names))
@@ -45,10 +49,13 @@ class FolderTopic:
         reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=self.bytes_per_read)
         # As a glob, the path may also name a single file, or a folder that nothing has been sent to yet.
         parent, slash, name = self.folder.rstrip("/").rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        return self._dealt(reader.parquet(f"{parent}{slash}{{{name}}}"))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.folder)
+        return self._dealt(self.spark.read.schema(self.schema).parquet(self.folder, recursiveFileLookup=True))
+
+    def _dealt(self, messages: DataFrame) -> DataFrame:
+        return messages.repartition(self.tasks_per_read) if self.tasks_per_read else messages
 
 
 @dataclass(frozen=True)

@@ -36,6 +36,12 @@ def test_both_routes_fill_one_table_that_is_then_compacted_and_exported(spark, t
     run("compact", trip_folder="trips", out="placeholders")
     assert exported("compacted") == lines
 
+    run("upsert", landing="landing", trip_folder="trips")
+    assert exported("merged") == lines
+
+    run("monitor --kind unique-trips", topic="topic", out="unique", state="monitor")
+    assert spark.read.parquet(str(tmp_path / "unique")).count() == 2
+
     run("query --name extract_stop_events", feed=".", out="records")
     assert spark.read.parquet(str(tmp_path / "records")).count() == 4
 
