@@ -1,57 +1,75 @@
-"""Graph algorithms over memberships: rows of (`node`, `link`), where nodes that share a link are adjacent.
+"""Graph algorithms over memberships: distinct rows of (`node`, `link`), where nodes that share a link are adjacent.
 
 The pairs of nodes on a link are never listed, so a link with a million nodes costs a million rows.
 """
 
+import sys
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopflow.operators.skew import join_hot
-from stopflow.workspace import materialize, stage
+from stopflow.operators.skew import join_hot, with_running_sums
+from stopflow.workspace import counting, fresh_folder, stage
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def connected_groups(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
-    """For each `node`: the least node of its connected group as `first`, and the group's `size`.
+EDGES_PER_TASK = 250_000
+# A bitmap has so many 64-bit words.
+WORDS = 8
+
+
+def least_connected(pairs: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For each `node` that `pairs` tie to an `other`: the least node of its connected group, as `first`.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     2020). In each pass every node merges into the neighbour that draws the lowest number. That shrinks the
     graph by a constant share, so even a long chain needs only a logarithmic number of ever smaller passes.
+    The last `edges_per_task` edges are contracted in one pass.
     """
-    hubs = memberships.groupBy("link").agg(F.min("node").alias("other"))
-    edges, remaining = stage(_simple_edges(join_hot(memberships, hubs, ["link"])))
+    edges, remaining = stage(_simple_edges(pairs))
     passes = []
-    while remaining:
+    while remaining > edges_per_task:
         merges, _ = stage(_merges(edges, seed=len(passes)))
         passes.append(merges)
         edges, remaining = stage(_simple_edges(_follow(_follow(edges, "node", merges), "other", merges)))
 
-    labelled = nodes.select("node", F.col("node").alias("label"))
-    if passes:
-        # Folding from the last pass back keeps every join as small as the graph was at that pass.
-        final = reduce(lambda later, merges: _follow(merges, "into", later), reversed(passes))
-        labelled = materialize(_follow(labelled, "label", final))
-    groups = labelled.groupBy("label").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    return join_hot(labelled, groups, ["label"]).drop("label")
+    # Folding from the last pass back keeps every join as small as the graph was at that pass.
+    final, _ = stage(reduce(lambda later, merges: _follow(merges, "into", later), passes[::-1], _last_merges(edges)))
+    firsts = final.groupBy("into").agg(F.min("merged").alias("first"))
+    return join_hot(final, firsts, ["into"]).select(F.col("merged").alias("node"), "first")
+
+
+def connected_groups(nodes: DataFrame, memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For each `node`: the least node of its connected group as `first`, and the group's `size`."""
+    hubs = memberships.groupBy("link").agg(F.min("node").alias("other"))
+    tied = least_connected(join_hot(memberships, hubs, ["link"]), edges_per_task)
+    sized = join_hot(tied, tied.groupBy("first").agg(F.count("*").alias("size")), ["first"])
+    alone = {"first": F.coalesce("first", "node"), "size": F.coalesce("size", F.lit(1))}
+    return nodes.select("node").join(sized, "node", "left").withColumns(alone)
 
 
 def neighbour_counts(memberships: DataFrame) -> DataFrame:
     """For each `node`: the exact number of other nodes with which it shares a link, as `neighbours`.
 
-    Nodes are numbered in long runs, and each link's nodes become a bitmap, one block per 32,768 numbers. A node's
-    neighbours are then the union of its links' bitmaps.
+    Nodes are numbered densely, and each link's nodes become bitmaps of 64 bytes, one per block of numbers. A
+    node's neighbours are then the union of its links' bitmaps.
     """
-    nodes = memberships.select("node").distinct()
-    numbers = materialize(nodes.withColumn("number", F.monotonically_increasing_id() + 1))
-    shared = _shared(memberships)
+    numbers = with_running_sums(memberships.select("node").distinct(), [], ["node"], {"number": F.lit(1)})
+    shared, _ = stage(_distinct_links(memberships))
+    number, words = F.col("number"), [f"word_{word}" for word in range(WORDS)]
+    bit = F.expr("shiftleft(1L, cast(number % 64 AS int))")
     bitmaps = (
         join_hot(shared, numbers, ["node"])
-        .groupBy("link", F.bitmap_bucket_number("number").alias("block"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
+        .groupBy("link", F.floor(number / (64 * WORDS)).alias("block"))
+        .agg(*[F.bit_or(F.when(F.shiftright(number, 6) % WORDS == at, bit)).alias(w) for at, w in enumerate(words)])
     )
-    blocks = join_hot(shared, bitmaps, ["link"]).groupBy("node", "block")
-    reached = blocks.agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("nodes"))
+    blocks = join_hot(shared, bitmaps.fillna(0, words), ["link"]).groupBy("node", "block")
+    reached = blocks.agg(sum(F.bit_count(F.bit_or(word)) for word in words).alias("nodes"))
     counts = reached.groupBy("node").agg((F.sum("nodes") - 1).alias("neighbours"))
     return numbers.select("node").join(counts, "node", "left").fillna({"neighbours": 0})
 
@@ -59,26 +77,34 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
 def shortest_hops(memberships: DataFrame, start: DataFrame) -> DataFrame:
     """Breadth-first search: each reachable `node`, its `hops` from `start`, and the least node `via` which.
 
-    The neighbours of a level lie in the level before it, in itself or in the next. So each step needs only
-    the last two levels, and costs the same however deep the search has gone.
+    Each step writes the memberships of the nodes that it has reached, and those of the nodes still ahead. The
+    next step reads nothing else, so links that are spent cost nothing more.
     """
-    shared, _ = stage(_shared(memberships))
-    no_node = F.lit(None).cast(start.schema["node"].dataType)
-    frontier, found = stage(start.select("node", no_node.alias("via")))
-    levels = [frontier]
-    while found:
-        entered = join_hot(shared, frontier.select("node"), ["node"], "left_semi")
-        links = entered.groupBy("link").agg(F.min("node").alias("via"))
-        reached = join_hot(shared, links, ["link"]).groupBy("node").agg(F.min("via").alias("via"))
-        frontier, found = stage(reached.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti"))
-        levels.append(frontier)
-    return reduce(DataFrame.union, [level.withColumn("hops", F.lit(n)) for n, level in enumerate(levels)])
-
-
-def _shared(memberships: DataFrame) -> DataFrame:
-    """The memberships of links that have more than one node."""
-    links = memberships.groupBy("link").agg((F.min("node") != F.max("node")).alias("shared"))
-    return join_hot(memberships, links.where("shared").select("link"), ["link"], "left_semi")
+    spark, folder = memberships.sparkSession, fresh_folder(memberships.sparkSession, "levels")
+    start, _ = stage(start.select("node", F.lit(None).cast(start.schema["node"].dataType).alias("via")))
+    ahead, arrivals, hops = _distinct_links(memberships), start, 0
+    while True:
+        marked = join_hot(ahead, arrivals.withColumn("reached", F.lit(True)), ["node"], "left")
+        level, found = counting(marked.fillna({"reached": False}), F.col("reached"))
+        level.write.partitionBy("reached").parquet(f"{folder}/hops={hops}")
+        if not found():
+            break
+        level = spark.read.schema(marked.schema).parquet(f"{folder}/hops={hops}")
+        entered = level.where("reached").groupBy("link").agg(F.min("node").alias("via"))
+        ahead, hops = level.where("NOT reached").select("node", "link"), hops + 1
+        arrivals = join_hot(ahead, entered, ["link"]).groupBy("node").agg(F.min("via").alias("via"))
+
+    levels = spark.read.schema(marked.withColumn("hops", F.lit(0)).schema).parquet(folder)
+    beyond = levels.where("reached AND hops > 0").select("node", "via", "hops").distinct()
+    return start.withColumn("hops", F.lit(0)).union(beyond)
+
+
+def _distinct_links(memberships: DataFrame) -> DataFrame:
+    """The memberships of links with several nodes. Links with the same nodes become one, named by their hashes."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"hash_{seed}") for seed in range(2)]
+    links = memberships.groupBy("link").agg(F.struct(F.count("*").alias("nodes"), *hashes).alias("content"))
+    shared = join_hot(memberships, links.where("content.nodes > 1"), ["link"])
+    return shared.select("node", F.col("content").alias("link")).distinct()
 
 
 def _simple_edges(pairs: DataFrame) -> DataFrame:
@@ -93,6 +119,28 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("merged").agg(F.min("lowest")["by"].alias("into"))
 
 
+def _last_merges(edges: DataFrame) -> DataFrame:
+    """Merges that leave no edge, for a graph that is known to fit in a task. JSON names nodes of any type."""
+    names = [F.to_json(F.array(end)).alias(f"{end}_name") for end in ("node", "other")]
+    return edges.select("*", *names).coalesce(1).mapInArrow(_contract, edges.toDF("merged", "into").schema)
+
+
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (batches := list(batches)):
+        return
+    nodes = pa.concat_arrays([batch[end] for end in ("node", "other") for batch in batches])
+    names = pa.concat_arrays([batch[end] for end in ("node_name", "other_name") for batch in batches])
+    _, places, numbers = np.unique(names.dictionary_encode().indices, return_index=True, return_inverse=True)
+    roots, ends = np.arange(len(places)), numbers.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield pa.record_batch({"merged": nodes.take(places), "into": nodes.take(places[roots])})
+
+
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace each node in `column` by the one that it has merged into, if any."""
     targets = merges.select(F.col("merged").alias(column), F.col("into").alias("_into"))

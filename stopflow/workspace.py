@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,10 +36,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """The same rows, and a function that gives their number once they have been written."""
+def counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that gives, once they have been written, how many met any `condition`."""
     observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
+    count = F.count("*") if condition is None else F.count_if(condition)
+    return rows.observe(observation, count.alias("rows")), lambda: observation.get["rows"]
 
 
 def stage(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from stopflow.operators.graph import connected_groups, neighbour_counts, shortest_hops
@@ -15,14 +16,15 @@ def memberships(spark, links: list[set]):
     return frame(spark, [(node, at) for at, link in enumerate(links) for node in link], schema(node=LONG, link=LONG))
 
 
-def test_groups_of_a_long_chain_a_hub_and_random_links(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 500, 10_000])
+def test_groups_of_a_long_chain_a_hub_and_random_links(spark, edges_per_task):
     dice = random.Random(3)
     chain = [{node, node + 1} for node in range(2000)]
     scattered = [set(dice.sample(range(3000, 3600), dice.randrange(1, 4))) for _ in range(300)]
     links = [*chain, set(range(5000, 8000)), *scattered]
     rows = memberships(spark, links)
     groups = [(node, min(group), len(group)) for node, group in components(links).items()]
-    assert_same_rows(connected_groups(rows.select("node").distinct(), rows), groups)
+    assert_same_rows(connected_groups(rows.select("node").distinct(), rows, edges_per_task), groups)
 
 
 def test_neighbours_on_a_huge_link_are_counted_without_listing_pairs(spark):
@@ -35,3 +37,10 @@ def test_hops_take_the_shortest_way_by_the_least_node(spark):
     rows = memberships(spark, [{1, 3, 2}, {3, 4}, {2, 4}, {4, 5}, {5, 6, 3}, {6, 7}, {8, 9}, {1}])
     found = shortest_hops(rows, spark.range(1, 2).toDF("node"))
     assert_same_rows(found, [(1, None, 0), (2, 1, 1), (3, 1, 1), (4, 2, 2), (5, 3, 2), (6, 3, 2), (7, 6, 3)])
+
+
+def test_links_with_the_same_nodes_count_once(spark):
+    rows = memberships(spark, [{1, 2}, {2, 3, 4}] * 500 + [{4, 5}])
+    assert_same_rows(neighbour_counts(rows), [(1, 1), (2, 3), (3, 2), (4, 3), (5, 1)])
+    found = shortest_hops(rows, spark.range(1, 2).toDF("node"))
+    assert_same_rows(found, [(1, None, 0), (2, 1, 1), (3, 2, 2), (4, 2, 2), (5, 4, 3)])
