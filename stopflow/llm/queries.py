@@ -4,14 +4,24 @@ The tables are `documents` (doc_id, text), `labels` (doc_id, quality), `benchmar
 (vec_id, embedding). Results hold digests in place of texts, so that runs can be compared cheaply.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopflow.llm.attention import AttentionModel
+from stopflow.llm.decontamination import find_contamination
 from stopflow.llm.documents import read_table
 from stopflow.llm.jaccard import jaccard_groups
 from stopflow.llm.packing import pack_documents
+from stopflow.llm.personal import fit_personal_data_model, with_personal_data
+from stopflow.llm.personal_examples import annotated_examples
+from stopflow.llm.personal_formats import CUES, STRICT_FORMATS
+from stopflow.llm.quality import fit_quality_model, with_quality_scores
 from stopflow.llm.repeats import remove_repeats
 from stopflow.llm.search import quantized, top_k
+from stopflow.llm.secrets import BASE_RULES, with_secrets
+from stopflow.llm.spans import listed
 from stopflow.llm.tokens import tokenizer_file, with_token_counts
 
 END_OF_DOCUMENT = 1
@@ -24,6 +34,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(vectors, queries=vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
+def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> AttentionModel:
+    """The classifier learnt from two thirds of the labels. The other third is held out to measure it by."""
+    return fit_quality_model(docs, read_table(spark, folder, "labels").where(~_held_out()))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and predicted label, and whether its own label was held out."""
+    docs = read_table(spark, folder, "documents")
+    score = F.col("quality_score")
+    return with_quality_scores(docs, quality_model(spark, docs, folder)).select(
+        "doc_id", _held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when every 100 bytes that occur earlier are removed, and a digest of the rest."""
     cleaned = remove_repeats(read_table(spark, folder, "documents"), min_bytes=100)
@@ -50,8 +74,49 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_groups(read_table(spark, folder, "documents"), threshold=0.75, words=5)
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those that the base rules find, and the spans of all."""
+    kinds = [rule.kind for rule in BASE_RULES]
+    scanned = with_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda span: span.kind.isin(kinds))
+    return scanned.select("doc_id", *_span_summary(base, kinds), listed(F.col("secrets")).alias("spans"))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is beyond the token limit."""
     counted = with_token_counts(read_table(spark, folder, "documents"), tokenizer_file())
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data, kind by kind: counts and a digest of the strict matches, and all spans."""
+    model = fit_personal_data_model(annotated_examples(spark))
+    scanned = with_personal_data(read_table(spark, folder, "documents"), model)
+    by_kind = F.transform(F.lit(list(CUES)), lambda kind: F.filter("personal_data", lambda span: span.kind == kind))
+    spans = F.flatten(by_kind)
+    summary = _span_summary(F.filter(spans, lambda span: span.strict), [form.kind for form in STRICT_FORMATS])
+    return scanned.select("doc_id", *summary, listed(spans).alias("spans"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and how closely it follows the closest."""
+    docs = read_table(spark, folder, "documents")
+    matches = find_contamination(docs, read_table(spark, folder, "benchmark"))
+    items = F.array_join(F.sort_array(F.collect_list("item_id")).cast("array<string>"), ",")
+    found = matches.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"), F.max("overlap").alias("overlap"), items.alias("items")
+    )
+    judged = docs.select("doc_id").join(found, "doc_id", "left").fillna({"n_items": 0, "overlap": 0.0, "items": ""})
+    return judged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "overlap", "items")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def _span_summary(spans: Column, kinds: Sequence[str]) -> list[Column]:
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return [*map(count, kinds), F.sha2(listed(spans), 256).alias("base_sha256")]

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their text is made up."""
 
 import random
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,3 +39,7 @@ def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> Da
     """Rows of (doc_id, text), beside extra columns whose names clash with the operators' own."""
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(partitions)
     return docs.withColumns({name: F.lit("extra") for name in CLASHING})
+
+
+def assert_runs_no_python(rows: DataFrame) -> None:
+    assert not re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString())
