@@ -1,9 +1,12 @@
 """JSON parsing that accepts exactly one well-formed value, which `from_json` alone doesn't check."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
+from stopflow.functions import nested_json
 from stopflow.functions.once import built_once, using
 
 # No extensions to the standard, and no limit on how long a value may be.
@@ -20,13 +23,37 @@ _WIDE_NUMBER = (
 )
 _UP_TO_WIDE_NUMBER = rf'(?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+{_WIDE_NUMBER}))*+:\s*+'
 
+# Signs of a value nested within a record, and of a string that as a name would be too long for Spark's parser.
+_NESTING = r"[:,\[](?:\s*+\[|(?<=:)\s*+\{)"
+_LONG_NAME = r'(?<!\\)"(?:[^"\\]|\\.){10000,}+"\s*+:'
+_LONGEST_NAME_BYTES = 50_000
+
 
 @built_once
 def parse_strictly(text: Column, shape: DataType) -> Column:
     """The one JSON value in `text`, or null if there is none, there is more, or it isn't of `shape`.
 
     `shape` nests arrays and maps around strings; a string takes any JSON value as its text. Bytes that
-    aren't UTF-8 hold no value.
+    aren't UTF-8 hold no value. Flat records are parsed in the JVM; only texts with nested values or huge
+    names are handed to Python.
+    """
+
+    @F.arrow_udf(shape)
+    def parse_nested(texts: pa.Array) -> pa.Array:
+        return pa.array([text and nested_json.parse(text, shape) for text in texts.to_pylist()], to_arrow_type(shape))
+
+    has_long_name = (F.octet_length(text) > _LONGEST_NAME_BYTES) & text.rlike(_LONG_NAME)
+    unusual = F.when((text.rlike(_NESTING) | has_long_name) & F.is_valid_utf8(text), text)
+    return F.coalesce(parse_nested(unusual), _parse_flat(text, shape))
+
+
+def is_json(text: Column) -> Column:
+    """Whether `text` is exactly one JSON value of any kind, `null` included."""
+    return parse_strictly(text, StringType()).isNotNull() | text.rlike(r"\A[ \t\r\n]*+null[ \t\r\n]*+\z")
+
+
+def _parse_flat(text: Column, shape: DataType) -> Column:
+    """`parse_strictly` in the JVM.
 
     `from_json` stops after the first value and wraps a lone object into an array. So the text is parsed as
     the first of two array elements, the second being a hash of the text. Only a text that holds exactly one
@@ -41,11 +68,6 @@ def parse_strictly(text: Column, shape: DataType) -> Column:
     )
 
 
-def is_json(text: Column) -> Column:
-    """Whether `text` is exactly one JSON value of any kind, `null` included."""
-    return parse_strictly(text, StringType()).isNotNull() | text.rlike(r"\A[ \t\r\n]*+null[ \t\r\n]*+\z")
-
-
 def _brackets(shape: DataType) -> tuple[str, str]:
     """The text before and after a scalar that makes it a value of `shape`."""
     if isinstance(shape, ArrayType):

@@ -50,7 +50,7 @@ def decode(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.coalesce(F.length("payload"), F.lit(0)) == 0, "empty")
         .when(~F.is_valid_utf8(text), "bad_utf8")
-        .when(is_json(text), "not_an_object")
+        .when(is_json(F.when(F.isnull("record"), text)), "not_an_object")
         .otherwise("bad_json")
     )
     return decoded.withColumn("reason", F.when(F.isnull("record"), reason))

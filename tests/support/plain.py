@@ -110,7 +110,7 @@ def parse_json(text: str):
 
 def as_record(value: dict) -> dict:
     def text(part):
-        return part if part is None or isinstance(part, str) else json.dumps(part, separators=(",", ":"))
+        return part if part is None or isinstance(part, str) else json.dumps(part)
 
     return {name: text(part) for name, part in value.items()}
 
@@ -273,6 +273,13 @@ class PlainFeed:
     def all_files(self) -> list:
         return self.table("landing_files")
 
+    @cached_property
+    def updated(self) -> "PlainFeed":
+        """The feed after the updates have been landed."""
+        feed, files = PlainFeed(self.folder), self.table("landing_files") + self.table("landing_updates")
+        feed.all_files = list({(file.service_date, file.file_name): file for file in files}.values())
+        return feed
+
     @cached_property
     def files(self) -> list:
         """The record files, in order of day and name."""
