@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from stopflow.functions.once import built_once, using
 from stopflow.functions.text import strip
 
-# A page is mostly `<td>` and `</td>`, so both patterns are laid out to give up on those at once.
-_COMMENT_OR_SCRIPT = r"<[!sS](?is:(?<=!)--.*?(?:-->|\z)|(?<=s)(cript|tyle)[\s/>].*?(?:</s\1\s*+>|\z))"
-_TAG_WITH_ATTRIBUTES = r"""<(?!td>)(?!/td>)(/?+[A-Za-z]\w*+)[\s/](?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+>"""
+_ATTRIBUTES = r"""[\s/](?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+"""
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
+_RAW_TEXT = rf"(?i:(script|style)(?:{_ATTRIBUTES}|(?=>)).*?(?:</\1(?=[\s/>])[^>]*+>?|\z))"
+# Whichever of these begins first hides the others, so all are matched in one pass. Of a tag, groups 2 to 5 hold the
+# `<`, the name, the attributes and the `>`. A page is mostly `<td>` and `</td>`, which are given up on at once.
+_COMMENT_SCRIPT_OR_TAG = rf"(?s)<(?:{_COMMENT}|{_RAW_TEXT})|(<)(?!td>)(?!/td>)(/?+[A-Za-z]\w*+)({_ATTRIBUTES})(>)"
 _INNER_TAG = r"<[A-Za-z/!?][^<>]*+(?:>|\z)"
 _REST_OF_TAG = r"(?:>|[\s/][^<>]*+>)"
 
@@ -32,6 +35,9 @@ _CELL_ENDS = f"td|th|{_ROW_ENDS}"
 
 _ENTITY_OR_TEXT = r"&(?:#\d++|#[xX]\p{XDigit}++|\p{Alnum}++);?+|[^&]++|&"
 _NAMED_ENTITIES = json.dumps({f"&{name}": text for name, text in html.entities.html5.items()})
+# The old entities that need no semicolon, and so may run into the text after them. The longest one counts.
+_OLD_NAMES = sorted((name for name in html.entities.html5 if not name.endswith(";")), key=len, reverse=True)
+_OLD_ENTITY = rf"\A&(?:{'|'.join(_OLD_NAMES)})"
 
 # HTML reads entities with these control codes as Windows-1252 characters.
 _WINDOWS_CODES = range(0x80, 0xA0)
@@ -40,17 +46,13 @@ _WINDOWS_CODES = range(0x80, 0xA0)
 def visible_markup(page: Column) -> Column:
     """`page` without comments, scripts and styles."""
     hidden = _contains_any(page, "!--", "<s", "<S")
-    return F.when(hidden, F.regexp_replace(page, _COMMENT_OR_SCRIPT, "")).otherwise(page)
+    return F.when(hidden, F.regexp_replace(page, _COMMENT_SCRIPT_OR_TAG, "$2$3$4$5")).otherwise(page)
 
 
 def plain_markup(page: Column) -> Column:
-    """The visible markup of `page`, without attribute values."""
-
-    def without_values(visible: Column) -> Column:
-        bare = F.regexp_replace(visible, _TAG_WITH_ATTRIBUTES, "<$1>")
-        return F.when(visible.contains("="), bare).otherwise(visible)
-
-    return using(visible_markup(page), without_values)
+    """The visible markup of `page`, without attributes."""
+    dressed = _contains_any(page, "=", "!--", "<s", "<S")
+    return F.when(dressed, F.regexp_replace(page, _COMMENT_SCRIPT_OR_TAG, "$2$3$5")).otherwise(page)
 
 
 def has_table(markup: Column) -> Column:
@@ -118,11 +120,16 @@ def cell_texts(row: Column) -> Column:
 def decode_entities(text: Column) -> Column:
     """Replace named and numeric entities, in one pass: `&amp;lt;` gives `&lt;`."""
     named = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")
+
+    def old_entity_and_text(piece: Column) -> Column:
+        entity = F.regexp_extract(piece, _OLD_ENTITY, 0)
+        return F.concat(F.try_element_at(named, entity), F.substr(piece, F.length(entity) + 1))
+
     pieces = F.transform(
         F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT), 0),
         lambda piece: F.when(~piece.startswith("&"), piece)
         .when(piece.startswith("&#"), using(_code_point(piece), _character))
-        .otherwise(F.coalesce(F.try_element_at(named, piece), piece)),
+        .otherwise(F.coalesce(F.try_element_at(named, piece), old_entity_and_text(piece), piece)),
     )
     return F.array_join(pieces, "")
 

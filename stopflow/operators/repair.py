@@ -38,21 +38,37 @@ _BROKEN_TAG = (
     r"""|(?:\s[^<>"']*+)?(?=<))"""
 )
 
+# Python's tokenizer raises on these, which browsers read as comments and as the replacement character.
+_MARKED_SECTION = r"<!\["
+_LONG_NUMBER = r"&#0*(\d{1,8})\d*"
+
 _HEADING_ENDS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "div", "table", "tr", "td", "th"}
 _ROW_ENDS = {"tr", "thead", "tbody", "tfoot"}
 
 
 def repair_pages(pages: DataFrame) -> DataFrame:
-    """Flatten the `html` of damaged pages, and mark them as `repaired`."""
+    """Flatten the `html` of damaged pages, and mark them as `repaired`.
+
+    A page that even the tokenizer gives up on is left as it is, with a null in `repaired`.
+    """
 
     @F.arrow_udf("string")
     def flattened(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([page and flatten(page) for page in batch.to_pylist()], pa.string())
+            yield pa.array([page and _flatten_or_give_up(page) for page in batch.to_pylist()], pa.string())
 
     visible = markup.visible_markup(F.col("html"))
     marked = with_computed(pages, repaired=F.coalesce(using(visible, _looks_damaged), F.lit(False)))
-    return marked.withColumn("html", F.coalesce(flattened(F.when(F.col("repaired"), visible)), "html"))
+    tried = marked.withColumn("flat", flattened(F.when(F.col("repaired"), visible)))
+    outcome = F.when(F.isnotnull("flat") | ~F.col("repaired"), F.col("repaired"))
+    return tried.withColumns({"html": F.coalesce("flat", "html"), "repaired": outcome}).drop("flat")
+
+
+def _flatten_or_give_up(page: str) -> str | None:
+    try:
+        return flatten(page)
+    except (AssertionError, ValueError):
+        return None
 
 
 def _looks_damaged(visible: Column) -> Column:
@@ -63,6 +79,7 @@ def _looks_damaged(visible: Column) -> Column:
 def flatten(page: str) -> str:
     """The headings and data tables of `page`, closed properly and one after the other."""
     reader = _Reader()
+    page = re.sub(_LONG_NUMBER, r"&#\1", re.sub(_MARKED_SECTION, "<! [", page))
     reader.feed(re.sub(_BROKEN_TAG, r"<\1>", page))
     reader.close()
     headings = ["<h2>" + "".join(text) + "</h2>" for text in reader.headings]

@@ -41,8 +41,13 @@ def extract_stop_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_broken_markup(spark: SparkSession, folder: str) -> DataFrame:
-    """The same records, recovered also from pages with nested, misnested or badly quoted markup."""
-    parsed = extraction.parse_pages(repair_pages(Feed(spark, folder).pages()))
+    """The same records, recovered also from pages with nested, misnested or badly quoted markup.
+
+    Pages that still fail are kept as a report.
+    """
+    parsed = materialize(extraction.parse_pages(repair_pages(Feed(spark, folder).pages())).drop("html"))
+    still_failing = parsed.where(F.isnotnull("fault") | F.isnull("repaired")).select("page_id", "repaired", "fault.*")
+    JobState.fresh(spark, "repair").report("failed_pages", still_failing)
     records = extraction.page_records(parsed, "page_id", "repaired")
     return records.select("page_id", "seq", "table_no", "record", "repaired")
 

@@ -1,5 +1,7 @@
 """Pages to records. The pages are made up, and broken on purpose."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ DAMAGE = {
     "rows never opened": lambda page: page.replace("<tr>", ""),
     "double quote never closed": lambda page: page.replace("<td>", '<td align="right>'),
     "single quote never closed": lambda page: page.replace("<table>", "<table class='trip>"),
+    "marked section": lambda page: page.replace("<tr>", "").replace("<td>14", "<td><![ x]>14"),
+    "endless entity": lambda page: page.replace("</table>", "") + f"&#{'9' * 5000};",
     "stray quote": lambda page: page.replace("<th>", '<th">'),
     "tag never finished": lambda page: page.replace("</td>", "</td").replace("<tr>", "<tr "),
 }
@@ -52,6 +56,13 @@ def test_a_fault_costs_the_page_all_its_records(spark):
     assert [(*page.fault, page.records) for page in pages] == [(2, reason, []) for reason in faults]
 
 
+def test_what_only_looks_like_a_comment_hides_nothing(spark):
+    decoys = ['<td title="<!--">', "<td><!-->", "<td><!--->", "<td title='<script>'>", '<td><!-- <b title=" -->']
+    decoys += ['<td><script src="</script>"><!--</script x>', "<td><!-- <td>x --!>"]
+    pages = extracted(pages_of(spark, [TWO_TRIPS.replace("<td>", decoy, 1) for decoy in decoys]))
+    assert [page.records for page in pages] == [THEIR_RECORDS] * len(decoys)
+
+
 def test_a_huge_page_is_read_to_its_end(spark):
     long_note = "<i>x</i>&amp; " * 100_000
     many_stops = section("Trip 1", record(note=long_note + "end"), *[record()] * 20_000)
@@ -73,6 +84,16 @@ def test_repair_recovers_the_records_of_the_intact_page(repaired, damage):
     assert (page.repaired, page.records) == (damage != "none", THEIR_RECORDS)
 
 
+def test_no_jumble_of_markup_harms_another_page(spark):
+    pieces = [*"<>/!-[]\"'=&#;? x1\0", "<table>", "<tr>", "<td", "<th>", "<h2>", "</table>", "<![", "<!--", "CDATA["]
+    pieces += ["<script>", "<!DOCTYPE", "<title>", "&#x", "&#", "9" * 4400, "é", TWO_TRIPS]
+    dice = random.Random(6)
+    jumbles = ["<table><td>" + "".join(dice.choices(pieces, k=dice.randrange(25))) for _ in range(3000)]
+    pages = extracted(repair_pages(pages_of(spark, [TWO_TRIPS, *jumbles])))
+    assert pages[0].records == THEIR_RECORDS
+    assert [page.repaired for page in pages[1:]] == [True] * len(jumbles)
+
+
 def test_repair_undoes_damage_to_a_whole_feed(spark, feed):
     misquoted = F.replace("html", F.lit("<td>"), F.lit('<td align="right>'))
     pages = Feed(spark, feed.folder).pages().withColumn("html", misquoted)
