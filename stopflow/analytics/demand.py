@@ -5,7 +5,7 @@ import sys
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stopflow.functions.times import service_hour
@@ -14,7 +14,6 @@ from stopflow.workspace import materialize
 HOURS = range(24)
 
 _SEED = 1
-_MAX_PASSES = 100
 
 Centre = list[float]
 
@@ -46,11 +45,20 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     centres = _first_centres(profiles, clusters)
     if not centres:
         return profiles.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-    for _ in range(_MAX_PASSES):
-        centres, settled = _improve(profiles, centres, clusters)
-        if settled:
-            break
-    return _assign(profiles, centres)
+    earlier_cost = math.inf
+    while True:
+        assigned = _assign(profiles, centres)
+        found = _summaries(assigned)
+        outliers = [cluster.farthest for cluster in found if cluster.can_split]
+        settled = all(math.dist(cluster.mean, centres[cluster.cluster_no]) < 1e-12 for cluster in found)
+        cost = sum(cluster.cost for cluster in found)
+        if len(found) < clusters and outliers:
+            centres = [*[centres[cluster.cluster_no] for cluster in found], max(outliers).profile]
+        # A pass that moves any route lowers the cost. If it no longer falls, only rounding moves the centres.
+        elif settled or cost >= earlier_cost:
+            return _against_means(assigned, found)
+        else:
+            centres, earlier_cost = [cluster.mean for cluster in found], cost
 
 
 def _first_centres(profiles: DataFrame, clusters: int) -> list[Centre]:
@@ -58,39 +66,39 @@ def _first_centres(profiles: DataFrame, clusters: int) -> list[Centre]:
     # MLlib needs more distinct points than clusters; with no more than that, each is its own centre.
     if len(few := distinct.take(clusters + 1)) <= clusters:
         return [row.profile for row in few]
-    kmeans = KMeans(k=clusters, weightCol="routes", seed=_SEED, initSteps=5, tol=0.0, maxIter=_MAX_PASSES)
+    kmeans = KMeans(k=clusters, weightCol="routes", seed=_SEED, initSteps=5, tol=0.0)
     model = kmeans.fit(distinct.withColumn("features", array_to_vector("profile")))
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
+def _distance(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
+
+
 def _assign(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    """Each route with its nearest centre. It is `apart` from that if they differ, however slightly."""
 
-    options = F.transform(
-        F.lit(centres), lambda centre, at: F.struct(distance(centre).alias("distance"), at.alias("cluster_no"))
-    )
-    nearest = profiles.withColumn("nearest", F.array_min(options))
-    return nearest.select("route_id", "profile", "nearest.cluster_no", "nearest.distance")
-
-
-def _improve(profiles: DataFrame, centres: list[Centre], wanted: int) -> tuple[list[Centre], bool]:
-    """One pass of Lloyd's algorithm: the new centres in order of least route, and whether they stayed put."""
-    found = (
-        _assign(profiles, centres)
-        .groupBy("cluster_no")
-        .agg(
-            F.min("route_id").alias("least_route"),
-            F.array(*[F.avg(F.col("profile")[hour]) for hour in HOURS]).alias("mean"),
-            F.max(F.struct("distance", "profile")).alias("farthest"),
-            (F.min("profile") != F.max("profile")).alias("can_split"),
-        )
-        .collect()
+    def option(centre: Column, at: Column) -> Column:
+        return F.struct(_distance(centre), (centre != F.col("profile")).alias("apart"), at.alias("cluster_no"))
+
+    nearest = profiles.withColumn("nearest", F.array_min(F.transform(F.lit(centres), option)))
+    return nearest.select("route_id", "profile", "nearest.*")
+
+
+def _summaries(assigned: DataFrame) -> list[Row]:
+    """What a pass of Lloyd's algorithm needs of each cluster, in order of least route."""
+    clusters = assigned.groupBy("cluster_no").agg(
+        F.min("route_id").alias("least_route"),
+        F.array(*[F.avg(F.col("profile")[hour]) for hour in HOURS]).alias("mean"),
+        F.sum(F.col("distance") ** 2).alias("cost"),
+        F.max(F.struct("distance", "apart", "profile")).alias("farthest"),
+        (F.min("profile") != F.max("profile")).alias("can_split"),
     )
-    found.sort(key=lambda cluster: cluster.least_route)
-    means = [cluster.mean for cluster in found]
-    outliers = [cluster.farthest for cluster in found if cluster.can_split]
-    if len(means) < wanted and outliers:
-        return [*means, max(outliers).profile], False
-    return means, all(math.dist(cluster.mean, centres[cluster.cluster_no]) < 1e-12 for cluster in found)
+    return sorted(clusters.collect(), key=lambda cluster: cluster.least_route)
+
+
+def _against_means(assigned: DataFrame, clusters: list[Row]) -> DataFrame:
+    numbers, means = F.lit([cluster.cluster_no for cluster in clusters]), F.lit([cluster.mean for cluster in clusters])
+    number = (F.array_position(numbers, F.col("cluster_no")) - 1).cast("int")
+    return assigned.select("route_id", "profile", number.alias("cluster_no"), _distance(means[number]))

@@ -1,6 +1,7 @@
 """Finding faulty passenger counters and speed sensors."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,7 +90,8 @@ def anomaly_scores(stop_rows: DataFrame) -> DataFrame:
     """Every bus day, ranked by its distance from a normal one, with the feature that is `most_unusual`.
 
     Normal is learnt from the days themselves, as each feature's median and the spread between its quartiles.
-    Unlike a mean and a variance, these are not dragged along by the very days that are sought.
+    Unlike a mean and a variance, these are not dragged along by the very days that are sought. The `score`
+    is the logarithm of one plus the distance, so that absurd readings keep their order on a readable scale.
     """
     days = materialize(bus_days(stop_rows))
     quartiles = days.agg(*[F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in BUS_DAY_FEATURES]).first()
@@ -98,9 +100,8 @@ def anomaly_scores(stop_rows: DataFrame) -> DataFrame:
         for (name, least_spread), learnt in zip(BUS_DAY_FEATURES.items(), quartiles, strict=True)
     }
     named = [F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in deviations.items()]
-    scored = days.withColumns(
-        {"score": F.sqrt(sum(size * size for size in deviations.values())), "most_unusual": F.greatest(*named)["name"]}
-    )
+    distance = reduce(F.hypot, deviations.values())
+    scored = days.withColumns({"score": F.log1p(distance), "most_unusual": F.greatest(*named)["name"]})
     order = ["calmness", "service_date", "vehicle_id"]
     ranked = with_running_sums(scored.withColumn("calmness", -F.col("score")), [], order, {"rank": F.lit(1)})
     return ranked.select(*scored.columns, "rank")
@@ -113,7 +114,8 @@ def _deviation(feature: Column, quartiles: list[float] | None, least_spread: flo
     q1, median, q3 = quartiles
     # The quartiles of a normal distribution lie 1.349 standard deviations apart.
     spread = max((q3 - q1) / 1.349, least_spread)
-    return F.least(F.coalesce(F.abs(feature - median) / spread, F.lit(0.0)), F.lit(1e6))
+    # Only sums that overflow make a feature NaN.
+    return F.nanvl(F.coalesce(F.abs(feature - median) / spread, F.lit(0.0)), F.lit(math.inf))
 
 
 def _imbalance(ons: Column, offs: Column) -> Column:

@@ -6,6 +6,8 @@ so far. Each factor is drawn towards 1 where it rests on few runs, so an unseen
 the coarser estimate. Training is one aggregate over the runs, however many routes there are.
 """
 
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,22 +25,21 @@ _CELL = ["route_id", "hour", *_SERVICE]
 # None has more rows than a route has cells: 25 hours, counting the unknown one, by 3 day types by 2 directions.
 _REFINEMENTS = [(["route_id"], 3), (["route_id", "hour"], 1), (_CELL, 15)]
 
-# Labels further above the mean than this many standard deviations, on a log scale, are taken for counter
-# glitches, and are learnt from as if they lay just that far.
-_GLITCH_DEVIATIONS = 4
-_LARGEST_LABEL = 1e9
-
 
-def forecast_boardings(runs: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
+def forecast_boardings(runs: DataFrame, held_out_days: int = HELD_OUT_DAYS, glitch_deviations: float = 4) -> DataFrame:
     """Train on all but the last days, and give each run of those `predicted_ons` and `baseline_ons`.
 
     The baseline is the training mean of the run's route, or of all routes if that one is new.
+
+    Labels more than `glitch_deviations` standard deviations above the mean, on a log scale, are taken for counter
+    glitches, and the model learns from them as if they lay just that far; infinity turns this off. It learns from
+    negative labels as 0.
     """
     hour = service_hour(F.col("start_time")) % 24
     runs = materialize(runs.withColumn("hour", hour).select(*RUN, *_CELL, "ons"))
     last_day = F.lit(runs.agg(F.max("service_date").cast("string")).first()[0]).cast("date")
     held_out = F.datediff(last_day, "service_date") < held_out_days
-    model = _fit(runs.select(*_CELL, F.when(~held_out, F.col("ons")).alias("label")))
+    model = _fit(runs.select(*_CELL, F.when(~held_out, F.col("ons")).alias("label")), glitch_deviations)
     return join_hot(runs.where(held_out), model, _CELL).select(
         *RUN, "route_id", "ons", "predicted_ons", "baseline_ons"
     )
@@ -57,13 +58,16 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _fit(examples: DataFrame) -> DataFrame:
+def _fit(examples: DataFrame, glitch_deviations: float) -> DataFrame:
     """Both estimates for every cell that occurs. Examples without a label teach nothing."""
     label = F.col("label")
     size = F.log1p(F.abs(label))
-    plausible = F.least(F.expm1(F.avg(size) + _GLITCH_DEVIATIONS * F.stddev_pop(size)), F.lit(_LARGEST_LABEL))
-    ceiling, overall_mean = examples.agg(plausible, F.avg(label)).first()
-    clipped = F.when(label < 0, 0.0).when(label > ceiling, ceiling).otherwise(label)
+    plausible = F.expm1(F.avg(size) + glitch_deviations * F.stddev_pop(size))
+    largest = F.lit(sys.float_info.max)
+    ceiling, overall_mean = examples.agg(F.least(plausible, F.max(F.abs(label)), largest), F.avg(label)).first()
+    # The model counts in units of the ceiling, so that no sum or product overflows.
+    unit = ceiling or 1.0
+    clipped = F.when(label < 0, 0.0).when(label > ceiling, ceiling).otherwise(label) / unit
     cells = materialize(
         examples.groupBy(*_CELL).agg(
             F.count(label).alias("runs"),
@@ -83,4 +87,5 @@ def _fit(examples: DataFrame) -> DataFrame:
 
     route = Window.partitionBy("route_id")
     route_mean = F.try_divide(F.sum("raw_ons").over(route), F.sum("runs").over(route))
-    return model.select(*_CELL, estimate, F.coalesce(route_mean, F.lit(overall_mean or 0.0)).alias("baseline_ons"))
+    predicted = F.least(estimate * unit, largest).alias("predicted_ons")
+    return model.select(*_CELL, predicted, F.coalesce(route_mean, F.lit(overall_mean or 0.0)).alias("baseline_ons"))

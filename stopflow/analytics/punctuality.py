@@ -1,19 +1,15 @@
 """How well buses keep their times and their distance, and what holds them at a stop."""
 
-from itertools import combinations_with_replacement
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopflow.analytics.events import RUN
+from stopflow.analytics.regression import least_squares
 from stopflow.functions.times import service_hour
 from stopflow.operators.quantiles import histogram, percentile
 
 _STOP = ["route_id", "direction", "stop_id"]
 
-# Below this share of its greatest possible value, a determinant is rounding noise around zero.
-_SINGULAR = 1e-12
-
 
 def schedule_adherence(events: DataFrame, early_seconds: int = 60, late_seconds: int = 300) -> DataFrame:
     """Early, punctual and late arrivals, and the delay, by route, day type and scheduled hour."""
@@ -60,35 +56,11 @@ def stop_headways(events: DataFrame, bunched_under_seconds: int = 120) -> DataFr
 def dwell_time_model(events: DataFrame, longest_dwell: int = 600, least_observations: int = 30) -> DataFrame:
     """Per route, the least-squares fit of dwell = base + seconds_per_on * ons + seconds_per_off * offs.
 
-    The normal equations need only means and covariances, so one aggregate fits all routes at once. Where
-    boardings and alightings are constant or move in lockstep, no fit is the best one, and all are null.
+    Where boardings and alightings are constant or move in lockstep, no fit is the best one, and all are null.
     """
-    dwell = (F.col("leave_time") - F.col("arrive_time")).alias("dwell")
+    dwell = F.col("leave_time") - F.col("arrive_time")
     stops = events.where(dwell.between(0, longest_dwell) & (F.col("ons") >= 0) & (F.col("offs") >= 0))
-    terms = ["ons", "offs", "dwell"]
-    moments = (
-        stops.select("route_id", "ons", "offs", dwell)
-        .groupBy("route_id")
-        .agg(
-            F.count("*").alias("observations"),
-            ((F.min("ons") < F.max("ons")) & (F.min("offs") < F.max("offs"))).alias("both_vary"),
-            *[F.avg(term).alias(term) for term in terms],
-            *[F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(terms, 2)],
-        )
-        .where(F.col("observations") >= least_observations)
-    )
-    ons_ons, ons_offs, offs_offs = F.col("ons_ons"), F.col("ons_offs"), F.col("offs_offs")
-    ons_dwell, offs_dwell = F.col("ons_dwell"), F.col("offs_dwell")
-    determinant = ons_ons * offs_offs - ons_offs * ons_offs
-    divisor = F.when(F.col("both_vary") & (determinant > _SINGULAR * ons_ons * offs_offs), determinant)
-    per_on = (offs_offs * ons_dwell - ons_offs * offs_dwell) / divisor
-    per_off = (ons_ons * offs_dwell - ons_offs * ons_dwell) / divisor
-    unexplained = F.col("dwell_dwell") - per_on * ons_dwell - per_off * offs_dwell
-    return moments.select(
-        "route_id",
-        "observations",
-        (F.col("dwell") - per_on * F.col("ons") - per_off * F.col("offs")).alias("base_seconds"),
-        per_on.alias("seconds_per_on"),
-        per_off.alias("seconds_per_off"),
-        F.when(unexplained <= _SINGULAR * F.col("dwell_dwell"), 0.0).otherwise(F.sqrt(unexplained)).alias("rmse"),
-    )
+    fits = least_squares(stops.withColumn("dwell", dwell), "route_id", ["ons", "offs"], "dwell")
+    names = ["base_seconds", "seconds_per_on", "seconds_per_off"]
+    weights = [F.col("weights")[at].alias(name) for at, name in enumerate(names)]
+    return fits.where(F.col("observations") >= least_observations).select("route_id", "observations", *weights, "rmse")

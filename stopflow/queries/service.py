@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stopflow.analytics import demand, equipment, forecast, network, punctuality, ridership, sketches
-from stopflow.analytics.events import stop_events, stop_readings
+from stopflow.analytics.events import stop_events, stop_readings, unordered_events
 from stopflow.sources.feed import Feed
 from stopflow.state import JobState
 from stopflow.workspace import materialize
@@ -21,12 +21,12 @@ def route_daily_ridership(spark: SparkSession, folder: str) -> DataFrame:
 
 def busiest_stops(spark: SparkSession, folder: str) -> DataFrame:
     """The five stops with the most boardings on each route and direction."""
-    return ridership.busiest_stops(_events(spark, folder))
+    return ridership.busiest_stops(unordered_events(_rows(spark, folder)))
 
 
 def counter_imbalance(spark: SparkSession, folder: str) -> DataFrame:
     """Buses whose boardings and alightings don't balance."""
-    return equipment.counter_imbalance(_events(spark, folder))
+    return equipment.counter_imbalance(unordered_events(_rows(spark, folder)))
 
 
 def implausible_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def vehicle_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def schedule_adherence(spark: SparkSession, folder: str) -> DataFrame:
     """Punctuality by route, day type and hour."""
-    return punctuality.schedule_adherence(_events(spark, folder))
+    return punctuality.schedule_adherence(unordered_events(_rows(spark, folder)))
 
 
 def stop_headways(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def stop_headways(spark: SparkSession, folder: str) -> DataFrame:
 
 def dwell_time_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per route, the seconds that a stop costs and that each boarding and alighting rider adds."""
-    return punctuality.dwell_time_model(_events(spark, folder))
+    return punctuality.dwell_time_model(unordered_events(_rows(spark, folder)))
 
 
 def interlined_route_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,17 +61,17 @@ def interlined_route_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_transfer_reach(spark: SparkSession, folder: str) -> DataFrame:
     """The fewest transfers from the busiest route to every other."""
-    return network.transfer_reach(_events(spark, folder))
+    return network.transfer_reach(unordered_events(_rows(spark, folder)))
 
 
 def approx_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated typical and high top speeds for each route and day type."""
-    return sketches.speed_quantiles(_events(spark, folder))
+    return sketches.speed_quantiles(unordered_events(_rows(spark, folder)))
 
 
 def route_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Routes in four clusters, by when in the day their riders board."""
-    return demand.cluster_profiles(demand.demand_profiles(_events(spark, folder)))
+    return demand.cluster_profiles(demand.demand_profiles(unordered_events(_rows(spark, folder))))
 
 
 def boardings_forecast(spark: SparkSession, folder: str) -> DataFrame:

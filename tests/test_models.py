@@ -1,7 +1,10 @@
 """Models and sketches on made-up data whose truth is known."""
 
+import math
 import random
 from datetime import timedelta
+from fractions import Fraction
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +119,51 @@ def test_dwell_model_finds_an_exact_law_and_no_fit_for_constant_boardings(spark)
     leave_time = (104 + 3 * F.col("ons") + 2 * F.col("offs")).cast("bigint")
     fits = punctuality.dwell_time_model(stops.withColumns({"arrive_time": F.lit(100), "leave_time": leave_time}))
     assert_same_rows(fits, [(0, 150, 4.0, 3.0, 2.0, 0.0), *[(other, 150, *[None] * 4) for other in range(1, 40)]])
+
+
+@pytest.mark.parametrize("glitch", [(1e8, 1e8), (1e200, 0.0)])
+def test_dwell_model_matches_an_exact_fit_beside_a_huge_count(spark, glitch):
+    dice = random.Random(3)
+    stops = [(float(dice.randrange(6)), float(dice.randrange(6)), dice.randrange(90)) for _ in range(40)] + [(*glitch, 30)]
+    columns = [list(map(Fraction, column)) for column in zip(*stops, strict=True)]
+    means = [sum(column) / len(stops) for column in columns]
+
+    def spread(one: int, other: int) -> Fraction:
+        return sum((a - means[one]) * (b - means[other]) for a, b in zip(columns[one], columns[other], strict=True))
+
+    determinant = spread(0, 0) * spread(1, 1) - spread(0, 1) ** 2
+    per_on = (spread(1, 1) * spread(0, 2) - spread(0, 1) * spread(1, 2)) / determinant
+    per_off = (spread(0, 0) * spread(1, 2) - spread(0, 1) * spread(0, 2)) / determinant
+    error = (spread(2, 2) - per_on * spread(0, 2) - per_off * spread(1, 2)) / len(stops)
+    exact = [means[2] - per_on * means[0] - per_off * means[1], per_on, per_off, math.sqrt(error)]
+
+    events = spark.createDataFrame(stops, "ons double, offs double, leave_time bigint")
+    fits = punctuality.dwell_time_model(events.withColumns({"route_id": F.lit(7), "arrive_time": F.lit(0)}))
+    assert fits.collect() == [(7, 41, *map(float, exact))]
+
+
+def test_the_more_absurd_speed_ranks_first(spark):
+    speeds = ["1e8", "1e12", "1e300", *["30"] * 20]
+    fields = [record(vehicle_number=str(bus), maximum_speed=speed) for bus, speed in enumerate(speeds)]
+    rows = [(str(bus), 0, DAY, *map(own.get, STOP_ROWS.names[3:])) for bus, own in enumerate(fields)]
+    leaders = equipment.anomaly_scores(frame(spark, rows, STOP_ROWS)).orderBy("rank").take(3)
+    assert [day.vehicle_id for day in leaders] == [2, 1, 0] and all(math.isfinite(day.score) for day in leaders)
+
+
+@pytest.mark.parametrize("factor", [1e12, 1e290])
+def test_forecast_is_the_same_in_any_unit(runs, factor):
+    plain = forecast.forecast_boardings(runs, glitch_deviations=math.inf)
+    scaled = forecast.forecast_boardings(runs.withColumn("ons", F.col("ons") * factor), glitch_deviations=math.inf)
+    assert_same_rows(scaled.select("trip_id", F.col("predicted_ons") / factor), plain.select("trip_id", "predicted_ons"))
+
+
+def test_clustering_settles_from_the_worst_start(spark, monkeypatch):
+    profiles = [[route / 60, 1 - route / 60, *[0.0] * 22] for route in range(60)]
+    monkeypatch.setattr(demand, "_first_centres", lambda *_: profiles[:3])
+    table = spark.createDataFrame(list(enumerate(profiles)), "route_id bigint, profile array<double>")
+    routes = demand.cluster_profiles(table).collect()
+    members = [[route.profile for route in routes if route.cluster_no == number] for number in range(4)]
+    centres = [list(map(fmean, zip(*own, strict=True))) for own in members]
+    for route in routes:
+        distances = [math.dist(route.profile, centre) for centre in centres]
+        assert route.distance == pytest.approx(distances[route.cluster_no]) == min(distances)
