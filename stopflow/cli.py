@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stopflow.functions.times import FLEET_TIME_ZONE
 from stopflow.operators.landed import GatedFiles
 from stopflow.operators.messages import BATCH_SECONDS
-from stopflow.plans import backfill, collect, inventory, maintenance, publish, routes, salvage
+from stopflow.plans import backfill, collect, inventory, maintenance, publish, restore, routes, salvage
 from stopflow.queries.catalog import QUERIES
 from stopflow.session import get_session
 from stopflow.sinks import tsv
@@ -27,7 +27,7 @@ from stopflow.state import JobState
 from stopflow.streaming.job import StreamJob
 from stopflow.streaming.latest import UniqueTrips, VehicleLatest
 from stopflow.streaming.monitors import PublishSessions, RouteActivity
-from stopflow.streaming.subscriber import Subscriber
+from stopflow.streaming.subscriber import Subscriber, daily_archive
 from stopflow.streaming.watcher import LandingWatcher
 
 Job = Callable[[SparkSession, Namespace], None]
@@ -49,6 +49,7 @@ _OPTIONS = {
     "table": {"default": "trip", "help": "name of the trip table in the database"},
     "trip-folder": {"required": True, "help": "folder of the trip table"},
     "archive": {"required": True, "help": "folder for the archive"},
+    "daily-archive": {"required": True, "help": "folder of the subscriber's archive"},
     "state": {"required": True, "help": "the job's own folder, for progress and reports"},
     "out": {"required": True, "help": "folder for the output"},
     "days": {"nargs": "+", "type": date.fromisoformat, "metavar": "DAY", "help": "default: all days"},
@@ -101,9 +102,9 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 @_job("watch", "landing trips table archive state batch-seconds follow")
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Load each file as it appears in the landing folder."""
-    files, archive = LandingFolder(spark, args.landing).stream(), LandingFolder(spark, args.archive)
-    _run_stream(LandingWatcher(files, _trips(spark, args), archive, JobState(spark, args.state)), args)
+    """Load each file as it appears or changes in the landing folder."""
+    landing, archive = LandingFolder(spark, args.landing), LandingFolder(spark, args.archive)
+    _run_stream(LandingWatcher(landing, _trips(spark, args), archive, JobState(spark, args.state)), args)
 
 
 @_job("publish", "roster pages topic kafka state")
@@ -162,6 +163,13 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact_trips(trip_table(spark, args.trip_folder), trip_table(spark, args.out))
 
 
+@_job("restore", "archive daily-archive trip-folder days")
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Fill the trip table from the backfill's --archive and the subscriber's --daily-archive."""
+    archives = LandingFolder(spark, args.archive), daily_archive(spark, args.daily_archive)
+    restore.restore_trips(*archives, trip_table(spark, args.trip_folder), args.days)
+
+
 @_job("export", "trips table out")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the trip table as tab-separated text."""

@@ -22,12 +22,18 @@ def variants(trips: DataFrame) -> DataFrame:
 
 
 def compact(trips: DataFrame) -> DataFrame:
-    """One row per trip: its most complete variant, then its most frequent, then its smallest."""
+    """One row per trip: its most complete variant, then its most frequent, then its smallest.
+
+    Any further columns, such as the row's origin, are those of one row of that variant.
+    """
+    others = [name for name in trips.columns if name not in (*TRIP.names, "merged_rows")]
+    alike = in_service(trips).groupBy(*TRIP.names)
+    counted = alike.agg(F.count("*").alias("copies"), F.min(F.struct(*others)).alias("others"))
     nulls = sum(F.isnull(name).cast("int") for name in TRIP_DETAILS)
     values_with_nulls_last = [term for name in TRIP_DETAILS for term in (F.isnull(name), F.col(name))]
     order = [nulls, -F.col("copies"), *values_with_nulls_last]
-    best = best_per_key(variants(in_service(trips)), ["trip_id"], order, F.sum("copies").alias("merged_rows"))
-    return best.drop("copies")
+    best = best_per_key(counted, ["trip_id"], order, F.sum("copies").alias("merged_rows"))
+    return best.select(*TRIP.names, "merged_rows", "others.*")
 
 
 def merge(stored: DataFrame, file_trips: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -32,30 +32,38 @@ class SharedPath:
         files, path = self._resolve()
         return files.exists(path)
 
-    def names(self, pattern: str) -> list[str]:
-        """Last components of the paths below this one that match a glob pattern."""
-        return sorted(status.getPath().getName() for status in self._glob(pattern))
-
-    def count(self, pattern: str) -> int:
-        """How many paths below this one match a glob pattern."""
-        return len(self._glob(pattern))
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this one that match a glob pattern, relative to it. They leave the JVM in one call."""
+        files, path = (self / pattern)._resolve()
+        if not (found := files.globStatus(path)):
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(one.split("/")[-1 - pattern.count("/") :]) for one in joined.split("\0"))
 
     def highest_number(self, prefix: str) -> int | None:
         """The greatest N among the entries named `<prefix>N`."""
-        return max((int(name.removeprefix(prefix)) for name in self.names(f"{prefix}*")), default=None)
+        return max((int(name.removeprefix(prefix)) for name in self.matches(f"{prefix}*")), default=None)
 
     @contextmanager
-    def drafting(self, name: str) -> Iterator["SharedPath"]:
-        """Yield a hidden path to fill. It becomes `self / name` at once, or is discarded on failure."""
+    def drafting(self, name: str | Callable[[], str]) -> Iterator["SharedPath"]:
+        """Yield a hidden path to fill. It becomes `self / name` at once, or is discarded on failure.
+
+        A function is asked for the name only when the draft is complete.
+        """
         draft = self / f"_draft-{uuid.uuid4().hex}"
         try:
             yield draft
-            draft._rename(self / name)
+            draft._rename(self / (name() if callable(name) else name))
         except BaseException:
-            files, path = draft._resolve()
-            files.delete(path, True)
+            draft.discard()
             raise
 
+    def discard(self) -> None:
+        """Remove a draft or scratch folder that the caller has just made under a name of its own."""
+        files, path = self._resolve()
+        files.delete(path, True)
+
     def save_note(self, name: str, content: Any) -> None:
         """Write a small JSON value under a new name, whole or not at all."""
         with self.drafting(name) as draft:
@@ -72,13 +80,17 @@ class SharedPath:
         files, source = self._resolve()
         _, destination = target._resolve()
         files.mkdirs(destination.getParent())
-        if files.exists(destination) or not files.rename(source, destination):
+        if files.exists(destination):
+            raise FileExistsError(f"{target} exists already")
+        if not files.rename(source, destination):
             raise OSError(f"could not rename {self} to {target}")
-
-    def _glob(self, pattern: str):
-        files, path = (self / pattern)._resolve()
-        return files.globStatus(path) or []
+        # A folder that loses a race for its name is moved into the winner instead of being refused.
+        if (target / source.getName()).exists():
+            raise FileExistsError(f"{target} exists already")
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        path = self._java("org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

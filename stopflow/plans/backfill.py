@@ -6,111 +6,110 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
-from stopflow.operators.landed import FILE_ACCOUNT, GatedFiles, is_record_file
-from stopflow.schemas import FILE_KEY, LONG, schema
+from stopflow.operators.landed import FILE_ACCOUNT, FILE_COUNTS, GatedFiles, is_record_file
+from stopflow.operators.skew import with_running_sums
+from stopflow.schemas import FILE_KEY, LANDED_FILES, LONG, TEXT, schema
+from stopflow.sinks.sections import by_day, day_section
 from stopflow.sinks.table import Load, Sink
-from stopflow.sources.landing import LandingFolder, distribute
+from stopflow.sources.landing import LandingFolder
 from stopflow.state import JobState
-from stopflow.workspace import run_together, unless_empty
+from stopflow.workspace import run_together, scratch, stage, unless_empty
 
 log = logging.getLogger(__name__)
 
-# A long backfill commits as it goes. That bounds what a failure can cost, and the list of files that Spark keeps.
+# A long backfill commits as it goes, which bounds what a failure can cost.
 FILES_PER_LOAD = 500_000
 
-_VERSION = [*FILE_KEY.names, "checksum"]
-_ENTRY = schema(FILE_ACCOUNT, checksum=LONG)
+# `supersedes` says that the file had stored trips with another content.
+_ENTRY = schema(FILE_ACCOUNT, place=TEXT, length=LONG, modified=LONG, checksum=LONG, supersedes=BooleanType())
 
 
 class FileLoader:
     """Loads every version of every file exactly once, however often it is offered or the job is interrupted.
 
-    A load takes four steps, each of which is atomic or can safely be repeated:
+    The folder's listing is compared with the ledger, and only files of another length or time are opened. A load
+    of those takes four steps, each of which is atomic or can safely be repeated:
 
     1. The decision on each file is noted under `decisions`.
-    2. The trips of the accepted files are committed.
-    3. Accepted files are copied to the archive; rejected and bad ones to `quarantine`.
+    2. The trips of the accepted files are committed, in place of those of their earlier versions.
+    3. Accepted files are copied to the archive; rejected and bad ones to `quarantine`. The archive withdraws
+       earlier versions.
     4. The decisions are entered in the `ledger`, the lasting record of what is done.
 
     A load interrupted before step 2 has had no effect, and its files are simply new again. One interrupted
-    after it is completed by `resume`.
+    after it is completed by the next run.
     """
 
-    def __init__(self, trips: Sink, archive: LandingFolder, state: JobState):
+    def __init__(self, landing: LandingFolder, trips: Sink, archive: LandingFolder, state: JobState):
+        self.landing = landing
         self.trips = trips
         self.archive = archive
         self.state = state
         self.quarantine = LandingFolder(state.spark, str(state.path / "quarantine"))
         self._decisions = state.table("decisions", _ENTRY)
-        self._ledger = state.table("ledger", _ENTRY, key=FILE_KEY.names)
+        self._ledger = state.table("ledger", _ENTRY, key=FILE_KEY.names, section=by_day("service_date"))
 
     def accounts(self) -> DataFrame:
         """The outcome and record counts of each file's latest finished load."""
         return self._ledger.read().select(*FILE_ACCOUNT.names)
 
+    def checksums(self) -> DataFrame:
+        """The `checksum` of each file's content at its latest finished load."""
+        return self._ledger.read().select(*FILE_KEY.names, "checksum")
+
     def rejected_files(self) -> DataFrame:
         """The quarantined files that have not been loaded in a corrected version since."""
-        still_rejected = self._ledger.read().where(F.col("outcome") == "rejected")
-        return _versions_in(self.quarantine.read(), still_rejected).drop("outcome")
-
-    def interrupted_days(self) -> list[date]:
-        """The days whose files `resume` needs."""
-        if (load := self._interrupted_load()) is None:
-            return []
-        days = self._decisions.read_loads([load]).select("service_date").distinct()
-        return [day for (day,) in days.collect()]
-
-    def resume(self, files: DataFrame) -> None:
-        """Complete the load, if there is one, that stored its trips but was not entered in the ledger."""
-        if (load := self._interrupted_load()) is not None:
-            self._finish(files, load)
-
-    def load(self, files: DataFrame, days: list[date] | None = None) -> None:
-        """Load those of `files` that are new or have changed. A changed file replaces its earlier trips.
-
-        Naming the `days` of the files saves reading the rest of the ledger.
-        """
-        if self._interrupted_load() is not None:
-            raise RuntimeError("an interrupted load must be resumed first")
-        pending = _with_checksum(files)
-        done = self._ledger.read()
-        if days is not None:
-            done = done.where(F.col("service_date").isin([F.lit(str(day)).cast("date") for day in days]))
-        gated = GatedFiles(pending.join(done, _VERSION, "left_anti"))
-        if gated.is_empty():
-            return
-        load = self._decisions.next_load(self.state.writer)
-        self._decisions.append(gated.accounts(), load)
-        self.trips.append(gated.trips(), load, self._entered_before(load, only_loaded=True))
-        self._finish(files, load)
+        entries = self._ledger.read().where(F.col("outcome") == "rejected").withColumnRenamed("checksum", "judged")
+        return self.quarantine.open(entries).where("checksum = judged").select(LANDED_FILES.names)
 
-    def _interrupted_load(self) -> Load | None:
+    def load(self, days: Iterable[date] | None = None, files_per_load: int = FILES_PER_LOAD) -> None:
+        """Finish any interrupted load, and then load the files that are new or have changed, oldest day first."""
         last = self.state.load(self._decisions.next_load(self.state.writer).number - 1)
-        return last if last.number >= 0 and not self._ledger.has(last) and self.trips.has(last) else None
+        if last.number >= 0 and not self._ledger.has(last) and self.trips.has(last):
+            self._finish(last)
+        with scratch(self.state.spark):
+            changed, count = stage(self._changed_files(None if days is None else list(days)))
+            log.info("found %d new or changed files in %s", count, self.landing.folder)
+            for files in _portions(changed, count, files_per_load):
+                with scratch(self.state.spark):
+                    self._load(files)
+
+    def _changed_files(self, days: list[date] | None) -> DataFrame:
+        """The listed record files that the ledger doesn't know as they are, each with its `earlier` entry."""
+        listed = self.landing.listing(days).where(is_record_file())
+        entries = self._ledger.read(None if days is None else set(map(day_section, days)))
+        known = listed.join(entries.select(*FILE_KEY.names, F.struct("*").alias("earlier")), FILE_KEY.names, "left")
+        return known.where("NOT (length <=> earlier.length AND modified <=> earlier.modified)")
+
+    def _load(self, files: DataFrame) -> None:
+        # A file that was only written again passes the gate as empty, and keeps its trips and its account.
+        same = F.col("checksum").eqNullSafe(F.col("earlier.checksum"))
+        text = F.when(same, "[]").otherwise(F.col("file_text")).alias("file_text")
+        gated = GatedFiles(self.landing.open(files).select(*FILE_KEY.names, "checksum", text))
+        account = {name: F.when(same, files.earlier[name]).otherwise(F.col(name)) for name in ("outcome", *FILE_COUNTS)}
+        supersedes = ~same & F.col("earlier.outcome").eqNullSafe("loaded")
+        decisions = gated.accounts().join(files, FILE_KEY.names).withColumns({**account, "supersedes": supersedes})
 
-    def _finish(self, files: DataFrame, load: Load) -> None:
-        decisions = self._decisions.read_loads([load])
-        outcome = F.col("outcome")
+        load = self._decisions.next_load(self.state.writer)
+        self._decisions.append(decisions, load)
+        superseded = self._decisions.read_loads([load]).where("supersedes")
+        self.trips.append(gated.trips(), load, None if self._ledger.is_unused() else unless_empty(superseded))
+        self._finish(load)
+        self.trips.merge_loads()
+
+    def _finish(self, load: Load) -> None:
+        decisions, outcome = self._decisions.read_loads([load]), F.col("outcome")
+        if not self._ledger.is_unused():
+            self.archive.withdraw(decisions.where(F.col("supersedes") & (outcome != "loaded")))
         totals = decisions.groupBy(outcome).agg(F.count("*"), F.sum("records_read"), F.sum("trips_stored"))
         folders = {self.archive: outcome == "loaded", self.quarantine: outcome.isin("rejected", "bad")}
-        _, per_outcome = run_together(
-            self.state.spark, lambda: distribute(_versions_in(files, decisions), folders), totals.collect
-        )
-        self._ledger.append(decisions, load, self._entered_before(load))
+        _, per_outcome = run_together(self.state.spark, lambda: self.landing.copy(decisions, folders), totals.collect)
+        self._ledger.upsert(decisions, load, replaces=decisions)
         for counts in per_outcome:
             log.info("%s: %d files, %d records read, %d trips stored", *counts)
 
-    def _entered_before(self, load: Load, only_loaded: bool = False) -> DataFrame | None:
-        """The files of `load` of which the ledger holds an earlier version."""
-        if self._ledger.is_unused():
-            return None
-        earlier = self._ledger.read()
-        if only_loaded:
-            earlier = earlier.where(F.col("outcome") == "loaded")
-        names = self._decisions.read_loads([load]).select(*FILE_KEY.names)
-        return unless_empty(names.join(earlier, FILE_KEY.names, "left_semi"))
-
 
 def backfill(
     landing: LandingFolder,
@@ -124,33 +123,16 @@ def backfill(
 
     Run again with the same state, it finishes what was interrupted and loads only what has changed.
     """
-    loader = FileLoader(trips, archive, state)
-    if interrupted := loader.interrupted_days():
-        loader.resume(landing.read(interrupted))
-    found = landing.files_per_day(days)
-    log.info("found %d files on %d days in %s", sum(found.values()), len(found), landing.folder)
-    for some_days in _whole_days(found, files_per_load):
-        loader.load(landing.read(some_days), some_days)
+    loader = FileLoader(landing, trips, archive, state)
+    loader.load(days, files_per_load)
     return loader
 
 
-def _whole_days(files_per_day: dict[date, int], most_files: int) -> Iterator[list[date]]:
-    """Successive days in groups of at most `most_files` files. A day with more is a group by itself."""
-    days, files = [], 0
-    for day, count in files_per_day.items():
-        if days and files + count > most_files:
-            yield days
-            days, files = [], 0
-        days.append(day)
-        files += count
-    if days:
-        yield days
-
-
-def _with_checksum(files: DataFrame) -> DataFrame:
-    return files.where(is_record_file()).withColumn("checksum", F.xxhash64("file_text"))
-
-
-def _versions_in(files: DataFrame, entries: DataFrame) -> DataFrame:
-    """The files that still have the content that `entries` were made for, with their `outcome`."""
-    return _with_checksum(files).join(entries.select(*_VERSION, "outcome"), _VERSION).drop("checksum")
+def _portions(files: DataFrame, count: int, size: int) -> Iterator[DataFrame]:
+    """The files in order of day and name, `size` at a time. A large day is split like any other."""
+    if count > size:
+        numbered, _ = stage(with_running_sums(files, [], FILE_KEY.names, {"number": F.lit(1)}))
+        for first in range(1, count + 1, size):
+            yield numbered.where(F.col("number").between(first, first + size - 1)).select(files.columns)
+    elif count:
+        yield files

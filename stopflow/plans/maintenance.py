@@ -1,4 +1,9 @@
-"""Jobs that rewrite the trip table. If one fails, the earlier table stays readable and whole."""
+"""Jobs that rewrite the trip table. If one fails, the earlier table stays readable and whole.
+
+Loaders may go on meanwhile, and their corrections still reach the rewritten rows.
+"""
+
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +34,12 @@ def restore_trip_ids(table: FileTable, files: DataFrame) -> int:
 
 def compact_trips(table: FileTable, placeholders: FileTable) -> int:
     """Leave one row per trip, and move the rows with placeholder ids to the table `placeholders`."""
+    with compacting(table, placeholders) as kept:
+        return kept
+
+
+def compacting(table: FileTable, placeholders: FileTable) -> AbstractContextManager[int]:
+    """`compact_trips` in two steps: the compacted rows are written before the block, and committed after it."""
     load = table.next_load("compaction")
 
     def compacted(stored: DataFrame) -> DataFrame:
@@ -41,4 +52,4 @@ def compact_trips(table: FileTable, placeholders: FileTable) -> int:
         placeholders.append(set_aside, tried)
         return trips.compact(stored)
 
-    return table.rewrite(compacted, load)
+    return table.rewriting(compacted, load)

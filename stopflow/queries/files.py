@@ -106,14 +106,34 @@ def backfill_resume(spark: SparkSession, folder: str) -> DataFrame:
     return join_hot(_file_trips(trips), copies, FILE_KEY.names, "left").fillna({"archive_copies": 0})
 
 
+def backfill_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill, land the updated files and backfill again.
+
+    Returns the trips, with how their file fared and whether the archive holds just its final text.
+    """
+    trips, archive, state = _empty_outputs(spark)
+    loader = backfill(_landing_folder(spark, folder), trips, archive, state)
+    before = loader.checksums().withColumnRenamed("checksum", "before")
+    loader.landing.write(Feed(spark, folder).landed_updates())
+    loader.load()
+
+    version = [*FILE_KEY.names, "checksum"]
+    copies = archive.open(archive.listing()).groupBy(version).count()
+    files = loader.checksums().join(before, FILE_KEY.names, "left").join(copies, version, "left")
+    fate = F.when(F.isnull("before"), "added").when(files.before != files.checksum, "changed").otherwise("unchanged")
+    notes = files.select(*FILE_KEY.names, fate.alias("file_state"), F.expr("count <=> 1").alias("archive_current"))
+    return join_hot(_file_trips(trips), notes, FILE_KEY.names, "left")
+
+
 def stream_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed files as they arrive, days mixed, restarting the watcher between arrivals."""
     files = Feed(spark, folder).landed_files()
     arrivals = FolderTopic(spark, fresh_folder(spark, "arrivals"), LANDED_FILES)
+    landing = LandingFolder(spark, fresh_folder(spark, "landing"))
     trips, archive, state = _empty_outputs(spark)
     for arrival in range(_ARRIVALS):
         arrivals.publish(files.where(F.pmod(F.xxhash64(*FILE_KEY.names), F.lit(_ARRIVALS)) == arrival))
-        LandingWatcher(arrivals.stream(), trips, archive, state).catch_up()
+        LandingWatcher(landing, trips, archive, state, arrivals.stream()).catch_up()
     return _file_trips(trips)
 
 

@@ -1,13 +1,15 @@
 """Queries on the topic. All but the delivery report read it as a stream, to its end."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopflow.operators import messages
 from stopflow.operators.recovery import recover_dead_letters
 from stopflow.plans import drills
-from stopflow.reports.delivery import delivery_report
-from stopflow.schemas import TRIP
+from stopflow.reports.delivery import daily_holdings, delivery_report
+from stopflow.schemas import TRIP, UTC_TIME
 from stopflow.sinks.table import trip_table
 from stopflow.sources.feed import Feed
 from stopflow.sources.topic import FolderTopic
@@ -18,6 +20,8 @@ from stopflow.streaming.monitors import PublishSessions, RouteActivity, TripChec
 from stopflow.streaming.subscriber import Subscriber
 from stopflow.workspace import fresh_folder
 
+_READS = 3
+
 
 def message_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The raw record of every message that decodes."""
@@ -51,28 +55,28 @@ def message_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Run the subscriber into an empty trip table, and return that table."""
-    subscriber = _subscriber(spark, folder)
+    subscriber = _subscriber(Feed(spark, folder).topic())
     subscriber.drain()
     return _batch_trips(subscriber)
 
 
 def stream_trips_live(spark: SparkSession, folder: str) -> DataFrame:
     """Run the subscriber as a service on the clock, interrupt it after its first read, and return its trips."""
-    subscriber = _subscriber(spark, folder)
+    subscriber = _subscriber(Feed(spark, folder).topic())
     subscriber.serve(should_stop=lambda query: query.lastProgress is not None)
     return _batch_trips(subscriber)
 
 
 def daily_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Run the subscriber, and return its archive of validated rows."""
-    subscriber = _subscriber(spark, folder)
+    subscriber = _subscriber(Feed(spark, folder).topic())
     subscriber.drain()
     return subscriber.archive.read()
 
 
 def stream_load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Run the subscriber, and return each batch's outcome and where each of its messages went."""
-    subscriber = _subscriber(spark, folder)
+    subscriber = _subscriber(Feed(spark, folder).topic())
     subscriber.drain()
     return subscriber.accounts.read()
 
@@ -86,9 +90,26 @@ def stream_trips_restart(spark: SparkSession, folder: str) -> DataFrame:
         fresh_folder(spark, "daily"),
         JobState.fresh(spark, "subscriber"),
     )
-    key = ["batch_start", "trip_id"]
-    archived = subscriber.archive.read().groupBy(*key).agg(F.count("*").alias("archive_rows"))
-    return _batch_trips(subscriber).join(archived, key, "left").fillna({"archive_rows": 0})
+    return _with_archive_rows(subscriber)
+
+
+def stream_trips_late_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed the subscriber its messages in no order of time; return its trips with the number of archived rows."""
+    deal = F.pmod(F.xxhash64("message_id", "received_at"), F.lit(_READS))
+    reads = [Feed(spark, folder).topic().read().where(deal == read) for read in range(_READS)]
+    return _with_archive_rows(_replayed(spark, reads, Subscriber.drain))
+
+
+def stream_housekeeping(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed the subscriber its messages in order, so that it merges days as they finish; return what each holds."""
+    deliveries, time = Feed(spark, folder).topic().read(), F.col("received_at")
+    cuts = deliveries.agg(F.percentile_approx(time, [read / _READS for read in range(1, _READS)])).first()[0] or []
+    deal = sum(((time > F.lit(str(cut)).cast(UTC_TIME)).cast("int") for cut in cuts), F.lit(0))
+    subscriber = _replayed(spark, [deliveries.where(deal == read) for read in range(_READS)], Subscriber.catch_up)
+    subscriber.drain()
+    subscriber.merge_days()
+    tables = (subscriber.trips, subscriber.archive, subscriber.quarantine, subscriber.dead_letters)
+    return daily_holdings(*[table.read() for table in tables])
 
 
 def stream_unique_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,9 +150,26 @@ def _stored(stream: DataFrame, name: str) -> DataFrame:
     return table.read()
 
 
-def _subscriber(spark: SparkSession, folder: str) -> Subscriber:
+def _subscriber(topic: FolderTopic) -> Subscriber:
+    spark = topic.spark
     trips, state = trip_table(spark, fresh_folder(spark, "trips")), JobState.fresh(spark, "subscriber")
-    return Subscriber(Feed(spark, folder).topic(), trips, fresh_folder(spark, "daily"), state)
+    return Subscriber(topic, trips, fresh_folder(spark, "daily"), state)
+
+
+def _replayed(spark: SparkSession, reads: list[DataFrame], consume: Callable[[Subscriber], None]) -> Subscriber:
+    """A subscriber that has been sent the reads one by one, and has consumed each before the next."""
+    topic = FolderTopic(spark, fresh_folder(spark, "topic"))
+    subscriber = _subscriber(topic)
+    for read in reads:
+        topic.publish(read)
+        consume(subscriber)
+    return subscriber
+
+
+def _with_archive_rows(subscriber: Subscriber) -> DataFrame:
+    key = ["batch_start", "trip_id"]
+    archived = subscriber.archive.read().groupBy(*key).agg(F.count("*").alias("archive_rows"))
+    return _batch_trips(subscriber).join(archived, key, "left").fillna({"archive_rows": 0})
 
 
 def _batch_trips(subscriber: Subscriber) -> DataFrame:

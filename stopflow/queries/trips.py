@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopflow.analytics.sketches import TripIdFilter
+from stopflow.functions.times import local_date
 from stopflow.operators.landed import GatedFiles
 from stopflow.operators.messages import message_trips
 from stopflow.paths import SharedPath
 from stopflow.plans import drills, maintenance
+from stopflow.plans.backfill import backfill
+from stopflow.plans.restore import restore_trips
 from stopflow.reports import reconcile
 from stopflow.reports import trips as reports
-from stopflow.schemas import TRIP
+from stopflow.schemas import FILE_KEY, TRIP
 from stopflow.sinks import tsv
 from stopflow.sinks.table import FileTable, Load, trip_table
 from stopflow.sources.feed import Feed
+from stopflow.sources.landing import LandingFolder
+from stopflow.state import JobState
+from stopflow.streaming.subscriber import Subscriber, daily_archive
 from stopflow.workspace import fresh_folder, run_together
 
 
@@ -38,6 +44,29 @@ def trip_table_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().select(*TRIP.names, "merged_rows")
 
 
+def trip_load_during_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip table after the landed trips are appended while it is being compacted."""
+    table, file_trips = _table_and_file_trips(Feed(spark, folder))
+    drills.load_during_compaction(table, trip_table(spark, fresh_folder(spark, "placeholders")), file_trips)
+    return table.read().select(*FILE_KEY.names, *TRIP.names)
+
+
+def trip_table_restore(spark: SparkSession, folder: str) -> DataFrame:
+    """Run both loaders, and return a new trip table that is filled from their archives alone."""
+    feed, daily = Feed(spark, folder), fresh_folder(spark, "daily")
+    landing, archive = (LandingFolder(spark, fresh_folder(spark, name)) for name in ("landing", "archive"))
+    lost, restored = (trip_table(spark, fresh_folder(spark, "trips")) for _ in range(2))
+    landing.write(feed.landed_files())
+    run_together(
+        spark,
+        lambda: backfill(landing, lost, archive, JobState.fresh(spark, "backfill")),
+        Subscriber(feed.topic(), lost, daily, JobState.fresh(spark, "subscriber")).drain,
+    )
+    restore_trips(archive, daily_archive(spark, daily), restored)
+    day = F.coalesce("service_date", local_date(F.col("batch_start"))).alias("archive_date")
+    return restored.read().select(day, "file_name", "batch_start", *TRIP.names)
+
+
 def trip_tsv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the trip table's tab-separated export."""
     export = fresh_folder(spark, "export")

@@ -1,6 +1,8 @@
 """How reliably and how fast the topic delivers."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopflow.functions.times import FLEET_TIME_ZONE, local_date, seconds_between
@@ -28,3 +30,27 @@ def delivery_report(messages: DataFrame, time_zone: str = FLEET_TIME_ZONE) -> Da
             F.max("lag").alias("max_lag"),
         )
     )
+
+
+def daily_holdings(
+    trips: DataFrame,
+    archive: DataFrame,
+    quarantine: DataFrame,
+    dead_letters: DataFrame,
+    time_zone: str = FLEET_TIME_ZONE,
+) -> DataFrame:
+    """For each local day on which a subscriber received anything: what its four outputs hold of that day."""
+
+    def per_day(rows: DataFrame, time: str, **counts: Column) -> DataFrame:
+        days = rows.groupBy(local_date(F.col(time), time_zone).alias("archive_date"))
+        return days.agg(*[count.alias(name) for name, count in counts.items()])
+
+    rows, batches = F.count("*"), F.count_distinct("batch_start")
+    parts = [
+        per_day(trips.where(F.isnotnull("batch_start")), "batch_start", loaded_batches=batches, trips=rows),
+        per_day(quarantine, "batch_start", rejected_batches=batches),
+        per_day(archive, "batch_start", archive_rows=rows),
+        per_day(dead_letters, "received_at", dead_letters=rows),
+    ]
+    days = reduce(lambda one, other: one.join(other, "archive_date", "full"), parts).fillna(0)
+    return days.select("archive_date", "loaded_batches", "rejected_batches", "trips", "archive_rows", "dead_letters")

@@ -34,11 +34,16 @@ class DatabaseTripTable:
     max_connections: int = 16
 
     def create_missing_tables(self) -> None:
-        columns = {"": _TRIP_DDL, "_loads": _LOADS_DDL, "_origins": f"{_TRIP_DDL}, {_ORIGIN_DDL}"}
+        tables = {
+            self.table: (_TRIP_DDL, ["trip_id"]),
+            f"{self.table}_loads": (_LOADS_DDL, []),
+            f"{self.table}_origins": (f"{_TRIP_DDL}, {_ORIGIN_DDL}", ["trip_id", "origin"]),
+        }
         with self._transaction() as connection:
-            for suffix, ddl in columns.items():
-                if not _table_exists(connection, self.table + suffix):
-                    _update(connection, f"CREATE TABLE {self.table}{suffix} ({ddl})")
+            for name, (ddl, indexed) in tables.items():
+                if not _table_exists(connection, name):
+                    for sql in (f"CREATE TABLE {name} ({ddl})", *[_index(name, column) for column in indexed]):
+                        _update(connection, sql)
 
     def has(self, load: Load) -> bool:
         query = f"SELECT 1 FROM {self.table}_loads WHERE writer = ? AND load_no = ?"
@@ -66,11 +71,18 @@ class DatabaseTripTable:
                     _update(connection, step)
                 return _update(connection, f"INSERT INTO {self.table} ({_COLUMNS}) SELECT {_COLUMNS} FROM {new}")
 
+    def merge_loads(self, at_least: int | None = None) -> None:
+        """A database looks after its own files."""
+
     def read(self) -> DataFrame:
-        """The five trip columns, fetched over several connections."""
-        count = self.max_connections
-        shares = [f"ABS(MOD(COALESCE(trip_id, 0), {count})) = {share}" for share in range(count)]
-        rows = self.spark.read.jdbc(self.url, self.table, predicates=shares, properties=dict(self.properties))
+        """The five trip columns, fetched over several connections that each take a range of ids."""
+        query = f"SELECT MIN(trip_id), MAX(trip_id) FROM {self.table} WHERE trip_id > 0"
+        with self._transaction() as connection, _statement(connection, query, None) as statement:
+            (bounds := statement.executeQuery()).next()
+            least, greatest = bounds.getLong(1), bounds.getLong(2)
+        rows = self.spark.read.jdbc(
+            self.url, self.table, "trip_id", least, greatest, self.max_connections, properties=dict(self.properties)
+        )
         return rows.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in TRIP])
 
     def _withdrawal(self, scratch: ExitStack, origins: DataFrame) -> list[str]:
@@ -81,6 +93,7 @@ class DatabaseTripTable:
         """
         replaced = f"origin IN (SELECT origin FROM {self._scratch_table(scratch, _ORIGIN_DDL, origins)})"
         aside = self._scratch_table(scratch, f"row_no BIGINT, {_TRIP_DDL}")
+        self._execute(_index(aside, "trip_id"))
 
         def withdrawn_like(row: str) -> str:
             return f"FROM {self.table}_origins gone WHERE {replaced} AND {_same_trip('gone', row)}"
@@ -124,6 +137,10 @@ class DatabaseTripTable:
                 raise
 
 
+def _index(table: str, column: str) -> str:
+    return f"CREATE INDEX {table.rpartition('.')[2]}_by_{column} ON {table} ({column})"
+
+
 def _same_trip(one: str, other: str) -> str:
     return " AND ".join(f"{one}.{name} = {other}.{name}" for name in TRIP.names)
 

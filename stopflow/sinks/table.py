@@ -1,27 +1,29 @@
 """File tables that take a load whole or not at all, and take it only once.
 
-Spark writes a load into a hidden folder, which is then renamed to
+Spark writes a load into a hidden folder, which is then renamed. So readers never see part of a load, and a job
+that repeats a load after a crash finds it already there. Like Spark's streaming checkpoints, this needs a file
+system that renames in one step.
 
-    <table>/generation=<g>/writer=<name>/load=<n>/
-
-So readers never see part of a load, and a job that repeats a load after a crash finds it already there.
-Like Spark's streaming checkpoints, this needs a file system that renames in one step.
-
-Committed files are never changed or deleted. A load that corrects earlier ones lists the keys that it
-replaces, and rewriting a table starts a new generation.
+Committed files are never changed or deleted. A load that corrects earlier ones lists the keys that it replaces.
+Merging and rewriting start a new generation (see `layout`), and loads may go on meanwhile.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
-from stopflow.operators.skew import join_hot
+from stopflow.functions.times import FLEET_TIME_ZONE
+from stopflow.operators.skew import best_per_key, join_hot
 from stopflow.paths import SharedPath
 from stopflow.schemas import FILE_KEY, LONG, TEXT, TRIP, UTC_TIME, require_columns, schema
+from stopflow.sinks.layout import MERGED, Generation, Load
+from stopflow.sinks.sections import WHOLE_TABLE, by_day, local_day
 from stopflow.workspace import counting, no_rows
 
 # The batch that a stored trip came from: a landed file or an interval of messages.
@@ -29,25 +31,16 @@ TRIP_ORIGIN = schema(FILE_KEY, batch_start=UTC_TIME)
 
 COMPACT_EVERY = 100
 
-_LOADS = "writer=*/load=*"
 _REPLACED_KEYS = "_replaces"
+# The writer that may replace a row, null for any; and whether a rewrite kept the row (false) or set it aside (true).
+_BOOKKEEPING = schema(owner=TEXT, reserve=BooleanType())
+_NO_SECTION = -(2**31)
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
 
 
-class Load(NamedTuple):
-    """Names one write. Each writer numbers its loads upwards, and repeats a number only to try again."""
-
-    writer: str
-    number: int
-
-    @property
-    def folder(self) -> str:
-        return f"writer={self.writer}/load={self.number}"
-
-
 class Sink(Protocol):
     """What a loader needs of its target, be it a file table or a database table."""
 
@@ -55,16 +48,22 @@ class Sink(Protocol):
 
     def append(self, rows: DataFrame, load: Load, replaces: DataFrame | None = None) -> int: ...
 
+    def merge_loads(self, at_least: int | None = None) -> None: ...
+
     def read(self) -> DataFrame: ...
 
 
-class ConcurrentLoadError(RuntimeError):
-    """A load arrived while the table was being rewritten, so the rewrite was given up."""
+class ConcurrentRewriteError(RuntimeError):
+    """Another rewrite of the table finished first, so this one was given up."""
 
 
 @dataclass(frozen=True)
 class FileTable:
-    """A Parquet or JSON Lines table. Rows are replaced by `key`; loads may leave out `optional` columns."""
+    """A Parquet or JSON Lines table. Rows are replaced by `key`; loads may leave out `optional` columns.
+
+    `section` (see `sections`) may use only the key's columns, if there is a key. Where a rewrite leaves one row for
+    several of the same `identity`, the others are kept in reserve: one stands in if that row is later replaced.
+    """
 
     path: SharedPath
     schema: StructType
@@ -72,119 +71,195 @@ class FileTable:
     optional: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    section: str = WHOLE_TABLE
+    identity: Sequence[str] = ()
 
     def has(self, load: Load) -> bool:
-        return self.path.count(f"generation=*/{load.folder}") > 0
+        return (self.path / load.folder).exists() or load in Generation.latest(self.path).absorbed.items()
 
     def next_load(self, writer: str) -> Load:
         """The load after the last one that `writer` has committed here."""
-        last = (self.path / f"generation=*/writer={writer}").highest_number("load=")
-        return Load(writer, 0 if last is None else last + 1)
+        generation = Generation.latest(self.path)
+        last = generation.absorbed | dict(generation.later_loads(self.path, writer))
+        return Load(writer, last.get(writer, -1) + 1)
+
+    def is_unused(self) -> bool:
+        """Whether nothing has been committed yet."""
+        generation = Generation.latest(self.path)
+        return not generation.number and not generation.later_loads(self.path)
 
     def append(self, rows: DataFrame, load: Load, replaces: DataFrame | None = None) -> int:
         """Commit `rows` unless `load` is committed already, and return how many were stored.
 
         In the same step, what this writer stored earlier under the keys in `replaces` is withdrawn.
         """
+        with self.appending(rows, load, replaces) as stored:
+            return stored
+
+    @contextmanager
+    def appending(self, rows: DataFrame, load: Load, replaces: DataFrame | None = None) -> Iterator[int]:
+        """`append` in two steps: the rows are written before the block, and committed after it."""
         rows = conform(rows, self.schema, self.optional)
         if self.has(load):
-            return 0
-        with self._generation().drafting(load.folder) as draft:
-            stored = self._write(rows, draft)
+            yield 0
+            return
+        if load.number < Generation.latest(self.path).absorbed.get(load.writer, -1):
+            raise ValueError(f"{self.path} has merged loads that are later than {load}")
+        with self.path.drafting(load.folder) as draft:
+            stored = self._write(rows, draft, self.partition_by)
             if replaces is not None:
                 self._mark_replaced(replaces, draft)
-        return stored
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], load: Load) -> int:
-        """Replace the whole table by `change(table)`. Readers see the old rows until all new ones are there.
-
-        The rows come with an `owner` column. Those that keep it can still be replaced by their first writer.
-        """
-        current, number = self._generation(), self._generation_number()
-        loads = current.count(_LOADS)
-        rows = conform(change(self._owned_rows()), schema(self.schema, owner=TEXT), [*self.optional, "owner"])
-        with self.path.drafting(f"generation={number + 1}") as draft:
-            stored = self._write(rows, draft / load.folder)
-            if current.count(_LOADS) != loads:
-                raise ConcurrentLoadError(f"{self.path} took a load during the rewrite")
-        return stored
+            yield stored
 
     def refresh(self, rows: DataFrame, load: Load) -> None:
         """Commit `rows` in place of whatever this writer stored earlier under the keys that they have."""
         is_first = self.is_unused()
-        with self._generation().drafting(load.folder) as draft:
-            self._write(rows, draft)
+        with self.path.drafting(load.folder) as draft:
+            self._write(rows, draft, self.partition_by)
             if not is_first:
                 self._mark_replaced(self._scan(draft, [draft]).select(*self.key).distinct(), draft)
 
-    def upsert(self, rows: DataFrame, load: Load, replaces: DataFrame) -> None:
-        """Append for a table with a single writer that corrects it at every load.
+    def upsert(self, rows: DataFrame, load: Load, replaces: DataFrame | None = None) -> None:
+        """Append for a writer that comes back again and again, and so merges its loads from time to time."""
+        self.append(rows, load, None if replaces is None or self.is_unused() else replaces)
+        self.merge_loads()
 
-        Each correction makes reading dearer, so every COMPACT_EVERY loads the table is rewritten without them.
+    def merge_loads(self, at_least: int | None = None) -> None:
+        """Fold the waiting loads into the sections that they touch, if there are so many (default: COMPACT_EVERY).
+
+        What `read` gives stays the same, and other sections are neither read nor written.
         """
-        self.append(rows, load, None if self.is_unused() else replaces)
-        if self._generation().count(_LOADS) >= COMPACT_EVERY:
-            self.rewrite(lambda current: current, load)
+        generation = Generation.latest(self.path)
+        loads = generation.later_loads(self.path)
+        if len(loads) < (at_least or COMPACT_EVERY):
+            return
+        keys = self._replacements(loads)
+        touched = self.sections_of(self.read_loads(loads), *([] if keys is None else [keys]))
+        merged = replace(
+            generation,
+            absorbed=generation.absorbed | dict(loads),
+            sections={section: at for section, at in generation.sections.items() if int(section) not in touched},
+            corrected=generation.corrected or keys is not None,
+        )
+        # If another job starts the next generation first, these loads simply wait for the next merge.
+        with suppress(FileExistsError), (self.path / MERGED).drafting(generation.next_name) as draft:
+            self._write_sections(self._live_rows(generation, loads, keys, touched), draft)
+            merged.save(draft)
 
-    def is_unused(self) -> bool:
-        """Whether no load has been committed yet."""
-        return self._generation().count(_LOADS) == 0
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], load: Load) -> int:
+        """Replace the rows now in the table by `change(rows)`. Readers see the old ones until all new ones are there.
 
-    def read(self) -> DataFrame:
-        """The committed rows that no later load has replaced."""
-        return self._owned_rows().drop("owner")
+        The rows come with an `owner` column. Those that keep it and their key can still be replaced by their first
+        writer, and those with a key alone by any writer. Loads that commit meanwhile count as made afterwards.
+        """
+        with self.rewriting(change, load) as stored:
+            return stored
+
+    @contextmanager
+    def rewriting(self, change: Callable[[DataFrame], DataFrame], load: Load) -> Iterator[int]:
+        """`rewrite` in two steps: the new rows are written before the block, and committed after it."""
+        generation = Generation.latest(self.path)
+        loads = generation.later_loads(self.path)
+        keys = self._replacements(loads)
+        old = self._live_rows(generation, loads, keys)
+        changed = change(self._visible(old, generation, keys))
+        new = conform(changed, schema(self.schema, owner=TEXT), [*self.optional, "owner"])
+
+        def free_name() -> str:
+            # A merge in the meantime changed no row, and the loads that it absorbed are still there.
+            if (latest := Generation.latest(self.path)).rewrites != generation.rewrites:
+                raise ConcurrentRewriteError(f"{self.path} was rewritten by another job")
+            return latest.next_name
+
+        with (self.path / MERGED).drafting(free_name) as draft:
+            stored = self._write_sections(new.withColumn("reserve", F.lit(False)), draft)
+            if self.identity:
+                self._write_sections(self._reserves(old, self._scan(draft, [draft])), draft)
+            Generation(absorbed=generation.absorbed | dict([*loads, load]), rewrites=generation.rewrites + 1).save(draft)
+            yield stored
+
+    def read(self, sections: Container[int] | None = None) -> DataFrame:
+        """The committed rows that no later load has replaced. Merged rows outside any given `sections` are skipped."""
+        generation = Generation.latest(self.path)
+        loads = generation.later_loads(self.path)
+        keys = self._replacements(loads)
+        return self._visible(self._live_rows(generation, loads, keys, sections), generation, keys).drop("owner")
 
     def read_loads(self, loads: Iterable[Load]) -> DataFrame:
         """The rows of some committed loads as they were written, without listing the rest of the table."""
-        generation = self._generation()
-        return self._scan(generation, [generation / load.folder for load in loads]).select(*self.schema.names)
-
-    def _owned_rows(self) -> DataFrame:
-        if self.is_unused():
-            return no_rows(self.path.spark, schema(self.schema, owner=TEXT))
-        generation = self._generation()
-        # A row that was carried over by a rewrite is older than any load that its owner has made since.
-        rows = self._scan(generation, [generation]).withColumns(
-            {"owner": F.coalesce("owner", "writer"), "load": F.when(F.isnull("owner"), F.col("load")).otherwise(-1)}
-        )
-        key_files = f"{_LOADS}/{_REPLACED_KEYS}/*.parquet"
-        if generation.count(key_files):
-            marked = join_hot(rows, self._replacements(generation / key_files), ["owner", *self.key], "left")
+        return self._scan(self.path, [self.path / load.folder for load in loads]).select(*self.schema.names)
+
+    def sections_of(self, *tables: DataFrame) -> set[int]:
+        """The sections to which these rows or keys belong."""
+        numbers = reduce(DataFrame.union, [rows.select(self._section()) for rows in tables])
+        return {number for (number,) in numbers.distinct().collect()}
+
+    def _live_rows(
+        self, generation: Generation, loads: list[Load], keys: DataFrame | None, sections: Container[int] | None = None
+    ) -> DataFrame:
+        rows = self._scan(self.path, [self.path / load.folder for load in loads]).withColumn("owner", F.col("writer"))
+        if folders := generation.section_folders(self.path, sections):
+            rows = rows.union(self._scan(self.path / MERGED, folders).withColumn("load", F.lit(-1)))
+        if keys is not None:
+            marked = join_hot(rows, keys, ["owner", *self.key], "left")
             rows = marked.where(F.isnull("replaced_by") | (F.col("load") >= F.col("replaced_by")))
-        return rows.select(*self.schema.names, "owner")
-
-    def _generation_number(self) -> int:
-        return self.path.highest_number("generation=") or 0
-
-    def _generation(self) -> SharedPath:
-        return self.path / f"generation={self._generation_number()}"
+        return rows.select(*self.schema.names, *_BOOKKEEPING.names)
+
+    def _visible(self, rows: DataFrame, generation: Generation, keys: DataFrame | None) -> DataFrame:
+        if not (self.identity and generation.rewrites):
+            return rows.drop("reserve")
+        shown = rows.where("reserve IS NULL OR NOT reserve")
+        if generation.corrected or keys is not None:
+            called = join_hot(rows.where("reserve"), rows.where("NOT reserve"), self.identity, "left_anti")
+            shown = shown.unionByName(best_per_key(called, self.identity, self.schema.names))
+        return shown.drop("reserve")
+
+    def _reserves(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """One old row for each origin that no longer has its own among the new rows of an identity."""
+        origin = [*self.identity, "owner", *self.key]
+        continued = join_hot(old.dropna("all", subset=self.key), new.select(*self.identity), self.identity, "left_semi")
+        folded = join_hot(continued, new.select(origin), origin, "left_anti")
+        return best_per_key(folded, origin, self.schema.names).withColumn("reserve", F.lit(True))
+
+    def _section(self) -> Column:
+        return F.coalesce(F.expr(self.section), F.lit(_NO_SECTION)).cast("bigint").alias("section")
 
     def _key_schema(self) -> StructType:
         return StructType([self.schema[name] for name in self.key])
 
-    def _write(self, rows: DataFrame, folder: SharedPath) -> int:
-        if self.partition_by:
+    def _write_sections(self, rows: DataFrame, folder: SharedPath) -> int:
+        return self._write(rows.select("*", self._section()), folder, ["section", *self.partition_by])
+
+    def _write(self, rows: DataFrame, folder: SharedPath, partition_by: Sequence[str]) -> int:
+        if partition_by:
             # Few large files per partition, and yet a large partition is written by many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", *partition_by)
         counted, row_count = counting(rows)
         writer = counted.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
-        writer.partitionBy(*self.partition_by).save(str(folder))
+        writer.partitionBy(*partition_by).save(str(folder), mode="append")
         return row_count()
 
     def _mark_replaced(self, keys: DataFrame, folder: SharedPath) -> None:
         conform(keys, self._key_schema(), self.optional).write.parquet(str(folder / _REPLACED_KEYS))
 
     def _scan(self, base: SharedPath, folders: list[SharedPath]) -> DataFrame:
+        columns = schema(self.schema, _BOOKKEEPING, writer=TEXT, load=LONG)
+        if not folders:
+            return no_rows(self.path.spark, columns)
         reader = self.path.spark.read.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
-        reader = reader.schema(schema(self.schema, owner=TEXT, writer=TEXT, load=LONG))
-        return reader.option("basePath", str(base)).load([str(folder) for folder in folders])
-
-    def _replacements(self, key_files: SharedPath) -> DataFrame:
-        """For each writer and replaced key, the number of the last load that replaced it."""
-        keys = self.path.spark.read.schema(self._key_schema()).parquet(str(key_files))
-        place = rf"/writer=([^/]+)/load=(\d+)/{_REPLACED_KEYS}/"
+        reader = reader.schema(columns).option("basePath", str(base))
+        return reader.load([str(folder) for folder in folders]).select(columns.names)
+
+    def _replacements(self, loads: list[Load]) -> DataFrame | None:
+        """For each key that the loads replace and each `owner` that this concerns, the last load that did."""
+        folders = [folder for load in loads if (folder := self.path / load.folder / _REPLACED_KEYS).exists()]
+        if not folders:
+            return None
+        keys = self.path.spark.read.schema(self._key_schema()).parquet(*[f"{folder}/*.parquet" for folder in folders])
+        place = rf"/writer=([^/]+)/shelf=\d+/load=(\d+)/{_REPLACED_KEYS}/"
         writer, load = (F.regexp_extract("_metadata.file_path", place, group) for group in (1, 2))
-        placed = keys.select(*self.key, writer.alias("owner"), load.cast("bigint").alias("load"))
+        owner = F.explode(F.array(writer, F.lit(None))).alias("owner")
+        placed = keys.select(*self.key, owner, load.cast("bigint").alias("load"))
         return placed.groupBy("owner", *self.key).agg(F.max("load").alias("replaced_by"))
 
 
@@ -200,4 +275,11 @@ def conform(rows: DataFrame, target: StructType, optional: Sequence[str] = ()) -
 def trip_table(spark: SparkSession, folder: str) -> FileTable:
     """The trip table as files: the five trip columns, then each row's origin and maintenance notes."""
     notes = schema(TRIP_ORIGIN, action=TEXT, merged_rows=LONG)
-    return FileTable(SharedPath(spark, folder), schema(TRIP, notes), TRIP_ORIGIN.names, optional=notes.names)
+    return FileTable(
+        SharedPath(spark, folder),
+        schema(TRIP, notes),
+        TRIP_ORIGIN.names,
+        optional=notes.names,
+        section=by_day(f"coalesce(service_date, {local_day('batch_start', FLEET_TIME_ZONE)})"),
+        identity=["trip_id"],
+    )

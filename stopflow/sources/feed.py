@@ -47,6 +47,11 @@ class Feed:
         files = _read(self.spark, self._path("landing_files"), LANDED_FILES)
         return _spread(files, "service_date", "file_name")
 
+    def landed_updates(self) -> DataFrame:
+        """Files that were written after `landed_files` was captured, in place of its files or beside them."""
+        files = _read(self.spark, self._path("landing_updates"), LANDED_FILES)
+        return _spread(files, "service_date", "file_name")
+
     def topic(self) -> FolderTopic:
         topic = FolderTopic(self.spark, self._path("stop_messages"))
         return replace(topic, tasks_per_read=_tasks_wanted(topic.read()))

@@ -1,31 +1,23 @@
-"""Folders of day folders of named files, `<yyyy-mm-dd>/<file name>`: the landing folder and its archives."""
+"""Folders of day folders of named files, `<yyyy-mm-dd>/<file name>`: the landing folder and its archives.
 
-import sys
-import uuid
-from collections.abc import Iterable, Iterator, Mapping
+Everything starts from a listing, which is a table like any other. Tasks list, open and write the files by name, so
+no list of them is ever held in one place, and a job opens only those that it needs.
+"""
+
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import cache, partial
+from functools import partial
 
-import pyarrow as pa
-import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopflow.functions.once import built_once
 from stopflow.paths import SharedPath
-from stopflow.schemas import FILE_KEY, LANDED_FILES
-from stopflow.workspace import no_rows
-
-# Lets executors run the file helpers below without this package being installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from stopflow.schemas import BYTES, FILE_KEY, LANDED_FILES, LONG, schema
+from stopflow.sources import day_files
 
 _DAY_FOLDERS = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
-# Spark passes over files whose names begin with one of these.
-_HIDING = "._"
 
 # File names come from the data. Whatever would leave the day's folder, upset a file system or hide the file
 # is stored percent-encoded: these are the patterns to encode, each with the text that it matches.
@@ -52,75 +44,54 @@ class LandingFolder:
     def path(self) -> SharedPath:
         return SharedPath(self.spark, self.folder)
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """Every file of `days`, or of all days."""
-        present = self._present(days)
-        if not present:
-            return no_rows(self.spark, LANDED_FILES)
-        reader = self.spark.read.format("binaryFile").schema(_BINARY_FILES)
-        filled = reader.load([str(self.path / str(day)) for day in present]).select("path", "content")
-        # Spark's readers pass over zero-byte files, but they are failed downloads and must be reported.
-        zero_byte = self._listing(present).where(F.col("length") == 0).select("path", F.lit(b""))
-        return _landed_files(filled.union(zero_byte))
+    def listing(self, days: Iterable[date] | None = None) -> DataFrame:
+        """Every file of `days`, or of all days, unopened: its `place` here, `length` and `modified` nanosecond."""
+        present = self.path.matches(_DAY_FOLDERS)
+        chosen = present if days is None else sorted(set(map(str, days)).intersection(present))
+        tasks = min(len(chosen), self.spark.sparkContext.defaultParallelism) or 1
+        day = F.split(F.lit(" ".join(chosen)), " ")[F.col("id")].alias("day")
+        folders = self.spark.range(len(chosen), numPartitions=tasks).select(day)
+        files = folders.mapInArrow(partial(day_files.list_files, self.path.uri()), day_files.LISTED)
+        day, name = F.split("place", "/")[0], _unescape(F.split("place", "/")[1])
+        return files.select(day.cast("date").alias("service_date"), name.alias("file_name"), "*")
 
     def names(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The `service_date` and `file_name` of every file, without opening any."""
-        present = self._present(days)
-        return self._listing(present).select(_file_key()) if present else no_rows(self.spark, FILE_KEY)
+        return self.listing(days).select(FILE_KEY.names)
 
-    def files_per_day(self, days: Iterable[date] | None = None) -> dict[date, int]:
-        """The days that have files, in order, with the number of their files."""
-        return dict(sorted(self.names(days).groupBy("service_date").count().collect()))
+    def open(self, listed: DataFrame) -> DataFrame:
+        """Add the `file_text` and `checksum` of each listed `place`. A file that has gone since is left out."""
+        reader = partial(day_files.read_files, self.path.uri())
+        opened = self._dealt(listed).mapInArrow(reader, schema(listed.schema, file_text=BYTES, checksum=LONG))
+        # The cast keeps the bytes as they are, so even a file that isn't UTF-8 can be copied faithfully.
+        return opened.withColumn("file_text", F.col("file_text").cast("string"))
 
-    def stream(self, files_per_read: int = 100_000) -> DataFrame:
-        """Each file once, as soon as it appears in any day's folder."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-        # By default Spark ignores files a week older than the newest, such as a restored old day.
-        reader = reader.options(maxFilesPerTrigger=files_per_read, maxFileAge="36500d")
-        return _landed_files(reader.load(str(self.path / _DAY_FOLDERS)))
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """Every file of `days`, or of all days."""
+        return self.open(self.listing(days)).select(LANDED_FILES.names)
 
     def write(self, files: DataFrame) -> int:
         """Create or replace each file in one step, leaving all others alone. Returns how many were written."""
-        return distribute(files, {self: F.lit(True)})
-
-    def _present(self, days: Iterable[date] | None) -> list[date]:
-        found = [date.fromisoformat(name) for name in self.path.names(_DAY_FOLDERS)]
-        return found if days is None else sorted(set(days).intersection(found))
-
-    def _listing(self, days: list[date]) -> DataFrame:
-        tasks = min(len(days), self.spark.sparkContext.defaultParallelism)
-        names = F.split(F.lit(" ".join(map(str, days))), " ")
-        folders = self.spark.range(len(days), numPartitions=tasks).select(names[F.col("id")].alias("day"))
-        return folders.mapInArrow(partial(_list_files, self.path.uri()), "path string, length bigint")
+        place = F.concat_ws("/", "service_date", _escape(F.col("file_name")))
+        placed = files.select(place.alias("place"), F.col("file_text").cast("binary"))
+        return _total(placed.mapInArrow(partial(day_files.write_files, self.path.uri()), day_files.COUNTED))
 
+    def copy(self, files: DataFrame, to: Mapping["LandingFolder", Column]) -> int:
+        """Copy each `place` that still has its `checksum` to the first folder whose condition it meets, if any."""
+        target = F.coalesce(*[F.when(wanted, folder.path.uri()) for folder, wanted in to.items()])
+        orders = self._dealt(files.select("place", "checksum", target.alias("target")).dropna())
+        return _total(orders.mapInArrow(partial(day_files.copy_files, self.path.uri()), day_files.COUNTED))
 
-def distribute(files: DataFrame, folders: Mapping[LandingFolder, Column]) -> int:
-    """Write each file to the first folder whose condition it meets, if any, and return how many were written.
+    def withdraw(self, files: DataFrame) -> int:
+        """Leave each `place` out of all listings until it is written again. The file itself is kept."""
+        return _total(files.select("place").mapInArrow(partial(day_files.withdraw, self.path.uri()), day_files.COUNTED))
 
-    Spark's own writers can't name their files, so each task puts its files itself. A repeated task writes
-    the same content again.
-    """
-    root = F.coalesce(*[F.when(wanted, folder.path.uri()) for folder, wanted in folders.items()])
-    placed = files.where(root.isNotNull()).select(
-        root.alias("root"),
-        F.col("service_date").cast("string"),
-        _escape(F.col("file_name")).alias("file_name"),
-        F.col("file_text").cast("binary"),
-    )
-    return placed.mapInArrow(_put_files, "files bigint").agg(F.sum("files")).first()[0] or 0
+    def _dealt(self, listed: DataFrame) -> DataFrame:
+        """Names are tiny beside their files, so Spark's own sizing would leave them all to one task."""
+        return listed.repartition(self.spark.sparkContext.defaultParallelism, "place")
 
 
-def _landed_files(binary_files: DataFrame) -> DataFrame:
-    # The cast keeps the bytes as they are, so even a file that isn't UTF-8 can be copied faithfully.
-    return binary_files.select(*_file_key(), F.col("content").cast("string").alias("file_text"))
-
-
-def _file_key() -> list[Column]:
-    parts = F.split("path", "/")
-    return [
-        F.element_at(parts, -2).cast("date").alias("service_date"),
-        _unescape(F.element_at(parts, -1)).alias("file_name"),
-    ]
+def _total(counts: DataFrame) -> int:
+    return counts.agg(F.sum("files")).first()[0] or 0
 
 
 def _code(character: str) -> str:
@@ -140,34 +111,3 @@ def _unescape(name: Column) -> Column:
     for character in reversed(_ESCAPED.values()):
         name = F.replace(name, F.lit(_code(character)), F.lit(character))
     return name
-
-
-def _open(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-def _list_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = _open(uri)
-    for batch in batches:
-        for day in batch["day"].to_pylist():
-            entries = store.get_file_info(pyarrow.fs.FileSelector(f"{root}/{day}"))
-            files = [entry for entry in entries if entry.is_file and entry.base_name[0] not in _HIDING]
-            paths = pa.array([file.path for file in files], pa.string())
-            yield pa.record_batch({"path": paths, "length": pa.array([file.size for file in files], pa.int64())})
-
-
-def _put_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    @cache
-    def day_folder(uri: str, day: str) -> tuple[pyarrow.fs.FileSystem, str]:
-        store, folder = _open(f"{uri}/{day}")
-        store.create_dir(folder)
-        return store, folder
-
-    for batch in batches:
-        for uri, day, name, content in zip(*batch.columns, strict=True):
-            store, folder = day_folder(uri.as_py(), day.as_py())
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            with store.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
-            store.move(draft, f"{folder}/{name.as_py()}")
-        yield pa.record_batch({"files": [batch.num_rows]})

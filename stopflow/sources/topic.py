@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,10 @@ from stopflow.workspace import counting
 
 # Bounds the work that one read of a backlog takes on, and so the work that a crash can cost.
 BYTES_PER_READ = 64 * 1024**3
+MESSAGES_PER_READ = 200_000_000
+
+# What travels in a Kafka record's headers, as text.
+_ENVELOPE = ("message_id", "seq", "published_at")
 
 
 class Topic(Protocol):
@@ -46,7 +50,8 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema)
-        reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=self.bytes_per_read)
+        # By default Spark ignores files a week older than the newest, such as restored ones.
+        reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=self.bytes_per_read, maxFileAge="36500d")
         # As a glob, the path may also name a single file, or a folder that nothing has been sent to yet.
         parent, slash, name = self.folder.rstrip("/").rpartition("/")
         return self._dealt(reader.parquet(f"{parent}{slash}{{{name}}}"))
@@ -72,24 +77,34 @@ class KafkaTopic:
         return message_count()
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").option("startingOffsets", "earliest")
+        reader = self.spark.readStream.format("kafka")
+        reader = reader.options(startingOffsets="earliest", includeHeaders=True, maxOffsetsPerTrigger=MESSAGES_PER_READ)
         return from_kafka(reader.options(**self.options).option("subscribe", self.name).load())
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Kafka records without a key, so that one busy vehicle doesn't fill one partition."""
-    return messages.select(F.col("payload").alias("value"))
+    """Kafka records with the envelope as headers. They have no key, so one busy vehicle doesn't fill a partition."""
+    headers = [
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in _ENVELOPE
+    ]
+    return messages.select(F.col("payload").alias("value"), F.array(*headers).alias("headers"))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Messages named by offset and partition. The broker's timestamp stands for both of their times."""
-    stamped = F.lit("1970-01-01").cast("timestamp_ntz") + F.unix_micros("timestamp") * F.expr(
-        "INTERVAL '0.000001' SECOND"
-    )
+    """Messages, received at the broker's timestamp. One without an envelope is named by offset and partition."""
+
+    def header(name: str) -> Column:
+        value = F.get(F.filter("headers", lambda header: header["key"] == name), 0)["value"]
+        return value.cast("string").try_cast(MESSAGES[name].dataType)
+
+    microseconds = F.unix_micros("timestamp") * F.expr("INTERVAL '0.000001' SECOND")
+    stamped = F.lit("1970-01-01").cast("timestamp_ntz") + microseconds
+    enveloped = header("message_id").isNotNull()
     return records.select(
-        F.col("offset").alias("message_id"),
-        F.col("partition").cast("bigint").alias("seq"),
-        stamped.alias("published_at"),
+        F.coalesce(header("message_id"), "offset").alias("message_id"),
+        F.when(enveloped, header("seq")).otherwise(F.col("partition").cast("bigint")).alias("seq"),
+        F.coalesce(header("published_at"), stamped).alias("published_at"),
         stamped.alias("received_at"),
         F.col("value").alias("payload"),
     )

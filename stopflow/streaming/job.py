@@ -4,18 +4,24 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
+from itertools import accumulate, pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stopflow.operators.skew import join_hot
+from stopflow.sinks.sections import by_id_range
+from stopflow.sinks.table import FileTable
 from stopflow.state import JobState
-from stopflow.workspace import stage
+from stopflow.workspace import scratch, stage
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
+_MAX_RANGES = 32
 
 
 class StreamJob(ABC):
@@ -67,21 +73,38 @@ class StreamTable(StreamJob):
         return self._rows.writeStream.format("parquet").option("path", self._folder)
 
 
-def concerning(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose `keys` occur in one read's `new` rows.
+def each_read(rows: DataFrame, take: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand every read and its number to `take`, and release the read's intermediate results afterwards."""
+
+    def take_and_release(read: DataFrame, read_no: int) -> None:
+        with scratch(read.sparkSession):
+            take(read, read_no)
+
+    return rows.writeStream.foreachBatch(take_and_release)
+
+
+def concerning(table: FileTable, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose `keys` occur in one read's `new` rows, from just the sections that can hold them.
 
     The keys are staged, so that Spark knows their true size and needn't shuffle the table for a small read.
     """
     wanted, _ = stage(new.select(*keys).distinct())
-    return join_hot(within_range(stored, keys[0], wanted), wanted, keys, "left_semi")
+    return join_hot(table.read(table.sections_of(wanted)), wanted, keys, "left_semi")
 
 
-def within_range(stored: DataFrame, column: str, new: DataFrame) -> DataFrame:
-    """The stored rows whose `column` lies between the least and the greatest value in `new`.
+def with_ids_of(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
+    """`concerning` for any table whose ids rise with time.
 
-    Ids and times rise with the stream. With the bounds as constants, the scan skips older files by their
-    statistics.
+    The read's ids are covered by a few ranges that leave out its widest gaps, so that a late or stray id adds a
+    narrow range of its own. With the bounds as constants, the scan skips other files by their statistics.
     """
-    kind = new.schema[column].dataType
-    bounds = new.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return stored.where(F.col(column).between(*[F.lit(bound).cast(kind) for bound in bounds]))
+    wanted, _ = stage(new.select(column).distinct())
+    extents = wanted.groupBy(F.expr(by_id_range(column))).agg(F.min(column), F.max(column)).collect()
+    if not extents:
+        return stored.limit(0)
+    lows, highs = zip(*sorted(extent[1:] for extent in extents), strict=True)
+    reach = list(accumulate(highs, max))
+    widest_gaps = sorted(range(1, len(lows)), key=lambda at: reach[at - 1] - lows[at])[: _MAX_RANGES - 1]
+    cuts = [0, *sorted(widest_gaps), len(lows)]
+    covered = reduce(or_, [F.col(column).between(lows[first], reach[stop - 1]) for first, stop in pairwise(cuts)])
+    return join_hot(stored.where(covered), wanted, [column], "left_semi")

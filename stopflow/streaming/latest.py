@@ -11,10 +11,11 @@ from stopflow.operators.skew import best_per_key, join_hot
 from stopflow.operators.validation import valid_trips
 from stopflow.paths import SharedPath
 from stopflow.schemas import LONG, NAMES, RECORD, TRIP, UTC_TIME, schema
+from stopflow.sinks.sections import by_day, by_id_range
 from stopflow.sinks.table import FileTable, Load
 from stopflow.sources.topic import Topic
 from stopflow.state import JobState
-from stopflow.streaming.job import StreamJob, concerning
+from stopflow.streaming.job import StreamJob, concerning, each_read
 from stopflow.workspace import materialize, run_together, unless_empty
 
 _DELIVERY = schema(message_id=LONG, seq=LONG, received_at=UTC_TIME)
@@ -38,21 +39,14 @@ class FirstDeliveries:
         firsts = materialize(best_per_key(deliveries.select(columns), key, DELIVERY_ORDER).select(columns))
         if table.is_unused():
             return cls(table, firsts, None)
-        stored = concerning(table.read(), firsts, key).select(*key, F.struct(*columns).alias("stored"))
+        stored = concerning(table, firsts, key).select(*key, F.struct(*columns).alias("stored"))
         earlier = F.struct(*DELIVERY_ORDER) < F.struct(*[f"stored.{name}" for name in DELIVERY_ORDER])
         winners = materialize(join_hot(firsts, stored, key, "left").where(F.isnull("stored") | earlier))
         displaced = winners.where(F.isnotnull("stored")).select("stored.*")
         return cls(table, winners.select(columns), unless_empty(displaced))
 
-    def applied(self) -> DataFrame:
-        """The table as it will be after `commit`."""
-        stored = self.table.read()
-        if self.displaced is not None:
-            stored = join_hot(stored, self.displaced.select(*self.table.key), self.table.key, "left_anti")
-        return stored.unionByName(self.winners)
-
     def commit(self, load: Load) -> None:
-        self.table.append(self.winners, load, replaces=self.displaced)
+        self.table.upsert(self.winners, load, replaces=self.displaced)
 
 
 class UniqueTrips(StreamJob):
@@ -60,21 +54,22 @@ class UniqueTrips(StreamJob):
 
     def __init__(self, topic: Topic, table_folder: str, state: JobState):
         super().__init__(state)
-        self.trips = FileTable(SharedPath(state.spark, table_folder), schema(TRIP, _DELIVERY), key=["trip_id"])
-        self.quarantine = state.table("quarantine", schema(_DELIVERY, record=RECORD, failed=NAMES))
+        folder, invalid = SharedPath(state.spark, table_folder), schema(_DELIVERY, record=RECORD, failed=NAMES)
+        self.trips = FileTable(folder, schema(TRIP, _DELIVERY), key=["trip_id"], section=by_id_range("trip_id"))
+        self.quarantine = state.table("quarantine", invalid, section=by_day("received_at"))
         self._topic = topic
 
     def _writer(self) -> DataStreamWriter:
         checked = validated_messages(self._topic.stream()).drop("extras")
         invalid_record = F.when(~F.col("valid"), F.col("record"))
-        return checked.withColumn("record", invalid_record).writeStream.foreachBatch(self._take_read)
+        return each_read(checked.withColumn("record", invalid_record), self._take_read)
 
     def _take_read(self, read: DataFrame, read_no: int) -> None:
         checked, load = materialize(read), self.state.load(read_no)
         run_together(
             self.state.spark,
             lambda: FirstDeliveries.among(valid_trips(checked), self.trips).commit(load),
-            lambda: self.quarantine.append(checked.where(~F.col("valid")), load),
+            lambda: self.quarantine.upsert(checked.where(~F.col("valid")), load),
         )
 
 
@@ -92,7 +87,7 @@ class VehicleLatest(StreamJob):
     def _writer(self) -> DataStreamWriter:
         trips = valid_trips(validated_messages(self._topic.stream())).select(self.vehicles.schema.names)
         latest = best_per_key(trips, self.vehicles.key, self.ORDER, latest=True)
-        return latest.writeStream.outputMode("update").foreachBatch(self._upsert)
+        return each_read(latest, self._upsert).outputMode("update")
 
     def _upsert(self, updates: DataFrame, read_no: int) -> None:
         changed = materialize(updates)

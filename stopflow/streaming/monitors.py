@@ -1,9 +1,12 @@
 """Streams that watch the feed: against the trip table, and in windows and sessions of publish time.
 
 Messages come up to days late, and must count in full, so no watermark closes a window. Instead each read
-recomputes just the windows or sessions that it touches, and replaces them in the result table.
+recomputes just the windows or sessions that it touches, and replaces them in the result table. It reads only
+the days or id ranges that hold them.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,10 +20,11 @@ from stopflow.operators.trips import with_stored_status
 from stopflow.operators.validation import valid_trips, with_trip_names
 from stopflow.paths import SharedPath
 from stopflow.schemas import DOUBLE, LONG, TEXT, TRIP, UTC_TIME, schema
+from stopflow.sinks.sections import by_day, by_id_range, day_section
 from stopflow.sinks.table import FileTable
 from stopflow.sources.topic import Topic
 from stopflow.state import JobState
-from stopflow.streaming.job import StreamJob, concerning, within_range
+from stopflow.streaming.job import StreamJob, concerning, each_read, with_ids_of
 from stopflow.streaming.latest import FirstDeliveries
 from stopflow.workspace import materialize, stage
 
@@ -40,18 +44,19 @@ class TripCheck(StreamJob):
 
     def __init__(self, topic: Topic, stored: DataFrame, table_folder: str, state: JobState):
         super().__init__(state)
-        self.checks = FileTable(SharedPath(state.spark, table_folder), schema(_ARRIVAL, status=TEXT))
+        folder = SharedPath(state.spark, table_folder)
+        self.checks = FileTable(folder, schema(_ARRIVAL, status=TEXT), section=by_day("received_at"))
         self._topic = topic
         self._stored = stored
 
     def _writer(self) -> DataStreamWriter:
         trips = valid_trips(validated_messages(self._topic.stream()))
-        return trips.select(_ARRIVAL.names).writeStream.foreachBatch(self._take_read)
+        return each_read(trips.select(_ARRIVAL.names), self._take_read)
 
     def _take_read(self, read: DataFrame, read_no: int) -> None:
         trips = materialize(read)
-        stored = materialize(concerning(self._stored.select(TRIP.names), trips, ["trip_id"]).distinct())
-        self.checks.append(with_stored_status(trips, stored), self.state.load(read_no))
+        stored = materialize(with_ids_of(self._stored.select(TRIP.names), trips, "trip_id").distinct())
+        self.checks.upsert(with_stored_status(trips, stored), self.state.load(read_no))
 
 
 class RouteActivity(StreamJob):
@@ -69,8 +74,11 @@ class RouteActivity(StreamJob):
         late_after_seconds: int = 600,
     ):
         super().__init__(state)
-        self.activity = FileTable(SharedPath(state.spark, table_folder), _ACTIVITY, key=_WINDOW.names)
-        self._counted = state.table("counted", _COUNTED, key=["message_id", "seq"])
+        message, daily = ["message_id", "seq"], by_day("window_start")
+        self.activity = FileTable(SharedPath(state.spark, table_folder), _ACTIVITY, key=_WINDOW.names, section=daily)
+        # The counted deliveries are kept twice: to be found by their message, and by their window.
+        self._counted = state.table("counted", _COUNTED, key=message, section=by_id_range("message_id"))
+        self._by_window = state.table("by_window", _COUNTED, key=["window_start", *message], section=daily)
         self._topic = topic
         self._window_seconds = window_seconds
         self._late_after_seconds = late_after_seconds
@@ -78,7 +86,7 @@ class RouteActivity(StreamJob):
     def _writer(self) -> DataStreamWriter:
         valid = with_trip_names(validated_messages(self._topic.stream()).where("valid"))
         placed = valid.withColumn("window_start", interval_start(F.col("published_at"), self._window_seconds))
-        return placed.select(_COUNTED.names).writeStream.foreachBatch(self._take_read)
+        return each_read(placed.select(_COUNTED.names), self._take_read)
 
     def _take_read(self, deliveries: DataFrame, read_no: int) -> None:
         # The messages are committed last: until then, a repeated read finds the same changes to make.
@@ -86,11 +94,12 @@ class RouteActivity(StreamJob):
         if self._counted.has(load):
             return
         change = FirstDeliveries.among(deliveries, self._counted)
+        self._by_window.upsert(change.winners, load, replaces=change.displaced)
         if self._counted.is_unused():
             self.activity.append(self._totals(change.winners), load)
         else:
             moved = change.winners if change.displaced is None else change.winners.union(change.displaced)
-            totals = self._totals(concerning(change.applied(), moved, _WINDOW.names))
+            totals = self._totals(concerning(self._by_window, moved, _WINDOW.names))
             self.activity.upsert(totals, load, replaces=moved.select(_WINDOW.names).distinct())
         change.commit(load)
 
@@ -108,8 +117,9 @@ class PublishSessions(StreamJob):
 
     def __init__(self, topic: Topic, table_folder: str, state: JobState, gap_seconds: int = 300):
         super().__init__(state)
-        self.sessions = FileTable(SharedPath(state.spark, table_folder), _SESSION, key=_SESSION_KEY.names)
-        self._sightings = state.table("sightings", _SIGHTING)
+        folder = SharedPath(state.spark, table_folder)
+        self.sessions = FileTable(folder, _SESSION, key=["vehicle_id", "session_end"], section=by_day("session_end"))
+        self._sightings = state.table("sightings", _SIGHTING, section=by_day("published_at"))
         self._topic = topic
         self._gap_seconds = gap_seconds
 
@@ -121,24 +131,28 @@ class PublishSessions(StreamJob):
             trip_id=to_id(record["trip_id"]),
         )
         sightings = sightings.where(F.isnotnull("vehicle_id")).select(_SIGHTING.names)
-        return sightings.writeStream.foreachBatch(self._take_read)
+        return each_read(sightings, self._take_read)
 
     def _take_read(self, sightings: DataFrame, read_no: int) -> None:
         load = self.state.load(read_no)
-        self._sightings.append(sightings, load)
+        self._sightings.upsert(sightings, load)
         new = self._sightings.read_loads([load])
         if self.sessions.is_unused():
             self.sessions.append(sessions_of(new, self._gap_seconds), load)
             return
         time, gap = F.col("published_at"), F.make_dt_interval(secs=F.lit(self._gap_seconds))
-        new_spans, _ = stage(_spans(new, time, time))
+        new_spans, vehicles = stage(_spans(new, time, time))
+        if not vehicles:
+            return
+        first_day = new_spans.agg(_day(F.min("since") - gap)).first()[0]
+        ended_since = self.sessions.read(range(first_day, day_section(date.max) + 1))
         near = (F.col("session_end") >= F.col("since") - gap) & (F.col("session_start") <= F.col("until") + gap)
-        reopened = materialize(join_hot(self.sessions.read(), new_spans, ["vehicle_id"]).where(near))
+        reopened = materialize(join_hot(ended_since, new_spans, ["vehicle_id"]).where(near))
         old_spans = _spans(reopened, F.col("session_start"), F.col("session_end"))
         spans, _ = stage(_spans(new_spans.union(old_spans), F.col("since"), F.col("until")))
 
-        ends = spans.select(F.explode(F.array("since", "until")).alias("published_at"))
-        nearby = join_hot(within_range(self._sightings.read(), "published_at", ends), spans, ["vehicle_id"])
+        first_day, last_day = spans.agg(_day(F.min("since")), _day(F.max("until"))).first()
+        nearby = join_hot(self._sightings.read(range(first_day, last_day + 1)), spans, ["vehicle_id"])
         affected = nearby.where(time.between(F.col("since"), F.col("until")))
         self.sessions.upsert(sessions_of(affected, self._gap_seconds), load, replaces=reopened)
 
@@ -169,5 +183,9 @@ def sessions_of(sightings: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def _day(time: Column) -> Column:
+    return F.unix_date(time.cast("date"))
+
+
 def _spans(rows: DataFrame, since: Column, until: Column) -> DataFrame:
     return rows.groupBy("vehicle_id").agg(F.min(since).alias("since"), F.max(until).alias("until"))

@@ -1,4 +1,4 @@
-"""The backfill as a standing job: each landed file is loaded as it arrives."""
+"""The backfill as a standing job: each landed file is loaded as it arrives, and again if it changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,24 +7,40 @@ from stopflow.plans.backfill import FileLoader
 from stopflow.sinks.table import Sink
 from stopflow.sources.landing import LandingFolder
 from stopflow.state import JobState
-from stopflow.streaming.job import StreamJob
+from stopflow.streaming.job import StreamJob, each_read
 
 
 class LandingWatcher(StreamJob):
-    """Loads a stream of complete files, such as `LandingFolder.stream()`.
+    """Compares the landing folder with the loader's ledger at every tick of a clock.
 
+    Spark's file source would miss files that are empty, refilled or replaced, and would remember every name for
+    ever. Given a stream of complete files as `arrivals`, the watcher lands those itself and goes by their pace.
     A file is a batch by itself, so files may come in any order and however late.
     """
 
-    def __init__(self, files: DataFrame, trips: Sink, archive: LandingFolder, state: JobState):
+    def __init__(
+        self,
+        landing: LandingFolder,
+        trips: Sink,
+        archive: LandingFolder,
+        state: JobState,
+        arrivals: DataFrame | None = None,
+    ):
         super().__init__(state)
-        self.loader = FileLoader(trips, archive, state)
-        self._files = files
+        self.loader = FileLoader(landing, trips, archive, state)
+        self._arrivals = arrivals
+
+    def catch_up(self) -> None:
+        if self._arrivals is None:
+            self.loader.load()
+        else:
+            super().catch_up()
 
     def _writer(self) -> DataStreamWriter:
-        return self._files.writeStream.foreachBatch(self._take_read)
+        if self._arrivals is None:
+            return each_read(self.state.spark.readStream.format("rate").load(), lambda *_: self.loader.load())
+        return each_read(self._arrivals, self._land_and_load)
 
-    def _take_read(self, files: DataFrame, read_no: int) -> None:
-        # After a crash Spark offers the same files again, which are just those that the loader needs.
-        self.loader.resume(files)
-        self.loader.load(files)
+    def _land_and_load(self, files: DataFrame, read_no: int) -> None:
+        self.loader.landing.write(files)
+        self.loader.load()

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stopflow.paths import SharedPath
+
+# The folders made for intermediate results within the innermost `scratch` block, if there is one.
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -30,10 +37,26 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """At the block's end, remove the folders that `materialize` and `stage` have made within it."""
+    made: list[str] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in made:
+            SharedPath(spark, folder).discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and once, for a result that several steps will read."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    computed = rows.checkpoint()
+    if (made := _scratch_folders.get()) is not None:
+        made.append(computed._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return computed
 
 
 def counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, Callable[[], int]]:
@@ -50,6 +73,8 @@ def stage(rows: DataFrame) -> tuple[DataFrame, int]:
     compounds with every pass, whereas a table has a measured size to choose the next join by.
     """
     folder = fresh_folder(rows.sparkSession, "stage")
+    if (made := _scratch_folders.get()) is not None:
+        made.append(folder)
     counted, row_count = counting(rows)
     counted.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), row_count()
@@ -69,5 +94,5 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of independent Spark actions, run side by side. Waits for all before raising a failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

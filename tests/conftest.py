@@ -17,6 +17,7 @@ def pytest_addoption(parser):
         default="made-up,sf0.001",
         help="feeds to run every query on: made-up, made-up:<seed>, empty, or names of folders in TEST_DATA_DIR",
     )
+    parser.addoption("--reads", type=int, default=8, help="reads over which the streams must keep a steady cost")
 
 
 def pytest_generate_tests(metafunc):
@@ -25,8 +26,9 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
@@ -42,6 +44,8 @@ def spark():
 def feed(request, tmp_path_factory) -> PlainFeed:
     name, *seed = request.param.split(":")
     if name not in MADE_UP_FEEDS:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR is not set")
         return PlainFeed(str(Path(os.environ["TEST_DATA_DIR"]) / name))
     folder = tmp_path_factory.mktemp("feed")
     made_up.write_tables(folder, MADE_UP_FEEDS[name](*map(int, seed)))

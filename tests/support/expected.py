@@ -229,6 +229,22 @@ def backfill_resume(feed: PlainFeed):
     return [(*row, 1) for row in backfill_trips(feed)]
 
 
+def backfill_corrections(feed: PlainFeed):
+    earlier = {file.key: file.file_text for file in feed.files}
+    for file in feed.updated.files:
+        fate = "added" if file.key not in earlier else "changed" if earlier[file.key] != file.file_text else "unchanged"
+        yield from [(*file.key, *trip, fate, True) for trip in file.batch.trips]
+
+
+def trip_load_during_compaction(feed: PlainFeed):
+    return backfill_trips(feed) + [(None, None, *row[:-1]) for row in feed.sql("trip_table_compaction").fetchall()]
+
+
+def trip_table_restore(feed: PlainFeed):
+    yield from [(day, name, None, *trip) for day, name, *trip in backfill_trips(feed)]
+    yield from [(local_date(start), None, start, *trip) for start, *trip in stream_trips(feed)]
+
+
 def accepted_archive(feed: PlainFeed):
     return [(*file.key, file.file_text, len(file.batch.trips)) for file in feed.files if file.batch.trips]
 
@@ -269,6 +285,19 @@ def stream_trips_restart(feed: PlainFeed):
         yield start, *trip, sum(e.trip[0] == trip[0] for e in feed.message_batches[start].accepted)
 
 
+def stream_trips_late_reads(feed: PlainFeed):
+    return stream_trips_restart(feed)
+
+
+def stream_housekeeping(feed: PlainFeed):
+    batches_of = grouped(feed.message_batches.items(), lambda item: local_date(item[0]))
+    for day, messages in grouped(feed.messages, lambda m: local_date(m.received_at)).items():
+        batches = [batch for _, batch in batches_of.get(day, [])]
+        outcomes, dead_letters = Counter(batch.outcome for batch in batches), sum(bool(m.reason) for m in messages)
+        trips, archived = sum(len(b.trips) for b in batches), sum(len(b.accepted) for b in batches)
+        yield day, outcomes["loaded"], outcomes["rejected"], trips, archived, dead_letters
+
+
 def daily_archive(feed: PlainFeed):
     for start, batch in feed.message_batches.items():
         for e in batch.accepted:

@@ -17,6 +17,7 @@ SCHEMAS = {
     "roster": schemas.ROSTER_LINES,
     "stop_pages": schemas.PAGES,
     "landing_files": schemas.LANDED_FILES,
+    "landing_updates": schemas.LANDED_FILES,
     "stop_messages": StructType([field for field in schemas.MESSAGES if field.name != "seq"]),
     "stop_rows": schemas.STOP_ROWS,
     "stored_trips": schemas.TRIP,
@@ -113,7 +114,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         dice.shuffle(rows)
-    return tables
+    return tables | {"landing_updates": _updates(dice, tables["landing_files"])}
 
 
 def _arrow(rows: list[tuple], schema: StructType) -> pa.Table:
@@ -205,6 +206,12 @@ def _files(dice: random.Random) -> list[tuple]:
     return [(*place, text) for place, text in zip(places, texts, strict=True)] + leftovers
 
 
+def _updates(dice: random.Random, files: list[tuple]) -> list[tuple]:
+    """Files that are new or hold anything else now, that keep their length, and that are just written again."""
+    alike = [(day, name, text.replace('"14"', '"15"')) for day, name, text in files[:15]]
+    return list({file[:2]: file for file in [*_files(dice)[::2], *alike, *files[15:25]]}.values())
+
+
 def _messages(dice: random.Random) -> list[tuple]:
     contents = [*BAD_PAYLOADS, b"{}", b" \r\n{}\t", *[text.encode() for text in _odd_objects()]]
     contents += [_some_record(dice) for _ in range(260)]

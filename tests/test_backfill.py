@@ -1,6 +1,7 @@
 """The batch route's jobs on real folders. The files are made up."""
 
 import json
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -10,11 +11,13 @@ from stopflow.plans import drills
 from stopflow.plans.backfill import backfill
 from stopflow.plans.collect import land_pages
 from stopflow.plans.inventory import count_landing
+from stopflow.plans.restore import restore_trips
 from stopflow.plans.salvage import salvage_rejected_files
 from stopflow.schemas import LANDED_FILES, PAGES, ROSTER_LINES
 from stopflow.sinks.table import trip_table
 from stopflow.sources.landing import LandingFolder
 from stopflow.state import JobState
+from stopflow.streaming.subscriber import daily_archive
 from stopflow.streaming.watcher import LandingWatcher
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import DAY, MIDNIGHT, frame, record, section
@@ -110,7 +113,7 @@ def test_a_backfill_survives_crashes_before_and_after_its_commit(route):
 
 def test_the_watcher_loads_each_file_once_across_restarts_and_crashes(route):
     def watch(trips) -> None:
-        LandingWatcher(route.landing.stream(), trips, route.archive, route.state).catch_up()
+        LandingWatcher(route.landing, trips, route.archive, route.state).catch_up()
 
     route.land("a (1).json", [record("1")])
     watch(route.trips)
@@ -123,6 +126,63 @@ def test_the_watcher_loads_each_file_once_across_restarts_and_crashes(route):
     assert route.contents("archive") == route.contents("landing")
 
 
+def test_the_standing_watcher_accounts_for_empty_refilled_and_replaced_files(route):
+    def watch() -> list:
+        watcher = LandingWatcher(route.landing, route.trips, route.archive, route.state)
+        watcher.follow(1, lambda query: any("addBatch" in read["durationMs"] for read in query.recentProgress))
+        return [row.outcome for row in watcher.loader.accounts().collect()]
+
+    route.land("a.json", b"")
+    assert watch() == ["bad"]
+    for trip_id in (1, 2):
+        route.land("a.json", [record(str(trip_id))])
+        assert (watch(), route.stored_ids()) == (["loaded"], [trip_id])
+
+
+def test_a_rerun_opens_no_file_whose_length_and_time_are_unchanged(route):
+    route.land("a.json", [record("1")])
+    route.backfill()
+    path = route.folder / "landing" / str(DAY) / "a.json"
+    landed = path.stat().st_mtime_ns
+    route.land("a.json", [record("2")])
+    os.utime(path, ns=(landed, landed))
+    route.backfill()
+    assert route.stored_ids() == [1]
+
+
+def test_the_archive_follows_a_file_through_rejection_and_back(spark, route):
+    for number, (records, ids) in enumerate([([record("1")], [1]), ([record("1", ons="")], []), ([record("2")], [2])]):
+        route.land("a.json", records)
+        route.backfill()
+        replayed = trip_table(spark, str(route.folder / f"replay-{number}"))
+        counts = restore_trips(route.archive, daily_archive(spark, str(route.folder / "daily")), replayed)
+        assert route.stored_ids() == [row.trip_id for row in replayed.read().collect()] == ids
+        assert counts == (len(ids), 0)
+
+
+def test_a_restored_table_takes_the_old_loaders_corrections(spark, route):
+    route.land("a.json", [record("1")])
+    route.land("a.json", [record("2")], NEXT_DAY)
+    route.backfill()
+    route.trips = trip_table(spark, str(route.folder / "restored"))
+    for days, ids in (([DAY], [1]), (None, [1, 2])):
+        restore_trips(route.archive, daily_archive(spark, str(route.folder / "daily")), route.trips, days)
+        assert route.stored_ids() == ids
+    route.land("a.json", [record("3")])
+    route.backfill()
+    assert route.stored_ids() == [2, 3]
+
+
+def test_one_large_day_is_split_between_loads(route):
+    for number in range(1, 5):
+        route.land(f"{number}.json", [record(str(number))])
+    drills.until_crash(lambda: route.backfill(drills.CrashAfterCommit, files_per_load=2))
+    assert route.stored_ids() == [1, 2]
+    with pytest.raises(RuntimeError, match="was to fail"):
+        drills.until_crash(route.backfill)
+    assert route.stored_ids() == [1, 2, 3, 4]
+
+
 def test_any_file_name_survives_a_round_trip_and_stays_in_its_day(spark, route):
     names = ["../up.json", "a/b", ".", "..", "", "_x", "50%.json", "%2F", "a:b", "x.gz", "[a]*{b}? é\n", "x._COPYING_"]
     files = [(DAY, name, f"\r\n{name}\0") for name in names] + [(DAY, f"{name}0", "") for name in names]

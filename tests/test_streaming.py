@@ -1,5 +1,6 @@
 """The streams must give the same tables however the topic is ordered, cut into reads or interrupted."""
 
+import os
 import random
 import time
 from datetime import UTC, datetime
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 
 from stopflow.plans import drills
 from stopflow.schemas import MESSAGES, TRIP
+from stopflow.sinks.sections import IDS_PER_SECTION
 from stopflow.sinks.table import FileTable, trip_table
 from stopflow.sources.topic import FolderTopic, from_kafka, to_kafka
+from stopflow.streaming.job import with_ids_of
 from stopflow.streaming.latest import UniqueTrips, VehicleLatest
 from stopflow.streaming.monitors import PublishSessions, RouteActivity, TripCheck
 from stopflow.streaming.subscriber import Subscriber
+from stopflow.workspace import shared_folder
 from tests.support import expected
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import MIDNIGHT, frame, message, record
@@ -180,9 +184,67 @@ def test_the_service_loads_a_batch_when_its_time_is_up_and_drains_when_stopped(t
     assert (stored_while_running, stored_ids(service)) == ([1], [1, 2])
 
 
-def test_kafka_records_become_messages(spark):
-    sent = to_kafka(frame(spark, [message(1, 0, b"{}")], MESSAGES))
+def test_a_topic_file_is_read_however_old_it_looks(topic, subscriber):
+    send(topic, message(1, 0, record("1")))
+    subscriber().drain()
+    known = set(Path(topic.folder).rglob("*"))
+    send(topic, message(2, 60, record("2")))
+    for restored in set(Path(topic.folder).rglob("*")) - known:
+        os.utime(restored, (time.time() - 8 * 86_400,) * 2)
+    subscriber().drain()
+    assert stored_ids(subscriber()) == [1, 2]
+
+
+def test_days_are_merged_as_they_finish_and_late_messages_still_reach_them(topic, subscriber):
+    job = subscriber()
+    for number, second in enumerate([0, 100, 200, 86_400, 86_500], 1):
+        send(topic, message(number, second, record(str(number))))
+        job.drain()
+    merged = [file for file in job.trips.read().inputFiles() if "/_merged/" in file]
+    assert len(merged) == 2 and len(job.trips.read().inputFiles()) == 3
+
+    send(topic, message(9, 101, record("9", ons="n/a")))
+    job.drain()
+    job.merge_days()
+    assert (stored_ids(job), job.archive.read().count(), job.quarantine.read().count()) == ([1, 3, 4, 5], 4, 2)
+
+
+@pytest.mark.parametrize("job_type", [Subscriber, UniqueTrips, RouteActivity, PublishSessions])
+def test_a_read_costs_no_more_as_history_grows(request, spark, topic, subscriber, tmp_path, state, monkeypatch, job_type):
+    def scan_and_count(table, base, folders, scan=FileTable._scan):
+        rows = scan(table, base, folders)
+        files_scanned[-1].extend(rows.inputFiles())
+        return rows
+
+    def leftovers() -> set:
+        return {*Path(shared_folder(spark)).glob("stage-*"), *Path(shared_folder(spark)).glob("*/rdd-*")}
+
+    monkeypatch.setattr(FileTable, "_scan", scan_and_count)
+    job = subscriber() if job_type is Subscriber else job_type(topic, str(tmp_path / "out"), state)
+    files_scanned, before = [], leftovers()
+    for day in range(1, request.config.getoption("reads") + 1):
+        files_scanned.append([])
+        on_time, late = day * IDS_PER_SECTION, (day - 1) * IDS_PER_SECTION + 1
+        send(topic, *[message(n, n // IDS_PER_SECTION * 86_400 + 1, record(str(n))) for n in (on_time, late)])
+        job.drain() if job_type is Subscriber else job.catch_up()
+    counts = list(map(len, files_scanned))
+    assert max(counts[4:]) <= max(counts[:4]), counts
+    assert leftovers() <= before
+
+
+def test_a_lookup_skips_the_ids_between_those_of_a_read(spark):
+    ids = [5, 6, *[10**6 * step for step in range(1, 50)], 2**62]
+    stored = spark.range(0, 10**8, 5).union(spark.range(2**62, 2**62 + 1))
+    found = with_ids_of(stored, frame(spark, [(one,) for one in ids], stored.schema), "id")
+    assert_same_rows(found, [(one,) for one in ids if one != 6])
+
+
+def test_kafka_carries_the_envelope_and_names_records_without_one_by_their_place(spark):
+    page_id, seq, fetched_at = 17, 2, MIDNIGHT.replace(hour=2, microsecond=1)
+    sent = to_kafka(frame(spark, [(page_id, seq, fetched_at, fetched_at, b"{}")], MESSAGES))
     stamp = F.lit("2026-03-08T08:00:00.123Z").cast("timestamp")
     stored = sent.withColumns({"partition": F.lit(3), "offset": F.lit(2**40), "timestamp": stamp})
     moment = MIDNIGHT.replace(microsecond=123_000)
-    assert_same_rows(from_kafka(stored), [(2**40, 3, moment, moment, b"{}")])
+    assert_same_rows(from_kafka(stored), [(page_id, seq, fetched_at, moment, b"{}")])
+    bare = stored.withColumn("headers", F.when(F.lit(False), F.col("headers")))
+    assert_same_rows(from_kafka(bare), [(2**40, 3, moment, moment, b"{}")])
