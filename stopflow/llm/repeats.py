@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopflow.llm.arrays import Ragged, offsets_of, ranges, run_offsets, run_starts, struct_lists
@@ -34,19 +34,22 @@ SEGMENTS = """block int, segment binary, anchor long, shards long, cells array<i
 FINDINGS = """segment binary,
     repeats array<struct<offset: long, length: long, first_doc_id: long, first_start: long, occurrences: long>>"""
 CLEANED = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+GROUP = ["first_doc_id", "first_start", "length"]
 
 
 def repeat_groups(docs: DataFrame, min_bytes: int = 100, segments_per_shard: int = 10_000) -> DataFrame:
     """One row for every occurrence of every maximal repeat: `doc_id`, and `start` and `length` in UTF-8 bytes.
 
     The group is named by `length` and its earliest occurrence, `first_doc_id` and `first_start`, and has
-    `occurrences` rows. Repeats are maximal within their segments, which have under twice `min_bytes`; a longer
-    passage comes as a chain of overlapping groups. That keeps the result linear even for periodic text. Equal texts
-    count once, under their least id. Rows without `doc_id` take no part.
+    `occurrences` rows. A passage that spans many segments is joined up for as long as its occurrences stay the same.
+    So it is cut where a segment of it occurs more often, which makes a group of its own; that keeps the result linear
+    even for periodic text. Equal texts count once, under their least id. Rows without `doc_id` take no part.
     """
     placed = _placed_repeats(TextBlocks.of(docs), min_bytes, segments_per_shard)
     found = placed.select("doc_id", "start", F.inline("repeats"))
-    return found.withColumn("start", F.col("start") + F.col("offset")).drop("offset")
+    found, _ = stage(found.withColumn("start", F.col("start") + F.col("offset")).drop("offset"))
+    whole = join_hot(found, _joined_up(found), GROUP)
+    return whole.select("doc_id", "start", F.col("whole").alias("length"), "first_doc_id", "first_start", "occurrences")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, segments_per_shard: int = 10_000) -> DataFrame:
@@ -68,6 +71,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, segments_per_shard: in
     return blocks.beside(cuts, _cut_out, CLEANED).unionByName(_cleaned_copies(docs, min_bytes))
 
 
+def _joined_up(occurrences: DataFrame) -> DataFrame:
+    """Of overlapping groups whose occurrences lie alike: the first, with the `whole` length that they cover."""
+    start, end = F.col("first_start"), F.col("first_start") + F.col("length")
+    layout = [F.bit_xor(F.xxhash64(F.lit(seed), "doc_id", F.col("start") - start)) for seed in range(2)]
+    groups = occurrences.groupBy(GROUP).agg(F.array(*layout).alias("layout"))
+    along = Window.partitionBy("first_doc_id", "layout").orderBy(start, "length")
+    continues = start <= F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    marked = groups.withColumn("opens", F.when(continues, 0).otherwise(1)).withColumn("run", F.sum("opens").over(along))
+    runs = marked.groupBy("first_doc_id", "layout", "run")
+    joined = runs.agg(F.min(F.struct(*GROUP)).alias("first"), (F.max(end) - F.min(start)).alias("whole"))
+    return joined.select("first.*", "whole")
+
+
 def _cleaned_copies(docs: DataFrame, min_bytes: int) -> DataFrame:
     """The later copies of whole texts: each is one repeat, unless it is too short for that."""
     size = F.octet_length("text").cast("long")

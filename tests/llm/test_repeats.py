@@ -78,6 +78,14 @@ def test_a_group_lists_all_its_occurrences(spark):
         assert len({data[doc_id][start : start + length] for doc_id, start in places}) == 1
 
 
+def test_a_long_passage_is_one_group_that_cannot_be_extended(spark):
+    dice = random.Random(1)
+    passage = prose(dice, 300)
+    docs = documents(spark, [(1, f"<{passage}>"), (2, f"(({passage})"), (3, f"{passage}>{prose(dice, 50)}")])
+    group = (len(passage.encode()), 1, 1, 3)
+    assert_same_rows(repeat_groups(docs).where("occurrences = 3"), [(1, 1, *group), (2, 2, *group), (3, 0, *group)])
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
     text = prose(random.Random(0), 50)
     rows = [(1, text), (2, text), (3, None), (3, "another text under the same id")]
