@@ -7,7 +7,7 @@ are filled from the shorter tiers, and sequences of like attention cost are grou
 
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count, groupby
+from itertools import count, groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -38,8 +38,8 @@ def pack_documents(
     `token_ids`. It lies at `offset` in sequence `sequence_id`, which has room for `window` ids and is trained on in
     step `step_id`. A step's sequences have one window. Every id lies in exactly one piece.
 
-    Each partition is packed as it is read, about `pool_tokens` at a time and without a shuffle. All sequences are
-    full, except the last of a partition. The layout, but not the ids, thus depends on the partitioning.
+    Each partition is packed as it is read, about `pool_tokens` at a time and without a shuffle. All sequences and
+    steps are full, except a partition's last. The layout, but not the ids, thus depends on the partitioning.
 
     A null or empty text is the end id alone, and a text beyond the longest window is cut. Of pieces equally long
     the later is placed first. A repeated row is packed again; a row without `doc_id` is left out.
@@ -60,7 +60,7 @@ def pack_documents(
                 if pool.tokens >= pool_tokens:
                     yield steps.lay_out(pool.full_sequences())
         if steps:
-            yield steps.lay_out([*pool.full_sequences(), *pool.last_sequence()])
+            yield steps.lay_out([*pool.full_sequences(), *pool.last_sequence()], last=True)
 
     rows = identified(docs).withColumns({"text": F.make_valid_utf8("text"), "partition": F.spark_partition_id()})
     return rows.mapInArrow(pack, from_arrow_schema(PIECES))
@@ -136,23 +136,33 @@ class _Pool:
 
 
 class _Steps:
-    """Numbers one partition's sequences and steps; the partition's own number is in the upper bits."""
+    """Groups one partition's sequences into steps. Their ids have the partition's number in the upper bits."""
 
     def __init__(self, partition: int, size: int):
         self._size = size
         self._sequence_ids, self._step_ids = count(partition << 32), count(partition << 32)
-
-    def lay_out(self, sequences: Iterable[_Sequence]) -> pa.RecordBatch:
-        """A step lasts as long as its costliest sequence, so neighbours in cost share one."""
-        rows = []
-        by_cost = sorted(sequences, key=lambda sequence: (sequence.window, sequence.attention_cost()))
-        for window, tier in groupby(by_cost, key=lambda sequence: sequence.window):
-            for place, sequence in enumerate(tier):
-                if place % self._size == 0:
-                    step_id = next(self._step_ids)
-                sequence_id, offset = next(self._sequence_ids), 0
-                for doc_id, ids, start, length in sequence.pieces:
-                    token_ids = ids[start : start + length].tobytes()
-                    rows.append((doc_id, start, length, len(ids), sequence_id, offset, window, step_id, token_ids))
-                    offset += length
+        self._waiting: list[_Sequence] = []
+
+    def lay_out(self, sequences: Iterable[_Sequence], last: bool = False) -> pa.RecordBatch:
+        """A step lasts as long as its costliest sequence, so neighbours in cost share one.
+
+        Sequences that make no full step wait for the next call, unless this is the `last`.
+        """
+        by_cost = sorted([*self._waiting, *sequences], key=lambda one: (one.window, one.attention_cost()))
+        rows, self._waiting = [], []
+        for _, tier in groupby(by_cost, key=lambda sequence: sequence.window):
+            while step := list(islice(tier, self._size)):
+                if last or len(step) == self._size:
+                    rows += self._rows(step)
+                else:
+                    self._waiting += step
         return pa.record_batch([[row[column] for row in rows] for column in range(len(PIECES))], schema=PIECES)
+
+    def _rows(self, step: list[_Sequence]) -> Iterator[tuple]:
+        step_id = next(self._step_ids)
+        for window, pieces in step:
+            sequence_id, offset = next(self._sequence_ids), 0
+            for doc_id, ids, start, length in pieces:
+                token_ids = ids[start : start + length].tobytes()
+                yield doc_id, start, length, len(ids), sequence_id, offset, window, step_id, token_ids
+                offset += length

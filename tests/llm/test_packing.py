@@ -63,12 +63,13 @@ def test_all_tiers_are_used_and_short_documents_fill_long_windows_mostly_whole(p
 
 
 def test_a_step_has_one_window_and_sequences_of_like_cost(pieces):
-    work = waited = 0
+    work = waited = short_steps = 0
     for step in grouped(pieces, "step_id", "offset").values():
         costs = [sum(piece.length**2 for piece in own) for own in grouped(step, "sequence_id", "offset").values()]
         assert len(costs) <= 4 and len({piece.window for piece in step}) == 1
         work, waited = work + sum(costs), waited + max(costs) * len(costs)
-    assert work > 0.97 * waited
+        short_steps += len(costs) < 4
+    assert work > 0.97 * waited and short_steps <= 2 * 3
 
 
 def test_a_repeated_row_is_packed_twice_and_an_empty_table_not_at_all(spark, tokenizer_path):
