@@ -33,7 +33,7 @@ def test_the_latent_space_holds_nearly_as_much_as_the_exact_singular_vectors(spa
     assert word_count == sum(len(text.split()) for text in texts)
 
     passages = Passages.of(words_of(Ragged.from_bytes(pa.array(texts))))
-    counts = [np.bincount(passages.strides[first : first + 2].ravel(), minlength=TERMS + 1) for first in passages.firsts]
+    counts = [np.bincount(terms, minlength=TERMS + 1) for terms in passages.terms()]
     lengths = np.linalg.norm(counts * idf, axis=1, keepdims=True)
     matrix = counts * idf / lengths
     exact = np.linalg.eigvalsh(matrix @ matrix.T)[-12:].sum()
@@ -62,14 +62,15 @@ def test_copies_and_rewordings_are_found_as_by_checking_every_pair(spark):
     assert len(found) >= 0.95 * len(every_pair) and len(found & {(60 + at, at) for at in range(30)}) >= 29
 
 
-def test_a_loose_rewording_counts_only_with_the_answer(spark):
+def test_a_loose_rewording_counts_only_with_the_answer_and_an_excerpt_only_if_long(spark):
     dice = random.Random(14)
     question = [f"term{number}" for number in range(30)]
     loose = " ".join(word if at % 2 else "other" for at, word in enumerate(question))
-    texts = [f"{loose}? It is forty two.", f"{loose}? Nobody knows.", *[prose(dice, 80) for _ in range(200)]]
+    texts = [f"{loose}? It is forty two.", f"{loose}? Nobody knows.", " ".join(question[:13]), " ".join(question[:12])]
+    texts += [prose(dice, 80) for _ in range(200)]
     table = benchmark(spark, [(1, " ".join(question), "Forty-two")], "item_id long, text string, answer string")
     found = find_contamination(documents(spark, list(enumerate(texts))), table)
-    assert_same_rows(found.select("doc_id", "answer_found"), [(0, True)])
+    assert_same_rows(found.select("doc_id", "answer_found"), [(0, True), (2, False)])
 
 
 def test_odd_long_and_repeated_rows(spark):
