@@ -161,5 +161,5 @@ def _join_tile(tile: pa.Table, share: Fraction) -> pa.Table:
             joined = np.zeros(len(tile), bool)
             joined[groups[partners]] = True
             groups[joined[groups]] = groups[probe]
-    found = pa.table({"digest": tile["digest"], "node": tile["node"], "other": tile["node"].take(groups), "links": links})
-    return found.filter(links > 0)
+    columns = [tile["digest"], tile["node"], tile["node"].take(groups), links]
+    return pa.table(columns, ["digest", "node", "other", "links"]).filter(links > 0)

@@ -34,10 +34,11 @@ def fit_personal_data_model(
     At most `max_candidates` are drawn, by a hash of their text. Two thirds fit the trees. The rest calibrate them,
     and set each kind's threshold to the lowest probability, 0.5 at least, that gives `precision`.
     """
-    candidate = F.col("candidate")
-    marked = F.exists(
-        "spans", lambda span: (span.start == candidate.start) & (span.end == candidate.end) & (span.kind == candidate.kind)
-    )
+
+    def place(span: Column) -> Column:
+        return record(start=span.start.cast("int"), end=span.end.cast("int"), kind=span.kind)
+
+    marked = F.exists("spans", lambda span: place(span) == place(F.col("candidate")))
     proposed = annotated.select(F.xxhash64("text").alias("draw"), "spans", F.explode(_candidates()).alias("candidate"))
     examples = proposed.select("draw", "candidate.kind", "candidate.features", F.coalesce(marked, F.lit(False)))
     rows = examples.orderBy("draw", "features").limit(max_candidates).collect()

@@ -25,7 +25,7 @@ from stopflow.workspace import stage
 
 @dataclass(frozen=True)
 class Rule:
-    """Matches of the Java regex `pattern` are secrets of this `kind`, unless the regex `check` finds nothing in them."""
+    """Matches of the Java regex `pattern` are secrets of this `kind`, if the regex `check` is found in them."""
 
     kind: str
     pattern: str
@@ -85,7 +85,7 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 def _verified(rules: Sequence[Rule], is_candidate: dict[Rule, Column]) -> Column:
     def spans_of(order: int, rule: Rule) -> Column:
         matches = F.filter(find_all(text_or_empty(), rule.pattern), lambda match: match.value.rlike(rule.check))
-        spans = F.transform(matches, lambda match: record(start=match.start, order=order, end=match.end, kind=rule.kind))
+        spans = F.transform(matches, lambda one: record(start=one.start, order=order, end=one.end, kind=rule.kind))
         return only_if(is_candidate.get(rule, F.lit(True)), spans)
 
     ordered = F.sort_array(F.concat(*[spans_of(order, rule) for order, rule in enumerate(rules)]))

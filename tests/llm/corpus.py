@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sha", "vé", "dor", "ni", "pa", "ßu", "gel", "o", "wy"]
 FUNCTION_WORDS = ["the", "of", "and", "a", "to", "in"]
-ODD_TEXTS = [None, "", " \t\n", "x", "é" * 70, "😀    tab\there", "nul\x00byte"]
+ODD_TEXTS = [None, "", " \t\n", "x", "é" * 70, "😀 \u00a0\u2028 tab\there", "nul\x00byte"]
 
 # Names that the operators use for their own columns.
 CLASHING = """block cell digest node size score spans n_tokens partition start length offset window count row kind

@@ -42,7 +42,8 @@ def families(seed: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("threshold", "width", "shingles_per_tile"), [("0.75", 5, 200_000), ("0.75", 5, 5000), ("0.5", 2, 9000), ("1", 1, 10**6)]
+    ("threshold", "width", "shingles_per_tile"),
+    [("0.75", 5, 200_000), ("0.75", 5, 5000), ("0.5", 2, 9000), ("1", 1, 10**6)],
 )
 def test_groups_and_link_counts_are_exact_however_cells_are_tiled(spark, threshold, width, shingles_per_tile):
     rows = families(width)

@@ -16,8 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, assert_runs_no_python, documents, prose
 from tests.support.compare import assert_same_rows
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
-FRAGMENTS = ["password", "PassWd", "secret", "TOKEN", "api_key", "apikey", "toKen", "=", ":", " ", '"', "'", "\n"]
-FRAGMENTS += ["abc", "12345", "AKIA", "ABCDEFGH", "0123456789ab", "😀", "İ", "é", "=x", "﻿"]
+FRAGMENTS = ["password", "PassWd", "secret", "TOKEN", "api_key", "apikey", "to\u212aen", "=", ":", " ", '"', "'", "\n"]
+FRAGMENTS += ["abc", "12345", "AKIA", "ABCDEFGH", "0123456789ab", "😀", "\u0130", "é", "=x", "\ufeff"]
 SAMPLES = {
     "private_key": "-----BEGIN RSA PRIVATE KEY-----\nMADEUP+/==\n-----END RSA PRIVATE KEY-----",
     "github_token": "ghp_" + "Z" * 36,
@@ -72,7 +72,8 @@ def test_only_rules_without_mandatory_trigrams_scan_everything():
 def test_postings_are_intersected(spark):
     docs = documents(spark, [(1, "AKIA"), (2, "aki"), (3, "kia, aki"), (64, "kia"), (-1, "akia")])
     query = trigram_query("AKIA")
-    assert_same_rows(candidate_bitmaps(trigram_postings(docs, query.trigrams()), [query]), [(0, [10]), (-1, [-(2**63)])])
+    candidates = candidate_bitmaps(trigram_postings(docs, query.trigrams()), [query])
+    assert_same_rows(candidates, [(0, [0b1010]), (-1, [-(2**63)])])
 
 
 def test_the_scan_finds_what_every_regex_finds(spark):
@@ -90,10 +91,10 @@ def test_the_scan_finds_what_every_regex_finds(spark):
 
 def test_redaction_merges_overlaps_and_touches_nothing_else(spark):
     clean = prose(random.Random(8), 50)
-    texts = [f"😀 token = '{'a' * 30}'﻿ and AKIA{'Q' * 16}﻿é", clean, None, "", "secret=abcdef"]
+    texts = [f"😀 token = '{'a' * 30}'\ufeff and AKIA{'Q' * 16}\ufeffé", clean, None, "", "secret=abcdef"]
     docs = documents(spark, list(enumerate(texts)))
     masked = redact_secrets(docs)
-    expected = ["😀 [ASSIGN]'﻿ and [ACCESS]﻿é", clean, None, "", "[ASSIGN]"]
+    expected = ["😀 [ASSIGN]'\ufeff and [ACCESS]\ufeffé", clean, None, "", "[ASSIGN]"]
     assert_same_rows(masked.select("doc_id", "text"), enumerate(expected))
     assert_same_rows(masked.drop("text"), docs.drop("text"))
 

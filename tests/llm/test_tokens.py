@@ -15,8 +15,8 @@ from stopflow.llm.tokens import BytePairEncoder, tokenizer_file, with_token_coun
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.compare import assert_same_rows
 
-AWKWARD = ["'", "s", "t", "re", "ll", "'ve", " ", "  ", "\n", " ", "\x1c", "\x85", "aaa", "1", "²", "!", "é", "😀"]
-AWKWARD += ["<|endoftext|>", "<|endof", "text|>", "　", "́", "the", "=", "0"]
+AWKWARD = ["'", "s", "t", "re", "ll", "'ve", " ", "  ", "\n", "\u00a0", "\x1c", "\x85", "aaa", "1", "²", "!", "é", "😀"]
+AWKWARD += ["<|endoftext|>", "<|endof", "text|>", "\u3000", "\u0301", "the", "=", "0"]
 
 
 @pytest.fixture(scope="module")
