@@ -15,10 +15,14 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
+
+from stopflow.schemas import DOUBLE, LONG, schema
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FIT = pa.schema({"key": pa.int64(), "observations": pa.int64(), "weights": pa.list_(pa.float64()), "rmse": pa.float64()})
+_FIT = schema(key=LONG, observations=LONG, weights=ArrayType(DOUBLE), rmse=DOUBLE)
 
 
 def least_squares(rows: DataFrame, key: str, inputs: Sequence[str], target: str) -> DataFrame:
@@ -29,8 +33,7 @@ def least_squares(rows: DataFrame, key: str, inputs: Sequence[str], target: str)
     value = F.col(target).cast("decimal(19)")
     points = rows.groupBy(key, *inputs).agg(F.count("*"), F.sum(value), F.sum(value * value))
     sums = points.mapInArrow(_sum_products, "key bigint, products array<string>")
-    fits = sums.groupBy("key").applyInArrow(_fit, "key bigint, observations bigint, weights array<double>, rmse double")
-    return fits.withColumnRenamed("key", key)
+    return sums.groupBy("key").applyInArrow(_fit, _FIT).withColumnRenamed("key", key)
 
 
 def _sum_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,12 +56,12 @@ def _fit(sums: pa.Table) -> pa.Table:
     # Elimination leaves the weights in the last column, and below them the least sum of squares.
     for pivot in range(len(matrix) - 1):
         if not matrix[pivot, pivot]:
-            return pa.Table.from_pylist([fit], _FIT)
+            return pa.Table.from_pylist([fit], to_arrow_schema(_FIT))
         row = matrix[pivot] / matrix[pivot, pivot]
         matrix -= np.outer(matrix[:, pivot], row)
         matrix[pivot] = row
     fit |= {"weights": list(map(_nearest, matrix[:-1, -1])), "rmse": math.sqrt(matrix[-1, -1] / fit["observations"])}
-    return pa.Table.from_pylist([fit], _FIT)
+    return pa.Table.from_pylist([fit], to_arrow_schema(_FIT))
 
 
 def _nearest(value: Fraction) -> float:

@@ -175,7 +175,8 @@ class FileTable:
             stored = self._write_sections(new.withColumn("reserve", F.lit(False)), draft)
             if self.identity:
                 self._write_sections(self._reserves(old, self._scan(draft, [draft])), draft)
-            Generation(absorbed=generation.absorbed | dict([*loads, load]), rewrites=generation.rewrites + 1).save(draft)
+            absorbed = generation.absorbed | dict([*loads, load])
+            Generation(absorbed=absorbed, rewrites=generation.rewrites + 1).save(draft)
             yield stored
 
     def read(self, sections: Container[int] | None = None) -> DataFrame:

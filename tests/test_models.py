@@ -124,7 +124,8 @@ def test_dwell_model_finds_an_exact_law_and_no_fit_for_constant_boardings(spark)
 @pytest.mark.parametrize("glitch", [(1e8, 1e8), (1e200, 0.0)])
 def test_dwell_model_matches_an_exact_fit_beside_a_huge_count(spark, glitch):
     dice = random.Random(3)
-    stops = [(float(dice.randrange(6)), float(dice.randrange(6)), dice.randrange(90)) for _ in range(40)] + [(*glitch, 30)]
+    stops = [(float(dice.randrange(6)), float(dice.randrange(6)), dice.randrange(90)) for _ in range(40)]
+    stops.append((*glitch, 30))
     columns = [list(map(Fraction, column)) for column in zip(*stops, strict=True)]
     means = [sum(column) / len(stops) for column in columns]
 
@@ -154,7 +155,8 @@ def test_the_more_absurd_speed_ranks_first(spark):
 def test_forecast_is_the_same_in_any_unit(runs, factor):
     plain = forecast.forecast_boardings(runs, glitch_deviations=math.inf)
     scaled = forecast.forecast_boardings(runs.withColumn("ons", F.col("ons") * factor), glitch_deviations=math.inf)
-    assert_same_rows(scaled.select("trip_id", F.col("predicted_ons") / factor), plain.select("trip_id", "predicted_ons"))
+    predicted = F.col("predicted_ons")
+    assert_same_rows(scaled.select("trip_id", predicted / factor), plain.select("trip_id", predicted))
 
 
 def test_clustering_settles_from_the_worst_start(spark, monkeypatch):

@@ -210,7 +210,7 @@ def test_days_are_merged_as_they_finish_and_late_messages_still_reach_them(topic
 
 
 @pytest.mark.parametrize("job_type", [Subscriber, UniqueTrips, RouteActivity, PublishSessions])
-def test_a_read_costs_no_more_as_history_grows(request, spark, topic, subscriber, tmp_path, state, monkeypatch, job_type):
+def test_reads_keep_a_steady_cost(request, spark, topic, subscriber, tmp_path, state, monkeypatch, job_type):
     def scan_and_count(table, base, folders, scan=FileTable._scan):
         rows = scan(table, base, folders)
         files_scanned[-1].extend(rows.inputFiles())
