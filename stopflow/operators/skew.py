@@ -10,6 +10,8 @@ from pyspark.sql.types import ArrayType
 from stopflow.workspace import materialize
 
 SALTS = 64
+# Without adaptive execution, so many of the most frequent keys are salted. No other can hold much of any table.
+SALTED_KEYS = 1000
 
 # Groups are cut into slices of about this many rows, or into larger ones once MAX_CUTS is reached.
 SLICE_ROWS = 20_000
@@ -24,12 +26,11 @@ def join_hot(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     counts on the join's partitioning, which a plain join between aggregates on the same keys rules out.
     Null-safe equality partitions on derived keys, and so meets both conditions.
 
-    Where adaptive execution is off, the keys are salted instead.
+    Where adaptive execution is off, the most frequent keys are salted instead.
     """
     keys = list(keys)
     if not _splits_skewed_joins(rows.sparkSession):
-        rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        rows, lookup = _salted(rows, lookup, keys)
         keys.append("_salt")
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -85,6 +86,21 @@ def _splits_skewed_joins(spark: SparkSession) -> bool:
     return all(spark.conf.get(setting).lower() == "true" for setting in settings)
 
 
+def _salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Spread the rows of frequent keys over all values of `_salt`, and copy just those keys of the lookup."""
+    # As text, equal numbers hash alike even if the two sides store them in different widths.
+    key = F.xxhash64(*[F.col(name).cast("string") for name in keys])
+    counts = rows.groupBy(key.alias("_hot")).count().where(F.col("count") > SALTS)
+    hot = F.broadcast(counts.orderBy(F.desc("count"), "_hot").limit(SALTED_KEYS).select("_hot"))
+    salts = F.when(F.isnull("_hot"), 1).otherwise(SALTS)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot")
+
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return with_salt(rows, F.spark_partition_id() % salts), with_salt(lookup, every_salt)
+
+
 def _window_sums(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, Column]
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stopflow.operators.gate import ROW_BATCHES, Gate
 from stopflow.operators.quantiles import histogram, percentile
-from stopflow.operators.skew import join_hot, with_running_sums
+from stopflow.operators.skew import SALTS, _salted, join_hot, with_running_sums
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import record
 
@@ -54,6 +54,12 @@ def test_join_keeps_the_meaning_of_each_join_type(spark, configure, adaptive, ho
     assert_same_rows(join_hot(rows, lookup, ["key"], how), [(key,) for key in keys * 3])
 
 
+def test_salting_copies_only_the_frequent_keys_of_the_lookup(spark):
+    rows = spark.range(3000).select(F.greatest("id", F.lit(1000)).alias("key"))
+    _, lookup = _salted(rows, spark.range(3000).select(F.col("id").cast("int").alias("key")), ["key"])
+    assert lookup.count() == 3000 + SALTS - 1
+
+
 def test_a_giant_batch_is_split_at_the_gate(skewed, configure):
     configure(LARGE_DATA)
     fields = {name: F.lit(value) for name, value in record().items()}
