@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from stopflow.functions.once import built_once, using
 from stopflow.functions.text import strip
 
+# What may follow a `<`. Whichever of the last three begins first hides the others, so they are matched in one pass.
 _ATTRIBUTES = r"""[\s/](?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+"""
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
 _RAW_TEXT = rf"(?i:(script|style)(?:{_ATTRIBUTES}|(?=>)).*?(?:</\1(?=[\s/>])[^>]*+>?|\z))"
-# Whichever of these begins first hides the others, so all are matched in one pass. Of a tag, groups 2 to 5 hold the
-# `<`, the name, the attributes and the `>`. A page is mostly `<td>` and `</td>`, which are given up on at once.
-_COMMENT_SCRIPT_OR_TAG = rf"(?s)<(?:{_COMMENT}|{_RAW_TEXT})|(<)(?!td>)(?!/td>)(/?+[A-Za-z]\w*+)({_ATTRIBUTES})(>)"
+_TAG_WITH_ATTRIBUTES = rf"(/?+[A-Za-z]\w*+){_ATTRIBUTES}>"
 _INNER_TAG = r"<[A-Za-z/!?][^<>]*+(?:>|\z)"
 _REST_OF_TAG = r"(?:>|[\s/][^<>]*+>)"
 
@@ -46,13 +45,16 @@ _WINDOWS_CODES = range(0x80, 0xA0)
 def visible_markup(page: Column) -> Column:
     """`page` without comments, scripts and styles."""
     hidden = _contains_any(page, "!--", "<s", "<S")
-    return F.when(hidden, F.regexp_replace(page, _COMMENT_SCRIPT_OR_TAG, "$2$3$4$5")).otherwise(page)
+    pattern = f"(?s)<(?:{_COMMENT}|{_RAW_TEXT})|(<{_TAG_WITH_ATTRIBUTES})"
+    return F.when(hidden, F.regexp_replace(page, pattern, "$2")).otherwise(page)
 
 
 def plain_markup(page: Column) -> Column:
     """The visible markup of `page`, without attributes."""
     dressed = _contains_any(page, "=", "!--", "<s", "<S")
-    return F.when(dressed, F.regexp_replace(page, _COMMENT_SCRIPT_OR_TAG, "$2$3$5")).otherwise(page)
+    # A page is mostly `<td>` and `</td>`, which are given up on at once. Comments and scripts leave a nameless tag.
+    pattern = f"(?s)<(?!td>)(?!/td>)(?:{_COMMENT}|{_RAW_TEXT}|{_TAG_WITH_ATTRIBUTES})"
+    return F.when(dressed, F.replace(F.regexp_replace(page, pattern, "<$2/>"), F.lit("</>"))).otherwise(page)
 
 
 def has_table(markup: Column) -> Column:
