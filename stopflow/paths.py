@@ -41,9 +41,12 @@ class SharedPath:
         joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted("/".join(one.split("/")[-1 - pattern.count("/") :]) for one in joined.split("\0"))
 
+    def numbers(self, prefix: str) -> list[int]:
+        """The N of every entry named `<prefix>N`, in order."""
+        return sorted(int(name.removeprefix(prefix)) for name in self.matches(f"{prefix}*"))
+
     def highest_number(self, prefix: str) -> int | None:
-        """The greatest N among the entries named `<prefix>N`."""
-        return max((int(name.removeprefix(prefix)) for name in self.matches(f"{prefix}*")), default=None)
+        return max(self.numbers(prefix), default=None)
 
     @contextmanager
     def drafting(self, name: str | Callable[[], str]) -> Iterator["SharedPath"]:

@@ -65,13 +65,20 @@ class Generation:
             if wanted is None or int(section) in wanted
         ]
 
-    def later_loads(self, table: SharedPath, writer: str = "*") -> list[Load]:
+    def later_loads(self, table: SharedPath) -> list[Load]:
         """The committed loads that this generation has not absorbed, in order."""
         loads = []
-        for shelf in table.matches(f"writer={writer}/shelf=*"):
+        for shelf in table.matches("writer=*/shelf=*"):
             name, shelf_number = (part.partition("=")[2] for part in shelf.split("/"))
             last = self.absorbed.get(name, -1)
             if int(shelf_number) >= last // LOADS_PER_SHELF:
-                numbers = [int(folder.removeprefix("load=")) for folder in (table / shelf).matches("load=*")]
-                loads += [Load(name, number) for number in numbers if number > last]
+                loads += [Load(name, number) for number in (table / shelf).numbers("load=") if number > last]
         return sorted(loads)
+
+    def last_number(self, table: SharedPath, writer: str) -> int:
+        """The number of the writer's last load or rewrite, or -1."""
+        last, folder = self.absorbed.get(writer, -1), table / f"writer={writer}"
+        for shelf in reversed(folder.numbers("shelf=")):
+            if numbers := (folder / f"shelf={shelf}").numbers("load="):
+                return max(last, numbers[-1])
+        return last

@@ -79,9 +79,7 @@ class FileTable:
 
     def next_load(self, writer: str) -> Load:
         """The load after the last one that `writer` has committed here."""
-        generation = Generation.latest(self.path)
-        last = generation.absorbed | dict(generation.later_loads(self.path, writer))
-        return Load(writer, last.get(writer, -1) + 1)
+        return Load(writer, Generation.latest(self.path).last_number(self.path, writer) + 1)
 
     def is_unused(self) -> bool:
         """Whether nothing has been committed yet."""
