@@ -145,21 +145,27 @@ class _Split:
 
     def segments(self, texts: Ragged) -> tuple[np.ndarray, ...]:
         """The start and end of each segment among the texts' bytes, and the hash of its anchor."""
+        changes, anchors = self._anchor_changes(texts.values)
+        text_starts = texts.offsets[:-1][texts.lengths >= self.window]
+        starts = np.sort(np.append(changes, text_starts))
+        starts = starts[run_starts(starts)]
+        ends = np.append(starts[1:] + self.window - 1, len(texts.values))[: len(starts)]
+        ends = np.minimum(ends, texts.offsets[texts.rows_at(starts) + 1])
+        inside = starts + self.window <= ends
+        return starts[inside], ends[inside], anchors[np.searchsorted(changes, starts[inside], "right") - 1]
+
+    def _anchor_changes(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows whose anchor lies elsewhere than their predecessor's, and its hash."""
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-        for rows, part in texts.slices(SCAN_BYTES):
-            long_enough = np.flatnonzero(part.lengths >= self.window)
-            if not len(long_enough):
-                continue
-            hashes = window_hashes(part.values, self.anchor_bytes)
+        for base in range(0, len(data) - self.window + 1, SCAN_BYTES):
+            hashes = window_hashes(data[base : base + SCAN_BYTES + self.window - 1], self.anchor_bytes)
             numbered = hashes & ~LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
             least = _sliding_minimum(numbered, self.window - self.anchor_bytes + 1)
-            changes = np.append(run_starts(least), True)
-            changes[part.offsets[long_enough]] = changes[part.offsets[long_enough + 1] - self.window + 1] = True
-            cuts = np.flatnonzero(changes)
-            inside = cuts[:-1] + self.window <= part.offsets[part.rows_at(cuts[:-1]) + 1]
-            starts, ends, base = cuts[:-1][inside], cuts[1:][inside] + self.window - 1, texts.offsets[rows.start]
-            found.append((base + starts, base + ends, mix(hashes[least[starts] & LOW_HALF])))
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
+            windows = np.flatnonzero(run_starts(least))
+            places = (least[windows] & LOW_HALF).astype(np.int64)
+            found.append((base + windows, base + places, mix(hashes[places])))
+        windows, places, anchors = map(np.concatenate, zip(*found, strict=True))
+        return windows[run_starts(places)], anchors[run_starts(places)]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
