@@ -10,10 +10,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopflow.llm.arrays import Ragged, ranges
 
 LONG = np.iinfo(np.int64)
+SCORES_AT_ONCE = 2 << 20
+RESULTS = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
 
 
 def quantized(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -27,21 +30,27 @@ def quantized(embeddings: DataFrame, scale: int) -> DataFrame:
     return embeddings.where(finite).select("vec_id", vector.alias("vector"))
 
 
-def top_k(
-    vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = 4096, block_rows: int = 1024
-) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int, task_numbers: int = 2_000_000) -> DataFrame:
     """The `k` vectors with the highest inner product for each query: `query_id`, `rank`, `vec_id`, `score`.
 
-    Both tables have a `vec_id` and an integer `vector`. A query never finds its own id, and gets fewer results if
-    there are fewer vectors. Ties go to the smaller id. A row with a null id, vector or component takes no part,
-    and the components that a shorter vector lacks are 0. A repeated vector is a result each time; of queries with
-    one id the least vector counts. Scores beyond 64 bits are reported as the nearest long.
+    Both tables have a `vec_id` and an integer `vector`. A shard or block holds about `task_numbers` numbers; the
+    larger they are, the fewer copies of the other table are shuffled.
+
+    A query never finds its own id, and gets fewer results if there are fewer vectors. Ties go to the smaller id.
+    A row with a null id, vector or component takes no part, and the components that a shorter vector lacks are 0.
+    A repeated vector is a result each time; of queries with one id the least vector counts. Scores beyond 64 bits
+    are reported as the nearest long.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     vectors = _complete(vectors)
     queries = _complete(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    shards, blocks = (math.ceil(rows.count() / size) or 1 for rows, size in ((vectors, shard_rows), (queries, block_rows)))
+
+    def parts(rows: DataFrame, beside_vector: int) -> int:
+        return math.ceil((rows.agg(F.sum(F.size("vector") + beside_vector)).first()[0] or 1) / task_numbers)
+
+    blocks = parts(queries, beside_vector=3 * k)
+    shards = max(parts(vectors, beside_vector=1), vectors.sparkSession.sparkContext.defaultParallelism // blocks)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard.sort_by("vec_id"), block, k)
@@ -49,57 +58,64 @@ def top_k(
     stored = vectors.select(_one_of(shards).alias("shard"), _each_of(blocks).alias("block"), "vec_id", "vector")
     asked = queries.select(_each_of(shards).alias("shard"), _one_of(blocks).alias("block"), "vec_id", "vector")
     tasks = stored.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-    found = tasks.applyInArrow(search, "query_id long, vec_id long, score long")
+    found = tasks.applyInArrow(search, from_arrow_schema(RESULTS))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def threshold_search(
-    vectors: np.ndarray, queries: np.ndarray, barred: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """The query, vector and score of every result, and the number of vectors that had to be scored.
-
-    `barred[query, vector]` rules a result out. Ties go to the earlier vector. The queries descend together, so
-    that a vector which one of them meets is scored for all that are still open in one matrix product.
-    """
-    size = len(vectors)
-    reach = (vectors.shape[1] * _magnitude(vectors) * _magnitude(queries) + 1) * size
-    lists = np.argsort(vectors, axis=0, kind="stable")
-    # Doubles are the fastest exact integers up to 2^53; Python's own take over from there.
-    exact = np.float64 if reach < 2**53 else object
-    vectors, queries = vectors.astype(exact), queries.astype(exact)
-    levels = np.take_along_axis(vectors, lists, axis=0)
-
-    # One number orders the results: score * size, plus more the earlier the vector.
-    best = np.full((len(queries), k), -reach, exact)
-    seen, open_queries, depth = np.zeros(size, bool), np.arange(len(queries)), 0
-    while len(open_queries) and not seen.all():
-        weights = queries[open_queries]
-        descent = slice(depth, depth := min(size, depth + 1 + depth // 2))
-        from_top, from_bottom = (weights >= 0).any(axis=0), (weights < 0).any(axis=0)
-        met = np.union1d(lists[::-1][descent, from_top], lists[descent, from_bottom])
-        met = met[~seen[met]]
-        seen[met] = True
-
-        merits = weights @ vectors[met].T * size + (size - 1 - met)
-        merits[barred[np.ix_(open_queries, met)]] = -reach
-        best[open_queries] = np.partition(np.hstack([best[open_queries], merits]), -k, axis=1)[:, -k:]
-        bound = (weights * np.where(weights >= 0, levels[size - depth], levels[depth - 1])).sum(axis=1)
-        open_queries = open_queries[best[open_queries].min(axis=1) < (bound + 1) * size]
-
-    query, place = np.nonzero(best > -reach)
-    merits = best[query, place]
-    return query, (size - 1 - merits % size).astype(np.int64), merits // size, int(seen.sum())
+class SortedLists:
+    """Some vectors in the order of each dimension, for queries with components up to `largest_weight`."""
+
+    def __init__(self, vectors: np.ndarray, largest_weight: int):
+        self._reach = (vectors.shape[1] * _magnitude(vectors) * largest_weight + 1) * len(vectors)
+        # Doubles are the fastest exact integers up to 2^53; Python's own take over from there.
+        self._vectors = vectors.astype(np.float64 if self._reach < 2**53 else object)
+        self._lists = np.argsort(vectors, axis=0)
+
+    def search(self, queries: np.ndarray, barred: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """The query, vector and score of every result, and the number of vectors that had to be scored.
+
+        `barred[query, vector]` rules a result out. Ties go to the earlier vector. The queries descend together, so
+        that a vector which one of them meets is scored for all that are still open in one matrix product.
+        """
+        size, queries = len(self._vectors), queries.astype(self._vectors.dtype)
+        # One number orders the results: score * size, plus more the earlier the vector.
+        best = np.full((len(queries), k), -self._reach, queries.dtype)
+        seen, open_queries, depth = np.zeros(size, bool), np.arange(len(queries)), 0
+        while len(open_queries) and not seen.all():
+            weights = queries[open_queries]
+            descent = slice(depth, depth := min(size, depth + 1 + depth // 2))
+            from_top, from_bottom = (weights >= 0).any(axis=0), (weights < 0).any(axis=0)
+            met = np.union1d(self._lists[::-1][descent, from_top], self._lists[descent, from_bottom])
+            met = met[~seen[met]]
+            seen[met] = True
+
+            merits = weights @ self._vectors[met].T * size + (size - 1 - met)
+            merits[barred[np.ix_(open_queries, met)]] = -self._reach
+            best[open_queries] = np.partition(np.hstack([best[open_queries], merits]), -k, axis=1)[:, -k:]
+            bound = (weights * np.where(weights >= 0, self._level(size - depth), self._level(depth - 1))).sum(axis=1)
+            open_queries = open_queries[best[open_queries].min(axis=1) < (bound + 1) * size]
+
+        query, place = np.nonzero(best > -self._reach)
+        merits = best[query, place]
+        return query, (size - 1 - merits % size).astype(np.int64), merits // size, int(seen.sum())
+
+    def _level(self, place: int) -> np.ndarray:
+        """The value at this place of each list."""
+        return self._vectors[self._lists[place], np.arange(self._vectors.shape[1])]
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     vec_ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
     vectors, queries = Ragged.from_lists(shard["vector"]), Ragged.from_lists(block["vector"])
     width = max(vectors.lengths.max(initial=1), queries.lengths.max(initial=1))
-    own = query_ids[:, None] == vec_ids
-    query, vector, scores, _ = threshold_search(_matrix(vectors, width), _matrix(queries, width), own, k)
-    scores = np.clip(scores, LONG.min, LONG.max).astype(np.int64)
-    return pa.table({"query_id": query_ids[query], "vec_id": vec_ids[vector], "score": scores})
+    queries = _matrix(queries, width)
+    lists, results = SortedLists(_matrix(vectors, width), _magnitude(queries)), []
+    for some in np.array_split(np.arange(len(queries)), len(queries) * len(vectors) // SCORES_AT_ONCE + 1):
+        query, vector, scores, _ = lists.search(queries[some], query_ids[some, None] == vec_ids, k)
+        scores = np.clip(scores, LONG.min, LONG.max).astype(np.int64)
+        results.append(pa.table([query_ids[some][query], vec_ids[vector], scores], schema=RESULTS))
+    return pa.concat_tables(results).combine_chunks()
 
 
 def _matrix(rows: Ragged, width: int) -> np.ndarray:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopflow.llm.queries import nearest_vectors
-from stopflow.llm.search import quantized, threshold_search, top_k
+from stopflow.llm.search import SortedLists, quantized, top_k
 from stopflow.llm.statements import NEAREST_VECTORS
 from tests.support.compare import assert_same_rows
 
@@ -33,14 +33,14 @@ def test_shards_and_blocks_give_the_exact_result_with_ties_to_the_smaller_id(spa
     vectors = [(key, [dice.randint(-spread, spread) for _ in range(width)]) for key in range(-50, 550)]
     vectors += [(key, vectors[0][1]) for key in range(1000, 1300)] + [(2000, [0] * width)]
     queries = vectors[::20]
-    found = top_k(table(spark, vectors), table(spark, queries), 7, shard_rows=250, block_rows=16)
+    found = top_k(table(spark, vectors), table(spark, queries), 7, task_numbers=500)
     assert_same_rows(found, brute_force(vectors, queries, 7))
 
 
 def test_the_search_stops_long_before_the_lists_end():
     vectors = np.random.default_rng(0).normal(0, 1000, (20_000, 3)).astype(np.int64)
     queries = vectors[:5]
-    query, _, scores, scored = threshold_search(vectors, queries, np.zeros((5, len(vectors)), bool), 10)
+    query, _, scores, scored = SortedLists(vectors, 10_000).search(queries, np.zeros((5, len(vectors)), bool), 10)
     assert scored < len(vectors) / 4
     for row, all_scores in enumerate(queries @ vectors.T):
         assert sorted(scores[query == row]) == sorted(all_scores)[-10:]
