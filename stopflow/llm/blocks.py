@@ -19,7 +19,8 @@ from stopflow.llm.arrays import Ragged, offsets_of, run_offsets
 from stopflow.llm.documents import digest, identified
 
 BLOCK_BYTES = 4 << 20
-KEYS_PER_BUCKET = 1_500_000
+KEYS_PER_BUCKET = 1_000_000
+ROWS_PER_BATCH = 1000
 TALLIES = "block int, bucket int, marks binary, counts binary"
 HALF = np.uint64(32)
 LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -69,7 +70,7 @@ class TextBlocks:
     ) -> DataFrame:
         """Count the 64-bit hashes that `keys_of` finds in all texts, and call `step` with each block and the counts.
 
-        A key gets the same count in every block. It is never too low; about one key in 3,000 shares its short
+        A key gets the same count in every block. It is never too low; about one key in 4,000 shares its short
         mark with another and gets their sum.
         """
         buckets = self.parts(bytes_per_key * KEYS_PER_BUCKET)
@@ -95,8 +96,9 @@ def _collapse_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         merged = keys.group_by("digest", use_threads=False).aggregate(
             [("doc_id", "min"), ("row", "count"), ("row", "min")]
         )
-        columns = [merged["digest"], merged["doc_id_min"], merged["row_count"], batch["text"].take(merged["row_min"])]
-        yield from pa.table(columns, ["digest", "doc_id", "copies", "text"]).to_batches(1000)
+        for some in merged.to_batches(ROWS_PER_BATCH):
+            columns = [some["digest"], some["doc_id_min"], some["row_count"], batch["text"].take(some["row_min"])]
+            yield pa.record_batch(columns, ["digest", "doc_id", "copies", "text"])
 
 
 def _shortened(keys: np.ndarray, buckets: int) -> np.ndarray:

@@ -19,7 +19,7 @@ from stopflow.llm.arrays import Ragged, offsets_of, run_offsets, run_starts
 from stopflow.llm.documents import text_or_empty
 from stopflow.llm.pretokens import PreTokenizer
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 NO_MERGE = np.iinfo(np.int32).max
 
 
