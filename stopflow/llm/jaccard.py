@@ -44,6 +44,7 @@ def jaccard_groups(
 
     A null or wordless text has an empty set and links with nothing. A repeated row is a copy like any other and
     gets its own result; a row without `doc_id` gets none. Texts whose least ids are equal share a component.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or min(words, shingles_per_tile) < 1:
         raise ValueError("threshold must lie in (0, 1], and words and shingles_per_tile must be at least 1")

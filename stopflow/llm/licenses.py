@@ -35,7 +35,8 @@ def scan_licenses(
 
     Of several notices in a text the longest counts; of several licence files in a folder, the closest match, then the
     least path. A null or empty text names nothing but may inherit. A null path neither inherits nor hands down.
-    Every row gets a result, repeated ones and null ids too.
+    Every row gets a result, repeated ones and null ids too. Long texts are read whole, other columns are ignored,
+    and an empty table gives no rows.
     """
     matcher = TemplateMatcher(templates)
 

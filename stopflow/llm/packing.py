@@ -42,7 +42,8 @@ def pack_documents(
     steps are full, except a partition's last. The layout, but not the ids, thus depends on the partitioning.
 
     A null or empty text is the end id alone, and a text beyond the longest window is cut. Of pieces equally long
-    the later is placed first. A repeated row is packed again; a row without `doc_id` is left out.
+    the later is placed first. A repeated row is packed again; a row without `doc_id` is left out. Other columns are
+    ignored, and an empty table gives no pieces.
     """
     if min(*windows, sequences_per_step, pool_tokens) < 1:
         raise ValueError("windows, steps and pools must have positive sizes")

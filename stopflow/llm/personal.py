@@ -60,7 +60,7 @@ def with_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
 
     They are ordered by start; then the longer, the strict, the likelier and the kind's name come first. A selected
     candidate that lies within earlier spans is left out. Null and empty texts have none. Every row is scanned on its
-    own and without a shuffle, so repeated rows and null ids stay.
+    own and without a shuffle, so repeated rows, null ids and all other columns stay, and an empty table stays empty.
     """
     thresholds = F.create_map(*[F.lit(part) for pair in model.thresholds.items() for part in pair])
 

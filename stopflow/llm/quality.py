@@ -57,7 +57,7 @@ def with_quality_scores(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """Add `quality_score`, from 0 to 1: how likely the whole `text` is to have the label 1.
 
     A null or wordless text is one empty passage. Every row is scored on its own and without a shuffle, so repeated
-    rows and null ids stay. A model that saw no labels gives 0.5.
+    rows, null ids and all other columns stay, and an empty table stays empty. A model that saw no labels gives 0.5.
     """
 
     @F.arrow_udf("double")

@@ -34,16 +34,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(vectors, queries=vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> AttentionModel:
+def quality_model(spark: SparkSession, folder: str) -> AttentionModel:
     """The classifier learnt from two thirds of the labels. The other third is held out to measure it by."""
-    return fit_quality_model(docs, read_table(spark, folder, "labels").where(~_held_out()))
+    labels = read_table(spark, folder, "labels").where(~_held_out())
+    return fit_quality_model(read_table(spark, folder, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and predicted label, and whether its own label was held out."""
     docs = read_table(spark, folder, "documents")
     score = F.col("quality_score")
-    return with_quality_scores(docs, quality_model(spark, docs, folder)).select(
+    return with_quality_scores(docs, quality_model(spark, folder)).select(
         "doc_id", _held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
     )
 
@@ -93,8 +94,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data, kind by kind: counts and a digest of the strict matches, and all spans."""
     model = fit_personal_data_model(annotated_examples(spark))
     scanned = with_personal_data(read_table(spark, folder, "documents"), model)
-    by_kind = F.transform(F.lit(list(CUES)), lambda kind: F.filter("personal_data", lambda span: span.kind == kind))
-    spans = F.flatten(by_kind)
+    in_order = F.sort_array("personal_data")
+    spans = F.flatten(F.transform(F.lit(list(CUES)), lambda kind: F.filter(in_order, lambda span: span.kind == kind)))
     summary = _span_summary(F.filter(spans, lambda span: span.strict), [form.kind for form in STRICT_FORMATS])
     return scanned.select("doc_id", *summary, listed(spans).alias("spans"))
 

@@ -59,7 +59,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, segments_per_shard: in
     Such strings never cross documents, may overlap, and are judged on the input. A cut may fall inside a character.
 
     Null, empty and short texts lose nothing. A repeated row gives one result, and a row without `doc_id` none.
-    Different texts under one id give a result each, and neither is earlier at the same position.
+    Different texts under one id give a result each, and neither is earlier at the same position. Long texts are
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
     blocks = TextBlocks.of(docs)
 

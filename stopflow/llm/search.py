@@ -39,7 +39,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, task_numbers: int = 2_
     A query never finds its own id, and gets fewer results if there are fewer vectors. Ties go to the smaller id.
     A row with a null id, vector or component takes no part, and the components that a shorter vector lacks are 0.
     A repeated vector is a result each time; of queries with one id the least vector counts. Scores beyond 64 bits
-    are reported as the nearest long.
+    are reported as the nearest long. Other columns are ignored, and an empty table gives no results.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -60,6 +60,7 @@ def with_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     They are ordered by start, and on a tie as the rules are. Spans of different rules may overlap. Null and empty
     texts have none. Every row keeps its own result: ids that are null or repeated only widen the candidates.
+    All other columns stay, and an empty table stays empty.
     """
     if not rules:
         raise ValueError("there must be at least one rule")

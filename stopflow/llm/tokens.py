@@ -32,7 +32,8 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `n_tokens`: what the tokenizers library gives for the whole `text`, with no special tokens added.
 
     Null and empty texts have 0 tokens, and a special token's string counts as one. Every row is counted on its
-    own, so repeated rows and null ids stay. Nothing is shuffled, and only this process opens the vocabulary.
+    own, so repeated rows, null ids and all other columns stay, and an empty table stays empty. Nothing is shuffled,
+    and only this process opens the vocabulary.
     """
     encoder = BytePairEncoder(tokenizer_path)
 
