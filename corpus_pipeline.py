@@ -4,7 +4,7 @@
 
 The corpus folder holds the Parquet tables `documents`, `labels` and `benchmark`. Each stage is written as a table
 before the next reads it, so a lost executor costs only the tasks of one stage. All stages but the last keep every
-column of the documents, and an empty table passes through them all.
+column of the documents, whatever its name. Texts of any length are read whole, and an empty table stays empty.
 """
 
 import argparse
@@ -26,7 +26,7 @@ from stopflow.workspace import stage
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier scores below 0.5. A null text is scored as empty; without labels, all rows stay."""
-    return drop_low_quality(docs, quality_model(spark, docs, sf_dir))
+    return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
