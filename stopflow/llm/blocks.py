@@ -14,13 +14,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopflow.llm.arrays import Ragged, offsets_of, run_offsets
-from stopflow.llm.documents import digest, identified
+from stopflow.llm.documents import digest, identified, use_small_batches
 
 BLOCK_BYTES = 4 << 20
 KEYS_PER_BUCKET = 1_000_000
-ROWS_PER_BATCH = 1000
+COPIES = pa.schema({"digest": pa.binary(), "doc_id": pa.int64(), "copies": pa.int64(), "text": pa.string()})
 TALLIES = "block int, bucket int, marks binary, counts binary"
 HALF = np.uint64(32)
 LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -40,14 +41,15 @@ class TextBlocks:
 
     @classmethod
     def of(cls, docs: DataFrame) -> "TextBlocks":
+        use_small_batches(docs.sparkSession)
         rows = identified(docs)
         total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        schema = "digest binary, doc_id long, copies long, text string"
-        collapsed = rows.withColumn("digest", digest("text")).mapInArrow(_collapse_copies, schema)
+        single = rows.select(digest("text").alias("digest"), "doc_id", F.lit(1).cast("long").alias("copies"), "text")
+        collapsed = single.mapInArrow(_collapse_copies, from_arrow_schema(COPIES))
         block = F.pmod(F.xxhash64("digest"), F.lit(_parts(docs, total, BLOCK_BYTES))).cast("int")
         alike = collapsed.withColumn("block", block).repartition("block").groupBy("block", "digest")
-        merged = [F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies"), F.first("text").alias("text")]
-        return cls(alike.agg(*merged), total)
+        text = F.first("text", ignorenulls=True).alias("text")
+        return cls(alike.agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies"), text), total)
 
     def parts(self, bytes_each: int) -> int:
         """How many parts give each at most so many bytes of the corpus, and every core some parts."""
@@ -90,15 +92,24 @@ def _parts(rows: DataFrame, total: int, each: int) -> int:
 
 
 def _collapse_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each batch's equal texts, so that a huge group of copies is small before it is shuffled."""
+    """Pass on each text of a task once, and at the end one row without text for all its further copies.
+
+    So a huge group of copies is small before it is shuffled.
+    """
+    seen, further = set(), {}
     for batch in batches:
-        keys = pa.table({"digest": batch["digest"], "doc_id": batch["doc_id"], "row": np.arange(len(batch))})
-        merged = keys.group_by("digest", use_threads=False).aggregate(
-            [("doc_id", "min"), ("row", "count"), ("row", "min")]
-        )
-        for some in merged.to_batches(ROWS_PER_BATCH):
-            columns = [some["digest"], some["doc_id_min"], some["row_count"], batch["text"].take(some["row_min"])]
-            yield pa.record_batch(columns, ["digest", "doc_id", "copies", "text"])
+        is_new = np.zeros(len(batch), bool)
+        for row, (key, doc_id) in enumerate(zip(batch["digest"].to_pylist(), batch["doc_id"].to_pylist(), strict=True)):
+            if key in seen:
+                least, copies = further.get(key, (doc_id, 0))
+                further[key] = min(least, doc_id), copies + 1
+            else:
+                seen.add(key)
+                is_new[row] = True
+        yield batch.filter(is_new).cast(COPIES)
+    if further:
+        columns = [list(further), *map(list, zip(*further.values(), strict=True)), [None] * len(further)]
+        yield pa.record_batch(columns, schema=COPIES)
 
 
 def _shortened(keys: np.ndarray, buckets: int) -> np.ndarray:

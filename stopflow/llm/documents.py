@@ -3,12 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a corpus folder."""
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    Spark's default batches are copied several times on their way, and both sides keep that memory afterwards.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopflow.llm.arrays import Ragged, ranges, run_offsets, run_starts
-from stopflow.llm.documents import text_or_empty
+from stopflow.llm.documents import text_or_empty, use_small_batches
 from stopflow.llm.hashing import AT_PUNCTUATION, GOLDEN, Words, split_words
 from stopflow.llm.license_texts import TEMPLATES
 from stopflow.operators.skew import best_per_key, join_hot
@@ -38,6 +38,7 @@ def scan_licenses(
     Every row gets a result, repeated ones and null ids too. Long texts are read whole, other columns are ignored,
     and an empty table gives no rows.
     """
+    use_small_batches(files.sparkSession)
     matcher = TemplateMatcher(templates)
 
     @F.arrow_udf("struct<license: string, similarity: double>")

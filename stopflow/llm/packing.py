@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopflow.llm.arrays import Ragged
-from stopflow.llm.documents import identified
+from stopflow.llm.documents import identified, use_small_batches
 from stopflow.llm.tokens import BATCH_BYTES, BytePairEncoder
 
 NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "window", "step_id")
@@ -47,6 +47,7 @@ def pack_documents(
     """
     if min(*windows, sequences_per_step, pool_tokens) < 1:
         raise ValueError("windows, steps and pools must have positive sizes")
+    use_small_batches(docs.sparkSession)
     encoder, tiers = BytePairEncoder(tokenizer_path), sorted(set(windows))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

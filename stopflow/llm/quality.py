@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stopflow.llm.arrays import Ragged, offsets_of, ranges, run_offsets, run_starts
 from stopflow.llm.attention import AttentionModel
-from stopflow.llm.documents import identified, text_or_empty
+from stopflow.llm.documents import identified, text_or_empty, use_small_batches
 from stopflow.llm.hashing import AT_SPACES, ngrams, split_words
 
 PASSAGE_WORDS = 64
@@ -35,6 +35,7 @@ def fit_quality_model(
     Training takes a sample of whole documents, drawn by a hash of the id: at most `max_documents`, with at most
     `max_passages` passages in all. Other labels and null ids are ignored; an id with several labels gets their mean.
     """
+    use_small_batches(docs.sparkSession)
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     drawn = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).withColumn("draw", F.xxhash64("doc_id"))
     sample = identified(docs).join(F.broadcast(drawn.orderBy("draw").limit(max_documents)), "doc_id")
@@ -59,6 +60,7 @@ def with_quality_scores(docs: DataFrame, model: AttentionModel) -> DataFrame:
     A null or wordless text is one empty passage. Every row is scored on its own and without a shuffle, so repeated
     rows, null ids and all other columns stay, and an empty table stays empty. A model that saw no labels gives 0.5.
     """
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:

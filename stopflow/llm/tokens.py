@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopflow.llm.arrays import Ragged, offsets_of, run_offsets, run_starts
-from stopflow.llm.documents import text_or_empty
+from stopflow.llm.documents import text_or_empty, use_small_batches
 from stopflow.llm.pretokens import PreTokenizer
 
 BATCH_BYTES = 1 << 20
@@ -35,6 +35,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     own, so repeated rows, null ids and all other columns stay, and an empty table stays empty. Nothing is shuffled,
     and only this process opens the vocabulary.
     """
+    use_small_batches(docs.sparkSession)
     encoder = BytePairEncoder(tokenizer_path)
 
     @F.arrow_udf("long")
