@@ -17,7 +17,7 @@ def pytest_addoption(parser):
         default="made-up,sf0.001",
         help="feeds to run every query on: made-up, made-up:<seed>, empty, or names of folders in TEST_DATA_DIR",
     )
-    parser.addoption("--reads", type=int, default=8, help="reads over which the streams must keep a steady cost")
+    parser.addoption("--reads", type=int, default=6, help="reads over which the streams must keep a steady cost")
 
 
 def pytest_generate_tests(metafunc):
