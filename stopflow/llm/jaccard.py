@@ -5,6 +5,9 @@ whose prefix is all its own is finished at once. Each other prefix shingle belon
 text that has it in its prefix; near copies thus meet in a few cells rather than under every shingle. A pair is
 judged only in the cell of its first common shingle. Large cells are cut into tiles, and a tile reports one row per
 text, never its pairs.
+
+Texts of one size that differ only in shingles of their own, such as the fillings of a template, have one shape. They
+overlap every other text alike, so one of them is joined and its answers hold for the rest.
 """
 
 from fractions import Fraction
@@ -12,7 +15,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopflow.llm.arrays import Ragged, offsets_of, run_starts
@@ -29,7 +33,7 @@ SCAN_BYTES = 256 << 10
 # A set weighs so much more than its shingles, which also bounds the number of tiny sets in a tile.
 SET_WEIGHT = 64
 
-SETS = "digest binary, node long, copies long, size long, shared array<long>"
+SETS = "digest binary, node long, copies long, size long, shape binary, n_shared long, shared array<long>"
 LINKED = "digest binary, node long, other long, links long"
 
 
@@ -46,32 +50,16 @@ def jaccard_groups(
     gets its own result; a row without `doc_id` gets none. Texts whose least ids are equal share a component.
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    if not 0 < threshold <= 1 or min(words, shingles_per_tile) < 1:
-        raise ValueError("threshold must lie in (0, 1], and words and shingles_per_tile must be at least 1")
-    share = Fraction(threshold).limit_denominator(10**6)
-
-    def shingles(texts: Ragged) -> np.ndarray:
-        return _shingle_sets(texts, words).values
-
-    sets, _ = stage(TextBlocks.of(docs).with_counts(shingles, BYTES_PER_WORD, partial(_ordered, words, share), SETS))
+    join = _SelfJoin(docs, threshold, words, shingles_per_tile)
+    return join.groups(join.all_links())
 
-    def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, share)
 
-    tiles = _tiles(sets.where(F.size("shared") > 0), share, shingles_per_tile)
-    linked, _ = stage(tiles.groupBy("cell", "low", "high").applyInArrow(join_tile, LINKED))
-
-    links = linked.groupBy("digest").agg(F.sum("links").alias("links"))
-    roots = least_connected(linked.select("node", "other"))
-    texts = sets.drop("shared").join(links, "digest", "left").join(roots, "node", "left")
-    members = identified(docs).select("doc_id", digest("text").alias("digest"))
-    worded = F.col("size") > 0
-    return join_hot(members, texts, ["digest"]).select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.when(worded, F.coalesce("first", "node")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.when(worded, F.coalesce("links", F.lit(0)) + F.col("copies") - 1).otherwise(0).alias("n_links"),
-    )
+def jaccard_components(
+    docs: DataFrame, threshold: float = 0.75, words: int = 5, shingles_per_tile: int = 200_000
+) -> DataFrame:
+    """The rows of `jaccard_groups` without `n_links`, which spares comparing texts already known to be connected."""
+    join = _SelfJoin(docs, threshold, words, shingles_per_tile)
+    return join.groups(join.connecting_links()).drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5) -> DataFrame:
@@ -79,11 +67,111 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int =
 
     Wordless texts all stay. Rows without `doc_id` go, and of rows that share one, that with the least text stays.
     """
-    groups = jaccard_groups(docs, threshold, words)
+    groups = jaccard_components(docs, threshold, words)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     return _one_per_id(docs.join(firsts, "doc_id", "left_semi")).select(*[f"`{name}`" for name in docs.columns])
 
 
+class _SelfJoin:
+    """The tables that the passes of one join share: the distinct texts' sets, their shapes, and the shapes' cells."""
+
+    def __init__(self, docs: DataFrame, threshold: float, words: int, shingles_per_tile: int):
+        if not 0 < threshold <= 1 or min(words, shingles_per_tile) < 1:
+            raise ValueError("threshold must lie in (0, 1], and words and shingles_per_tile must be at least 1")
+        self._docs, self._shingles_per_tile = docs, shingles_per_tile
+        self._share = Fraction(threshold).limit_denominator(10**6)
+
+        def shingles(texts: Ragged) -> np.ndarray:
+            return _shingle_sets(texts, words).values
+
+        ordered = partial(_ordered, words, self._share)
+        self._sets, _ = stage(TextBlocks.of(docs).with_counts(shingles, BYTES_PER_WORD, ordered, SETS))
+        stand_in = [F.min("digest").alias("digest"), F.min("node").alias("node"), F.sum("copies").alias("copies")]
+        self._linkable = self._sets.where(F.col("n_shared") > 0)
+        self._shapes, _ = stage(self._linkable.groupBy("shape").agg(*stand_in))
+        self._visits, _ = stage(_visits(self._linkable, self._shapes, self._share))
+
+    def all_links(self) -> DataFrame:
+        """Judge every pair of shapes that meet in a cell."""
+        return self._links(self._dealt(self._visits, settled=F.lit(False)), _every_partner())
+
+    def connecting_links(self) -> DataFrame:
+        """Enough links to connect all that `all_links` connects.
+
+        First each part of a cell meets only its two neighbours, which ties a family of near copies together in
+        linear work. A cell's largest group is then settled, and only pairs with a text outside it are left to judge.
+        """
+        dealt = self._dealt(self._visits, settled=F.lit(False))
+        neighbours = F.array_distinct(F.array(*[F.pmod(F.col("part") + step, "parts") for step in (-1, 1)]))
+        linked = self._links(dealt, neighbours)
+        divided, count = stage(dealt.where(F.col("parts") > 1).select(self._visits.columns))
+        if not count:
+            return linked
+
+        roots = linked.select("digest", "node").distinct().join(least_connected(linked.select("node", "other")), "node")
+        rooted, _ = stage(divided.join(roots.drop("node"), "digest", "left"))
+        sizes = rooted.where(F.col("first").isNotNull()).groupBy("cell", "first").agg(F.sum("weight").alias("weight"))
+        largest = sizes.groupBy("cell").agg(F.max(F.struct("weight", "first"))["first"].alias("largest"))
+        settled = F.coalesce(F.col("first") == F.col("largest"), F.lit(False))
+        redealt = self._dealt(join_hot(rooted, largest, ["cell"], "left"), settled)
+        return linked.union(self._links(redealt, _every_partner()))
+
+    def groups(self, linked: DataFrame) -> DataFrame:
+        """Hand the shapes' answers on to their texts, and the texts' to their documents."""
+        links = linked.groupBy("digest").agg(F.sum("links").alias("links"))
+        answers = self._shapes.join(links, "digest", "left").select(
+            "shape", F.col("node").alias("other"), F.col("copies").alias("of_shape"), "links"
+        )
+        texts = join_hot(self._sets.drop("shared"), answers, ["shape"], "left").fillna({"links": 0})
+        # Two texts of one shape have just their shared shingles in common.
+        common, size = F.col("n_shared"), F.col("size")
+        alike = (common > 0) & (common * self._share.denominator >= (2 * size - common) * self._share.numerator)
+        ties = texts.where(alike | (F.col("links") > 0)).select("node", "other")
+        roots = least_connected(linked.select("node", "other").union(ties))
+
+        members = identified(self._docs).select("doc_id", digest("text").alias("digest"))
+        n_links = F.col("links") + F.when(alike, F.col("of_shape")).otherwise(F.col("copies")) - 1
+        return join_hot(members, texts.join(roots, "node", "left"), ["digest"]).select(
+            "doc_id",
+            size.alias("n_shingles"),
+            F.when(size > 0, F.coalesce("first", "node")).otherwise(F.col("doc_id")).alias("component_id"),
+            F.when(size > 0, n_links).otherwise(0).alias("n_links"),
+        )
+
+    def _dealt(self, visits: DataFrame, settled: Column) -> DataFrame:
+        """Give each visit one of its cell's `parts`. The first `open_parts` are for those that aren't `settled`."""
+
+        def parts(chosen: Column) -> Column:
+            return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / self._shingles_per_tile)
+
+        counts = [parts(~settled).alias("open_parts"), (parts(~settled) + parts(settled)).alias("parts")]
+        draw, open_parts = F.xxhash64("digest"), F.col("open_parts")
+        cells = visits.groupBy("cell").agg(*counts).where(open_parts > 0)
+        later_part = open_parts + F.pmod(draw, F.col("parts") - open_parts)
+        part = F.when(settled, later_part).otherwise(F.pmod(draw, open_parts))
+        return join_hot(visits, cells, ["cell"]).withColumn("part", part)
+
+    def _links(self, dealt: DataFrame, partners: Column) -> DataFrame:
+        """Join each part with its `partners` in the same cell. The tile (`low`, `high`) holds two parts."""
+        share = self._share
+
+        def join_tile(tile: pa.Table) -> pa.Table:
+            return _join_tile(tile, share)
+
+        filled = dealt.join(self._shapes, "digest").join(self._linkable.select("digest", "size", "shared"), "digest")
+        tile = [F.least("part", "partner").alias("low"), F.greatest("part", "partner").alias("high")]
+        tiles = filled.withColumn("partner", F.explode(partners)).select(
+            "cell", *tile, "part", "owned", "digest", "node", "copies", "size", "shared"
+        )
+        return stage(tiles.groupBy("cell", "low", "high").applyInArrow(join_tile, LINKED))[0]
+
+
+def _every_partner() -> Column:
+    """An open part meets all parts, and a settled one the open parts."""
+    reach = F.when(F.col("part") < F.col("open_parts"), F.col("parts")).otherwise(F.col("open_parts"))
+    return F.sequence(F.lit(0), reach - 1)
+
+
 def _one_per_id(docs: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     return docs.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*")
@@ -103,7 +191,7 @@ def _shingle_sets(texts: Ragged, words: int) -> Ragged:
 
 
 def _ordered(words: int, share: Fraction, block: pa.Table, counts_of: Counts) -> pa.Table:
-    """Each text's size, and its `shared` shingles from the rarest; none if they are too few for any link."""
+    """Each text's size and shape, and its `shared` shingles from the rarest; none if they are too few for any link."""
     sets = _shingle_sets(Ragged.from_bytes(block["text"]), words)
     counts, owners = counts_of(sets.values), sets.owners()
     shared = np.flatnonzero(counts > 1)
@@ -112,31 +200,25 @@ def _ordered(words: int, share: Fraction, block: pa.Table, counts_of: Counts) ->
     shared = shared[able[owners[shared]]]
     shared = shared[np.lexsort((counts[shared], owners[shared]))]
     ordered = Ragged.of_lengths(sets.values[shared].view(np.int64), lengths * able)
-    columns = [block["digest"], block["doc_id"], block["copies"], sets.lengths, ordered.to_lists()]
-    return pa.table(columns, ["digest", "node", "copies", "size", "shared"])
+    shapes = block["digest"].to_pylist()
+    for row, size in zip(np.flatnonzero(ordered.lengths), sets.lengths[ordered.lengths > 0].tolist(), strict=True):
+        shapes[row] = xxhash.xxh3_128_digest(size.to_bytes(8) + ordered[row].tobytes())
+    own = [sets.lengths, pa.array(shapes, pa.binary()), ordered.lengths, ordered.to_lists()]
+    names = ["digest", "node", "copies", "size", "shape", "n_shared", "shared"]
+    return pa.table([block["digest"], block["doc_id"], block["copies"], *own], names)
 
 
-def _tiles(sets: DataFrame, share: Fraction, shingles_per_tile: int) -> DataFrame:
-    """Each set in each of its cells, with the places of the shingles `owned` by that cell.
-
-    A large cell's sets are dealt into parts, and the tile (`low`, `high`) joins two parts.
-    """
+def _visits(sets: DataFrame, shapes: DataFrame, share: Fraction) -> DataFrame:
+    """One set of each shape in each of its cells, with the places of the shingles `owned` by that cell."""
     needed = F.expr(f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
-    prefix = F.slice("shared", 1, (F.size("shared") - needed + 1).cast("int"))
-    weighed = sets.select("digest", "node", (F.size("shared") + SET_WEIGHT).alias("weight"), prefix.alias("prefix"))
-    postings = weighed.select("digest", "node", "weight", F.posexplode("prefix").alias("place", "shingle"))
+    prefix = F.slice("shared", 1, (F.col("n_shared") - needed + 1).cast("int"))
+    weighed = sets.select("digest", (F.col("n_shared") + SET_WEIGHT).alias("weight"), prefix.alias("prefix"))
+    standing_in = weighed.join(shapes, "digest")
+    postings = standing_in.select("digest", "node", "weight", F.posexplode("prefix").alias("place", "shingle"))
     holders = postings.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("holders"))
     cells = holders.where(F.col("holders") > 1).drop("holders")
     visits = join_hot(postings.drop("node"), cells, ["shingle"]).groupBy("cell", "digest", "weight")
-    visits, _ = stage(visits.agg(F.collect_list("place").alias("owned")))
-
-    parts = visits.groupBy("cell").agg(F.ceil(F.sum("weight") / shingles_per_tile).alias("parts"))
-    dealt = join_hot(visits, parts, ["cell"]).join(sets, "digest")
-    paired = dealt.withColumn("part", F.pmod(F.xxhash64("digest"), "parts")).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    )
-    tile = {"low": F.least("part", "partner"), "high": F.greatest("part", "partner")}
-    return paired.withColumns(tile).drop("weight", "parts", "partner")
+    return visits.agg(F.collect_list("place").alias("owned"))
 
 
 def _join_tile(tile: pa.Table, share: Fraction) -> pa.Table:

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from stopflow.llm.documents import read_table
-from stopflow.llm.jaccard import drop_near_duplicates, jaccard_groups
+from stopflow.llm.jaccard import _SelfJoin, drop_near_duplicates, jaccard_components, jaccard_groups
 from stopflow.llm.queries import near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words
 from tests.support.compare import assert_same_rows
@@ -51,6 +51,39 @@ def test_groups_and_link_counts_are_exact_however_cells_are_tiled(spark, thresho
     assert_same_rows(found, brute_force(rows, threshold, width))
 
 
+@pytest.mark.parametrize(("threshold", "width", "shingles_per_tile"), [("0.75", 5, 3000), ("0.5", 2, 4000)])
+def test_groups_are_exact_without_counting_links(spark, threshold, width, shingles_per_tile):
+    rows = families(width)
+    found = jaccard_components(documents(spark, rows), float(threshold), width, shingles_per_tile)
+    assert_same_rows(found, [row[:3] for row in brute_force(rows, threshold, width)])
+
+
+def test_the_fillings_of_a_template_are_joined_as_one(spark):
+    dice = random.Random(21)
+    close, with_blank, without_blank = (" ".join(words(dice, 44)) for _ in range(3))
+
+    def filled(template: str, name: str, own_words: int) -> list[str]:
+        return [" ".join([template, *[f"{name}{text}-{at}" for at in range(own_words)]]) for text in range(80)]
+
+    # Ten words of their own keep fillings apart from each other, but not from the blank template.
+    texts = [*filled(close, "a", 2), *filled(with_blank, "b", 10), with_blank, *filled(without_blank, "c", 10)]
+    rows = list(enumerate([*texts, *texts[::7]]))
+    join = _SelfJoin(documents(spark, rows), 0.75, 5, shingles_per_tile=1000)
+    linked = join.all_links()
+    assert linked.count() == 2
+    assert_same_rows(join.groups(linked), brute_force(rows))
+
+
+def test_a_large_family_is_connected_in_linear_work(spark):
+    dice = random.Random(22)
+    original = prose(dice, 200)
+    rows = [(doc_id, edited(dice, original, 2)) for doc_id in range(600)]
+    join = _SelfJoin(documents(spark, rows), 0.75, 5, shingles_per_tile=8000)
+    connecting = join.connecting_links()
+    assert 3 * connecting.count() < join.all_links().count()
+    assert_same_rows(join.groups(connecting).drop("n_links"), [row[:3] for row in brute_force(rows)])
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     rows = [(1, "a b c d e f g h"), (2, "a b c d e f g"), (3, "a b c d e f")]
     assert_same_rows(jaccard_groups(documents(spark, rows)), [(1, 4, 1, 1), (2, 3, 1, 1), (3, 2, 3, 0)])
