@@ -11,10 +11,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopflow.analytics.catalog import ANALYSES
 from stopflow.functions.times import FLEET_TIME_ZONE
 from stopflow.operators.landed import GatedFiles
 from stopflow.operators.messages import BATCH_SECONDS
-from stopflow.plans import backfill, collect, inventory, maintenance, publish, restore, routes, salvage
+from stopflow.plans import backfill, collect, curate, inventory, maintenance, publish, restore, routes, salvage
 from stopflow.queries.catalog import QUERIES
 from stopflow.session import get_session
 from stopflow.sinks import tsv
@@ -59,6 +60,9 @@ _OPTIONS = {
     "batch-seconds": {"type": int, "default": BATCH_SECONDS, "help": "default: %(default)s"},
     "follow": {"action": "store_true", "help": "keep running until interrupted"},
     "kind": {"required": True, "choices": list(_MONITORS)},
+    "stop-rows": {"required": True, "help": "Parquet table with a raw row for every stop"},
+    "events": {"required": True, "help": "folder of the table of clean stop events"},
+    "analyses": {"required": True, "nargs": "+", "choices": list(ANALYSES), "metavar": "NAME", "help": "%(choices)s"},
     "feed": {"required": True, "help": "folder of the feed's Parquet tables"},
     "name": {"required": True, "choices": list(QUERIES), "metavar": "QUERY", "help": "%(choices)s"},
 }
@@ -176,6 +180,20 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     tsv.export_trips(_trips(spark, args).read(), args.out)
 
 
+@_job("curate", "stop-rows events state")
+def _curate(spark: SparkSession, args: Namespace) -> None:
+    """Clean an export of whole days into the table of stop events, in place of what it held for those days."""
+    curate.write_stop_events(feed.read_stop_rows(spark, args.stop_rows), args.events, JobState(spark, args.state))
+
+
+@_job("analyse", "analyses events days out")
+def _analyse(spark: SparkSession, args: Namespace) -> None:
+    """Run analyses on the table of stop events, and write each as Parquet under its name in --out."""
+    events = curate.read_stop_events(spark, args.events, args.days)
+    for name in dict.fromkeys(args.analyses):
+        ANALYSES[name](events).write.parquet(f"{args.out}/{name}")
+
+
 @_job("query", "name feed out")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of feed tables, and write its result as Parquet."""

@@ -80,6 +80,15 @@ STOP_ROWS = schema(
     note=TEXT,
 )
 
+STOP_EVENTS = schema(
+    schema(service_date=DATE, vehicle_id=LONG, trip_id=LONG, stop_no=LONG),
+    schema(route_id=LONG, trip_number=DOUBLE, direction=TEXT, service_key=TEXT),
+    schema(ons=DOUBLE, offs=DOUBLE, train=DOUBLE, maximum_speed=DOUBLE),
+    schema(stop_id=LONG, sched_time=LONG, arrive_time=LONG, leave_time=LONG),
+    batch_id=TEXT,
+    seq=LONG,
+)
+
 TRIP = schema(trip_id=LONG, route_id=LONG, vehicle_id=LONG, service_key=TEXT, direction=TEXT)
 
 # What a row of the trip table says about its trip.
