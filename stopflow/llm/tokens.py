@@ -1,7 +1,8 @@
 """Token counts by rank-synchronous merging: byte-pair encoding of a whole batch in array operations.
 
 A batch's distinct pre-tokens lie side by side in one ragged array of symbols. In each round every pre-token
-merges its own lowest-ranked pair, all at once, and those with nothing left to merge drop out.
+merges its own lowest-ranked pair, all at once, and those with nothing left to merge drop out. Long pre-tokens are
+first cut wherever no merge can join them, which keeps the rounds few.
 """
 
 import json
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from stopflow.llm.arrays import Ragged, offsets_of, run_offsets, run_starts
 from stopflow.llm.documents import text_or_empty, use_small_batches
 from stopflow.llm.pretokens import PreTokenizer
+from stopflow.llm.seams import Seams
 
 BATCH_BYTES = 1 << 20
+SHORT_BYTES = 24
 NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -61,6 +64,9 @@ class BytePairEncoder:
         self._merged = np.array([vocabulary[left + right] for left, right in merges], np.int32)
         self._added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         self._splitter = PreTokenizer(self._added)
+        byte_of = {ord(sign): byte for byte, sign in enumerate(_byte_signs())}
+        halves = ([half.translate(byte_of).encode("latin-1") for half in merge] for merge in merges)
+        self._seams = Seams(halves, max([SHORT_BYTES, *map(len, self._added)]))
 
     def count(self, texts: Ragged) -> np.ndarray:
         """The number of tokens in each text."""
@@ -75,7 +81,7 @@ class BytePairEncoder:
 
     def _encode_distinct(self, texts: Ragged) -> tuple[Ragged, Ragged]:
         """The ids of each distinct pre-token, and each text as a row of such pre-tokens' numbers."""
-        cuts = self._splitter.cuts(texts)
+        cuts = self._seams.refine(texts.values, self._splitter.cuts(texts))
         coded = Ragged(texts.values, cuts).to_bytes().dictionary_encode()
         uses = Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, texts.offsets))
         pieces = Ragged.from_bytes(coded.dictionary)

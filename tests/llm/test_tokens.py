@@ -1,16 +1,22 @@
 """Array merging against the tokenizers library."""
 
+import json
 import random
+import string
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from stopflow.llm.arrays import Ragged
 from stopflow.llm.documents import read_table
 from stopflow.llm.queries import token_counts
+from stopflow.llm.seams import Seams
 from stopflow.llm.tokens import BytePairEncoder, tokenizer_file, with_token_counts
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.compare import assert_same_rows
@@ -33,6 +39,35 @@ def test_a_batch_gets_the_librarys_ids(encoder, library_ids, texts):
     assert encoder.count(batch).tolist() == list(map(len, expected))
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [string.ascii_letters, "ACGT", string.digits, "-=*#.", "的一是不了人我在有他这中大来", "のにはをたがでーン", "оеаинтсрвл"],
+)
+def test_text_without_spaces_gets_the_librarys_ids(encoder, library_ids, parts):
+    dice = random.Random(2)
+    texts = ["".join(dice.choices(parts, k=length)) for length in (*range(60), 100_000)]
+    assert encoder.encode(Ragged.from_bytes(pa.array(texts))).to_lists().to_pylist() == list(map(library_ids, texts))
+
+
+def test_the_vocabularys_own_words_run_together_get_the_librarys_ids(encoder, library_ids, tokenizer_path):
+    known = [word for word in json.loads(Path(tokenizer_path).read_text("utf-8"))["model"]["vocab"] if word.isascii()]
+    text = "".join(random.Random(3).choices(list(filter(str.isalpha, known)), k=20_000))
+    assert encoder.encode(Ragged.from_bytes(pa.array([text]))).values.tolist() == library_ids(text)
+
+
+def test_only_long_pieces_are_cut_and_only_where_no_merge_fits():
+    seams = Seams([(b"a", b"b"), (b"ab", b"c")], short_bytes=3)
+    data = np.frombuffer(b"xyz" + b"abcbcab", np.uint8)
+    assert seams.refine(data, np.array([0, 3, 10])).tolist() == [0, 3, 6, 7, 8, 10]
+
+
+def test_a_long_special_token_stays_whole(tokenizer_path, tmp_path):
+    special, tokenizer = "<|a_special_token_with_a_long_name|>", Tokenizer.from_file(tokenizer_path)
+    tokenizer.add_special_tokens([special])
+    tokenizer.save(path := str(tmp_path / "vocabulary.json"))
+    assert BytePairEncoder(path).count(Ragged.from_bytes(pa.array([f"a{special}b"]))).tolist() == [3]
+
+
 def test_odd_long_and_repeated_rows_are_each_counted(spark, tokenizer_path, library_ids):
     dice = random.Random(1)
     long_texts = [prose(dice, 700_000), "a" * 300_001, "".join(dice.choices("abcdefgh", k=20_000)), " " * 5000]
