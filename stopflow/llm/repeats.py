@@ -6,7 +6,8 @@ occurs again in the corpus go to the anchor's cell, which sorts their suffixes a
 Hashes only route and rule out; a repeat is always established by comparing bytes.
 
 Equal texts and equal segments reach a cell as one row, and a frequent anchor is spread over many cells by the hash
-of the whole window, so no task sees all the occurrences of anything.
+of the whole window, so no task sees all the occurrences of anything. Periodic text, such as a run of spaces, has
+one segment over and over; such a run travels as one place with its number of `times`.
 """
 
 from dataclasses import dataclass
@@ -30,7 +31,7 @@ CELL_BYTES = 2 << 20
 SCAN_BYTES = 64 << 10
 
 SEGMENTS = """block int, segment binary, anchor long, shards long, cells array<int>,
-    places array<struct<doc_id: long, start: long, position: long>>"""
+    places array<struct<doc_id: long, start: long, position: long, times: long>>"""
 FINDINGS = """segment binary,
     repeats array<struct<offset: long, length: long, first_doc_id: long, first_start: long, occurrences: long>>"""
 CLEANED = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -46,8 +47,10 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 100, segments_per_shard: int
     even for periodic text. Equal texts count once, under their least id. Rows without `doc_id` take no part.
     """
     placed = _placed_repeats(TextBlocks.of(docs), min_bytes, segments_per_shard)
-    found = placed.select("doc_id", "start", F.inline("repeats"))
-    found, _ = stage(found.withColumn("start", F.col("start") + F.col("offset")).drop("offset"))
+    turns = placed.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
+    start = F.col("start") + F.col("turn") * F.col("period") + F.col("offset")
+    found = turns.select("*", F.inline("repeats"))
+    found, _ = stage(found.select("doc_id", start.alias("start"), *GROUP, "occurrences"))
     whole = join_hot(found, _joined_up(found), GROUP)
     return whole.select("doc_id", "start", F.col("whole").alias("length"), "first_doc_id", "first_start", "occurrences")
 
@@ -68,7 +71,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, segments_per_shard: in
         return (repeat.first_doc_id != F.col("doc_id")) | (repeat.first_start != F.col("start") + repeat.offset)
 
     later = _placed_repeats(blocks, min_bytes, segments_per_shard).withColumn("repeats", F.filter("repeats", is_later))
-    cuts = later.where(F.size("repeats") > 0).select("block", "position", "repeats.offset", "repeats.length")
+    # A period is never longer than a repeat, so a repeat's occurrences in a run leave no gaps.
+    onward = ((F.col("times") - 1) * F.col("period")).alias("onward")
+    cuts = later.where(F.size("repeats") > 0).select("block", "position", "repeats.offset", "repeats.length", onward)
     return blocks.beside(cuts, _cut_out, CLEANED).unionByName(_cleaned_copies(docs, min_bytes))
 
 
@@ -100,7 +105,7 @@ def _cleaned_copies(docs: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _placed_repeats(blocks: TextBlocks, min_bytes: int, segments_per_shard: int) -> DataFrame:
-    """For each occurrence of a segment: where it lies, and the `repeats` in it."""
+    """For each run of a segment: where it begins, how many `times` it comes at what `period`, and its `repeats`."""
     if min(min_bytes, segments_per_shard) < 1:
         raise ValueError("min_bytes and segments_per_shard must be at least 1")
     split = _Split(min_bytes, blocks.parts(CELL_BYTES), segments_per_shard)
@@ -111,8 +116,8 @@ def _placed_repeats(blocks: TextBlocks, min_bytes: int, segments_per_shard: int)
         "segment",
         "anchor",
         "shards",
-        F.array_min("places").dropFields("position").alias("first"),
-        F.size("places").alias("count"),
+        F.array_min("places").dropFields("position", "times").alias("first"),
+        F.aggregate("places.times", F.lit(0).cast("long"), lambda total, times: total + times).alias("count"),
     )
     alike = sent.repartition("cell").groupBy("cell", "anchor", "shards", "segment")
     distinct = alike.agg(F.min("first").alias("first"), F.sum("count").alias("count"))
@@ -121,8 +126,9 @@ def _placed_repeats(blocks: TextBlocks, min_bytes: int, segments_per_shard: int)
         return _scan_cell(split, cell.flatten())
 
     findings = distinct.groupBy("cell").applyInArrow(scan, FINDINGS).withColumn("segment", digest("segment"))
-    places = segments.select("block", digest("segment").alias("segment"), "places")
-    return join_hot(places, findings, ["segment"]).select("block", "repeats", F.inline("places"))
+    period = F.length("segment") - min_bytes + 1
+    places = segments.select("block", digest("segment").alias("segment"), period.alias("period"), "places")
+    return join_hot(places, findings, ["segment"]).select("block", "period", "repeats", F.inline("places"))
 
 
 @dataclass(frozen=True)
@@ -192,16 +198,18 @@ def _shared_segments(split: _Split, block: pa.Table, counts_of: Counts) -> pa.Ta
     starts, ends, anchors, counts = (column[counts > 1] for column in (starts, ends, anchors, counts))
 
     raw, numbers = texts.values.tobytes(), {}
-    spans = zip(starts.tolist(), ends.tolist(), strict=True)
-    number = np.array([numbers.setdefault(raw[start:end], len(numbers)) for start, end in spans], np.int64)
-    order, uses = np.argsort(number, kind="stable"), np.bincount(number)
-    first = order[offsets_of(uses)[:-1]]
+    spans = zip(memoryview(starts), memoryview(ends), strict=True)
+    number = np.fromiter((numbers.setdefault(raw[start:end], len(numbers)) for start, end in spans), np.int64)
+    heads, times = _runs(number, starts, ends - split.window + 1, texts.rows_at(starts))
+    order, uses = np.argsort(number[heads], kind="stable"), np.bincount(number[heads])
+    heads, times = heads[order], times[order]
+    first = heads[offsets_of(uses)[:-1]]
     segments = pa.array(list(numbers), pa.binary())
     anchors, shards = anchors[first], -(-counts[first] // split.segments_per_shard)
 
-    positions = starts[order]
+    positions = starts[heads]
     rows = texts.rows_at(positions)
-    doc_ids = block["doc_id"].to_numpy()[rows]
+    doc_ids, own_starts = block["doc_id"].to_numpy()[rows], positions - texts.offsets[rows]
     return pa.table(
         {
             "block": block["block"].take(np.zeros(len(first), np.int64)),
@@ -209,11 +217,22 @@ def _shared_segments(split: _Split, block: pa.Table, counts_of: Counts) -> pa.Ta
             "anchor": anchors.view(np.int64),
             "shards": shards,
             "cells": _cells(split, Ragged.from_bytes(segments), anchors, shards).to_lists(),
-            "places": struct_lists(uses, doc_id=doc_ids, start=positions - texts.offsets[rows], position=positions),
+            "places": struct_lists(uses, doc_id=doc_ids, start=own_starts, position=positions, times=times),
         }
     )
 
 
+def _runs(number: np.ndarray, starts: np.ndarray, next_starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The head and length of each run of equal segments that follow one another directly in a text.
+
+    The very first of them stands alone, since only it can be the earliest occurrence of anything.
+    """
+    differs = run_starts(number, rows)
+    differs[1:] |= starts[1:] != next_starts[:-1]
+    heads = np.flatnonzero(differs | np.roll(differs, 1))
+    return heads, np.diff(heads, append=len(number))
+
+
 def _cells(split: _Split, segments: Ragged, anchors: np.ndarray, shards: np.ndarray) -> Ragged:
     """The cells of each segment's windows. Only under a frequent anchor do they differ."""
     rare, frequent = np.flatnonzero(shards == 1), np.flatnonzero(shards > 1)
@@ -282,8 +301,9 @@ def _scan_cell(split: _Split, cell: pa.Table) -> pa.Table:
 def _cut_out(block: pa.Table, cuts: pa.Table) -> pa.Table:
     texts, offsets = Ragged.from_bytes(block["text"]), Ragged.from_lists(cuts["offset"])
     starts = cuts["position"].to_numpy()[offsets.owners()] + offsets.values
+    ends = starts + Ragged.from_lists(cuts["length"]).values + cuts["onward"].to_numpy()[offsets.owners()]
     order = np.argsort(starts)
-    starts, ends = starts[order], np.maximum.accumulate((starts + Ragged.from_lists(cuts["length"]).values)[order])
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
     opens = run_starts(texts.rows_at(starts))
     opens[1:] |= starts[1:] > ends[:-1]
     starts, ends = starts[opens], ends[np.roll(opens, -1)]

@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from stopflow.llm.blocks import TextBlocks
 from stopflow.llm.documents import read_table
 from stopflow.llm.queries import repeat_removal
-from stopflow.llm.repeats import remove_repeats, repeat_groups
+from stopflow.llm.repeats import _placed_repeats, remove_repeats, repeat_groups
 from stopflow.llm.suffixes import NOTHING_BEFORE, maximal_intervals
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support.compare import assert_same_rows
@@ -49,6 +50,15 @@ def test_removal_is_exact_however_frequent_anchors_are_spread(spark, width, segm
     assert_same_rows(remove_repeats(documents(spark, rows), width, segments_per_shard), brute_force(rows, width))
 
 
+def test_periodic_text_is_cut_exactly_and_travels_as_a_few_places(spark):
+    dice = random.Random(4)
+    units = [" ", "=-", "é", "0, ", *["".join(dice.choices("abc", k=period)) for period in range(5, 80, 3)]]
+    texts = [f"{prose(dice, 5)}{unit * (size // len(unit))}{prose(dice, 5)}" for unit in units for size in (170, 900)]
+    rows = list(enumerate([*texts, " " * 300_000, "".join(texts)]))
+    assert_same_rows(remove_repeats(documents(spark, rows)), brute_force(rows, 100))
+    assert _placed_repeats(TextBlocks.of(documents(spark, [(1, " " * 300_000)])), 100, 10_000).count() == 2
+
+
 @given(st.text("abc", max_size=30), st.integers(1, 3))
 def test_the_stack_scan_finds_exactly_the_maximal_repeats(text, shortest):
     data = text.encode()
