@@ -8,6 +8,7 @@ occur again. A key costs four bytes, and the hottest key costs no more than that
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from stopflow.llm.documents import digest, identified, use_small_batches
 
 BLOCK_BYTES = 4 << 20
 KEYS_PER_BUCKET = 1_000_000
+REMEMBERED_TEXTS = 500_000
 COPIES = pa.schema({"digest": pa.binary(), "doc_id": pa.int64(), "copies": pa.int64(), "text": pa.string()})
 TALLIES = "block int, bucket int, marks binary, counts binary"
 HALF = np.uint64(32)
@@ -91,11 +93,18 @@ def _parts(rows: DataFrame, total: int, each: int) -> int:
     return max(math.ceil(total / each), 4 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def _collapse_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass on each text of a task once, and at the end one row without text for all its further copies.
+def _collapse_copies(batches: Iterable[pa.RecordBatch], remembered: int = REMEMBERED_TEXTS) -> Iterator[pa.RecordBatch]:
+    """Make a huge group of copies small before it is shuffled.
 
-    So a huge group of copies is small before it is shuffled.
+    A task starts afresh after about `remembered` distinct texts, so its memory doesn't follow its number of rows.
     """
+    batches = iter(batches)
+    for first in batches:
+        yield from _collapse_stretch(chain([first], batches), remembered)
+
+
+def _collapse_stretch(batches: Iterable[pa.RecordBatch], remembered: int) -> Iterator[pa.RecordBatch]:
+    """Pass on each text once, and at the end one row without text for all its further copies."""
     seen, further = set(), {}
     for batch in batches:
         is_new = np.zeros(len(batch), bool)
@@ -107,6 +116,8 @@ def _collapse_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 seen.add(key)
                 is_new[row] = True
         yield batch.filter(is_new).cast(COPIES)
+        if len(seen) >= remembered:
+            break
     if further:
         columns = [list(further), *map(list, zip(*further.values(), strict=True)), [None] * len(further)]
         yield pa.record_batch(columns, schema=COPIES)
