@@ -73,6 +73,23 @@ def test_a_loose_rewording_counts_only_with_the_answer_and_an_excerpt_only_if_lo
     assert_same_rows(found.select("doc_id", "answer_found"), [(0, True), (2, False)])
 
 
+def test_typography_case_and_scripts_without_spaces_hide_no_item(spark):
+    dice = random.Random(17)
+
+    def drawn(first: str, last: str, count: int) -> str:
+        return "".join(chr(dice.randint(ord(first), ord(last))) for _ in range(count))
+
+    latin, cyrillic, chinese = prose(dice, 30), " ".join(drawn("а", "я", 6) for _ in range(30)), drawn("一", "龥", 40)
+    leaks = [latin.replace(" ", "\u00a0"), cyrillic.upper(), f"{drawn('一', '龥', 70)}{chinese}。{drawn('一', '龥', 9)}"]
+    leaks += [" ".join(f"“{word}”" for word in latin.split())]
+    clean = [*[prose(dice, 80) for _ in range(50)], *[drawn("一", "龥", 200) for _ in range(20)]]
+    docs = documents(spark, list(enumerate([*leaks, *clean])))
+    # Every text ends in a deliberately corrupted byte, made up for the test.
+    docs = docs.withColumn("text", F.concat("text", F.unhex(F.lit("FF")).cast("string")))
+    found = find_contamination(docs, benchmark(spark, list(enumerate([latin, cyrillic, chinese]))))
+    assert_same_rows(found, [(doc, doc % 3, 1.0, True) for doc in range(len(leaks))])
+
+
 def test_odd_long_and_repeated_rows(spark):
     dice = random.Random(15)
     item = prose(dice, 30)
