@@ -20,6 +20,10 @@ def benchmark(spark, rows, schema="item_id long, text string"):
     return spark.createDataFrame(rows, schema).withColumns({"words": F.lit("extra"), "doc_id": F.lit(-1)})
 
 
+def numbered(items: list[list[str]]) -> list[tuple]:
+    return [(at, " ".join(item)) for at, item in enumerate(items)]
+
+
 def pairs(found) -> set:
     return {(row.doc_id, row.item_id) for row in found.collect()}
 
@@ -73,6 +77,21 @@ def test_a_loose_rewording_counts_only_with_the_answer_and_an_excerpt_only_if_lo
     assert_same_rows(found.select("doc_id", "answer_found"), [(0, True), (2, False)])
 
 
+def test_short_items_are_found_inside_prose_among_thousands_of_items(spark):
+    dice = random.Random(18)
+    items = [words(dice, [8, 9, 10, 11, 12, 15, 18, 24][at % 8]) for at in range(4000)]
+    reworded = [[*item[: len(item) // 2], "other", *item[len(item) // 2 + 1 :]] for item in items[200:400]]
+    leaks = [" ".join(leak) for leak in [*items[:200], *reworded]]
+    texts = [f"{prose(dice, dice.randrange(60))} {leak} {prose(dice, dice.choice([0, 40, 40]))}" for leak in leaks]
+    texts += [prose(dice, 100) for _ in range(400)]
+    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, numbered(items)))
+    planted = found.where("doc_id = item_id")
+    assert pairs(planted) == {(at, at) for at in range(400)}
+    assert_same_rows(planted.where("doc_id < 200"), [(at, at, 1.0, True) for at in range(200)])
+    # A few items are one or two rare words among function words, which prose can follow by chance.
+    assert found.where("doc_id != item_id").count() <= 4
+
+
 def test_typography_case_and_scripts_without_spaces_hide_no_item(spark):
     dice = random.Random(17)
 
