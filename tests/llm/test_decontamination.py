@@ -92,6 +92,18 @@ def test_short_items_are_found_inside_prose_among_thousands_of_items(spark):
     assert found.where("doc_id != item_id").count() <= 4
 
 
+def test_every_excerpt_is_found_inside_prose_among_thousands_of_items(spark):
+    dice = random.Random(19)
+    items = [words(dice, 65 if at < 200 else 30) for at in range(3000)]
+    starts = [0, 52, *[dice.randint(0, 52) for _ in range(198)]]
+    leaks = [" ".join(items[at][start : start + 13]) for at, start in enumerate(starts)]
+    texts = [f"{prose(dice, at % 50)} {leak} {prose(dice, at % 3 * 20)}" for at, leak in enumerate(leaks)]
+    # Twelve words are too few, even where the next document goes on with the item.
+    texts += [" ".join(item[start : start + 12]) for item in items[:50] for start in (16, 28)]
+    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, numbered(items)))
+    assert pairs(found) == {(at, at) for at in range(200)}
+
+
 def test_typography_case_and_scripts_without_spaces_hide_no_item(spark):
     dice = random.Random(17)
 
