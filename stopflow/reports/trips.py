@@ -60,4 +60,5 @@ def shortened_trip_ids(stored: DataFrame, files: DataFrame) -> DataFrame:
     )
     stored_pairs = stored.groupBy(*pair).agg(F.count("*").alias("stored_rows"))
     full_id = F.when(F.col("candidates") == 1, F.col("least_full_id"))
-    return stored_pairs.join(suspects, pair).withColumn("full_trip_id", full_id).drop("least_full_id")
+    # Both sides are already shuffled by the pair, and either may be millions of rows in a few compressed megabytes.
+    return stored_pairs.join(suspects.hint("merge"), pair).withColumn("full_trip_id", full_id).drop("least_full_id")

@@ -1,16 +1,20 @@
 """No task may hold more as its table grows. The bounds are lowered here, so that made-up rows count as many."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopflow.analytics import events
 from stopflow.operators import gate, skew
-from stopflow.plans import curate
+from stopflow.plans import curate, maintenance
+from stopflow.schemas import LANDED_FILES
+from stopflow.sinks.table import FileTable, Load, trip_table
 from tests.support.compare import assert_same_rows
-from tests.support.made_up import record
+from tests.support.made_up import frame, record
 
 ROWS, TASK_ROWS = 24_000, 2_000
 DAY = date(2026, 3, 2)
@@ -49,3 +53,27 @@ def test_the_gate_sorts_a_large_split_in_many_tasks(stop_rows, state, tmp_path,
     accepted = curate.write_validated_rows(stop_rows, str(tmp_path / "validated"), state)
     assert_same_rows(accepted.select("batch_id", "seq"), [(str(at // 40), at % 40) for at in range(40, ROWS, 4)])
     assert largest[0] < 2 * TASK_ROWS
+
+
+def made_up_trips(spark, count: int) -> DataFrame:
+    columns = ["10 * id + 1 AS trip_id", "7L AS route_id", "9L AS vehicle_id", "'Weekday' AS service_key"]
+    return spark.range(count).selectExpr(*columns, "'Out' AS direction")
+
+
+@pytest.fixture
+def stored(spark, tmp_path) -> FileTable:
+    """Imported trips, which have no origin and so share one section."""
+    table = trip_table(spark, str(tmp_path / "trips"))
+    table.append(made_up_trips(spark, ROWS), Load("import", 0))
+    return table
+
+
+def largest_file(folder: Path, partition: str) -> int:
+    return max(pq.read_metadata(file).num_rows for file in folder.rglob(f"{partition}=*/*.parquet"))
+
+
+def test_restored_ids_are_written_by_many_tasks(spark, stored, tmp_path):
+    files = frame(spark, [(DAY, "9.json", '[{"trip_id": "112", "vehicle_number": "9"}]')], LANDED_FILES)
+    assert maintenance.restore_trip_ids(stored, files) == ROWS
+    assert_same_rows(stored.read().where("action = 'restored'").select("trip_id"), [(112,)])
+    assert largest_file(tmp_path, "section") < 2 * TASK_ROWS
