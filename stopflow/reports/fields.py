@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from stopflow.functions.codes import DAY_TYPES, calendar_day_type, service_code, to_day_type
 from stopflow.functions.once import with_computed
 from stopflow.operators.gate import ROW_BATCHES, first_rows
-from stopflow.operators.skew import best_per_key
+from stopflow.operators.skew import best_per_key, in_bounded_tasks
 from stopflow.operators.validation import CHECKED_FIELDS, RULES, Rule, validate
 
 
 def rejection_causes(rows: DataFrame) -> DataFrame:
     """For each rejected batch and failing field: how often it failed, first on which value, and why."""
     raw = F.create_map(*[part for field in CHECKED_FIELDS for part in (F.lit(field), F.col(field))])
-    kept = first_rows(rows.select("batch_id", "seq", *CHECKED_FIELDS), ROW_BATCHES)
+    dealt = in_bounded_tasks(rows.select("batch_id", "seq", *CHECKED_FIELDS), ["batch_id"], "seq")
+    kept = first_rows(dealt, ROW_BATCHES)
     checked = validate(kept.withColumn("raw", raw))
     failures = checked.select("batch_id", "seq", "raw", F.explode("failed").alias("field")).select(
         "batch_id", "field", F.col("seq").alias("first_seq"), F.col("raw")[F.col("field")].alias("bad_value")

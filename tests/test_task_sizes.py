@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stopflow.analytics import events
 from stopflow.operators import gate, skew
 from stopflow.plans import curate, maintenance
+from stopflow.reports.fields import rejection_causes
 from stopflow.schemas import LANDED_FILES
 from stopflow.sinks.table import FileTable, Load, trip_table
 from tests.support.compare import assert_same_rows
@@ -77,3 +78,9 @@ def test_restored_ids_are_written_by_many_tasks(spark, stored, tmp_path):
     assert maintenance.restore_trip_ids(stored, files) == ROWS
     assert_same_rows(stored.read().where("action = 'restored'").select("trip_id"), [(112,)])
     assert largest_file(tmp_path, "section") < 2 * TASK_ROWS
+
+
+def test_rejections_are_explained_by_many_tasks(stop_rows, monkeypatch):
+    largest = watch_sorts(monkeypatch, gate)
+    assert_same_rows(rejection_causes(stop_rows), [("0", "ons", 1, 0, None, "missing", True)])
+    assert largest[0] < 2 * TASK_ROWS
