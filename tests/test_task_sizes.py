@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stopflow.analytics import events
 from stopflow.operators import gate, skew
-from stopflow.plans import curate, maintenance
+from stopflow.plans import curate, drills, maintenance
 from stopflow.reports.fields import rejection_causes
 from stopflow.schemas import LANDED_FILES
 from stopflow.sinks.table import FileTable, Load, trip_table
@@ -84,3 +84,12 @@ def test_rejections_are_explained_by_many_tasks(stop_rows, monkeypatch):
     largest = watch_sorts(monkeypatch, gate)
     assert_same_rows(rejection_causes(stop_rows), [("0", "ons", 1, 0, None, "missing", True)])
     assert largest[0] < 2 * TASK_ROWS
+
+
+def test_loads_survive_a_compaction_that_many_tasks_write(spark, stored, tmp_path):
+    origin = {"service_date": F.lit(DAY), "file_name": F.expr("concat(trip_id, '.json')")}
+    loaded = made_up_trips(spark, 3).withColumns(origin)
+    drills.load_during_compaction(stored, trip_table(spark, str(tmp_path / "placeholders")), loaded)
+    expected = loaded.unionByName(made_up_trips(spark, ROWS), allowMissingColumns=True)
+    assert_same_rows(stored.read().select(loaded.columns), expected)
+    assert largest_file(tmp_path, "section") < 2 * TASK_ROWS
