@@ -93,3 +93,16 @@ def test_loads_survive_a_compaction_that_many_tasks_write(spark, stored, tmp_pat
     expected = loaded.unionByName(made_up_trips(spark, ROWS), allowMissingColumns=True)
     assert_same_rows(stored.read().select(loaded.columns), expected)
     assert largest_file(tmp_path, "section") < 2 * TASK_ROWS
+
+
+def test_a_compaction_hands_the_table_to_no_task_whole(spark, stored, tmp_path, monkeypatch):
+    plans, reserves = [], FileTable._reserves
+
+    def watched(*arguments) -> DataFrame:
+        rows = reserves(*arguments)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(FileTable, "_reserves", watched)
+    assert maintenance.compact_trips(stored, trip_table(spark, str(tmp_path / "placeholders"))) == ROWS
+    assert "Broadcast" not in plans[0]
