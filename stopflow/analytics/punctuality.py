@@ -7,6 +7,7 @@ from stopflow.analytics.events import RUN
 from stopflow.analytics.regression import least_squares
 from stopflow.functions.times import service_hour
 from stopflow.operators.quantiles import histogram, percentile
+from stopflow.operators.skew import tasks_for
 
 _STOP = ["route_id", "direction", "stop_id"]
 
@@ -35,13 +36,18 @@ def schedule_adherence(events: DataFrame, early_seconds: int = 60, late_seconds:
     )
 
 
-def stop_headways(events: DataFrame, bunched_under_seconds: int = 120) -> DataFrame:
-    """The gaps between successive buses of a route and direction at each stop, and how many are too short."""
+def stop_headways(events: DataFrame, bunched_under_seconds: int = 120, expected_rows: int | None = None) -> DataFrame:
+    """The gaps between successive buses of a route and direction at each stop, and how many are too short.
+
+    Nearly every event is a group of its own, so the number of tasks follows that of the events. They are counted
+    unless `expected_rows` says about how many there are; the result doesn't depend on it.
+    """
+    tasks = tasks_for(events.sparkSession, events.count() if expected_rows is None else expected_rows)
     stop_day = [*_STOP, "service_date"]
     known = events.where(F.isnotnull("stop_id") & F.isnotnull("arrive_time"))
-    arrivals = known.groupBy(*_STOP, *RUN).agg(F.min("arrive_time").alias("second"))
+    arrivals = known.repartition(tasks, *_STOP, *RUN).groupBy(*_STOP, *RUN).agg(F.min("arrive_time").alias("second"))
     # The window sorts the distinct seconds of one day, not arrivals. Buses in the same second are 0 apart.
-    seconds = arrivals.groupBy(*stop_day, "second").agg((F.count("*") - 1).alias("ties"))
+    seconds = arrivals.repartition(tasks, *stop_day).groupBy(*stop_day, "second").agg((F.count("*") - 1).alias("ties"))
     gap = F.col("second") - F.lag("second").over(Window.partitionBy(*stop_day).orderBy("second"))
     headways = F.count("gap") + F.sum("ties")
     stops = seconds.withColumn("gap", gap).groupBy(*_STOP)

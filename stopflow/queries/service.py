@@ -46,7 +46,8 @@ def schedule_adherence(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_headways(spark: SparkSession, folder: str) -> DataFrame:
     """The gaps between successive buses at each stop, and how often they bunch."""
-    return punctuality.stop_headways(stop_readings(_rows(spark, folder)))
+    exported = Feed(spark, folder).stop_rows().count()
+    return punctuality.stop_headways(stop_readings(_rows(spark, folder)), expected_rows=exported)
 
 
 def dwell_time_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """No task may hold more as its table grows. The bounds are lowered here, so that made-up rows count as many."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -9,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopflow.analytics import events
+from stopflow.analytics.punctuality import stop_headways
 from stopflow.operators import gate, skew
 from stopflow.plans import curate, drills, maintenance
 from stopflow.reports.fields import rejection_causes
 from stopflow.schemas import LANDED_FILES
 from stopflow.sinks.table import FileTable, Load, trip_table
+from stopflow.workspace import materialize
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import frame, record
 
@@ -106,3 +109,13 @@ def test_a_compaction_hands_the_table_to_no_task_whole(spark, stored, tmp_path,
     monkeypatch.setattr(FileTable, "_reserves", watched)
     assert maintenance.compact_trips(stored, trip_table(spark, str(tmp_path / "placeholders"))) == ROWS
     assert "Broadcast" not in plans[0]
+
+
+def test_headways_take_more_tasks_for_more_events(spark):
+    columns = ["7L AS route_id", "'Out' AS direction", "id % 100 AS stop_id", "id div 100 * 60 AS arrive_time"]
+    arrivals = spark.range(ROWS).selectExpr(*columns, "9L AS vehicle_id", "id div 100 AS trip_id")
+    headways = stop_headways(materialize(arrivals.withColumn("service_date", F.lit(DAY))))
+    plan = headways._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(.*service_date.*, (\d+)\)", plan) == [str(ROWS // TASK_ROWS)] * 2
+    gaps = ROWS // 100 - 1
+    assert_same_rows(headways, [(7, "Out", stop, gaps, 60.0, 60, gaps) for stop in range(100)])
