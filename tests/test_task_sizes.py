@@ -1,7 +1,7 @@
 """No task may hold more as its table grows. The bounds are lowered here, so that made-up rows count as many."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -119,3 +119,13 @@ def test_headways_take_more_tasks_for_more_events(spark):
     assert re.findall(r"hashpartitioning\(.*service_date.*, (\d+)\)", plan) == [str(ROWS // TASK_ROWS)] * 2
     gaps = ROWS // 100 - 1
     assert_same_rows(headways, [(7, "Out", stop, gaps, 60.0, 60, gaps) for stop in range(100)])
+
+
+def test_the_stop_records_of_a_large_day_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    html = f"<h2>Stop events for trip 7</h2><table><tr><th>ons</th></tr>{'<tr><td>3</td></tr>' * 20}</table>"
+    monkeypatch.setattr(curate, "PAGE_BYTES_PER_TASK", len(html) * TASK_ROWS // 20)
+    fetch = {"fetched_at": F.lit(datetime(2026, 3, 2, 20)).cast("timestamp_ntz"), "status_code": F.lit(200)}
+    pages = spark.range(ROWS // 20).toDF("page_id").withColumns({**fetch, "html": F.lit(html)})
+    stops = curate.write_stop_records(pages, str(tmp_path))
+    assert_same_rows(stops.select("page_id", "row_no"), [(at // 20, at % 20 + 1) for at in range(ROWS)])
+    assert largest_file(tmp_path, "service_date") < 2 * TASK_ROWS
