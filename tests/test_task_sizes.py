@@ -129,3 +129,17 @@ def test_the_stop_records_of_a_large_day_are_written_by_many_tasks(spark, tmp_pa
     stops = curate.write_stop_records(pages, str(tmp_path))
     assert_same_rows(stops.select("page_id", "row_no"), [(at // 20, at % 20 + 1) for at in range(ROWS)])
     assert largest_file(tmp_path, "service_date") < 2 * TASK_ROWS
+
+
+def test_trips_are_built_from_one_giant_batch_by_many_tasks(stop_rows, monkeypatch):
+    largest = watch_sorts(monkeypatch, gate)
+    giant = stop_rows.withColumns({"seq": F.col("stop_id").cast("long"), "batch_id": F.lit("all"), "ons": F.lit("3")})
+    trips = gate.Gate.for_rows(giant, gate.ROW_BATCHES).trips()
+    assert_same_rows(trips.select("trip_id"), [(at + 1,) for at in range(ROWS // 4)])
+    assert largest[0] < ROWS / 3
+
+
+def test_stop_events_of_a_large_split_are_sorted_by_many_tasks(stop_rows, monkeypatch):
+    largest = watch_sorts(monkeypatch, events)
+    assert_same_rows(events.stop_events(stop_rows).select("stop_id"), [(at + 1,) for at in range(1, ROWS)])
+    assert largest[0] < 2 * TASK_ROWS
