@@ -44,7 +44,8 @@ CLOSING_WORDS = 4
 MARGIN = 2 * STRIDE
 COSINES_AT_ONCE = 1 << 20
 CANDIDATES_AT_ONCE = 1 << 12
-PASSAGES_PER_TASK = 12_000
+# The fewest and the most passages that a task of the fit should have.
+PASSAGES_PER_TASK = 12_000, 500_000
 # So many leading bits of a run's hash tell whether it is worth looking up.
 SIEVE_BITS = 22
 
@@ -54,13 +55,12 @@ class Retrieval:
     """The settings of the search.
 
     Document frequencies cover all documents, and every passage is searched. The `rank` latent directions are fitted
-    on the benchmark and on whole documents with about `sample_passages` passages, drawn by a hash of the id, with
-    equal weight for both. The benchmark goes to the tasks in blocks of about `block_words` words.
+    on every passage of the benchmark and of the documents, with equal weight for the two tables. The benchmark goes
+    to the tasks in blocks of about `block_words` words.
     `min_cosine` holds for items that fill a passage, and is scaled down for shorter ones.
     """
 
     rank: int = 128
-    sample_passages: int = 32_000
     block_words: int = 500_000
     min_item_words: int = 8
     min_cosine: float = 0.55
@@ -88,8 +88,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: Retrieva
     if not item_words:
         return no_rows(docs.sparkSession, from_arrow_schema(MATCHES))
     idf, corpus_words = term_statistics(docs)
-    fitted_on = _fitting_texts(docs, corpus_words, items, item_words, settings)
-    term_vectors = latent_term_vectors(fitted_on, idf, settings.rank)
+    term_vectors = _fit_term_vectors(docs, corpus_words, items, item_words, idf, settings.rank)
 
     blocks, found = math.ceil(item_words / settings.block_words), []
     for number in range(blocks):
@@ -125,14 +124,20 @@ def _items(benchmark: DataFrame, settings: Retrieval) -> DataFrame:
     return items.where(F.col("item_id").isNotNull() & (F.col("words") >= max(settings.min_item_words, 1))).distinct()
 
 
-def _fitting_texts(
-    docs: DataFrame, corpus_words: int, items: DataFrame, item_words: int, settings: Retrieval
-) -> DataFrame:
-    sample_words = max(min(corpus_words, settings.sample_passages * STRIDE), 1)
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(corpus_words, 1))) < sample_words
-    sample = docs.where(drawn).select("text", F.lit(1.0).alias("weight"))
-    texts = sample.union(items.select("text", F.lit(sample_words / item_words)))
-    return stage(texts.repartition(math.ceil((sample_words + item_words) / STRIDE / PASSAGES_PER_TASK)))[0]
+def _fit_term_vectors(
+    docs: DataFrame, corpus_words: int, items: DataFrame, item_words: int, idf: np.ndarray, rank: int
+) -> np.ndarray:
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    corpus = docs.select("text", F.lit(1.0).alias("weight")).coalesce(_fitting_tasks(corpus_words, cores))
+    weighted = items.select("text", F.lit(max(corpus_words, 1) / item_words).alias("weight"))
+    benchmark = weighted.repartition(_fitting_tasks(item_words, cores))
+    return latent_term_vectors(corpus.union(benchmark), idf, rank, start_from=benchmark)
+
+
+def _fitting_tasks(words: int, cores: int) -> int:
+    """Every task sends a product of the basis's size, so each should have much text, and yet every core some."""
+    least, most = (STRIDE * passages for passages in PASSAGES_PER_TASK)
+    return max(min(math.ceil(words / least), cores * math.ceil(words / most / cores)), 1)
 
 
 def _search(

@@ -24,7 +24,7 @@ STRIDE = 16
 SCAN_BYTES = 256 << 10
 OVERSAMPLING, POWER_ITERATIONS = 16, 2
 SLABS = 32
-ENTRIES_AT_ONCE = 4096
+ENTRIES_AT_ONCE = 512
 # Kana and the blocks of Chinese characters, which are written without spaces. Java and RE2 read these ranges alike.
 UNSPACED = r"\x{3041}-\x{3096}\x{30A1}-\x{30FA}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{20000}-\x{323AF}"
 
@@ -74,11 +74,15 @@ class Passages:
 
     def sums(self, term_vectors: np.ndarray) -> np.ndarray:
         """For each passage, the sum of its words' vectors."""
-        total = np.zeros((len(self.strides), term_vectors.shape[1]), np.float32)
-        for terms in self.strides.T:
-            total += term_vectors.take(terms, axis=0)
+        total = _row_sums(term_vectors, self.strides)
         return total[self.firsts] + total[self.firsts + 1]
 
+    def squared_lengths(self, idf: np.ndarray) -> np.ndarray:
+        """Of each passage's TF-IDF row, in which a term of both strides has twice its weight."""
+        terms = np.sort(self.terms().astype(np.int32))
+        squares = np.square(idf).take(terms)
+        return squares.sum(axis=1) + 2 * (squares[:, 1:] * (terms[:, 1:] == terms[:, :-1])).sum(axis=1)
+
     def unit_vectors(self, term_vectors: np.ndarray) -> np.ndarray:
         vectors = self.sums(term_vectors)
         vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
@@ -107,62 +111,117 @@ def term_statistics(texts: DataFrame) -> tuple[np.ndarray, int]:
     return np.append(idf, 0).astype(np.float32), int(counts[-1])
 
 
-def latent_term_vectors(texts: DataFrame, idf: np.ndarray, rank: int, seed: int = 0) -> np.ndarray:
+def latent_term_vectors(
+    texts: DataFrame, idf: np.ndarray, rank: int, seed: int = 0, start_from: DataFrame | None = None
+) -> np.ndarray:
     """A vector per term, such that a passage's sum is its TF-IDF row in the `rank` leading singular directions.
 
-    The matrix holds the passages of each `text`, scaled to the squared length `weight`.
+    The matrix holds all passages of each `text`, scaled to the squared length `weight`. Power iterations find a basis
+    to multiply it by. Given `start_from`, they run on those texts, and `texts` are read just once.
     """
-    product = np.random.default_rng(seed).standard_normal((TERMS + 1, rank + OVERSAMPLING), np.float32)
-    for _ in range(POWER_ITERATIONS + 1):
-        basis = _orthonormal(product)
-        product = _gram_product(texts, idf, basis)
-    energies, rotation = np.linalg.eigh(basis.T @ product)
-    leading = np.flatnonzero(energies > 1e-6 * energies[-1])[-rank:]
-    return idf[:, None] * (basis @ rotation[:, leading])
+    random = np.random.default_rng(seed)
+    # Basis and product take turns in this one array.
+    columns = random.standard_normal((TERMS + 1, rank + OVERSAMPLING), np.float32)
+    for rows in [*[texts if start_from is None else start_from] * POWER_ITERATIONS, texts]:
+        _orthonormalise(columns, random)
+        core = _multiply_by_gram(rows, idf, columns)
+    vectors = _rotate(columns, _leading_rotation(columns, core, rank))
+    return idf[:, None] * vectors
+
+
+def _inner_products(columns: np.ndarray) -> np.ndarray:
+    return sum(slab.T.astype(np.float64) @ slab for slab in np.array_split(columns, SLABS))
+
+
+def _rotate(columns: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    """`columns @ rotation`, written over the first columns. Only a slab at a time is held in double precision."""
+    for slab in np.array_split(columns, SLABS):
+        slab[:, : rotation.shape[1]] = slab @ rotation
+    return columns[:, : rotation.shape[1]]
+
 
+def _whitening(symmetric: np.ndarray, least_share: float) -> np.ndarray:
+    """The eigenvectors over the roots of their eigenvalues, ascending from `least_share` of the greatest."""
+    energies, directions = np.linalg.eigh(symmetric)
+    present = energies > least_share * energies[-1]
+    return directions[:, present] / np.sqrt(energies[present])
 
-def _orthonormal(columns: np.ndarray) -> np.ndarray:
-    """A basis of the columns' span. Only a slab at a time is held in double precision."""
-    slabs = np.array_split(columns, SLABS)
-    squares, directions = np.linalg.eigh(sum(slab.T.astype(np.float64) @ slab for slab in slabs))
-    present = squares > 1e-12 * squares[-1]
-    scaled = directions[:, present] / np.sqrt(squares[present])
-    return np.concatenate([(slab @ scaled).astype(np.float32) for slab in slabs])
 
+def _orthonormalise(columns: np.ndarray, random: np.random.Generator) -> None:
+    """Turn the columns into a basis of their span, filled up with random directions if that has fewer."""
+    spanned = _rotate(columns, _whitening(_inner_products(columns), 1e-12)).shape[1]
+    for spare in np.array_split(columns[:, spanned:], SLABS):
+        spare[:] = random.standard_normal(spare.shape, np.float32) / np.sqrt(TERMS)
 
-def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """The transposed matrix times the matrix times `basis`. The tasks' shares are added up slab by slab."""
-    shared = texts.sparkSession.sparkContext.broadcast(idf[:, None] * basis)
+
+def _leading_rotation(product: np.ndarray, core: np.ndarray, rank: int) -> np.ndarray:
+    """What turns `product` into the leading eigenvectors of the Nystrom approximation, product / core * product.T."""
+    root = _whitening((core + core.T) / 2, 1e-7)
+    return root @ _whitening(root.T @ _inner_products(product) @ root, 1e-6)[:, -rank:]
+
+
+def _multiply_by_gram(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Replace `basis` by the transposed matrix times the matrix times it, and return the old one's products with that.
+
+    The tasks' shares are added up slab by slab, as they arrive.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(shared.value)
+        term_vectors, product = idf[:, None] * shared.value, np.zeros_like(shared.value)
         for batch in batches:
             for rows, part in Ragged.from_bytes(batch["text"]).slices(SCAN_BYTES):
-                _add_share(product, Passages.of(words_of(part)), batch["weight"].to_numpy()[rows], idf, shared.value)
+                _add_share(product, Passages.of(words_of(part)), batch["weight"].to_numpy()[rows], idf, term_vectors)
+        product *= idf[:, None]
         for slab, values in enumerate(np.array_split(product, SLABS)):
             yield pa.record_batch({"slab": [slab], "values": [values.tobytes()]})
 
-    def add(shares: pa.Table) -> pa.Table:
-        values = Ragged.from_bytes(shares["values"], np.float32).values.reshape(len(shares), -1)
-        total = values.sum(axis=0, dtype=np.float64).astype(np.float32)
-        return pa.table({"slab": shares["slab"][:1], "values": [total.tobytes()]})
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for shares in batches:
+            values = Ragged.from_bytes(shares["values"], np.float32).values.reshape(len(shares), -1)
+            total += values.sum(axis=0, dtype=np.float64)
+        yield pa.record_batch({"slab": shares["slab"][:1], "values": [total.astype(np.float32).tobytes()]})
 
     schema = "slab long, values binary"
-    slabs = texts.mapInArrow(multiply, schema).groupBy("slab").applyInArrow(add, schema).collect()
+    totals = texts.mapInArrow(multiply, schema).groupBy("slab").applyInArrow(add, schema).collect()
     shared.destroy()
-    return np.concatenate([np.frombuffer(values, np.float32) for _, values in sorted(slabs)]).reshape(basis.shape)
+    core = 0
+    for slab, (_, values) in zip(np.array_split(basis, SLABS), sorted(totals), strict=True):
+        product = np.frombuffer(values, np.float32).reshape(slab.shape)
+        core += slab.T.astype(np.float64) @ product
+        slab[:] = product
+    return core
 
 
 def _add_share(
     product: np.ndarray, passages: Passages, weights: np.ndarray, idf: np.ndarray, term_vectors: np.ndarray
 ) -> None:
-    terms = passages.terms()
-    entries = np.sort((terms << 32 | np.arange(len(terms))[:, None]).ravel())
-    runs = run_offsets(entries)
-    terms, rows = entries[runs[:-1]] >> 32, entries[runs[:-1]] & 0xFFFFFFFF
-    values = np.diff(runs).astype(np.float32) * idf[terms]
-    scales = weights[passages.rows] / np.bincount(rows, values**2)
-    images = passages.sums(term_vectors) * scales.astype(np.float32)[:, None]
-    for chunk in np.array_split(np.arange(len(terms)), len(terms) // ENTRIES_AT_ONCE + 1):
-        heads = run_offsets(terms[chunk])[:-1]
-        product[terms[chunk][heads]] += np.add.reduceat(images[rows[chunk]] * values[chunk, None], heads)
+    """Add each passage's scaled image to the rows of its terms. The two passages of a stride go there together."""
+    images = passages.sums(term_vectors)
+    images *= (weights[passages.rows] / passages.squared_lengths(idf)).astype(np.float32)[:, None]
+    # The last row stays zero, for padding.
+    of_strides = np.zeros((len(passages.strides) + 1, product.shape[1]), np.float32)
+    of_strides[passages.firsts] = images
+    of_strides[passages.firsts + 1] += images
+
+    entries = np.sort((passages.strides << 32 | np.arange(len(passages.strides))[:, None]).ravel())
+    entries = entries[: np.searchsorted(entries, PADDING << 32)]
+    strides, runs = np.append(entries & 0xFFFFFFFF, len(passages.strides)), run_offsets(entries >> 32)
+    starts, uses = runs[:-1], np.diff(runs)
+    # Terms are summed side by side with those that have about as many uses.
+    widths = 1 << np.ceil(np.log2(uses)).astype(np.int64)
+    for width in np.unique(widths):
+        alike, places = np.flatnonzero(widths == width), np.arange(width)
+        holders = strides[np.where(places < uses[alike, None], starts[alike, None] + places, -1)]
+        product[entries[starts[alike]] >> 32] += _row_sums(of_strides, holders)
+
+
+def _row_sums(vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """`vectors[chosen].sum(axis=1)`, in pieces that fit the processor's cache."""
+    sums, ones = np.empty((len(chosen), vectors.shape[1]), np.float32), np.ones(chosen.shape[1], np.float32)
+    step = max(ENTRIES_AT_ONCE // len(ones), 1)
+    for first in range(0, len(chosen), step):
+        piece = vectors.take(chosen[first : first + step].T, axis=0)
+        np.dot(ones, piece.reshape(len(ones), -1), out=sums[first : first + step].reshape(-1))
+    return sums

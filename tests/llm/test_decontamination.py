@@ -1,12 +1,14 @@
 """The randomised SVD against an exact one, and retrieval against checking every pair. The benchmark is made up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stopflow.llm import decontamination
 from stopflow.llm.arrays import Ragged
 from stopflow.llm.decontamination import Retrieval, common_subsequence_weight, drop_contaminated, find_contamination
 from stopflow.llm.documents import read_table
@@ -44,6 +46,33 @@ def test_the_latent_space_holds_nearly_as_much_as_the_exact_singular_vectors(spa
     assert ((passages.sums(latent_term_vectors(table, idf, 12)) / lengths) ** 2).sum() == pytest.approx(exact, rel=0.01)
 
 
+def test_every_document_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
+    dice, fitted = random.Random(20), []
+
+    def fit(*arguments, **options) -> np.ndarray:
+        fitted.append(latent_term_vectors(*arguments, **options))
+        return fitted[-1]
+
+    monkeypatch.setattr(decontamination, "latent_term_vectors", fit)
+    common, own = words(dice, 50), [f"own{number}" for number in range(400)]
+    texts = [" ".join([*dice.choices(common, k=3000), word]) for word in own]
+    find_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, [(1, prose(dice, 30))]))
+    assert Passages.of(words_of(Ragged.from_bytes(pa.array(own)))).sums(*fitted).any(axis=1).all()
+
+
+def test_the_fit_holds_few_copies_of_its_basis(spark):
+    dice = random.Random(21)
+    table = documents(spark, [(at, prose(dice, 80)) for at in range(200)]).select("text", F.lit(1.0).alias("weight"))
+    idf, _ = term_statistics(table)
+    tracemalloc.start()
+    try:
+        vectors = latent_term_vectors(table, idf, 128)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * vectors.nbytes
+
+
 def test_the_common_subsequence_prefers_weight_to_length():
     item, weights = np.array([1, 2, 3, 4]), np.array([1.0, 1.0, 1.0, 5.0])
     assert common_subsequence_weight(item, weights, np.array([4, 9, 1, 2, 3])) == 5
@@ -60,7 +89,7 @@ def test_copies_and_rewordings_are_found_as_by_checking_every_pair(spark):
     texts += [prose(dice, 100) for _ in range(60)] + [" ".join(items[1].split()[::-1])]
     docs, table = documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items)))
 
-    found = pairs(find_contamination(docs, table, Retrieval(sample_passages=300, block_words=1000)))
+    found = pairs(find_contamination(docs, table, Retrieval(block_words=1000)))
     every_pair = pairs(find_contamination(docs, table, Retrieval(min_cosine=-2)))
     assert {(at, at) for at in range(30)} <= found <= every_pair <= {(at, at % 30) for at in range(90)}
     assert len(found) >= 0.95 * len(every_pair) and len(found & {(60 + at, at) for at in range(30)}) >= 29
