@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from stopflow.llm import decontamination
 from stopflow.llm.documents import read_table
+from stopflow.llm.latent import latent_term_vectors
 from stopflow.workspace import stage
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words
 
@@ -49,6 +51,21 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, libr
     assert packed == [token for key in sorted(kept) for token in [*library_ids(texts[key]), 1]]
 
 
+def test_decontamination_learns_from_every_document_that_reaches_it(spark, tmp_path, monkeypatch):
+    dice, fitted = random.Random(22), []
+
+    def fit(texts, *arguments, **options) -> np.ndarray:
+        fitted.extend(row.text for row in texts.collect())
+        return latent_term_vectors(texts, *arguments, **options)
+
+    monkeypatch.setattr(decontamination, "latent_term_vectors", fit)
+    item, texts = prose(dice, 30), [prose(dice, 3000) for _ in range(300)]
+    folder = write_corpus(spark, tmp_path, list(enumerate(texts)), [], [(1, item)])
+    kept = corpus_pipeline.keep_uncontaminated(spark, read_table(spark, folder, "documents"), folder)
+    assert kept.count() == len(texts) == len(fitted) - 1
+    assert set(fitted) == {item, *texts}
+
+
 @pytest.mark.usefixtures("tokenizer_path")
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
