@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopflow.operators.skew import best_per_key, join_hot
+from stopflow.operators.skew import aggregate_in_bounded_tasks, best_per_key, join_hot
 from stopflow.schemas import FILE_KEY, TRIP, TRIP_DETAILS
 
 
@@ -26,8 +26,12 @@ def compact(trips: DataFrame) -> DataFrame:
 
     Any further columns, such as the row's origin, are those of one row of that variant.
     """
+    return aggregate_in_bounded_tasks(in_service(trips), "trip_id", _best_variants)
+
+
+def _best_variants(trips: DataFrame) -> DataFrame:
     others = [name for name in trips.columns if name not in (*TRIP.names, "merged_rows")]
-    alike = in_service(trips).groupBy(*TRIP.names)
+    alike = trips.groupBy(*TRIP.names)
     counted = alike.agg(F.count("*").alias("copies"), F.min(F.struct(*others)).alias("others"))
     nulls = sum(F.isnull(name).cast("int") for name in TRIP_DETAILS)
     values_with_nulls_last = [term for name in TRIP_DETAILS for term in (F.isnull(name), F.col(name))]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stopflow.analytics import events
 from stopflow.analytics.punctuality import stop_headways
 from stopflow.operators import gate, skew
+from stopflow.operators import trips as trip_operators
 from stopflow.plans import curate, drills, maintenance
 from stopflow.reports.fields import rejection_causes
 from stopflow.schemas import LANDED_FILES
@@ -111,6 +112,46 @@ def test_a_compaction_hands_the_table_to_no_task_whole(spark, stored, tmp_path,
     assert "Broadcast" not in plans[0]
 
 
+def largest_task(rows: DataFrame) -> int:
+    return max(rows.rdd.glom().map(len).collect(), default=0)
+
+
+def test_the_variants_of_a_large_table_are_chosen_by_many_tasks(spark):
+    table = made_up_trips(spark, ROWS).coalesce(1).withColumn("file_name", F.lit("9.json"))
+    compacted = trip_operators.compact(table)
+    assert_same_rows(compacted.select("trip_id", "merged_rows"), [(10 * at + 1, 1) for at in range(ROWS)])
+    assert largest_task(compacted) < 2 * TASK_ROWS
+
+
+def test_a_hot_key_is_not_dealt_to_one_task(spark):
+    key = F.expr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END").alias("key")
+    rows = spark.range(ROWS, numPartitions=ROWS // TASK_ROWS).select(key)
+    dealt = skew.aggregate_in_bounded_tasks(rows, "key", lambda part: part)
+    assert_same_rows(dealt, rows)
+    assert largest_task(dealt) < TASK_ROWS
+
+
+def test_a_large_compaction_counts_every_row_of_hot_and_ordinary_trips(spark, stored, tmp_path):
+    again = made_up_trips(spark, ROWS).withColumn("route_id", F.lit(5))
+    hot = again.withColumns({"trip_id": F.lit(1), "route_id": F.expr("if(trip_id % 3 = 0, 6, 8)")})
+    stored.append(again.union(hot), Load("import", 1))
+    assert maintenance.compact_trips(stored, trip_table(spark, str(tmp_path / "placeholders"))) == ROWS
+    expected = [(1, 8, ROWS + 2), *[(10 * at + 1, 5, 2) for at in range(1, ROWS)]]
+    assert_same_rows(stored.read().select("trip_id", "route_id", "merged_rows"), expected)
+
+
+def test_a_table_without_origins_is_not_searched_for_reserves(spark, stored, tmp_path, monkeypatch):
+    scanned, write = [], FileTable._write_sections
+
+    def watched(table: FileTable, rows: DataFrame, *arguments) -> int:
+        scanned.extend(rows.inputFiles())
+        return write(table, rows, *arguments)
+
+    monkeypatch.setattr(FileTable, "_write_sections", watched)
+    assert maintenance.compact_trips(stored, trip_table(spark, str(tmp_path / "placeholders"))) == ROWS
+    assert scanned and all("writer=import" in file for file in scanned)
+
+
 def test_headways_take_more_tasks_for_more_events(spark):
     columns = ["7L AS route_id", "'Out' AS direction", "id % 100 AS stop_id", "id div 100 * 60 AS arrive_time"]
     arrivals = spark.range(ROWS).selectExpr(*columns, "9L AS vehicle_id", "id div 100 AS trip_id")
