@@ -9,10 +9,13 @@ from stopflow.functions.once import using, with_computed
 from stopflow.functions.records import without_repeated_names
 from stopflow.functions.strict_json import parse_strictly
 from stopflow.operators.gate import Batching, Gate
+from stopflow.operators.skew import tasks_for
 from stopflow.schemas import FILE_KEY, LONG, RECORD, TEXT, TRIP, schema
 
 SUFFIX = ".json"
 
+FILE_BYTES_PER_TASK = 128 << 20
+
 FILE_BATCHES = Batching(keys=FILE_KEY.names, order=["seq"])
 
 FILE_COUNTS = ["records_read", "raw_repeats", "rejected_records", "typed_repeats", "trips_stored"]
@@ -75,6 +78,19 @@ class GatedFiles:
         file_columns = [name for name in records.columns if name not in ("seq", "record")]
         self._gate = Gate.for_records(records, Batching(file_columns, FILE_BATCHES.order))
 
+    @classmethod
+    def of_table(cls, files: DataFrame) -> "GatedFiles":
+        """Take a stored table of files, which is cheap to read twice, and whose splits may hold gigabytes of text.
+
+        A task sorts all records that it parses. So if a split is too large, the files are dealt out by the size of
+        their texts, at the cost of one shuffle.
+        """
+        splits = files.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("file_text")).alias("size"))
+        largest, total = splits.agg(F.max("size"), F.sum("size")).first()
+        if (largest or 0) <= FILE_BYTES_PER_TASK:
+            return cls(files)
+        return cls(files.repartition(tasks_for(files.sparkSession, total, FILE_BYTES_PER_TASK), *FILE_KEY.names))
+
     def is_empty(self) -> bool:
         return self._gate.kept.isEmpty()
 

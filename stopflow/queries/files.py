@@ -48,7 +48,7 @@ def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed file's outcome in a backfill, and where each of its records goes."""
-    return GatedFiles(Feed(spark, folder).landed_files()).accounts()
+    return GatedFiles.of_table(Feed(spark, folder).landed_files()).accounts()
 
 
 def vehicle_mismatches(spark: SparkSession, folder: str) -> DataFrame:

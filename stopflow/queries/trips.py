@@ -119,7 +119,7 @@ def approx_loaded_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _file_trips(feed: Feed) -> DataFrame:
-    return GatedFiles(feed.landed_files()).trips()
+    return GatedFiles.of_table(feed.landed_files()).trips()
 
 
 def _working_copy(feed: Feed) -> FileTable:

@@ -1,5 +1,6 @@
 """No task may hold more as its table grows. The bounds are lowered here, so that made-up rows count as many."""
 
+import json
 import re
 from datetime import date, datetime
 from pathlib import Path
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from stopflow.analytics import events
 from stopflow.analytics.punctuality import stop_headways
-from stopflow.operators import gate, skew
+from stopflow.operators import gate, landed, skew
 from stopflow.operators import trips as trip_operators
 from stopflow.plans import curate, drills, maintenance
+from stopflow.queries.trips import trip_load_during_compaction
 from stopflow.reports.fields import rejection_causes
 from stopflow.schemas import LANDED_FILES
 from stopflow.sinks.table import FileTable, Load, trip_table
@@ -99,6 +101,19 @@ def test_loads_survive_a_compaction_that_many_tasks_write(spark, stored, tmp_pat
     assert largest_file(tmp_path, "section") < 2 * TASK_ROWS
 
 
+def test_a_large_split_of_files_is_loaded_by_many_tasks_during_a_compaction(spark, tmp_path, monkeypatch):
+    text = json.dumps([record() | {"trip_id": str(trip)} for trip in range(1, 41)])
+    files = [(DAY, f"{vehicle}.json", text) for vehicle in range(ROWS // 40)]
+    frame(spark, files, LANDED_FILES).coalesce(3).write.parquet(str(tmp_path / "landing_files.parquet"))
+    made_up_trips(spark, 1).write.parquet(str(tmp_path / "stored_trips.parquet"))
+    monkeypatch.setattr(landed, "FILE_BYTES_PER_TASK", len(text) * TASK_ROWS // 40)
+    largest = watch_sorts(monkeypatch, gate)
+    table = trip_load_during_compaction(spark, str(tmp_path))
+    expected = [(None, 1), *[(name, trip) for _, name, _ in files for trip in range(1, 41)]]
+    assert_same_rows(table.select("file_name", "trip_id"), expected)
+    assert largest[0] < 2 * TASK_ROWS
+
+
 def test_a_compaction_hands_the_table_to_no_task_whole(spark, stored, tmp_path, monkeypatch):
     plans, reserves = [], FileTable._reserves
 
