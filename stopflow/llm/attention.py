@@ -4,7 +4,8 @@ A bag is a ragged row of feature vectors. Each vector is encoded, a gated attent
 their bag, and a logistic unit scores the weighted sum. Only bags have labels.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,9 @@ class Weights(NamedTuple):
         attention = layer(ENCODING, ATTENTION), layer(ENCODING, ATTENTION), layer(ATTENTION)
         return cls(layer(features, ENCODING), np.zeros(ENCODING), *attention, np.zeros(ENCODING), np.zeros(1))
 
+    def flat(self) -> np.ndarray:
+        return np.concatenate([weight.ravel() for weight in self])
+
 
 class Forward:
     """One pass over bags, none of them empty: the `scores` of the bags and the `attention` on their members."""
@@ -79,19 +83,32 @@ class AttentionModel:
     weights: Weights
 
     @classmethod
-    def fit(cls, bags: Ragged, labels: np.ndarray, steps: int, seed: int = 0) -> "AttentionModel":
-        """Train with Adam on random batches of bags. Without any bags, every score is 0.5."""
-        dice, features = np.random.default_rng(seed), bags.values.shape[1]
-        weights = Weights.initial(features, dice)
-        if not len(bags):
-            return cls(np.zeros(features), np.ones(features), weights)
-        model = cls(bags.values.mean(axis=0), bags.values.std(axis=0) + LEAST_SPREAD, weights)
-        moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in weights]
-        for step in range(1, steps + 1):
-            batch = dice.integers(len(bags), size=BAGS_PER_STEP)
+    def untrained(cls, mean: np.ndarray, mean_square: np.ndarray, seed: int = 0) -> "AttentionModel":
+        """A model for features with these moments, which scores every bag 0.5."""
+        spread = np.sqrt(np.maximum(mean_square - mean**2, 0)) + LEAST_SPREAD
+        return cls(mean, spread, Weights.initial(len(mean), np.random.default_rng(seed)))
+
+    def with_weights(self, flat: np.ndarray) -> "AttentionModel":
+        """The model with a copy of these weights, in the order of `Weights.flat`."""
+        parts = np.split(flat.copy(), np.cumsum([weight.size for weight in self.weights])[:-1])
+        shaped = (part.reshape(weight.shape) for part, weight in zip(parts, self.weights, strict=True))
+        return replace(self, weights=Weights(*shaped))
+
+    def trained(self, bags: Ragged, labels: np.ndarray, steps: int, number: int, passes: int) -> "AttentionModel":
+        """The model after `steps` of Adam or more, in whole epochs, so that every bag is learnt from equally often.
+
+        This is pass `number`, from 0, of so many `passes`, over which the learning rate falls to zero.
+        """
+        model, dice = self.with_weights(self.weights.flat()), np.random.default_rng(number)
+        per_epoch = math.ceil(len(bags) / BAGS_PER_STEP)
+        epochs = [dice.permutation(len(bags)) for _ in range(math.ceil(steps / per_epoch))]
+        batches = [batch for epoch in epochs for batch in np.array_split(epoch, per_epoch)]
+        moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in model.weights]
+        for step, batch in enumerate(batches, 1):
             gradient = model.forward(bags.take(batch)).gradient(labels[batch])
-            rate = LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for weight, slope, (first, second) in zip(weights, gradient, moments, strict=True):
+            progress = (number + (step - 1) / len(batches)) / passes
+            rate = LEARNING_RATE * (1 - progress) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            for weight, slope, (first, second) in zip(model.weights, gradient, moments, strict=True):
                 slope += WEIGHT_DECAY * weight
                 first += 0.1 * (slope - first)
                 second += 0.001 * (slope**2 - second)

@@ -4,8 +4,11 @@ A document is a bag of passages. Each is described by its characters, its words
 attention, trained on document labels alone, weighs them into one score.
 """
 
+import math
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +19,14 @@ from stopflow.llm.arrays import Ragged, offsets_of, ranges, run_offsets, run_sta
 from stopflow.llm.attention import AttentionModel
 from stopflow.llm.documents import identified, text_or_empty, use_small_batches
 from stopflow.llm.hashing import AT_SPACES, ngrams, split_words
+from stopflow.workspace import materialize, scratch
 
 PASSAGE_WORDS = 64
 SCAN_BYTES = 256 << 10
-SAMPLE_PARTS = 8
+# A task trains on about so much text at a time. Even an empty text has the features of one passage.
+SHARD_BYTES, PASSAGE_BYTES = 16 << 20, 512
+# So often all shards are trained on, and their weights averaged.
+PASSES = 4
 WORD_BUCKETS = 64
 # A word's length class is the number of these that it exceeds.
 WORD_LENGTHS = (1, 2, 3, 5, 8, 12, 20)
@@ -28,30 +35,32 @@ BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_passages: int = 120_000, steps: int = 1000
+    docs: DataFrame, labels: DataFrame, max_documents: int | None = None, *, steps: int = 1000
 ) -> AttentionModel:
-    """Learn from the documents whose `quality` in `labels` is 0 or 1. Only their texts are inputs.
+    """Learn from every passage of every document whose `quality` in `labels` is 0 or 1. Only texts are inputs.
 
-    Training takes a sample of whole documents, drawn by a hash of the id: at most `max_documents`, with at most
-    `max_passages` passages in all. Other labels and null ids are ignored; an id with several labels gets their mean.
+    The documents are dealt into shards by a hash of the id. In each pass, tasks train the same model on their shards,
+    and the results are averaged. Each shard gets at least `steps` steps in all. The model does not depend on how the
+    tables are partitioned. Other labels and null ids are ignored; an id with several labels gets their mean.
+
+    No label is left out, unless the caller asks for a trial on `max_documents` of them.
     """
     use_small_batches(docs.sparkSession)
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
-    drawn = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).withColumn("draw", F.xxhash64("doc_id"))
-    sample = identified(docs).join(F.broadcast(drawn.orderBy("draw").limit(max_documents)), "doc_id")
-    encoded = sample.mapInArrow(_encode_sample, "draw long, label double, features binary")
-    in_order = encoded.repartition(SAMPLE_PARTS, "draw").sortWithinPartitions("draw", "features")
-
-    no_passages = passage_features(Ragged.from_bytes(pa.array([], pa.string()))).values
-    bags, targets, room = [], [], max_passages
-    for row in in_order.toLocalIterator(prefetchPartitions=True):
-        bag = np.frombuffer(row.features, np.float32).reshape(-1, no_passages.shape[1])
-        if len(bag) <= room:
-            bags.append(bag)
-            targets.append(row.label)
-            room -= len(bag)
-    passages = Ragged.of_lengths(np.concatenate([no_passages, *bags]), np.array(list(map(len, bags)), np.int64))
-    return AttentionModel.fit(passages, np.array(targets), steps)
+    targets = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).withColumn("draw", F.xxhash64("doc_id"))
+    if max_documents is not None:
+        targets = targets.orderBy("draw").limit(max_documents)
+
+    with scratch(docs.sparkSession):
+        shards = _encoded_shards(identified(docs), targets)
+        if shards is None:
+            zeros = np.zeros(_feature_count())
+            return AttentionModel.untrained(zeros, zeros)
+        model = AttentionModel.untrained(*np.split(_mean_over_shards(shards, _feature_moments), 2))
+        for number in range(PASSES):
+            train = partial(_trained_weights, model, math.ceil(steps / PASSES), number)
+            model = model.with_weights(_mean_over_shards(shards, train))
+    return model
 
 
 def with_quality_scores(docs: DataFrame, model: AttentionModel) -> DataFrame:
@@ -123,9 +132,63 @@ def _repetition(hashes: Ragged) -> np.ndarray:
     return np.column_stack([again / lengths, np.sqrt(pairs) / lengths])
 
 
-def _encode_sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _feature_count() -> int:
+    return passage_features(Ragged.from_bytes(pa.array([], pa.string()))).values.shape[1]
+
+
+def _encoded_shards(docs: DataFrame, targets: DataFrame) -> DataFrame | None:
+    """The labelled documents' features, each shard in one partition and in a fixed order; None if there are none."""
+    sizes = docs.select("doc_id", (F.octet_length("text").cast("long") + PASSAGE_BYTES).alias("size"))
+    size = sizes.join(targets, "doc_id").agg(F.sum("size")).first()[0]
+    if not size:
+        return None
+    count = math.ceil(size / SHARD_BYTES)
+    # Labels grow with the corpus, so no task gets them all. A hash join spares sorting the texts.
+    labelled = docs.join(targets.hint("shuffle_hash"), "doc_id")
+    encoded = labelled.mapInArrow(_encode, "draw long, label double, features binary")
+    dealt = encoded.withColumn("shard", F.pmod("draw", F.lit(count))).repartition(count, "shard")
+    return materialize(dealt.sortWithinPartitions("shard", "draw", "features"))
+
+
+def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in Ragged.from_bytes(batch["text"]).slices(SCAN_BYTES):
             bags = passage_features(texts)
             features = Ragged(bags.values.ravel(), bags.offsets * bags.values.shape[1]).to_bytes()
             yield pa.record_batch({"draw": batch["draw"][rows], "label": batch["label"][rows], "features": features})
+
+
+def _read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Ragged, np.ndarray]]:
+    """The bags and labels of a partition, one shard at a time."""
+    width = _feature_count()
+    runs = (batch[first:stop] for batch in batches for first, stop in pairwise(run_offsets(batch["shard"].to_numpy())))
+    for _, parts in groupby(runs, lambda run: run["shard"][0].as_py()):
+        shard = pa.Table.from_batches(list(parts))
+        features = Ragged.from_bytes(shard["features"], np.float32)
+        yield Ragged(features.values.reshape(-1, width), features.offsets // width), shard["label"].to_numpy()
+
+
+def _mean_over_shards(shards: DataFrame, measure: Callable[[Ragged, np.ndarray], tuple[np.ndarray, int]]) -> np.ndarray:
+    """The mean of the vectors that `measure` gives for the shards, each weighed by the count that comes with it."""
+
+    def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bags, labels in _read_shards(batches):
+            values, count = measure(bags, labels)
+            places = np.arange(len(values))
+            yield pa.record_batch({"place": places, "total": values * count, "count": np.full_like(places, count)})
+
+    # Decimals add up exactly, in whatever order the tasks end.
+    mean = F.sum(F.col("total").cast("decimal(38, 15)")).cast("double") / F.sum("count")
+    shares = shards.mapInArrow(measured, "place long, total double, count long")
+    return shares.groupBy("place").agg(mean.alias("mean")).toArrow().sort_by("place")["mean"].to_numpy()
+
+
+def _feature_moments(bags: Ragged, _: np.ndarray) -> tuple[np.ndarray, int]:
+    moments = [values.mean(axis=0, dtype=np.float64) for values in (bags.values, np.square(bags.values))]
+    return np.concatenate(moments), len(bags.values)
+
+
+def _trained_weights(
+    model: AttentionModel, steps: int, number: int, bags: Ragged, labels: np.ndarray
+) -> tuple[np.ndarray, int]:
+    return model.trained(bags, labels, steps, number, PASSES).weights.flat(), len(bags)

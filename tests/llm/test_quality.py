@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stopflow.llm import quality
 from stopflow.llm.arrays import Ragged
-from stopflow.llm.attention import Forward, Weights
+from stopflow.llm.attention import AttentionModel, Forward, Weights
 from stopflow.llm.documents import read_table
 from stopflow.llm.quality import drop_low_quality, fit_quality_model, passage_features, with_quality_scores
 from stopflow.llm.queries import quality_scores
@@ -79,6 +80,44 @@ def test_without_labels_or_documents_everything_stays(spark):
     assert drop_low_quality(nothing, fit_quality_model(nothing, labels_of(spark, [(1, 1)]))).collect() == []
 
 
+def test_the_last_of_many_labels_and_every_passage_shape_the_model(spark):
+    dice = random.Random(7)
+    texts = [prose(dice, dice.randrange(8)) for _ in range(10_500)]
+    docs = documents(spark, list(enumerate(texts)))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    fitted = fit_quality_model(docs, labels, steps=1)
+    features = passage_features(Ragged.from_bytes(pa.array(texts))).values
+    assert fitted.mean == pytest.approx(features.mean(axis=0, dtype=np.float64), abs=1e-9)
+
+    last = labels.agg(F.max_by("doc_id", F.xxhash64("doc_id"))).first()[0]
+    flipped = fit_quality_model(docs, labels.withColumn("quality", (F.col("doc_id") != last).cast("int")), steps=1)
+    assert not np.array_equal(fitted.weights.output, flipped.weights.output)
+
+
+def test_training_meets_every_bag_however_few_steps_are_asked(monkeypatch):
+    seen, gradient = [], Forward.gradient
+
+    def watched(forward: Forward, labels: np.ndarray) -> Weights:
+        seen.extend(labels)
+        return gradient(forward, labels)
+
+    monkeypatch.setattr(Forward, "gradient", watched)
+    bags, labels = Ragged.of_lengths(np.ones((1000, 3)), np.ones(1000, int)), np.linspace(0, 1, 1000)
+    AttentionModel.untrained(np.zeros(3), np.ones(3)).trained(bags, labels, steps=1, number=0, passes=1)
+    assert sorted(seen) == labels.tolist()
+
+
+def test_many_shards_give_one_good_model_however_the_table_is_partitioned(spark, corpus, monkeypatch, configure):
+    monkeypatch.setattr(quality, "SHARD_BYTES", 300_000)
+    labels = labels_of(spark, [(key, 1 - key % 2) for key in range(350)])
+    fitted = fit_quality_model(documents(spark, corpus), labels)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    again = fit_quality_model(documents(spark, corpus[::-1], partitions=1), labels)
+    assert np.array_equal(fitted.weights.flat(), again.weights.flat())
+    scored = with_quality_scores(documents(spark, corpus[350:]), fitted).collect()
+    assert np.mean([(row.quality_score < 0.5) == row.doc_id % 2 for row in scored]) >= 0.97
+
+
 def test_the_query_predicts_held_out_labels(spark, corpus_folder):
     scored = quality_scores(spark, corpus_folder)
     assert scored.count() == read_table(spark, corpus_folder, "documents").count()
